@@ -17,7 +17,12 @@ def names() -> list[str]:
 
 def statement(name: str, package: str = __name__) -> str:
     """The statement in `<name>.sql` of `package`, made complete with the common definitions."""
-    return f"{_text(__name__, _DEFINITIONS)}SELECT * FROM (\n{_text(package, name)})"
+    return with_definitions(_text(package, name))
+
+
+def with_definitions(select: str) -> str:
+    """Put the common definitions, such as `feed` and `flagged_rows`, before a SELECT."""
+    return f"{_text(__name__, _DEFINITIONS)}SELECT * FROM (\n{select})"
 
 
 def _text(package: str, name: str) -> str:
