@@ -23,7 +23,9 @@ def subnet_of(address: Column | str) -> Column:
 def clean_address(address: Column | str) -> Column:
     """Remove all spaces and, from a dotted address, the port and each number's zero padding."""
     compact = F.replace(address, F.lit(" "))
+    # Plain searches spare the many tidy addresses both regular expressions.
+    untidy = compact.startswith("0") | compact.contains(".0") | compact.contains(":")
     return F.when(
-        matches_whole(compact, _DOTTED_RUNS_AND_PORT),
+        untidy & matches_whole(compact, _DOTTED_RUNS_AND_PORT),
         F.regexp_replace(compact, _PORT_OR_LEADING_ZEROS, ""),
     ).otherwise(compact)

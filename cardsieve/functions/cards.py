@@ -9,6 +9,8 @@ from cardsieve.functions.text import matches_whole
 
 HIDDEN_CHARACTERS = 9
 
+_DIGIT_SEPARATORS = " \N{NO-BREAK SPACE}-"
+
 # Block size of SHA-256 and the two HMAC pad bytes (RFC 2104).
 _BLOCK_BYTES = 64
 _INNER_PAD = 0x36
@@ -52,4 +54,6 @@ def checksum_verdict(card: Column | str) -> Column:
 
 def clean_card(card: Column | str) -> Column:
     """Remove the spaces, no-break spaces and hyphens that group a card's digits."""
-    return F.regexp_replace(card, r"[ \xA0-]", "")
+    for separator in _DIGIT_SEPARATORS:
+        card = F.replace(card, F.lit(separator))
+    return card

@@ -27,9 +27,24 @@ def strip_white_space(text: Column | str) -> Column:
     return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
 
 
-def split_fields(line: Column | str) -> Column:
-    """Split at every comma: quotes are ordinary characters and trailing empty fields count."""
-    return F.split(line, ",", -1)
+def field_count(line: Column | str) -> Column:
+    """The number of commas plus one: quotes are ordinary characters, and empty fields count."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+
+
+def has_field(line: Column | str, number: int) -> Column:
+    """True if a comma-separated line has at least `number` fields."""
+    if number == 1:
+        return F.isnotnull(line)
+    return F.octet_length(F.substring_index(line, ",", number - 1)) < F.octet_length(line)
+
+
+def field(line: Column | str, number: int) -> Column:
+    """A comma-separated line's field, counted from 1, or null. Later fields are not even read."""
+    up_to_field = F.substring_index(line, ",", number)
+    if number == 1:
+        return up_to_field
+    return F.when(has_field(line, number), F.substring_index(up_to_field, ",", -1))
 
 
 def utf8_size(*texts: Column | str) -> Column:

@@ -27,6 +27,7 @@ STANDARD_RULES: Rules = {
 }
 
 _WILDCARDS = {"#": "[0-9]", "%": ".*"}
+_MATCHES_NOTHING = "(?!)"
 
 
 def vendor_of(card: Column | str, rules: Rules = STANDARD_RULES) -> Column:
@@ -36,6 +37,19 @@ def vendor_of(card: Column | str, rules: Rules = STANDARD_RULES) -> Column:
     )
 
 
+def has_vendor(card: Column | str, rules: Rules = STANDARD_RULES) -> Column:
+    """True if `vendor_of` finds a vendor; null for a null card.
+
+    This is the form for filters. When Spark pushes a filter down, it repeats the work that yields
+    the card, such as splitting a line, for each mention of it, and here there is only one.
+    """
+    pattern = _MATCHES_NOTHING
+    for prefix, vendor in reversed(_probes(rules)):
+        literal = re.escape(prefix)
+        pattern = f"{literal}|{pattern}" if vendor else f"(?!{literal})(?:{pattern})"
+    return F.regexp_like(card, F.lit(rf"\A(?:{pattern})"))
+
+
 def matched_prefix(card: Column | str, rules: Rules = STANDARD_RULES) -> Column:
     """The prefix that decides the card's vendor, or null."""
     return _first_that_holds(

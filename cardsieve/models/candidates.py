@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.text import is_filled
-from cardsieve.models import classifier
+from cardsieve.models.classifier import Classifier
 from cardsieve.models.features import PAIR_FEATURES, pair_features
 from cardsieve.operators.screening import mark_listed_groups
 from cardsieve.schemas import ADDRESS, CARD, PAIR
@@ -27,8 +27,7 @@ def propose_pairs(
     """
     described = pair_features(transactions).where(is_filled(CARD) & is_filled(ADDRESS))
     pairs = materialize(mark_listed_groups(described, watch_list), "pairs")
-    model = classifier.fit(pairs, PAIR_FEATURES, "listed")
-    scored = pairs.withColumn("score", classifier.probability(model, PAIR_FEATURES))
+    scored = pairs.withColumn("score", Classifier.fit(pairs, PAIR_FEATURES, "listed").probability())
 
     listed, score = F.col("listed"), F.col("score")
     bar, listed_share = scored.agg(

@@ -1,46 +1,58 @@
 """Logistic regression on named feature columns, shared by the supervised models."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SCORE_DECIMALS = 6
+SCORE_STEPS = 1e6
 
 
-def fit(examples: DataFrame, features: Sequence[str], label: str) -> LogisticRegressionModel:
-    """Learn the boolean column `label` from the numeric columns `features`.
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted model that is applied as plain arithmetic, in generated code and without vectors."""
 
-    A nearly weightless example of each class is added as a prior. With it a model also exists
-    when `examples` is empty or holds only one class.
-    """
-    weighted = examples.select(
-        *features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight")
-    )
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        *(F.lit(0.0) for _ in features), F.col("id").cast("double"), F.lit(0.01)
-    )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    learner = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4)
-    return learner.fit(assembler.transform(weighted.union(prior)))
+    model: LogisticRegressionModel
+    features: Sequence[str]
 
+    @classmethod
+    def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> "Classifier":
+        """Learn the boolean column `label` from the numeric columns `features`.
 
-def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
-    """The model's probability as plain arithmetic, which runs in generated code without vectors.
+        A nearly weightless example of each class is added as a prior. With it a model also exists
+        when `examples` is empty or holds only one class.
+        """
+        weighted = examples.select(
+            *features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight")
+        )
+        prior = examples.sparkSession.range(2, numPartitions=1).select(
+            *(F.lit(0.0) for _ in features), F.col("id").cast("double"), F.lit(0.01)
+        )
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        learner = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4)
+        return cls(learner.fit(assembler.transform(weighted.union(prior))), features)
 
-    It is rounded, so that the order in which the training sums were added up doesn't show.
-    """
-    terms = (F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray()))
-    margin = sum(terms, F.lit(model.intercept))
-    return F.round(1 / (1 + F.exp(-margin)), SCORE_DECIMALS)
+    def evidence(self, features: Sequence[str]) -> Column:
+        """What some features add to the log-odds. Summed early, they cross a join as one number."""
+        weights = dict(zip(self.features, self.model.coefficients.toArray().tolist(), strict=True))
+        return sum((F.col(name) * weights[name] for name in features), F.lit(0.0))
+
+    def probability(self, evidence: Column | None = None) -> Column:
+        """The probability, from the feature columns or from the sum of all their `evidence`.
+
+        It is rounded, so that the order in which the training sums were added up doesn't show.
+        """
+        evidence = self.evidence(self.features) if evidence is None else evidence
+        return F.rint(SCORE_STEPS / (1 + F.exp(-self.model.intercept - evidence))) / SCORE_STEPS
 
 
 def area_under_roc(scored: DataFrame, label: str) -> float | None:
     """The chance that a positive has a higher `score` than a negative; None without both.
 
-    Rows are counted per score first. `probability` gives at most a million different ones, which
+    Rows are counted per score first. A `Classifier` gives at most a million different ones, which
     bounds the one ordered pass.
     """
     steps = scored.groupBy("score").agg(

@@ -1,94 +1,88 @@
-"""Describe payments and pairs by how their card and address behave across all transactions.
+"""Describe pairs and payments by how their card and address behave across all transactions.
 
-Transactions are first reduced to *habits*, one row per card, address and state. Every profile is
-an aggregate of those, so the full table is shuffled once however many features there are.
+Transactions are first reduced to one row per pair. The profiles of cards and of addresses are
+aggregates of those rows, so the full table is shuffled once however many features there are.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import is_night
 from cardsieve.operators.skew import HotKeys, skew_safe_join
-from cardsieve.schemas import ADDRESS, CARD, PAIR, TRANSACTION_FIELDS
+from cardsieve.schemas import ADDRESS, CARD, PAIR
 from cardsieve.sources.scratch import materialize
 
-_PROFILED = {"card": (CARD,), "address": (ADDRESS,), "pair": PAIR}
-_TRAITS = ("volume", "variety", "night_share", "lifetime")
+_ENDS = {"card": CARD, "address": ADDRESS}
+_TRAITS = ("volume", "states", "night_share", "lifetime")
 
 PAIR_FEATURES = (
-    *(f"{subject}_{trait}" for subject in _PROFILED for trait in _TRAITS),
-    "address_share_of_card",
+    *(f"{subject}_{trait}" for subject in ("pair", *_ENDS) for trait in _TRAITS),
+    *(f"{end}_partners" for end in _ENDS),
+    *(f"share_of_{end}" for end in _ENDS),
 )
-PAYMENT_FEATURES = (*PAIR_FEATURES, "state_share_of_card", "at_night")
+MOMENT_FEATURES = ("at_night",)
+PAYMENT_FEATURES = (*PAIR_FEATURES, *MOMENT_FEATURES)
 
 
 def pair_features(transactions: DataFrame) -> DataFrame:
     """One row per pair, with its `txn_count` and the `PAIR_FEATURES`, none of them null."""
-    habits = _habits(transactions)
-    pairs = _with_profiles(_profile(habits, "pair", PAIR), habits, card=(CARD,), address=(ADDRESS,))
-    return pairs.select(*PAIR, F.col("pair.rows").alias("txn_count"), *_pair_features())
-
-
-def payment_features(payments: DataFrame) -> DataFrame:
-    """One row per payment, with its `txn_id` and the `PAYMENT_FEATURES`, none of them null."""
-    habits = _habits(payments)
-    described = _with_profiles(habits, habits, **_PROFILED, place=(CARD, "state")).select(
-        *TRANSACTION_FIELDS,
-        *_pair_features(),
-        (F.col("place.rows") / F.col("card.rows")).alias("state_share_of_card"),
-    )
-    joined = skew_safe_join(
-        _without_nulls(payments), materialize(described, "described-habits"), TRANSACTION_FIELDS
-    )
+    pairs = described = materialize(_pair_activity(transactions), "pair-activity")
+    for end, key in _ENDS.items():
+        profiles = pairs.groupBy(key).agg(_merged(F.col("pair")).alias(end))
+        described = skew_safe_join(described, profiles, [key], hot=HotKeys(pairs, [key]))
+    return described.select(*PAIR, F.col("pair.rows").alias("txn_count"), *_pair_features())
+
+
+def with_moment_features(payments: DataFrame) -> DataFrame:
+    """Add the `MOMENT_FEATURES`, and spell each pair as in `pair_features`."""
     at_night = F.when(is_night("txn_time"), 1.0).otherwise(0.0)
-    return joined.withColumn("at_night", at_night).select("txn_id", *PAYMENT_FEATURES)
+    return _without_nulls(payments).withColumn("at_night", at_night)
 
 
 def _without_nulls(transactions: DataFrame) -> DataFrame:
     """Let a missing value be a value like any other, so that its rows get features too."""
-    return transactions.fillna("", list(TRANSACTION_FIELDS))
-
-
-def _habits(transactions: DataFrame) -> DataFrame:
-    habits = (
-        _without_nulls(transactions)
-        .groupBy(*TRANSACTION_FIELDS)
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(is_night("txn_time")).alias("night_rows"),
-            F.min(F.unix_seconds("txn_time")).alias("first_second"),
-            F.max(F.unix_seconds("txn_time")).alias("last_second"),
-        )
+    return transactions.fillna("", list(PAIR))
+
+
+def _pair_activity(transactions: DataFrame) -> DataFrame:
+    # Each state sets one of 64 bits, which counts a few states well without a second shuffle.
+    state_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("state"))
+    activity = F.struct(
+        F.count("*").alias("rows"),
+        F.count_if(is_night("txn_time")).alias("night_rows"),
+        F.bit_or(state_bit).alias("state_bits"),
+        F.min(F.unix_seconds("txn_time")).alias("first_second"),
+        F.max(F.unix_seconds("txn_time")).alias("last_second"),
     )
-    return materialize(habits, "habits")
-
-
-def _profile(habits: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-    profile = F.struct(
-        F.sum("rows").alias("rows"),
-        F.count("*").alias("habits"),
-        F.sum("night_rows").alias("night_rows"),
-        F.coalesce(F.max("last_second") - F.min("first_second"), F.lit(0)).alias("seconds"),
+    return _without_nulls(transactions).groupBy(*PAIR).agg(activity.alias("pair"))
+
+
+def _merged(activity: Column) -> Column:
+    """The activity of several pairs together, and their number as `partners`."""
+    return F.struct(
+        F.sum(activity["rows"]).alias("rows"),
+        F.sum(activity["night_rows"]).alias("night_rows"),
+        F.bit_or(activity["state_bits"]).alias("state_bits"),
+        F.min(activity["first_second"]).alias("first_second"),
+        F.max(activity["last_second"]).alias("last_second"),
+        F.count("*").alias("partners"),
     )
-    return habits.groupBy(*keys).agg(profile.alias(name))
-
-
-def _with_profiles(rows: DataFrame, habits: DataFrame, **profiled: Sequence[str]) -> DataFrame:
-    for name, keys in profiled.items():
-        rows = skew_safe_join(rows, _profile(habits, name, keys), keys, hot=HotKeys(habits, keys))
-    return rows
 
 
 def _pair_features() -> list[Column]:
-    features = {"address_share_of_card": F.col("pair.rows") / F.col("card.rows")}
-    for subject in _PROFILED:
-        profile = F.col(subject)
+    features = {}
+    for subject in ("pair", *_ENDS):
+        activity = F.col(subject)
+        seconds = F.coalesce(activity["last_second"] - activity["first_second"], F.lit(0))
+        features |= {
+            f"{subject}_volume": F.log(activity["rows"]),
+            f"{subject}_states": F.log(F.bit_count(activity["state_bits"])),
+            f"{subject}_night_share": activity["night_rows"] / activity["rows"],
+            f"{subject}_lifetime": F.log1p(seconds),
+        }
+    for end in _ENDS:
         features |= {
-            f"{subject}_volume": F.log(profile["rows"]),
-            f"{subject}_variety": F.log(profile["habits"]),
-            f"{subject}_night_share": profile["night_rows"] / profile["rows"],
-            f"{subject}_lifetime": F.log1p(profile["seconds"]),
+            f"{end}_partners": F.log(f"{end}.partners"),
+            f"share_of_{end}": F.col("pair.rows") / F.col(f"{end}.rows"),
         }
     return [features[name].alias(name) for name in PAIR_FEATURES]

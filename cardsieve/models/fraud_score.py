@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import DAY, micros
-from cardsieve.models import classifier
-from cardsieve.models.features import PAYMENT_FEATURES, payment_features
-from cardsieve.operators.payments import latest_deliveries
+from cardsieve.models import features
+from cardsieve.models.classifier import Classifier, area_under_roc
+from cardsieve.models.features import MOMENT_FEATURES, PAIR_FEATURES, PAYMENT_FEATURES
+from cardsieve.operators.payments import judged_payments, latest_deliveries
+from cardsieve.operators.skew import HotKeys, skew_safe_join
+from cardsieve.schemas import PAIR
 from cardsieve.sources.files import Folder
 from cardsieve.sources.scratch import materialize
 
@@ -30,29 +33,54 @@ def split_verdicts(labels: DataFrame, held_out: timedelta = 14 * DAY) -> DataFra
     return labels.where(F.isnotnull("is_fraud")).select("txn_id", "is_fraud", split.alias("split"))
 
 
-def score(features: DataFrame, model_path: str) -> DataFrame:
-    """Add to the result of `payment_features` the saved model's `score`, from 0 to 1."""
-    model = LogisticRegressionModel.load(model_path)
-    return features.withColumn("score", classifier.probability(model, PAYMENT_FEATURES))
+class FraudScorer:
+    """Trains models on `transactions` and scores them. The watch list is not used."""
 
+    def __init__(self, transactions: DataFrame):
+        self._pairs = materialize(features.pair_features(transactions), "pair-features")
+        self._deliveries = features.with_moment_features(transactions).select(
+            "txn_id", *PAIR, *MOMENT_FEATURES, "received_at"
+        )
+        self._hot_pairs = HotKeys(self._deliveries, PAIR)
 
-def train_and_score(transactions: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
-    """Learn from the 'train' verdicts, save the model, and score all payments with the saved one.
+    def train(self, verdicts: DataFrame, model_path: str) -> float | None:
+        """Learn from the 'train' verdicts, save the model, and return how it does on the others.
 
-    The area under the ROC curve on the 'test' verdicts is logged, and stored with the feature
-    names in the model's `evaluation.json`. The watch list is not used.
-    """
-    payments = materialize(latest_deliveries(transactions).drop("received_at"), "payments")
-    features = payment_features(payments).join(split_verdicts(labels), "txn_id", "left")
-    features = materialize(features.fillna("unlabeled", ["split"]), "features")
-
-    training = features.where(F.col("split") == "train")
-    classifier.fit(training, PAYMENT_FEATURES, "is_fraud").write().overwrite().save(model_path)
-
-    scored = score(features, model_path)
-    test_auc = classifier.area_under_roc(scored.where(F.col("split") == "test"), "is_fraud")
-    log.info("area under the ROC curve on the test verdicts: %s", test_auc)
-    Folder(transactions.sparkSession, model_path).create_json(
-        EVALUATION_FILE, {"test_auc": test_auc, "features": PAYMENT_FEATURES}
-    )
-    return scored.select("txn_id", "split", "score")
+        The measure is the area under the ROC curve. It is also logged, and stored with the
+        feature names in the model's `evaluation.json`.
+        """
+        judged = judged_payments(self._deliveries, verdicts)
+        described = skew_safe_join(judged, self._pairs, PAIR, hot=self._hot_pairs)
+        examples = materialize(described.select(*PAYMENT_FEATURES, "is_fraud", "split"), "examples")
+        is_training = F.col("split") == "train"
+        classifier = Classifier.fit(examples.where(is_training), PAYMENT_FEATURES, "is_fraud")
+        classifier.model.write().overwrite().save(model_path)
+
+        tested = examples.where(~is_training).withColumn("score", classifier.probability())
+        test_auc = area_under_roc(tested, "is_fraud")
+        log.info("area under the ROC curve on the test verdicts: %s", test_auc)
+        evaluation = {"test_auc": test_auc, "features": PAYMENT_FEATURES}
+        Folder(verdicts.sparkSession, model_path).create_json(EVALUATION_FILE, evaluation)
+        return test_auc
+
+    def score(self, model_path: str, notes: DataFrame | None = None) -> DataFrame:
+        """Each payment's `txn_id` and its `score` under a saved model, from 0 to 1.
+
+        `notes`, with at most one row per `txn_id`, is joined while payments are grouped by that.
+        """
+        classifier = Classifier(LogisticRegressionModel.load(model_path), PAYMENT_FEATURES)
+        pairs = self._pairs.select(*PAIR, classifier.evidence(PAIR_FEATURES).alias("evidence"))
+        payments, carried = latest_deliveries(self._deliveries), ["txn_id"]
+        if notes is not None:
+            payments, carried = payments.join(notes, "txn_id", "left"), notes.columns
+        score = classifier.probability(F.col("evidence") + classifier.evidence(MOMENT_FEATURES))
+        described = skew_safe_join(payments, pairs, PAIR, hot=self._hot_pairs)
+        return described.select(*carried, score.alias("score"))
+
+
+def train_and_score(transactions: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
+    """Train and save a model, and give every payment its `split` and the saved model's `score`."""
+    scorer, verdicts = FraudScorer(transactions), split_verdicts(labels)
+    scorer.train(verdicts, model_path)
+    scored = scorer.score(model_path, verdicts.select("txn_id", "split"))
+    return scored.fillna("unlabeled", ["split"])

@@ -1,16 +1,14 @@
 """Graph algorithms whose number of passes grows with the logarithm of the longest chain.
 
-Every pass writes its result to the shared folder, which keeps plans short and survives the loss
-of executors. Neighbours are only ever aggregated or joined, never gathered into a list.
+Every pass writes a working table and then drops the one before, which keeps plans short and
+survives the loss of executors. Neighbours are only aggregated or joined, never gathered in a list.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.operators.skew import skew_safe_join
-from cardsieve.sources.scratch import scratch_path, write_and_count, write_table
+from cardsieve.sources.scratch import WorkingTable
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -19,13 +17,12 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014); neither adds edges.
     """
-    folder = scratch_path(edges.sparkSession, "components")
-    edges = write_table(edges.select("high", "low").distinct(), f"{folder}/0")
-    for number in count(1):
-        stars = _small_star(_large_star(edges))
-        edges, moved = write_and_count(stars, f"{folder}/{number}", F.col("moved"))
-        if not moved:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    current = WorkingTable(edges.select("high", "low").distinct(), "edges")
+    while current.count:
+        previous = current
+        current = WorkingTable(_small_star(_large_star(previous.rows)), "stars", F.col("moved"))
+        previous.drop()
+    return current.rows.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -61,16 +58,16 @@ def two_core(edges: DataFrame) -> DataFrame:
     every pass, and falls as soon as that one does.
     """
     both_ways = edges.select("tail", "head").union(edges.select("head", "tail"))
-    folder = scratch_path(edges.sparkSession, "core")
-    arcs, size = write_and_count(
-        both_ways.withColumns({"far_tail": F.col("tail"), "far_head": F.col("head")}), f"{folder}/0"
-    )
-    for number in count(1):
-        advanced = write_table(_advance(arcs), f"{folder}/{number}-advanced")
-        arcs, remaining = write_and_count(_leap(advanced), f"{folder}/{number}")
-        if remaining == size:
-            return arcs.select("tail", "head")
-        size = remaining
+    watching_themselves = {"far_tail": F.col("tail"), "far_head": F.col("head")}
+    current = WorkingTable(both_ways.withColumns(watching_themselves), "arcs")
+    while True:
+        previous = current
+        advanced = WorkingTable(_advance(previous.rows), "advanced-arcs")
+        current = WorkingTable(_leap(advanced.rows), "arcs")
+        previous.drop()
+        advanced.drop()
+        if current.count == previous.count:
+            return current.rows.select("tail", "head")
 
 
 def _advance(arcs: DataFrame) -> DataFrame:

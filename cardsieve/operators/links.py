@@ -4,17 +4,16 @@ In payment traffic, an address used by more than `max_cards` cards is a shared g
 nothing about its users, so it links none of them.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.text import is_filled
 from cardsieve.operators import graph
+from cardsieve.operators.prefilter import selective_join
 from cardsieve.operators.screening import listed_values, mark_listed_groups
-from cardsieve.operators.skew import HotKeys, skew_safe_join
+from cardsieve.operators.skew import HotKeys, skew_safe_join, with_true_size
 from cardsieve.schemas import ADDRESS, CARD, PAIR
-from cardsieve.sources.scratch import materialize, scratch_path, write_and_count, write_table
+from cardsieve.sources.scratch import WorkingTable, materialize, read_together
 
 GATEWAY_CARDS = 50
 
@@ -26,9 +25,10 @@ def distinct_links(rows: DataFrame) -> DataFrame:
 
 def private_links(transactions: DataFrame, max_cards: int = GATEWAY_CARDS) -> DataFrame:
     """A working table of the distinct links that do not go through a gateway."""
-    links = materialize(distinct_links(transactions), "links")
-    gateways = links.groupBy(ADDRESS).count().where(F.col("count") > max_cards)
-    return materialize(skew_safe_join(links, gateways, [ADDRESS], "anti"), "private-links")
+    links = WorkingTable(distinct_links(transactions), "links")
+    private = materialize(_without_gateways(links.rows, max_cards), "private-links")
+    links.drop()
+    return private
 
 
 def exposed_cards(
@@ -37,7 +37,7 @@ def exposed_cards(
     """The cards that are not on the list but were used from a listed address, gateways aside."""
     listed_addresses = listed_values(watch_list, [ADDRESS])
     uses = materialize(
-        skew_safe_join(_with_both_ends(transactions), listed_addresses, [ADDRESS], "semi")
+        selective_join(_with_both_ends(transactions), listed_addresses, [ADDRESS], "semi")
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("rows"),
@@ -46,9 +46,8 @@ def exposed_cards(
         ),
         "uses",
     )
-    gateways = uses.groupBy(ADDRESS).count().where(F.col("count") > max_cards)
     return (
-        skew_safe_join(uses, gateways, [ADDRESS], "anti")
+        _without_gateways(uses, max_cards)
         .groupBy(CARD)
         .agg(
             F.count("*").alias("suspect_addresses"),
@@ -90,7 +89,7 @@ def ring_cores(watch_list: DataFrame) -> DataFrame:
     Each link comes with the number of core links of its card and of its address.
     """
     # A one-letter tag keeps a card apart from an address that is spelled alike.
-    edges = materialize(distinct_links(watch_list), "links").select(
+    edges = distinct_links(watch_list).select(
         F.concat(F.lit("c"), CARD).alias("tail"), F.concat(F.lit("a"), ADDRESS).alias("head")
     )
     core = (
@@ -114,24 +113,25 @@ def hops_from_list(
     A step passes through each address once and never pairs up its cards. It can only run into
     cards of the last two levels, so earlier ones are not read again.
     """
-    spark = transactions.sparkSession
     links = private_links(transactions, max_cards)
     hot_cards = HotKeys(links, [CARD])
     nearest = F.min("nearest_listed_card").alias("nearest_listed_card")
-    folder = scratch_path(spark, "hops")
+    levels: list[WorkingTable] = []
+
+    def add_level(cards: DataFrame) -> None:
+        hops = F.lit(len(levels)).alias("hops")
+        levels.append(WorkingTable(cards.select(CARD, hops, "nearest_listed_card"), "level"))
 
     sources = listed_values(watch_list, [CARD]).where(is_filled(CARD))
-    level = write_table(sources.withColumn("nearest_listed_card", F.col(CARD)), f"{folder}/hops=0")
-    recent = level
-    for hops in count(1):
-        addresses = skew_safe_join(links, level, [CARD], hot=hot_cards).groupBy(ADDRESS).agg(nearest)
-        reached = links.join(addresses, ADDRESS).groupBy(CARD).agg(nearest)
-        fresh, found = write_and_count(reached.join(recent, CARD, "anti"), f"{folder}/hops={hops}")
-        if not found:
-            break
-        level, recent = fresh, fresh.union(level)
-    levels = spark.read.schema(f"{CARD} string, nearest_listed_card string, hops int")
-    return levels.parquet(folder).select(CARD, "hops", "nearest_listed_card")
+    add_level(sources.withColumn("nearest_listed_card", F.col(CARD)))
+    while levels[-1].count:
+        outward = skew_safe_join(links, levels[-1].rows, [CARD], hot=hot_cards)
+        # Written out, the few addresses of a late step are broadcast, and no link is shuffled.
+        addresses = WorkingTable(outward.groupBy(ADDRESS).agg(nearest), "addresses")
+        reached = links.join(addresses.rows, ADDRESS).groupBy(CARD).agg(nearest)
+        add_level(reached.join(read_together(levels[-2:]), CARD, "anti"))
+        addresses.drop()
+    return read_together(levels)
 
 
 def propagate_risk(
@@ -151,17 +151,24 @@ def propagate_risk(
     hot_cards = HotKeys(links, [CARD])
     base = F.col("on_list").cast("double")
     cards = mark_listed_groups(links.select(CARD).distinct(), watch_list, [CARD], "on_list")
-    risks = cards.withColumn("risk", base)
+    risks = WorkingTable(cards.withColumn("risk", base), "risks")
     for _ in range(iterations):
         # Without gateways, the window over an address holds at most `max_cards` rows.
-        risks = (
-            skew_safe_join(links, materialize(risks, "risks"), [CARD], hot=hot_cards)
+        spread = (
+            skew_safe_join(links, risks.rows, [CARD], hot=hot_cards)
             .withColumn("risk", F.avg("risk").over(Window.partitionBy(ADDRESS)))
             .groupBy(CARD, "on_list")
             .agg(((1 - damping) * base + damping * F.avg("risk")).alias("risk"))
         )
-    return risks
+        previous, risks = risks, WorkingTable(spread, "risks")
+        previous.drop()
+    return risks.rows
 
 
 def _with_both_ends(rows: DataFrame) -> DataFrame:
     return rows.where(is_filled(CARD) & is_filled(ADDRESS))
+
+
+def _without_gateways(links: DataFrame, max_cards: int) -> DataFrame:
+    gateways = links.groupBy(ADDRESS).count().where(F.col("count") > max_cards).select(ADDRESS)
+    return skew_safe_join(links, with_true_size(gateways, "gateways"), [ADDRESS], "anti")

@@ -7,8 +7,8 @@ ones, no matter when or how often they arrive.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.operators.prefilter import selective_join
 from cardsieve.operators.screening import keep_listed, listed_pairs_with_status, listed_values
-from cardsieve.operators.skew import skew_safe_join
 from cardsieve.operators.timelines import Timeline
 from cardsieve.schemas import PAIR, TRANSACTION_FIELDS, WATCH_LIST_FIELDS
 
@@ -42,7 +42,7 @@ def rescreen(transactions: DataFrame, old: DataFrame, new: DataFrame) -> DataFra
     """
     outcome = F.when(F.every("is_new"), "newly_listed").when(~F.some("is_new"), "no_longer_listed")
     changed = _side_by_side(old, new).groupBy(*PAIR).agg(outcome.alias("outcome")).dropna()
-    affected = skew_safe_join(transactions, changed, PAIR)
+    affected = selective_join(transactions, changed, PAIR)
     return affected.select("txn_id", *TRANSACTION_FIELDS, "outcome")
 
 

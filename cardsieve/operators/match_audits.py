@@ -8,6 +8,7 @@ from cardsieve.functions.cards import clean_card
 from cardsieve.functions.text import is_filled
 from cardsieve.operators import screening
 from cardsieve.operators.payments import judged_payments
+from cardsieve.operators.prefilter import selective_join
 from cardsieve.operators.skew import HotKeys, skew_safe_join
 from cardsieve.schemas import ADDRESS, CARD, PAIR, TRANSACTION_FIELDS
 
@@ -23,7 +24,7 @@ def repeated_pairs(sanitized: DataFrame, watch_list: DataFrame) -> DataFrame:
         .where(F.col("entries") > 1)
     )
     uses = (
-        skew_safe_join(sanitized, repeated, PAIR, "semi")
+        selective_join(sanitized, repeated, PAIR, "semi")
         .groupBy(*PAIR)
         .agg(F.count("*").alias("txn_count"))
     )
@@ -36,9 +37,9 @@ def repeated_pairs(sanitized: DataFrame, watch_list: DataFrame) -> DataFrame:
 
 def lost_to_formatting(transactions: DataFrame, watch_list: DataFrame) -> DataFrame:
     """The transactions that are not listed, but would be if both sides were cleaned alike."""
-    clean_pairs = screening.listed_values(_with_clean_pair(watch_list), _CLEAN_PAIR)
+    usable = _with_clean_pair(watch_list).where(is_filled("clean_card") & is_filled("clean_ipv4"))
     cleaned = _with_clean_pair(transactions.select("txn_id", *PAIR))
-    alike = skew_safe_join(cleaned, clean_pairs, _CLEAN_PAIR, "semi")
+    alike = selective_join(cleaned, usable.select(*_CLEAN_PAIR).distinct(), _CLEAN_PAIR, "semi")
     lost = screening.keep_cleared(alike, watch_list, traffic=transactions)
     return lost.select("txn_id", *PAIR, *_CLEAN_PAIR)
 
@@ -57,7 +58,7 @@ def status_agreement(sanitized: DataFrame, watch_list: DataFrame) -> DataFrame:
         .groupBy(*PAIR, F.col("status").alias("state"))
         .agg(F.count("*").alias("agreeing"))
     )
-    listed = skew_safe_join(sanitized, per_pair, PAIR)
+    listed = selective_join(sanitized, per_pair, PAIR)
     hot = HotKeys(sanitized, TRANSACTION_FIELDS)
     compared = skew_safe_join(listed, per_status, TRANSACTION_FIELDS, "left", hot)
     return (
@@ -94,6 +95,4 @@ def _confusion_matrix(rule: str) -> Column:
 
 
 def _with_clean_pair(rows: DataFrame) -> DataFrame:
-    """Add the cleaned card and address, keeping the rows in which something is left of both."""
-    cleaned = rows.withColumns(dict(zip(_CLEAN_PAIR, (clean_card(CARD), clean_address(ADDRESS)))))
-    return cleaned.where(is_filled("clean_card") & is_filled("clean_ipv4"))
+    return rows.withColumns(dict(zip(_CLEAN_PAIR, (clean_card(CARD), clean_address(ADDRESS)))))

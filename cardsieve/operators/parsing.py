@@ -3,10 +3,12 @@
 No line is lost silently: for each parser, another function gives the lines it turns away.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.text import split_fields, strip_white_space
+from cardsieve.functions.text import field, field_count, has_field, strip_white_space
 from cardsieve.operators.skew import skew_safe_join
 from cardsieve.schemas import TRANSACTION_FIELDS, WATCH_LIST_FIELDS
 
@@ -23,19 +25,17 @@ def split_transaction_lines(lines: DataFrame) -> DataFrame:
 
     A field the line lacks is null, an empty one stays empty, and further fields are ignored.
     """
-    fields = F.col("_fields")
-    return lines.withColumn("_fields", split_fields("line")).select(
-        *lines.columns,
-        F.size(fields).alias("field_count"),
-        *(F.get(fields, place).alias(name) for place, name in enumerate(TRANSACTION_FIELDS)),
-        (F.size(fields) < len(TRANSACTION_FIELDS)).alias("malformed"),
+    return lines.select(
+        "*",
+        field_count("line").alias("field_count"),
+        *_fields("line", TRANSACTION_FIELDS),
+        (~has_field("line", len(TRANSACTION_FIELDS))).alias("malformed"),
     )
 
 
-def parse_transactions(lines: DataFrame, *carried: str) -> DataFrame:
-    """The card, address and state of every well-formed line, after the `carried` columns."""
-    split = split_transaction_lines(lines)
-    return split.where(~F.col("malformed")).select(*carried, *TRANSACTION_FIELDS)
+def parse_transactions(lines: DataFrame) -> DataFrame:
+    """The card, address and state of every well-formed line."""
+    return split_transaction_lines(lines).where(~F.col("malformed")).select(*TRANSACTION_FIELDS)
 
 
 def malformed_transaction_lines(lines: DataFrame) -> DataFrame:
@@ -61,26 +61,21 @@ def judge_watch_list_lines(lines: DataFrame) -> DataFrame:
     'field_count' and 'too_long'.
     """
     stripped = lines.withColumn("_text", strip_white_space("line"))
-    is_blank, line_no, fields = F.col("_text") == "", F.col("line_no"), F.col("_fields")
-    ends = (
-        stripped.where(is_blank & (line_no > 1)).groupBy("file_id").agg(F.min(line_no).alias("_end"))
-    )
+    is_blank, line_no = F.col("_text") == "", F.col("line_no")
+    blanks = stripped.where(is_blank & (line_no > 1))
+    ends = blanks.groupBy("file_id").agg(F.min(line_no).alias("_end"))
     reason = (
         F.when(line_no == 1, "header")
         .when(is_blank, "blank")
         .when(line_no > F.col("_end"), "after_blank")
-        .when(~F.size(fields).between(2, 3), "field_count")
+        .when(~field_count("_text").between(2, 3), "field_count")
     )
-    for place, width in enumerate(WATCH_LIST_WIDTHS):
-        reason = reason.when(F.length(F.get(fields, place)) > width, "too_long")
+    for name, width in zip(WATCH_LIST_FIELDS, WATCH_LIST_WIDTHS):
+        reason = reason.when(F.length(name) > width, "too_long")
     return (
         skew_safe_join(stripped, ends, ["file_id"], "left")
-        .withColumn("_fields", split_fields("_text"))
-        .select(
-            *lines.columns,
-            *(F.get(fields, place).alias(name) for place, name in enumerate(WATCH_LIST_FIELDS)),
-            reason.alias("reason"),
-        )
+        .select("*", *_fields("_text", WATCH_LIST_FIELDS))
+        .select(*lines.columns, *WATCH_LIST_FIELDS, reason.alias("reason"))
     )
 
 
@@ -92,3 +87,7 @@ def accepted_entries(judged: DataFrame) -> DataFrame:
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The judged lines that give no entry, with the reason and their raw text."""
     return judged.where(F.isnotnull("reason")).select("file_id", "line_no", "reason", "line")
+
+
+def _fields(line: str, names: Sequence[str]) -> list[Column]:
+    return [field(line, number).alias(name) for number, name in enumerate(names, start=1)]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.operators.prefilter import selective_join
 from cardsieve.operators.screening import mark_listed, sanitize
-from cardsieve.operators.skew import skew_safe_join
 from cardsieve.schemas import PAIR
 from cardsieve.sources.scratch import materialize
 
@@ -17,9 +17,9 @@ def latest_deliveries(transactions: DataFrame) -> DataFrame:
 
 
 def judged_payments(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """The latest delivery of each payment on which analysts decided, with `is_fraud`."""
-    verdicts = labels.select("txn_id", "is_fraud").dropna()
-    return latest_deliveries(skew_safe_join(transactions, verdicts, ["txn_id"]))
+    """The latest delivery of each payment on which analysts decided, with their verdict."""
+    verdicts = labels.drop("reviewed_at").where(F.isnotnull("is_fraud"))
+    return latest_deliveries(selective_join(transactions, verdicts, ["txn_id"]))
 
 
 def stratified_sample(

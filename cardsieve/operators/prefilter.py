@@ -1,86 +1,138 @@
-"""A compact summary of the watch list that rules out nearly all innocent pairs.
+"""Rule out most rows that have no partner in a large table, before anything is shuffled.
 
-The summary is a blocked Bloom filter kept as a table: a pair's hash picks one 64-bit word and six
-bits in it. A row takes 12 bytes and serves four list rows, so the summary can be broadcast long
-after the list itself cannot, and it is still built and joined in parallel when it is huge. It
-holds no card numbers, misses no listed pair, and lets about 0.4% of the others through.
+The summary of that table's keys is a blocked Bloom filter, itself kept as a table: a key's hash
+picks one 64-bit word and six bits in it. A row takes 12 bytes and serves four keys, so the summary
+can be broadcast long after the table cannot, and it is still built and joined in parallel when it
+is huge. It holds no key in the clear, misses none, and lets about 0.4% of all others through.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.screening import mark_listed_groups
-from cardsieve.operators.skew import skew_safe_join
+from cardsieve.operators.skew import HotKeys, estimated_size, fits_broadcast, skew_safe_join
 from cardsieve.schemas import PAIR
+from cardsieve.session import broadcast_limit
 from cardsieve.sources import exports
 from cardsieve.sources.files import Folder
+from cardsieve.sources.scratch import WorkingTable
 
-ROWS_PER_WORD = 4
-BITS_PER_PAIR = 6
-# In the summary of a short list, one crowded word would otherwise let many pairs through.
+SUSPECT = "_suspect"
+
+KEYS_PER_WORD = 4
+BITS_PER_KEY = 6
+BYTES_PER_WORD = 12
+# In the summary of a short table, one crowded word would otherwise let many keys through.
 SPARE_WORDS = 128
+# A summary spares the largest shuffle there is, so it may take this many broadcast limits.
+BROADCAST_ALLOWANCE = 10
+# Building a summary pays only if the rows to be filtered are this many times the larger side.
+MIN_SIZE_RATIO = 4
 
+_KEY_BITS = "_key_bits"
 _LAYOUT_FILE = "_layout.json"
 
 
 @dataclass(frozen=True)
-class PairFilter:
-    """A Bloom filter of `size` words, of which `words` holds those that are not zero."""
+class KeyFilter:
+    """A Bloom filter on `keys` with `size` words, of which `words` holds those that aren't zero."""
 
     words: DataFrame
+    keys: Sequence[str]
     size: int
 
     @classmethod
-    def build(cls, watch_list: DataFrame) -> "PairFilter":
-        """Summarize the pairs of a watch list."""
-        size = watch_list.count() // ROWS_PER_WORD + SPARE_WORDS
-        words = (
-            watch_list.dropna(subset=PAIR)
-            .groupBy(_word_no(size))
-            .agg(F.bit_or(_pair_bits()).alias("bits"))
-        )
-        return cls(words, size)
+    def build(
+        cls, table: DataFrame, keys: Sequence[str] = PAIR, row_count: int | None = None
+    ) -> "KeyFilter":
+        """Summarize the keys of `table`, which is counted unless `row_count` is given."""
+        size = (row_count or table.count()) // KEYS_PER_WORD + SPARE_WORDS
+        placed = _place(table.dropna(subset=keys), keys, size)
+        return cls(placed.groupBy("word_no").agg(F.bit_or(_KEY_BITS).alias("bits")), keys, size)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PairFilter":
+    def load(cls, spark: SparkSession, path: str) -> "KeyFilter":
         """Open a saved summary."""
-        size = Folder(spark, path).read_json(_LAYOUT_FILE)["size"]
-        schema = f"word_no {_word_no_type(size)}, bits bigint"
-        return cls(exports.read_parquet(spark, path, schema), size)
+        layout = Folder(spark, path).read_json(_LAYOUT_FILE)
+        schema = f"word_no {_word_no_type(layout['size'])}, bits bigint"
+        return cls(exports.read_parquet(spark, path, schema), **layout)
 
     def save(self, path: str) -> None:
         """Store the summary, replacing an earlier one."""
         exports.write_parquet(self.words, path)
-        Folder(self.words.sparkSession, path).create_json(_LAYOUT_FILE, {"size": self.size})
-
-    def keep_suspects(self, transactions: DataFrame) -> DataFrame:
-        """The transactions that may be listed, judged by the summary alone."""
-        placed = transactions.dropna(subset=PAIR).select("*", _word_no(self.size))
-        unset = _pair_bits().bitwiseAND(F.bitwise_not("bits"))
-        probed = skew_safe_join(placed, self.words, ["word_no"])
-        return probed.where(unset == 0).select(*transactions.columns)
-
-
-def confirm_suspects(suspects: DataFrame, watch_list: DataFrame) -> DataFrame:
-    """Each suspect pair with its number of transactions, and whether it is really `listed`."""
-    pairs = suspects.groupBy(*PAIR).agg(F.count("*").alias("txn_count"))
-    return mark_listed_groups(pairs, watch_list)
+        layout = {"keys": self.keys, "size": self.size}
+        Folder(self.words.sparkSession, path).create_json(_LAYOUT_FILE, layout)
+
+    def can_be_broadcast(self) -> bool:
+        """Whether the summary, whose size is known exactly, is within its allowance."""
+        allowed = BROADCAST_ALLOWANCE * broadcast_limit(self.words.sparkSession)
+        return self.size * BYTES_PER_WORD <= allowed
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add `SUSPECT`, never null, which is false only if the row certainly has no partner."""
+        placed = _place(rows, self.keys, self.size)
+        if self.can_be_broadcast():
+            probed = placed.join(F.broadcast(self.words), "word_no", "left")
+        else:
+            probed = skew_safe_join(placed, self.words, ["word_no"], "left")
+        unset = F.col(_KEY_BITS).bitwiseAND(F.bitwise_not("bits"))
+        suspect = reduce(and_, map(F.isnotnull, self.keys), unset.eqNullSafe(0))
+        return probed.select(*rows.columns, suspect.alias(SUSPECT))
+
+    def keep_suspects(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have a partner, judged by the summary alone."""
+        return self.mark(rows).where(SUSPECT).drop(SUSPECT)
+
+
+def mark_suspects(facts: DataFrame, lookup: WorkingTable, keys: Sequence[str]) -> DataFrame:
+    """Add `SUSPECT` without shuffling `facts`; if the summary is too large, all are suspects."""
+    summary = KeyFilter.build(lookup.rows, keys, lookup.count)
+    if summary.can_be_broadcast():
+        return summary.mark(facts)
+    return facts.withColumn(SUSPECT, F.lit(True))
+
+
+def selective_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """`skew_safe_join` for a lookup side in which only a small share of the facts has a partner.
+
+    If that side is too large to broadcast, only the facts that pass its summary are shuffled. A
+    'left' or 'anti' join reads the facts a second time for the others, which bypass the join.
+    """
+    if fits_broadcast(lookup) or estimated_size(facts) < MIN_SIZE_RATIO * estimated_size(lookup):
+        return skew_safe_join(facts, lookup, keys, how, hot)
+    # Estimates ignore filters, so the written table may well turn out small enough.
+    table = WorkingTable(lookup, "lookup")
+    if fits_broadcast(table.rows):
+        return skew_safe_join(facts, table.rows, keys, how, hot)
+
+    marked = mark_suspects(facts, table, keys)
+    suspects = marked.where(SUSPECT).drop(SUSPECT)
+    joined = skew_safe_join(suspects, table.rows, keys, how, hot or HotKeys(facts, keys))
+    if how in ("inner", "semi"):
+        return joined
+    others = marked.where(~F.col(SUSPECT)).drop(SUSPECT)
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def _word_no_type(size: int) -> str:
     return "int" if size <= 2**31 else "bigint"
 
 
-def _word_no(size: int) -> Column:
-    return F.pmod(F.xxhash64(*PAIR), F.lit(size)).cast(_word_no_type(size)).alias("word_no")
-
-
-def _pair_bits() -> Column:
-    """Each group of six bits in a second hash names one bit of the word."""
-    dice, one = F.xxhash64(F.lit("bits"), *PAIR), F.lit(1).cast("bigint")
-    places = (F.shiftright(dice, 6 * throw).bitwiseAND(63) for throw in range(BITS_PER_PAIR))
+def _place(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Add each key's word and its bits. Each group of six bits in a second hash names one."""
+    word_no = F.pmod(F.xxhash64(*keys), F.lit(size)).cast(_word_no_type(size))
+    dice, one = F.xxhash64(F.lit("bits"), *keys), F.lit(1).cast("bigint")
+    places = (F.shiftright(dice, 6 * throw).bitwiseAND(63) for throw in range(BITS_PER_KEY))
     bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
-    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)
+    key_bits = reduce(lambda word, bit: word.bitwiseOR(bit), bits)
+    return rows.withColumns({"word_no": word_no, _KEY_BITS: key_bits})

@@ -11,7 +11,7 @@ from cardsieve.functions.addresses import is_ipv4
 from cardsieve.functions.cards import is_card_number
 from cardsieve.functions.text import is_filled, is_state_code
 from cardsieve.functions.times import is_late
-from cardsieve.functions.vendors import STANDARD_RULES, Rules, vendor_of
+from cardsieve.functions.vendors import STANDARD_RULES, Rules, has_vendor
 from cardsieve.operators.parsing import split_transaction_lines
 from cardsieve.operators.screening import mark_listed
 from cardsieve.schemas import ADDRESS, CARD
@@ -39,17 +39,17 @@ def failing_rows(transactions: DataFrame) -> DataFrame:
     return failing.withColumn("failed_checks", F.split(names, ","))
 
 
-def check_report(transactions: DataFrame) -> DataFrame:
-    """One row per check, with the number and share of rows that fail it, from a single pass."""
+def check_report(failing: DataFrame, all_rows: int) -> DataFrame:
+    """One row per check, with the number of `failing_rows` that fail it and their share of all."""
     tallies = (
-        F.struct(F.lit(name).alias("check_name"), F.count_if(fails).alias("failed_rows"))
-        for name, fails in checks().items()
-    )
-    return (
-        transactions.agg(F.count("*").alias("rows"), F.array(*tallies).alias("checks"))
-        .select("rows", F.inline("checks"))
-        .select("check_name", "failed_rows", F.try_divide("failed_rows", "rows").alias("failed_share"))
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.count_if(F.array_contains("failed_checks", name)).alias("failed_rows"),
+        )
+        for name in checks()
     )
+    counted = failing.agg(F.array(*tallies).alias("checks")).select(F.inline("checks"))
+    return counted.withColumn("failed_share", F.try_divide("failed_rows", F.lit(all_rows)))
 
 
 def funnel_by_file(
@@ -59,7 +59,7 @@ def funnel_by_file(
     outcomes = ("malformed", "unclassified", "listed", "cleared")
     outcome = (
         F.when(F.col("malformed"), "malformed")
-        .when(F.isnull(vendor_of(CARD, rules)), "unclassified")
+        .when(~has_vendor(CARD, rules), "unclassified")
         .when(F.col("listed"), "listed")
         .otherwise("cleared")
     )

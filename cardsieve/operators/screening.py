@@ -3,8 +3,9 @@
 A transaction is *listed* if one list row equals it exactly in both card and address; nulls never
 match. It is *flagged* once for every such row, so a pair that is listed twice is flagged twice.
 
-The list is always reduced to one row per pair first, and the join is skew-safe. Where a function
-takes `traffic`, that is a cheap frame in which to look for hot keys instead of `transactions`.
+The list is always reduced to one row per pair first. A small list is broadcast; of a larger one a
+summary is, and only the transactions that pass it are shuffled, with hot keys spread out. Where a
+function takes `traffic`, that is a cheap frame in which to look for those keys instead.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.vendors import STANDARD_RULES, Rules, vendor_of
+from cardsieve.functions.vendors import STANDARD_RULES, Rules, has_vendor, vendor_of
+from cardsieve.operators.prefilter import selective_join
 from cardsieve.operators.skew import HotKeys, repeat_rows, skew_safe_join
 from cardsieve.schemas import ADDRESS, CARD, PAIR
 
@@ -22,7 +24,7 @@ MATCH_RULES = {"pair": PAIR, "card": (CARD,), "address": (ADDRESS,)}
 
 def sanitize(transactions: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add each transaction's `vendor`, and drop the transactions that have none."""
-    return transactions.withColumn("vendor", vendor_of(CARD, rules)).where(F.isnotnull("vendor"))
+    return transactions.where(has_vendor(CARD, rules)).withColumn("vendor", vendor_of(CARD, rules))
 
 
 def listed_values(watch_list: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -35,6 +37,11 @@ def listed_pairs_with_status(watch_list: DataFrame) -> DataFrame:
     return watch_list.dropna(subset=PAIR).groupBy(*PAIR).agg(F.max("status").alias("status"))
 
 
+def entries_per_pair(watch_list: DataFrame) -> DataFrame:
+    """One row per listed pair, with the number of `entries` that the list holds for it."""
+    return watch_list.dropna(subset=PAIR).groupBy(*PAIR).agg(F.count("*").alias("entries"))
+
+
 def match(
     transactions: DataFrame, watch_list: DataFrame, traffic: DataFrame | None = None
 ) -> DataFrame:
@@ -42,8 +49,7 @@ def match(
 
     This is the compact form of `flag`. Reports add up `entries` and never repeat a row.
     """
-    entries = watch_list.groupBy(*PAIR).agg(F.count("*").alias("entries"))
-    return _look_up(transactions, entries, PAIR, "inner", traffic)
+    return _look_up(transactions, entries_per_pair(watch_list), "inner", traffic)
 
 
 def flagged_rows(matches: DataFrame) -> DataFrame:
@@ -60,34 +66,37 @@ def keep_listed(
     transactions: DataFrame, watch_list: DataFrame, traffic: DataFrame | None = None
 ) -> DataFrame:
     """The listed transactions, each once however often its pair is listed."""
-    return _look_up(transactions, listed_values(watch_list), PAIR, "semi", traffic)
+    return _look_up(transactions, listed_values(watch_list), "semi", traffic)
 
 
 def keep_cleared(
     transactions: DataFrame, watch_list: DataFrame, traffic: DataFrame | None = None
 ) -> DataFrame:
     """The transactions that are not listed."""
-    return _look_up(transactions, listed_values(watch_list), PAIR, "anti", traffic)
+    return _look_up(transactions, listed_values(watch_list), "anti", traffic)
 
 
 def mark_listed(
-    transactions: DataFrame,
-    watch_list: DataFrame,
-    keys: Sequence[str] = PAIR,
-    name: str = "listed",
-    traffic: DataFrame | None = None,
+    transactions: DataFrame, watch_list: DataFrame, traffic: DataFrame | None = None
 ) -> DataFrame:
-    """Add the column `name`, never null: whether a list row equals the row in `keys`."""
-    marks = listed_values(watch_list, keys).withColumn(name, F.lit(True))
-    return _look_up(transactions, marks, keys, "left", traffic).withColumn(name, F.isnotnull(name))
+    """Add the column `listed`, which is never null."""
+    marked = _look_up(transactions, _marks(watch_list, PAIR, "listed"), "left", traffic)
+    return marked.withColumn("listed", F.isnotnull("listed"))
+
+
+def mark_listed_with_status(transactions: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """Add `listed`, and the greatest `status` among the matching list rows."""
+    pairs = listed_pairs_with_status(watch_list)
+    marks = pairs.select(*PAIR, F.lit(True).alias("listed"), "status")
+    return _look_up(transactions, marks, "left").withColumn("listed", F.isnotnull("listed"))
 
 
 def mark_listed_groups(
     groups: DataFrame, watch_list: DataFrame, keys: Sequence[str] = PAIR, name: str = "listed"
 ) -> DataFrame:
     """`mark_listed` for an aggregate by `keys`, which has no hot key and needs no new shuffle."""
-    marks = listed_values(watch_list, keys).withColumn(name, F.lit(True))
-    return groups.join(marks, list(keys), "left").withColumn(name, F.isnotnull(name))
+    marked = groups.join(_marks(watch_list, keys, name), list(keys), "left")
+    return marked.withColumn(name, F.isnotnull(name))
 
 
 def mark_by_every_rule(
@@ -96,24 +105,27 @@ def mark_by_every_rule(
     """Add `pair_listed`, `card_listed` and `address_listed`."""
     traffic = transactions if traffic is None else traffic
     for rule, keys in MATCH_RULES.items():
-        transactions = mark_listed(transactions, watch_list, keys, f"{rule}_listed", traffic)
+        name = f"{rule}_listed"
+        marks = _marks(watch_list, keys, name)
+        transactions = skew_safe_join(transactions, marks, keys, "left", HotKeys(traffic, keys))
+        transactions = transactions.withColumn(name, F.isnotnull(name))
     return transactions
 
 
-def mark_listed_with_status(transactions: DataFrame, watch_list: DataFrame) -> DataFrame:
-    """Add `listed`, and the greatest `status` among the matching list rows."""
-    marks = listed_pairs_with_status(watch_list).select(*PAIR, F.lit(True).alias("listed"), "status")
-    return _look_up(transactions, marks, PAIR, "left").withColumn("listed", F.isnotnull("listed"))
+def confirm_suspects(suspects: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """Each pair that passed a summary of the list, its `txn_count`, and whether it is `listed`."""
+    pairs = suspects.groupBy(*PAIR).agg(F.count("*").alias("txn_count"))
+    return mark_listed_groups(pairs, watch_list)
+
+
+def _marks(watch_list: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return listed_values(watch_list, keys).withColumn(name, F.lit(True))
 
 
 def _look_up(
-    transactions: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    traffic: DataFrame | None = None,
+    transactions: DataFrame, pairs: DataFrame, how: str, traffic: DataFrame | None = None
 ) -> DataFrame:
-    hot = None if traffic is None else HotKeys(traffic, keys)
-    joined = skew_safe_join(transactions, lookup, keys, how, hot)
+    hot = None if traffic is None else HotKeys(traffic, PAIR)
+    joined = selective_join(transactions, pairs, PAIR, how, hot)
     added = (name for name in joined.columns if name not in transactions.columns)
     return joined.select(*transactions.columns, *added)

@@ -5,12 +5,16 @@ the traffic, so neither a plain shuffle join nor an unconditional broadcast is s
 skew handling does not step in where one side of a join is an aggregate, as it is here.
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.session import broadcast_limit, shuffle_tasks
+from cardsieve.sources.scratch import materialize
+
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 10_000
 MIN_SAMPLED_ROWS = 10
@@ -19,17 +23,24 @@ _SALT = "_salt"
 _REPEAT_BLOCK = 10_000
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if switched off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def estimated_size(rows: DataFrame) -> float:
+    """The size in bytes that Spark derives from the frame's files; a stream's is infinite."""
+    if rows.isStreaming:
+        return math.inf
+    return float(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size Spark derives from the frame's files is within the broadcast limit."""
-    if rows.isStreaming:
-        return False
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= broadcast_limit(rows.sparkSession)
+    """Whether the frame's estimated size is within the broadcast limit."""
+    return estimated_size(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def with_true_size(rows: DataFrame, label: str) -> DataFrame:
+    """Write out a frame that looks too large to broadcast, but may be far smaller than it looks.
+
+    Spark's estimates ignore what filters and aggregations take away.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, label)
 
 
 class HotKeys:
@@ -42,11 +53,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = keys
-
-    @cached_property
-    def tasks(self) -> int:
-        """The number of tasks over which a hot key is spread."""
-        return int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.tasks = shuffle_tasks(rows.sparkSession)
 
     @cached_property
     def hashes(self) -> list[int]:
@@ -76,18 +83,24 @@ def skew_safe_join(
     all tasks and its lookup rows copied to each. Pass `hot` if `facts` is a stream, is costly to
     compute or is joined more than once.
     """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
+    keys, size, limit = list(keys), estimated_size(lookup), broadcast_limit(lookup.sparkSession)
+    if size <= limit:
+        return facts.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(facts):
+        return facts.join(lookup, keys, how)
+
     hot = hot or HotKeys(facts, keys)
-    if fits_broadcast(facts) or not hot.hashes:
-        return facts.join(lookup, list(keys), how)
-
-    # Unlike a random number, the partition number is the same when a lost task runs again.
-    is_hot = hot.is_hot()
-    salt = F.when(is_hot, F.spark_partition_id() % hot.tasks).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.tasks - 1).otherwise(0)))
-    copies = lookup.withColumn(_SALT, every_salt)
-    return facts.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
+    if hot.hashes:
+        # Unlike a random number, the partition number is the same when a lost task runs again.
+        is_hot = hot.is_hot()
+        salt = F.when(is_hot, F.spark_partition_id() % hot.tasks).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.tasks - 1).otherwise(0)))
+        facts, lookup = facts.withColumn(_SALT, salt), lookup.withColumn(_SALT, every_salt)
+        keys.append(_SALT)
+    if size / hot.tasks <= limit:
+        # Each task's share of the lookup side fits in memory, so the facts need no sorting.
+        lookup = lookup.hint("shuffle_hash")
+    return facts.join(lookup, keys, how).drop(_SALT)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -7,6 +7,7 @@ from cardsieve.functions.cards import checksum_verdict
 from cardsieve.functions.vendors import (
     STANDARD_RULES,
     Rules,
+    has_vendor,
     matched_prefix,
     vendor_by_pattern,
     vendor_of,
@@ -41,7 +42,7 @@ def rule_gaps(
     transactions: DataFrame, watch_list: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """The beginnings of cards without a vendor, and the listed rows that are dropped with them."""
-    dropped = transactions.where(F.isnotnull(CARD) & F.isnull(vendor_of(CARD, rules)))
+    dropped = transactions.where(~has_vendor(CARD, rules))
     return (
         mark_listed(dropped, watch_list)
         .groupBy(F.left(CARD, F.lit(GAP_START_LENGTH)).alias("card_start"))

@@ -1,17 +1,24 @@
 """Work off an archive in the order in which it arrived, one stretch of time after another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def arrival_batches(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
-    """Cut `rows` by the non-null time `arrival` into consecutive batches of about equal size.
+def arrival_stretches(rows: DataFrame, arrival: str, count: int) -> list[Column]:
+    """Conditions that cut `rows` by the non-null time `arrival` into parts of about equal size.
 
-    Each row is in exactly one batch, and rows that arrived together stay together.
+    Each row meets exactly one, and rows that arrived together meet the same. They are plain
+    ranges, so a Parquet scan skips the row groups of all other parts.
     """
-    instant = F.unix_micros(arrival)
-    shares = [number / batches for number in range(1, batches + 1)]
-    ends = rows.agg(F.percentile_approx(instant, shares, 1000)).first()[0] or [0] * batches
-    # The last end is only an estimate of the maximum, so the last batch is left open.
-    batch_no = sum(((instant > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return [rows.where(batch_no == number) for number in range(batches)]
+    shares = [number / count for number in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100)).first()[0]
+    # The last end is only an estimate of the maximum, so the last stretch is left open.
+    cuts = [F.timestamp_micros(F.lit(end)) for end in (ends or [0] * count)[:-1]]
+    after = [F.lit(True), *(F.col(arrival) > cut for cut in cuts)]
+    until = [*(F.col(arrival) <= cut for cut in cuts), F.lit(True)]
+    return [start & end for start, end in zip(after, until)]
+
+
+def arrival_batches(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
+    """The rows of each of the `arrival_stretches`, earliest first."""
+    return [rows.where(stretch) for stretch in arrival_stretches(rows, arrival, batches)]

@@ -5,35 +5,29 @@ from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.functions.vendors import STANDARD_RULES, Rules
-from cardsieve.operators import parsing, screening
+from cardsieve.operators import screening, sifting
 from cardsieve.operators.skew import skew_safe_join
 from cardsieve.sources import exports
-from cardsieve.sources.scratch import materialize, scratch_path, write_and_count
+from cardsieve.sources.scratch import WorkingTable, dropping_working_tables, materialize
 from cardsieve.sources.stored_tables import StoredTable, empty_frame
 
 _LEDGER_SCHEMA = (
     "file_id bigint, copy_of bigint, line_count bigint, flagged bigint, fingerprint string"
 )
-_DIGEST_PARTS = 2
-_HEX_DIGITS_PER_PART = 15
+_FINGERPRINT_SEEDS = (1, 2)
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """Per file: `landed_at`, `line_count` and a `fingerprint` of its sequence of lines.
 
-    The fingerprint adds up 120 bits of the SHA-256 of every line with its number. A sum needs no
-    order, so a file of any size is digested by many tasks at once.
+    The fingerprint holds the file's length and 128 bits folded from hashes of every line with its
+    number. Folding needs no order, so a file of any size is digested by many tasks at once.
     """
-    digests = lines.withColumn("digest", F.sha2(F.concat_ws(":", "line_no", "line"), 256))
-    parts = (
-        F.substring("digest", 1 + part * _HEX_DIGITS_PER_PART, _HEX_DIGITS_PER_PART)
-        for part in range(_DIGEST_PARTS)
-    )
-    sums = (F.sum(F.conv(part, 16, 10).cast("decimal(28, 0)")) for part in parts)
-    return digests.groupBy("file_id").agg(
+    folds = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in _FINGERPRINT_SEEDS)
+    return lines.groupBy("file_id").agg(
         F.min("landed_at").alias("landed_at"),
         F.count("*").alias("line_count"),
-        F.concat_ws("-", F.count("*"), *sums).alias("fingerprint"),
+        F.concat_ws(":", F.count("*"), F.sum(F.octet_length("line")), *folds).alias("fingerprint"),
     )
 
 
@@ -51,28 +45,27 @@ class IncrementalScreening:
         self._rules = rules
         self._ledger = StoredTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
 
+    @dropping_working_tables()
     def run(self, landed_lines: DataFrame, watch_list: DataFrame) -> int:
         """Screen the files of `landed_lines` that the ledger lacks, and return their number."""
         ledger = self._ledger.read()
         unseen = skew_safe_join(landed_lines, ledger.select("file_id"), ["file_id"], "anti")
-        files, file_count = write_and_count(
-            _with_copy_of(file_fingerprints(unseen), ledger), scratch_path(self._spark, "files")
-        )
-        if not file_count:
+        fingerprints = WorkingTable(file_fingerprints(unseen), "fingerprints")
+        if not fingerprints.count:
             return 0
 
         run = self._ledger.last_batch_id() + 1
+        files = materialize(_with_copy_of(fingerprints.rows, ledger), "files")
         originals = files.where(F.isnull("copy_of")).select("file_id")
         lines = skew_safe_join(landed_lines, originals, ["file_id"], "semi")
-        sanitized = screening.sanitize(parsing.parse_transactions(lines, "file_id"), self._rules)
-        rejected = parsing.malformed_transaction_lines(lines)
-        flagged = screening.flag(sanitized, watch_list)
-        exports.write_parquet(rejected, self._path("rejected", run))
-        written = exports.write_parquet(flagged, self._path("flagged", run))
+        sifted = materialize(sifting.sift(lines, watch_list, self._rules), "sifted")
+        matches = sifting.matches(sifted, "file_id")
+        exports.write_parquet(sifting.malformed(sifted), self._path("rejected", run))
+        exports.write_parquet(screening.flagged_rows(matches), self._path("flagged", run))
 
-        counts = written.groupBy("file_id").agg(F.count("*").alias("flagged"))
+        counts = matches.groupBy("file_id").agg(F.sum("entries").alias("flagged"))
         self._ledger.append(files.join(counts, "file_id", "left").fillna(0, ["flagged"]), run)
-        return file_count
+        return fingerprints.count
 
     def ledger(self) -> DataFrame:
         """One row per file: the file it is a `copy_of`, its lines and its flagged rows."""
@@ -97,7 +90,7 @@ class IncrementalScreening:
 
 
 def _with_copy_of(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Name, for each new file, the earlier file with the same lines, in the ledger or in this run."""
+    """Name, for each new file, the earlier one with the same lines, in the ledger or this run."""
     entered = ledger.where(F.isnull("copy_of")).select("fingerprint", F.col("file_id").alias("old"))
     earliest = F.min_by("file_id", F.struct("landed_at", "file_id"))
     firsts = (

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cardsieve import schemas
 from cardsieve.functions.times import utc_date
 from cardsieve.operators.payments import latest_deliveries
-from cardsieve.sources.scratch import materialize
+from cardsieve.operators.prefilter import selective_join
+from cardsieve.sources.scratch import dropping_working_tables, materialize
 from cardsieve.sources.stored_tables import DailyTable, distinct_days
 
 
@@ -21,27 +22,31 @@ class PaymentTable:
         """The latest delivery of every payment, with its `txn_date`."""
         return self._table.read()
 
+    @dropping_working_tables()
     def upsert(self, deliveries: DataFrame) -> None:
         """Take in a batch, all or nothing. A delivery counts if it is later than the stored one.
 
         Batches may therefore come in any order and more than once. New payments are appended to
-        their day. Only the days that lose a row to a later delivery are rewritten, and they are
-        found by reading just the id and the arrival time of the stored rows.
+        their day, and only the days that lose a row to a later delivery are rewritten.
         """
         incoming = latest_deliveries(deliveries).withColumn("txn_date", utc_date("txn_time"))
         if not self._table.exists():
             self._table.append(incoming)
             return
 
-        stored = self._table.read().select(
-            "txn_id", F.struct("received_at", "txn_date").alias("stored")
-        )
-        is_correction = F.col("received_at") > F.col("stored.received_at")
-        winners = materialize(
-            incoming.join(stored, "txn_id", "left").where(F.isnull("stored") | is_correction),
-            "winners",
-        )
-        corrections = winners.where(is_correction)
-        days = distinct_days(corrections, F.col("stored.txn_date"))
-        untouched = self._table.read_days(days).join(corrections, "txn_id", "anti")
-        self._table.replace_days(untouched.unionByName(winners.drop("stored")), days)
+        rivals = materialize(self._stored_rivals(deliveries), "rivals")
+        superseded, standing = rivals.where("superseded"), rivals.where(~F.col("superseded"))
+        days = distinct_days(superseded, F.col("txn_date"))
+        kept = self._table.read_days(days).join(superseded, "txn_id", "anti")
+        self._table.replace_days(kept.unionByName(incoming.join(standing, "txn_id", "anti")), days)
+
+    def _stored_rivals(self, deliveries: DataFrame) -> DataFrame:
+        """The stored payments that are delivered again, and whether they are `superseded`.
+
+        Only three columns are read, and only from files that reach into the batch's range of ids.
+        """
+        latest = deliveries.groupBy("txn_id").agg(F.max("received_at").alias("latest"))
+        lowest, highest = map(F.lit, deliveries.agg(F.min("txn_id"), F.max("txn_id")).first())
+        stored = self._table.read().where(F.col("txn_id").between(lowest, highest))
+        superseded = (F.col("latest") > F.col("received_at")).alias("superseded")
+        return selective_join(stored, latest, ["txn_id"]).select("txn_id", "txn_date", superseded)

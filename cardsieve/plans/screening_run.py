@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
 from cardsieve.functions.vendors import STANDARD_RULES, Rules
-from cardsieve.operators import parsing, privacy, reports, screening
+from cardsieve.operators import parsing, privacy, reports, screening, sifting
 from cardsieve.plans.watch_list_store import WatchListTable, refresh_watch_list, stored_watch_list
 from cardsieve.sources import exports
 from cardsieve.sources.files import Journal
+from cardsieve.sources.scratch import dropping_working_tables
 from cardsieve.sources.text_files import listing_fingerprint, read_lines
 
 log = logging.getLogger(__name__)
 
+_SIFTED_SCHEMA = f"file_id string, line string, {sifting.ADDED_SCHEMA}"
+
 
 def sanitize_files(
     spark: SparkSession,
@@ -121,6 +124,7 @@ class RunOutputs:
         write(privacy.add_mask(screening.flagged_rows(matches)).select(*self._export_fields), path)
 
 
+@dropping_working_tables()
 def run_screening(
     spark: SparkSession,
     transactions_path: str,
@@ -135,10 +139,10 @@ def run_screening(
 ) -> RunOutputs:
     """Replace the stored watch list, screen the transaction files, and write every output.
 
-    The transactions are joined to the list once, and all outputs are made from that stored
-    result. Each finished step is recorded. If the previous run on `output_path` stopped early,
-    and neither input files nor options have changed, this one goes on where it stopped;
-    otherwise all outputs are replaced.
+    The transaction files are read once, and all outputs are made from the stored matches. Each
+    finished step is recorded. If the previous run on `output_path` stopped early, and neither
+    input files nor options have changed, this one goes on where it stopped; otherwise all outputs
+    are replaced.
 
     Args:
         transactions_path: text files with lines of `card,address,state`.
@@ -152,26 +156,26 @@ def run_screening(
     """
     outputs = RunOutputs(spark, output_path, clear_numbers)
     watch_list = watch_list or stored_watch_list(spark, outputs.path("watch_list"))
-    matches_path = outputs.path("_matches")
+    sifted_path = outputs.path("_sifted")
 
     def refresh() -> None:
         refresh_watch_list(watch_list, delivery_path, outputs.path("quarantine/watch_list"))
 
     def screen() -> None:
+        lines = read_lines(spark, transactions_path)
+        sifted = exports.write_parquet(sifting.sift(lines, watch_list.read(), rules), sifted_path)
         quarantine_path = outputs.path("quarantine/transactions")
-        sanitized = sanitize_files(spark, transactions_path, quarantine_path, rules, strict)
-        exports.write_parquet(screening.match(sanitized, watch_list.read()), matches_path)
+        quarantine_malformed(sifting.malformed(sifted), quarantine_path, strict)
 
     def deliver(name: str) -> None:
-        matches = exports.read_parquet(spark, matches_path, f"{schemas.FLAGGED}, entries bigint")
+        matches = sifting.matches(exports.read_parquet(spark, sifted_path, _SIFTED_SCHEMA))
         outputs.writers()[name](matches, outputs.path(name))
 
     steps = {"watch_list": refresh, "screen": screen}
     steps |= {name: partial(deliver, name) for name in outputs.writers()}
     identity = {
-        "transactions": listing_fingerprint(spark, transactions_path),
-        "delivery": listing_fingerprint(spark, delivery_path),
-        "options": repr((dict(rules), strict, clear_numbers)),
+        "files": listing_fingerprint(spark, transactions_path, delivery_path),
+        "options": repr((transactions_path, delivery_path, dict(rules), strict, clear_numbers)),
     }
     _run_remaining(steps, Journal(spark, outputs.path("_progress")), identity, after_step)
     return outputs

@@ -6,7 +6,7 @@ from cardsieve import schemas
 from cardsieve.operators import list_changes, parsing
 from cardsieve.sources import exports
 from cardsieve.sources.database import DatabaseTable
-from cardsieve.sources.scratch import materialize
+from cardsieve.sources.scratch import dropping_working_tables, materialize
 from cardsieve.sources.stored_tables import KeyedTable, StoredTable
 from cardsieve.sources.text_files import read_numbered_lines
 
@@ -23,6 +23,7 @@ def stored_watch_list(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, schemas.WATCH_LIST)
 
 
+@dropping_working_tables()
 def refresh_watch_list(table: WatchListTable, delivery_path: str, quarantine_path: str) -> None:
     """Replace the whole content of `table` with the entries of the delivered text files.
 

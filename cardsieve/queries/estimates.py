@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import screening, sketches
-from cardsieve.operators.prefilter import PairFilter, confirm_suspects
+from cardsieve.operators.prefilter import KeyFilter
 from cardsieve.sources import exports
 from cardsieve.sources.scratch import scratch_path
 from cardsieve.sources.tables import Tables
@@ -30,9 +30,9 @@ def approx_watch_list_prefilter(
     """Pre-screen with a stored Bloom filter of the watch list, and confirm the pairs that pass."""
     tables = Tables(spark, data_dir)
     path = output or scratch_path(spark, "pair-filter")
-    PairFilter.build(tables.watch_list).save(path)
-    suspects = PairFilter.load(spark, path).keep_suspects(tables.transactions)
-    return confirm_suspects(suspects, tables.watch_list)
+    KeyFilter.build(tables.watch_list).save(path)
+    suspects = KeyFilter.load(spark, path).keep_suspects(tables.transactions)
+    return screening.confirm_suspects(suspects, tables.watch_list)
 
 
 def approx_card_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,8 @@ def transaction_quality_checks(
     """Count the rows of the feed that fail each of nine checks, and quarantine them."""
     transactions = Tables(spark, data_dir).transactions
     path = output or scratch_path(spark, "failing-rows")
-    exports.write_parquet(quality.failing_rows(transactions), path)
-    return quality.check_report(transactions)
+    quarantined = exports.write_parquet(quality.failing_rows(transactions), path)
+    return quality.check_report(quarantined, transactions.count())
 
 
 def incremental_file_screening(

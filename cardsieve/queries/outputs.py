@@ -31,7 +31,8 @@ def export_parquet_by_state(
 ) -> DataFrame:
     """Export flagged transactions, clear and masked number side by side, in state folders."""
     path = output or scratch_path(spark, "export-parquet")
-    exports.write_parquet_by_state(privacy.add_mask(_flagged(spark, data_dir)), path)
+    flagged = materialize(_flagged(spark, data_dir), "flagged")
+    exports.write_parquet_by_state(privacy.add_mask(flagged), path)
     return exports.read_parquet_by_state(spark, path, schemas.EXPORT_FIELDS)
 
 

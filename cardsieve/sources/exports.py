@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.schemas import text_schema
+from cardsieve.session import shuffle_tasks
 
 # A CSV file whose values may hold line breaks is read by one task, so no file grows too large.
 MAX_ROWS_PER_FILE = 5_000_000
@@ -74,9 +75,10 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
 def write_parquet_by_state(rows: DataFrame, path: str) -> None:
     """Write Parquet with one `state=` folder per state; null and empty share a folder.
 
-    Rows are rebalanced by state, so a small state gets one file and a large one many writers. A
-    state that cannot be a folder name is filed under its digest and spelled out in the column
-    `state_in_full`, which is null in all other rows.
+    Rows are cut into ranges of equal length, so a small state gets one file and a large one many
+    writers. Finding the ranges reads `rows` one more time, so they should come from a stored
+    table. A state that cannot be a folder name is filed under its digest and spelled out in the
+    column `state_in_full`, which is null in all other rows.
     """
     state = F.col("state")
     unfit = (F.octet_length(state) > _MAX_FOLDER_VALUE_BYTES) | state.rlike(_RESERVED_FOLDER_VALUE)
@@ -84,9 +86,12 @@ def write_parquet_by_state(rows: DataFrame, path: str) -> None:
         {
             "state": F.when(unfit, F.sha2(state, 256)).otherwise(state),
             _FULL_STATE: F.when(unfit, state),
+            "_origin": F.spark_partition_id(),
         }
     )
-    _replacing(filed.hint("rebalance", "state")).partitionBy("state").parquet(path)
+    # Copies of a hot row shuffle as almost no bytes, so balancing by size would not spread them.
+    ranges = filed.repartitionByRange(shuffle_tasks(rows.sparkSession), "state", "_origin")
+    _replacing(ranges.drop("_origin")).partitionBy("state").parquet(path)
 
 
 def read_parquet_by_state(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -4,18 +4,22 @@ import json
 import uuid
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path in the form that it takes."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._file_system = self._locate("").getFileSystem(
-            spark._jsparkSession.sessionState().newHadoopConf()
-        )
+        self._file_system, self._location = locate(spark, path)
 
     def find(self, pattern: str) -> list[str]:
         """The sorted names that fit a glob pattern."""
@@ -43,8 +47,8 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def _locate(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+    def _locate(self, name: str) -> JavaObject:
+        return self._location.suffix(f"/{name}")
 
 
 class Journal:

@@ -9,12 +9,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.sources.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the session names for checkpoints.
@@ -40,22 +47,56 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cardsieve-{application}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+class WorkingTable:
+    """Rows computed once into a new folder of their own, and read from there as `rows`.
+
+    Working tables hold clear card numbers, so none outlasts the application. `counted` says which
+    rows `count` covers; by default it is all of them.
+    """
+
+    def __init__(self, rows: DataFrame, label: str, counted: Column | None = None):
+        spark = rows.sparkSession
+        self.path = scratch_path(spark, label)
+        self._tally = Observation()
+        tally = F.count_if(F.lit(True) if counted is None else counted).alias("rows")
+        # Most values are nearly unique, and a dictionary would cost more time than it saves.
+        writer = rows.observe(self._tally, tally).write.option("parquet.enable.dictionary", False)
+        writer.parquet(self.path, mode="errorifexists")
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
+
+        self._file_system, self._own_folder = locate(spark, self.path)
+        self._file_system.deleteOnExit(self._own_folder)
+        if cleanup := _cleanup.get():
+            cleanup.callback(self.drop)
+
+    @property
+    def count(self) -> int:
+        """The number of rows, taken while they were written."""
+        return self._tally.get["rows"]
+
+    def drop(self) -> None:
+        """Remove the folder that this table made; `rows` cannot be read after that."""
+        self._file_system.delete(self._own_folder, True)
+        self._file_system.cancelDeleteOnExit(self._own_folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a working table, and return that table."""
-    return write_table(rows, scratch_path(rows.sparkSession, label))
+    """Compute `rows` once into a working table, and return a frame that reads it."""
+    return WorkingTable(rows, label).rows
+
 
+def read_together(tables: Sequence[WorkingTable]) -> DataFrame:
+    """The rows of several working tables with the same columns, as one scan."""
+    first = tables[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(table.path for table in tables))
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` to a new Parquet folder and return a frame that reads it."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+@contextmanager
+def dropping_working_tables() -> Iterator[None]:
+    """Drop the working tables made in a block or a decorated function as soon as it ends.
 
-def write_and_count(
-    rows: DataFrame, path: str, where: Column | None = None
-) -> tuple[DataFrame, int]:
-    """Like `write_table`, and count the rows (that meet `where`) in the same pass."""
-    tally = Observation()
-    counted = F.count(F.lit(1)) if where is None else F.count_if(where)
-    table = write_table(rows.observe(tally, counted.alias("rows")), path)
-    return table, tally.get["rows"]
+    This is for steps that write their results elsewhere, such as each batch of a stream.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -39,9 +39,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def listing_fingerprint(spark: SparkSession, path: str) -> str:
+def listing_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A value that changes when a file is added, removed or rewritten. No content is read."""
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
     count, digest = files.agg(
         F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     ).first()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import HOUR, days_within, micros, shifted, utc_date
 from cardsieve.operators import privacy, screening
-from cardsieve.operators.skew import skew_safe_join
+from cardsieve.operators.prefilter import selective_join
+from cardsieve.operators.skew import with_true_size
 from cardsieve.schemas import ADDRESS, MASKED_CARD, PAIR, text_schema
 from cardsieve.sources.stored_tables import DailyTable, StoredTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
@@ -63,8 +64,6 @@ class RetroactiveAlerts(StreamingJob):
     batch is joined with only the days that it can match.
     """
 
-    _ALERT_KEY = ("change_id", "txn_id", "txn_time")
-
     def __init__(
         self,
         transactions: FileFeed,
@@ -77,12 +76,13 @@ class RetroactiveAlerts(StreamingJob):
         self._changes = changes
         self._look_back = look_back
         # An alert is a payment and a report side by side; in the history, one half is null.
-        schema = (
+        alert = (
             f"change_id bigint, txn_id bigint, txn_time timestamp, {text_schema(*PAIR)}, "
-            "changed_at timestamp, day date"
+            "changed_at timestamp"
         )
-        self._history = DailyTable(self.spark, f"{folder}/history", schema, "day")
-        self._log = DailyTable(self.spark, f"{folder}/alerts", schema, "day")
+        history = f"{alert}, batch_id bigint, day date"
+        self._history = DailyTable(self.spark, f"{folder}/history", history, "day")
+        self._log = StoredTable(self.spark, f"{folder}/alerts", alert)
 
     def stream(self) -> DataFrame:
         payments = self._transactions.stream().select("txn_id", "txn_time", *PAIR)
@@ -92,26 +92,30 @@ class RetroactiveAlerts(StreamingJob):
         return both.withColumn("day", utc_date(F.coalesce("txn_time", "changed_at")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.append(batch, batch_id)
-        fresh = self._history.read_last_written()
+        self._history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         days = days_within(self._history.last_written_days(), self._look_back)
-        known = self._history.read_days(days)
-        alerts = self._alerts(fresh, known).union(self._alerts(known, fresh)).distinct()
-        unlogged = alerts.join(self._log.read_days(days), list(self._ALERT_KEY), "anti")
-        self._log.append(unlogged, batch_id)
+        alerts = self._alerts(self._history.read_days(days))
+        self._log.append(alerts.where(F.col("due_in_batch") == batch_id), batch_id)
 
     def read(self) -> DataFrame:
-        return self._log.read().drop("day")
+        return self._log.read()
 
-    def _alerts(self, with_payments: DataFrame, with_reports: DataFrame) -> DataFrame:
-        """Match payments and reports on pair and day, with a report on each day it looks back on."""
-        payments = with_payments.where(F.isnotnull("txn_id")).drop("change_id", "changed_at")
+    def _alerts(self, history: DataFrame) -> DataFrame:
+        """The distinct alerts, each due in the first batch by which both its halves had come.
+
+        Payments meet reports on pair and day, with a report on each day that it looks back on.
+        """
+        payments = history.where(F.isnotnull("txn_id")).drop("change_id", "changed_at")
         since = shifted("changed_at", -self._look_back)
         reports = (
-            with_reports.where(F.isnotnull("change_id"))
-            .select("change_id", "changed_at", *PAIR)
-            .distinct()
+            history.where(F.isnotnull("change_id"))
+            .groupBy("change_id", "changed_at", *PAIR)
+            .agg(F.min("batch_id").alias("reported_in_batch"))
             .withColumn("day", F.explode(F.sequence(utc_date(since), utc_date("changed_at"))))
         )
-        in_reach = (F.col("txn_time") >= since) & (F.col("txn_time") < F.col("changed_at"))
-        return skew_safe_join(payments, reports, [*PAIR, "day"]).where(in_reach)
+        return (
+            selective_join(payments, with_true_size(reports, "reports"), [*PAIR, "day"])
+            .where((F.col("txn_time") >= since) & (F.col("txn_time") < F.col("changed_at")))
+            .groupBy(*self._log.schema.names)
+            .agg(F.min(F.greatest("batch_id", "reported_in_batch")).alias("due_in_batch"))
+        )

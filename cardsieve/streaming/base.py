@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.sources.scratch import dropping_working_tables
 from cardsieve.sources.stored_tables import empty_frame
 
 SAMPLED_FILES = 64
@@ -76,7 +77,7 @@ class StreamingJob(ABC):
             self.stream()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(dropping_working_tables()(self.write_batch))
             .trigger(**trigger)
             .start()
         )

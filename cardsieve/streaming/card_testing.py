@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.text import is_filled
-from cardsieve.functions.times import MINUTE, days_within, micros, slot_start, utc_date
-from cardsieve.operators.skew import skew_safe_join
+from cardsieve.functions.times import MINUTE, days_within, shifted, slot_start, utc_date
+from cardsieve.operators.prefilter import selective_join
 from cardsieve.schemas import ADDRESS, CARD, PAIR, text_schema
 from cardsieve.sources.stored_tables import DailyTable, KeyedTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
@@ -52,7 +52,7 @@ class CardTestingBursts(StreamingJob):
         days = days_within(self._sightings.last_written_days(), self._window)
         nearby = self._in_windows(self._sightings.read_days(days))
         counts = (
-            skew_safe_join(nearby, touched, _WINDOW_KEY, "semi")
+            selective_join(nearby, touched, _WINDOW_KEY, "semi")
             .groupBy(*_WINDOW_KEY)
             .agg(F.count_distinct(CARD).alias("cards"))
         )
@@ -62,5 +62,6 @@ class CardTestingBursts(StreamingJob):
         return self._bursts.read()
 
     def _in_windows(self, sightings: DataFrame) -> DataFrame:
-        length, slide = (f"{micros(span)} microseconds" for span in (self._window, self._slide))
-        return sightings.select(*PAIR, F.window("slot", length, slide)["start"].alias("window_start"))
+        """A slot is the second half of one window and the first half of the next."""
+        starts = F.array(shifted("slot", -self._slide), "slot")
+        return sightings.select(*PAIR, F.explode(starts).alias("window_start"))

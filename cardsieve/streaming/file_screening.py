@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from cardsieve import schemas
 from cardsieve.functions.vendors import STANDARD_RULES, Rules
-from cardsieve.operators import parsing, privacy, screening
-from cardsieve.plans.screening_run import quarantine_malformed
+from cardsieve.operators import privacy, screening, sifting
 from cardsieve.sources import exports
 from cardsieve.sources.files import Folder
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_tables import empty_frame
 from cardsieve.sources.text_files import with_file_id
 from cardsieve.streaming.base import FileFeed, StreamingJob
@@ -28,9 +28,9 @@ class FileScreening(StreamingJob):
         return with_file_id(self._files.stream())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        quarantine_malformed(batch, self._batch_path("quarantine", batch_id))
-        sanitized = screening.sanitize(parsing.parse_transactions(batch), self._rules)
-        export = privacy.add_mask(screening.flag(sanitized, self._watch_list))
+        sifted = materialize(sifting.sift(batch, self._watch_list, self._rules), "sifted")
+        exports.write_parquet(sifting.malformed(sifted), self._batch_path("quarantine", batch_id))
+        export = privacy.add_mask(screening.flagged_rows(sifting.matches(sifted)))
         exports.write_json_lines(export, self._batch_path("export", batch_id))
 
     def read(self) -> DataFrame:

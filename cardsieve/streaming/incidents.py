@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.times import MINUTE, shifted, slot_number
 from cardsieve.operators import screening
 from cardsieve.schemas import CARD, PAIR
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_tables import DELETED, KeyedTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
 
@@ -39,7 +40,7 @@ class FraudIncidents(StreamingJob):
         return self._transactions.stream().select(*PAIR, "txn_time").dropna()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spans = (
+        spans = materialize(
             screening.keep_listed(batch, self._watch_list)
             .groupBy(CARD, slot_number("txn_time", self._max_pause).alias("slot"))
             .agg(
@@ -47,14 +48,11 @@ class FraudIncidents(StreamingJob):
                 F.max("txn_time").alias("ended_at"),
                 F.count("*").alias("txn_count"),
             )
-            .drop("slot")
-            .persist()
+            .drop("slot"),
+            "spans",
         )
-        try:
-            stored = self._incidents.read().join(spans, CARD, "semi")
-            self._incidents.upsert(merge_spans(stored, spans, self._max_pause), batch_id)
-        finally:
-            spans.unpersist()
+        stored = self._incidents.read().join(spans, CARD, "semi")
+        self._incidents.upsert(merge_spans(stored, spans, self._max_pause), batch_id)
 
     def read(self) -> DataFrame:
         return self._incidents.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.operators import payments, sketches
-from cardsieve.operators.prefilter import PairFilter
+from cardsieve.operators.prefilter import KeyFilter
 from cardsieve.queries import audits, estimates, sql
 from cardsieve.sources.tables import Tables
 from tests.helpers import bag, rows, run_sql
@@ -83,9 +83,9 @@ def test_stored_prefilter_is_small_and_selective(spark, tmp_path, size):
         return spark.range(start, end).selectExpr("string(id)", "'a'").toDF(*schemas.PAIR)
 
     path = tmp_path / "filter"
-    PairFilter.build(made_up_pairs(0, size)).save(str(path))
+    KeyFilter.build(made_up_pairs(0, size)).save(str(path))
     assert sum(file.stat().st_size for file in path.iterdir()) <= 4 * size + 4096
-    summary = PairFilter.load(spark, str(path))
+    summary = KeyFilter.load(spark, str(path))
     assert summary.keep_suspects(made_up_pairs(0, size)).count() == size
     assert summary.keep_suspects(made_up_pairs(size, size + 200_000)).count() < 0.006 * 200_000
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from statistics import fmean
+from unittest.mock import Mock
 
 import pytest
 
@@ -119,13 +120,14 @@ def test_risk_propagation(spark, data_dir):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_long_tangled_chains_take_few_passes(spark, monkeypatch, seed):
-    passes, write = [], graph.write_and_count
-    monkeypatch.setattr(graph, "write_and_count", lambda *args: passes.append(1) or write(*args))
+    steps = {name: Mock(wraps=getattr(graph, name)) for name in ("_small_star", "_leap")}
+    for name, step in steps.items():
+        monkeypatch.setattr(graph, name, step)
     pairs = tangle(seed, longest_chain=600)
     watch_list = spark.createDataFrame(pairs, PAIRS)
     assert bag(links.rings(watch_list)) == bag(expected_rings(pairs))
     assert bag(links.ring_cores(watch_list)) == bag(expected_core(pairs))
-    assert len(passes) < 30
+    assert 0 < sum(step.call_count for step in steps.values()) < 29
 
 
 def test_hops_along_tangled_chains(spark):
