@@ -1,21 +1,32 @@
-"""Screen card payments against a watch list, or run one of the ready-made queries."""
+"""Screen card payments against a watch list, as a batch, as a stream or by ready-made queries."""
 
 import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve import schemas
 from cardsieve.functions.vendors import STANDARD_RULES
 from cardsieve.plans.screening_run import run_screening
 from cardsieve.queries.catalog import all_queries
-from cardsieve.schemas import CARD
 from cardsieve.session import build_session
 from cardsieve.sources import exports
 from cardsieve.sources.database import DatabaseTable
+from cardsieve.streaming.base import FileFeed
+from cardsieve.streaming.catalog import JOBS
+
+# The inputs that streaming jobs take, by the name of their parameter.
+_STREAM_INPUTS = {
+    "files": "folder in which text files of card,address,state land",
+    "transactions": "folder in which Parquet files of the payment feed land",
+    "changes": "folder in which Parquet files of watch-list changes land",
+    "watch_list": "the watch list, as Parquet",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _describe_screen(commands.add_parser("screen", help="run the batch job on text files"))
+    _describe_streams(commands.add_parser("stream", help="run a job on files that keep landing"))
     _describe_queries(commands.add_parser("query", help="run a query on a folder of tables"))
     return parser
 
@@ -46,37 +58,66 @@ def _describe_screen(command: argparse.ArgumentParser) -> None:
         default=STANDARD_RULES,
         help="JSON file that maps vendors to card prefixes, to replace the standard rules",
     )
-    command.add_argument(
-        "--database",
-        type=_json_file,
-        help="JSON file with the url, name and properties of a table to keep the watch list in",
-    )
+    _add_database_option(command)
     command.add_argument("--strict", action="store_true", help="fail on a malformed line")
     command.add_argument(
         "--masked-only", action="store_true", help="leave the clear card number out of the exports"
     )
 
 
+def _describe_streams(command: argparse.ArgumentParser) -> None:
+    names = command.add_subparsers(required=True, metavar="NAME")
+    for name, job in JOBS.items():
+        named = names.add_parser(name, **_help_texts(job))
+        named.set_defaults(run=_stream, job=job)
+        for parameter in inspect.signature(job).parameters:
+            if parameter in _STREAM_INPUTS:
+                named.add_argument(parameter, help=_STREAM_INPUTS[parameter])
+        named.add_argument("output", help="folder for the job's progress and outputs")
+        named.add_argument(
+            "--every", help="keep running at an interval such as '5 minutes', and not just catch up"
+        )
+        named.add_argument("--files-per-batch", type=int, help="the most files a batch may take")
+        _add_result_option(named)
+
+
 def _describe_queries(command: argparse.ArgumentParser) -> None:
     names = command.add_subparsers(required=True, metavar="NAME")
     for name, query in all_queries().items():
-        purpose, takes = inspect.getdoc(query), inspect.signature(query).parameters
-        named = names.add_parser(
-            name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose
-        )
+        takes = inspect.signature(query).parameters
+        named = names.add_parser(name, **_help_texts(query))
         named.set_defaults(run=_query, query=query)
         named.add_argument("data_dir", help="folder of the input tables")
-        named.add_argument("--result", help="write the result here as Parquet, and don't show it")
+        _add_result_option(named)
         if "output" in takes:
             named.add_argument("--output", help="where the query keeps what it writes")
         if "strict" in takes:
             named.add_argument("--strict", action="store_true", help="fail on a malformed line")
+        if "database" in takes:
+            _add_database_option(named)
         if "key" in takes:
             named.add_argument(
                 "--key-file", dest="key", type=_key_file, required=True, help="the secret key"
             )
 
 
+def _help_texts(subject: Callable) -> dict[str, str]:
+    purpose = inspect.getdoc(subject)
+    return {"help": purpose.splitlines()[0].replace("%", "%%"), "description": purpose}
+
+
+def _add_database_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--database",
+        type=_json_file,
+        help="JSON file with the url, name and properties of a table to keep the watch list in",
+    )
+
+
+def _add_result_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--result", help="write the result here as Parquet, and don't show it")
+
+
 def _screen(spark: SparkSession, options: argparse.Namespace) -> None:
     outputs = run_screening(
         spark,
@@ -89,15 +130,37 @@ def _screen(spark: SparkSession, options: argparse.Namespace) -> None:
         clear_numbers=not options.masked_only,
     )
     print(f"Flagged transactions: {outputs.total().first()['count']}")
-    outputs.json_export().drop(CARD).show(truncate=False)
+    outputs.json_export().drop(schemas.CARD).show(truncate=False)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    feed = partial(FileFeed, spark, files_per_batch=options.files_per_batch)
+    openers = {
+        "files": partial(FileFeed.of_text, spark, files_per_batch=options.files_per_batch),
+        "transactions": partial(feed, schema=schemas.CARD_TRANSACTIONS),
+        "changes": partial(feed, schema=schemas.WATCH_LIST_CHANGES),
+        "watch_list": partial(exports.read_parquet, spark, schema=schemas.WATCH_LIST),
+    }
+    inputs = {name: openers[name](path) for name, path in vars(options).items() if name in openers}
+    job = options.job(**inputs, folder=options.output)
+    if options.every:
+        job.start(options.every).awaitTermination()
+    else:
+        job.catch_up()
+    _hand_over(job.read(), options.result)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     takes = inspect.signature(options.query).parameters
     arguments = {name: value for name, value in vars(options).items() if name in takes}
-    result = options.query(spark, **arguments)
-    if options.result:
-        exports.write_parquet(result, options.result)
+    if arguments.get("database"):
+        arguments["database"] = DatabaseTable(spark, **options.database)
+    _hand_over(options.query(spark, **arguments), options.result)
+
+
+def _hand_over(result: DataFrame, path: str | None) -> None:
+    if path:
+        exports.write_parquet(result, path)
     else:
         result.show(truncate=False)
 

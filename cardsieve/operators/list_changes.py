@@ -7,8 +7,9 @@ ones, no matter when or how often they arrive.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.operators.periods import join_periods
 from cardsieve.operators.prefilter import selective_join
-from cardsieve.operators.screening import keep_listed, listed_pairs_with_status, listed_values
+from cardsieve.operators.screening import listed_pairs_with_status, listed_values
 from cardsieve.operators.timelines import Timeline
 from cardsieve.schemas import PAIR, TRANSACTION_FIELDS, WATCH_LIST_FIELDS
 
@@ -91,25 +92,11 @@ def listing_periods(watch_list: DataFrame, changes: DataFrame) -> DataFrame:
 def listed_when_paid(
     transactions: DataFrame, watch_list: DataFrame, changes: DataFrame
 ) -> DataFrame:
-    """The transactions whose pair was listed at `txn_time`, with the change that listed it.
-
-    Payments and changes are merged into one timeline per pair, so the work grows with their sum
-    and not their product. Pairs that were never listed are dropped beforehand.
-    """
-    additions = changes.where(F.col("change_type") == "add")
-    ever_listed = watch_list.select(*PAIR).union(additions.select(*PAIR))
-    timed = transactions.where(F.isnotnull("txn_time"))
-    payments = keep_listed(timed, ever_listed).select(*PAIR, F.col("txn_time").alias("at"), "txn_id")
-    events = _events(watch_list, changes).select(
-        *PAIR, "at", F.struct("listed", "change_id").alias("event")
-    )
-    # An event has no txn_id, which sorts it before the payments of the same instant.
-    merged = Timeline(PAIR, "at", ["txn_id"]).with_last_known(
-        payments.unionByName(events, allowMissingColumns=True), "in_force", F.col("event")
-    )
-    return merged.where(F.isnotnull("txn_id") & F.col("in_force.listed")).select(
-        "txn_id", *PAIR, F.col("at").alias("txn_time"), "in_force.change_id"
-    )
+    """The transactions whose pair was listed at `txn_time`, with the change that listed it."""
+    events = Timeline(PAIR, "at").with_next(_events(watch_list, changes), "until", F.col("at"))
+    payments = transactions.select("txn_id", *PAIR, "txn_time")
+    listed = join_periods(payments, events.where("listed"), PAIR, "txn_time", "at", "until")
+    return listed.select(*payments.columns, "change_id")
 
 
 def _is_valid() -> Column:

@@ -11,6 +11,7 @@ from cardsieve.operators.payments import judged_payments
 from cardsieve.operators.prefilter import selective_join
 from cardsieve.operators.skew import HotKeys, skew_safe_join
 from cardsieve.schemas import ADDRESS, CARD, PAIR, TRANSACTION_FIELDS
+from cardsieve.sources.scratch import materialize
 
 _CLEAN_PAIR = ("clean_card", "clean_ipv4")
 
@@ -35,6 +36,37 @@ def repeated_pairs(sanitized: DataFrame, watch_list: DataFrame) -> DataFrame:
     )
 
 
+def overcount_by_state(transactions: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """Per state, bridge the `flagged` count of the report to the number of listed `payments`.
+
+    The difference is made of `list_repeats`, the flags beyond the first on one delivery, and
+    `redeliveries`, the listed deliveries that are copies or were followed by a later one.
+    """
+    deliveries = transactions.select("txn_id", *TRANSACTION_FIELDS, "received_at")
+    listed = materialize(
+        screening.match(screening.sanitize(deliveries), watch_list)
+        .groupBy("txn_id", "received_at", "state")
+        .agg(F.count("*").alias("copies"), F.sum("entries").alias("flags")),
+        "listed-deliveries",
+    )
+    # The later delivery may name another pair, so it is looked for in the whole feed.
+    latest = (
+        selective_join(deliveries, listed.select("txn_id").distinct(), ["txn_id"], "semi")
+        .groupBy("txn_id")
+        .agg(F.max("received_at").alias("received_at"), F.lit(True).alias("is_latest"))
+    )
+    return (
+        listed.join(latest, ["txn_id", "received_at"], "left")
+        .groupBy("state")
+        .agg(
+            F.sum("flags").alias("flagged"),
+            (F.sum("flags") - F.sum("copies")).alias("list_repeats"),
+            (F.sum("copies") - F.count("is_latest")).alias("redeliveries"),
+            F.count("is_latest").alias("payments"),
+        )
+    )
+
+
 def lost_to_formatting(transactions: DataFrame, watch_list: DataFrame) -> DataFrame:
     """The transactions that are not listed, but would be if both sides were cleaned alike."""
     usable = _with_clean_pair(watch_list).where(is_filled("clean_card") & is_filled("clean_ipv4"))

@@ -14,12 +14,12 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import HotKeys, estimated_size, fits_broadcast, skew_safe_join
+from cardsieve.operators.sizes import estimated_size, fits_broadcast, with_true_size
+from cardsieve.operators.skew import HotKeys, skew_safe_join
 from cardsieve.schemas import PAIR
 from cardsieve.session import broadcast_limit
 from cardsieve.sources import exports
 from cardsieve.sources.files import Folder
-from cardsieve.sources.scratch import WorkingTable
 
 SUSPECT = "_suspect"
 
@@ -46,11 +46,9 @@ class KeyFilter:
     size: int
 
     @classmethod
-    def build(
-        cls, table: DataFrame, keys: Sequence[str] = PAIR, row_count: int | None = None
-    ) -> "KeyFilter":
-        """Summarize the keys of `table`, which is counted unless `row_count` is given."""
-        size = (row_count or table.count()) // KEYS_PER_WORD + SPARE_WORDS
+    def build(cls, table: DataFrame, keys: Sequence[str] = PAIR) -> "KeyFilter":
+        """Summarize the keys of `table`."""
+        size = table.count() // KEYS_PER_WORD + SPARE_WORDS
         placed = _place(table.dropna(subset=keys), keys, size)
         return cls(placed.groupBy("word_no").agg(F.bit_or(_KEY_BITS).alias("bits")), keys, size)
 
@@ -88,9 +86,9 @@ class KeyFilter:
         return self.mark(rows).where(SUSPECT).drop(SUSPECT)
 
 
-def mark_suspects(facts: DataFrame, lookup: WorkingTable, keys: Sequence[str]) -> DataFrame:
+def mark_suspects(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `SUSPECT` without shuffling `facts`; if the summary is too large, all are suspects."""
-    summary = KeyFilter.build(lookup.rows, keys, lookup.count)
+    summary = KeyFilter.build(lookup, keys)
     if summary.can_be_broadcast():
         return summary.mark(facts)
     return facts.withColumn(SUSPECT, F.lit(True))
@@ -108,16 +106,14 @@ def selective_join(
     If that side is too large to broadcast, only the facts that pass its summary are shuffled. A
     'left' or 'anti' join reads the facts a second time for the others, which bypass the join.
     """
+    if not fits_broadcast(facts):
+        lookup = with_true_size(lookup, "lookup")
     if fits_broadcast(lookup) or estimated_size(facts) < MIN_SIZE_RATIO * estimated_size(lookup):
         return skew_safe_join(facts, lookup, keys, how, hot)
-    # Estimates ignore filters, so the written table may well turn out small enough.
-    table = WorkingTable(lookup, "lookup")
-    if fits_broadcast(table.rows):
-        return skew_safe_join(facts, table.rows, keys, how, hot)
 
-    marked = mark_suspects(facts, table, keys)
+    marked = mark_suspects(facts, lookup, keys)
     suspects = marked.where(SUSPECT).drop(SUSPECT)
-    joined = skew_safe_join(suspects, table.rows, keys, how, hot or HotKeys(facts, keys))
+    joined = skew_safe_join(suspects, lookup, keys, how, hot or HotKeys(facts, keys))
     if how in ("inner", "semi"):
         return joined
     others = marked.where(~F.col(SUSPECT)).drop(SUSPECT)

@@ -8,13 +8,14 @@ that is stored, `malformed` and `matches` take it apart without touching the tex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.vendors import STANDARD_RULES, Rules, vendor_of
+from cardsieve.functions.vendors import STANDARD_RULES, Rules, has_vendor, vendor_of
 from cardsieve.operators import screening
 from cardsieve.operators.parsing import split_transaction_lines
 from cardsieve.operators.prefilter import SUSPECT, mark_suspects
-from cardsieve.operators.skew import fits_broadcast, skew_safe_join
+from cardsieve.operators.sizes import fits_broadcast, with_true_size
+from cardsieve.operators.skew import skew_safe_join
 from cardsieve.schemas import CARD, FLAGGED, FLAGGED_FIELDS, PAIR
-from cardsieve.sources.scratch import WorkingTable, materialize
+from cardsieve.sources.scratch import materialize
 
 # The columns that `sift` adds to those of the lines.
 ADDED_SCHEMA = f"{FLAGGED}, entries bigint"
@@ -27,13 +28,14 @@ def sift(lines: DataFrame, watch_list: DataFrame, rules: Rules = STANDARD_RULES)
     not to the lines: a line that matches has the same card, and the list is much shorter.
     """
     is_malformed = F.col("malformed")
-    entries = screening.entries_per_pair(screening.sanitize(watch_list, rules))
+    with_vendor = watch_list.where(has_vendor(CARD, rules))
+    entries = with_true_size(screening.entries_per_pair(with_vendor), "entries")
     split = split_transaction_lines(lines).drop("field_count")
     split = split.withColumn("line", F.when(is_malformed, F.col("line")))
     if not fits_broadcast(entries):
-        table = WorkingTable(entries, "entries")
-        suspects = mark_suspects(split, table, PAIR).where(is_malformed | F.col(SUSPECT))
-        split, entries = materialize(suspects, "suspects"), table.rows
+        # A shuffle join first samples its input for hot keys, which must not read the text again.
+        suspects = mark_suspects(split, entries, PAIR).where(is_malformed | F.col(SUSPECT))
+        split = materialize(suspects, "suspects")
     return (
         skew_safe_join(split, entries, PAIR, "left")
         .where(is_malformed | F.isnotnull("entries"))

@@ -1,0 +1,28 @@
+"""How large a frame is. Joins ask this before they choose between broadcast and shuffle."""
+
+import math
+
+from pyspark.sql import DataFrame
+
+from cardsieve.session import broadcast_limit
+from cardsieve.sources.scratch import materialize
+
+
+def estimated_size(rows: DataFrame) -> float:
+    """The size in bytes that Spark derives from the frame's files; a stream's is infinite."""
+    if rows.isStreaming:
+        return math.inf
+    return float(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the frame's estimated size is within the broadcast limit."""
+    return estimated_size(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def with_true_size(rows: DataFrame, label: str) -> DataFrame:
+    """Write out a frame that looks too large to broadcast, but may be far smaller than it looks.
+
+    Spark's estimates ignore what filters and aggregations take away.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, label)

@@ -5,15 +5,14 @@ the traffic, so neither a plain shuffle join nor an unconditional broadcast is s
 skew handling does not step in where one side of a join is an aggregate, as it is here.
 """
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.operators.sizes import estimated_size, fits_broadcast
 from cardsieve.session import broadcast_limit, shuffle_tasks
-from cardsieve.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 10_000
@@ -23,26 +22,6 @@ _SALT = "_salt"
 _REPEAT_BLOCK = 10_000
 
 
-def estimated_size(rows: DataFrame) -> float:
-    """The size in bytes that Spark derives from the frame's files; a stream's is infinite."""
-    if rows.isStreaming:
-        return math.inf
-    return float(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the frame's estimated size is within the broadcast limit."""
-    return estimated_size(rows) <= broadcast_limit(rows.sparkSession)
-
-
-def with_true_size(rows: DataFrame, label: str) -> DataFrame:
-    """Write out a frame that looks too large to broadcast, but may be far smaller than it looks.
-
-    Spark's estimates ignore what filters and aggregations take away.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows, label)
-
-
 class HotKeys:
     """The keys that would overload a task, found in a sample of `rows` on first use.
 

@@ -40,39 +40,22 @@ class Timeline:
         """Add the column `name`: `value` in the key's following row, null in its last."""
         return self._with_neighbour(rows, name, value, F.lead)
 
-    def with_last_known(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the column `name`: the key's latest non-null `value` up to and including the row."""
-        carried = F.last(_LOCAL, ignorenulls=True)
-        return (
-            self._within_slices(rows, F.last(value, ignorenulls=True))
-            .withColumn(_LOCAL, carried.over(self._window(_INSIDE)))
-            .withColumn(name, carried.over(self._window(_SLICE)))
-            .drop(_SLICE, _LOCAL, _INSIDE)
-        )
-
     def _with_neighbour(
         self, rows: DataFrame, name: str, value: Column, step: Callable[[Column], Column]
     ) -> DataFrame:
         # The struct tells a neighbour whose value is null from no neighbour at all.
         neighbour = step(F.struct(value.alias("value")))
-        across_slices = neighbour.over(self._window(_INSIDE))
+        in_slice = self._window(_SLICE)
+        is_inside = F.lag(F.lit(True)).over(in_slice) & F.lead(F.lit(True)).over(in_slice)
+        # This is null at a slice's edges, so partitioning by it brings a key's edges together.
+        inside = F.when(is_inside, F.col(_SLICE))
         return (
-            self._within_slices(rows, neighbour)
-            .withColumn(name, F.coalesce(_LOCAL, across_slices)["value"])
+            rows.withColumn(_SLICE, slot_number(self.time, self.slice_width))
+            .withColumns({_LOCAL: neighbour.over(in_slice), _INSIDE: inside})
+            .withColumn(name, F.coalesce(_LOCAL, neighbour.over(self._window(_INSIDE)))["value"])
             .drop(_SLICE, _LOCAL, _INSIDE)
         )
 
-    def _within_slices(self, rows: DataFrame, function: Column) -> DataFrame:
-        """Apply `function` per slice, and note the slice in the rows that lie strictly inside it.
-
-        The note is null at a slice's edges, so partitioning by it brings a key's edges together.
-        """
-        window = self._window(_SLICE)
-        inside = F.lag(F.lit(True)).over(window) & F.lead(F.lit(True)).over(window)
-        return rows.withColumn(_SLICE, slot_number(self.time, self.slice_width)).withColumns(
-            {_LOCAL: function.over(window), _INSIDE: F.when(inside, F.col(_SLICE))}
-        )
-
     def _window(self, part: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, part).orderBy(self.time, *self.ties)
 

@@ -12,6 +12,12 @@ def watch_list_repeated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_audits.repeated_pairs(screening.sanitize(tables.transactions), tables.watch_list)
 
 
+def flagged_overcount_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each state's flagged count: real payments, list repeats and repeated deliveries."""
+    tables = Tables(spark, data_dir)
+    return match_audits.overcount_by_state(tables.transactions, tables.watch_list)
+
+
 def matches_lost_to_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find transactions that escape the list only through spaces, hyphens, ports or padding."""
     tables = Tables(spark, data_dir)

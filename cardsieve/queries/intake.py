@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators import parsing, quality
+from cardsieve.operators import parsing, quality, timeliness
 from cardsieve.plans.backfill import arrival_batches
 from cardsieve.plans.incremental_screening import IncrementalScreening
 from cardsieve.plans.payment_table import PaymentTable
@@ -41,6 +41,11 @@ def transaction_quality_checks(
     return quality.check_report(quarantined, transactions.count())
 
 
+def delivery_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how soon each day's payments arrive, to tell when that day's reports are final."""
+    return timeliness.delivery_delays(Tables(spark, data_dir).transactions)
+
+
 def incremental_file_screening(
     spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cardsieve.functions.times import HOUR, days_within, micros, shifted, utc_date
 from cardsieve.operators import privacy, screening
 from cardsieve.operators.prefilter import selective_join
-from cardsieve.operators.skew import with_true_size
 from cardsieve.schemas import ADDRESS, MASKED_CARD, PAIR, text_schema
 from cardsieve.sources.stored_tables import DailyTable, StoredTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
@@ -114,7 +113,7 @@ class RetroactiveAlerts(StreamingJob):
             .withColumn("day", F.explode(F.sequence(utc_date(since), utc_date("changed_at"))))
         )
         return (
-            selective_join(payments, with_true_size(reports, "reports"), [*PAIR, "day"])
+            selective_join(payments, reports, [*PAIR, "day"])
             .where((F.col("txn_time") >= since) & (F.col("txn_time") < F.col("changed_at")))
             .groupBy(*self._log.schema.names)
             .agg(F.min(F.greatest("batch_id", "reported_in_batch")).alias("due_in_batch"))

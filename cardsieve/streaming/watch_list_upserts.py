@@ -9,17 +9,17 @@ BATCHES_BETWEEN_REWRITES = 16
 
 
 class WatchListUpserts(StreamingJob):
-    """Upserts each batch of changes into `watch_list`, and writes invalid ones to `quarantine`.
+    """Upserts each batch of changes into a stored list, and writes invalid ones to `quarantine`.
 
-    The table starts as `initial` when it is first made. Changes may be late, repeated or out of
-    order.
+    The table starts as `watch_list` when it is first made. Changes may be late, repeated or out
+    of order.
     """
 
-    def __init__(self, changes: FileFeed, initial: DataFrame, folder: str):
+    def __init__(self, changes: FileFeed, watch_list: DataFrame, folder: str):
         super().__init__(changes.spark, folder)
         self._changes = changes
         self.table = ChangingWatchList(self.spark, f"{folder}/watch_list", BATCHES_BETWEEN_REWRITES)
-        self.table.start_from(initial)
+        self.table.start_from(watch_list)
 
     def stream(self) -> DataFrame:
         return self._changes.stream()

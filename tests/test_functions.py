@@ -3,11 +3,13 @@
 import hashlib
 import hmac
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.functions import addresses, cards, text, times, vendors
+from tests.awkward_tables import CARDS
 from tests.helpers import settings
 
 
@@ -39,6 +41,27 @@ def test_last_vendor_of_a_prefix_wins_even_without_a_name(check):
     check(vendors.vendor_of("x", {}), {"41": None})
 
 
+@pytest.mark.parametrize(
+    "rules",
+    [
+        vendors.STANDARD_RULES,
+        {"": ["40", "5"], "any": ["4", "51", "4000"], "odd": [" ", "10.", '4"00\\', "- ", "4é"]},
+        {"": ["3"], "all": [""]},
+        {},
+    ],
+)
+def test_vendor_filter_agrees_with_the_vendor(check, rules):
+    agrees = vendors.has_vendor("x", rules) == F.isnotnull(vendors.vendor_of("x", rules))
+    check(agrees, dict.fromkeys([*CARDS, "10x"], True) | {None: None})
+
+
+def test_fields_are_those_of_a_plain_split(check):
+    lines = ["".join(symbols) for size in range(6) for symbols in product(',é"', repeat=size)]
+    check(text.field_count("x"), {line: len(line.split(",")) for line in lines})
+    first_three = F.array(*(text.field("x", number) for number in (1, 2, 3)))
+    check(first_three, {line: [*line.split(","), None, None][:3] for line in lines})
+
+
 def test_wildcard_reading(check):
     expected = {"5612": "maestro", "561": None, "56##": None, "222": "mastercard", "4": "visa"}
     check(vendors.vendor_by_pattern("x"), expected)

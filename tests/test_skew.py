@@ -71,12 +71,9 @@ def test_rows_are_repeated_across_block_limits(spark):
 def test_sliced_timeline_equals_one_window_per_key(events):
     timeline, value = Timeline(["key"], "time", ["id"]), F.col("value")
     whole = Window.partitionBy("key").orderBy("time", "id")
-    for sliced, plain in [
-        (timeline.with_previous, F.lag(value)),
-        (timeline.with_next, F.lead(value)),
-        (timeline.with_last_known, F.last(value, ignorenulls=True)),
-    ]:
-        assert bag(sliced(events, "x", value)) == bag(events.withColumn("x", plain.over(whole)))
+    for sliced, plain in [(timeline.with_previous, F.lag), (timeline.with_next, F.lead)]:
+        expected = events.withColumn("x", plain(value).over(whole))
+        assert bag(sliced(events, "x", value)) == bag(expected)
 
 
 def test_trailing_sum_equals_a_sliding_window(events):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve import schemas
 from cardsieve.sources import exports, scratch, text_files
 from cardsieve.sources.database import DatabaseTable, embedded_database_url, last_digit_predicates
+from cardsieve.sources.files import Folder
 from tests.helpers import bag, rows, settings
 
 SYMBOLS = ["a", '"', ",", "\\", " ", "\t", "\n", "\r", "\0", "#", "é", "😀", "\x85", "/", "%", "="]
@@ -101,6 +102,25 @@ def test_database_settings_are_not_printed(spark):
     assert "hush" not in repr(table)
 
 
+def test_working_table_counts_while_it_is_written_and_drops_only_itself(spark):
+    kept = scratch.WorkingTable(spark.range(10), "kept")
+    dropped = scratch.WorkingTable(spark.range(10), "dropped", counted=F.col("id") < 3)
+    assert (kept.count, dropped.count) == (10, 3)
+    assert scratch.read_together([kept, dropped]).count() == 20
+    dropped.drop()
+    assert Folder(spark, dropped.path).find("*") == []
+    assert kept.rows.count() == 10
+
+
+def test_failing_step_drops_its_own_working_tables_only(spark):
+    outer = scratch.WorkingTable(spark.range(1), "outer")
+    with pytest.raises(OSError), scratch.dropping_working_tables():
+        inner = scratch.WorkingTable(outer.rows, "inner")
+        raise OSError("stopped")
+    assert Folder(spark, inner.path).find("*") == []
+    assert rows(scratch.materialize(outer.rows, "later")) == [(0,)]
+
+
 def cluster_session(conf: dict):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, applicationId="app-1")
     return SimpleNamespace(conf=conf, sparkContext=context)

@@ -10,7 +10,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardsieve import schemas
+from cardsieve import cli, schemas
 from cardsieve.functions.vendors import STANDARD_RULES
 from cardsieve.sources.tables import Tables
 from cardsieve.streaming.alerts import DeduplicatedAlerts, RetroactiveAlerts
@@ -238,3 +238,12 @@ def test_late_row_joins_two_incidents_while_the_query_runs(land, watch_list, fol
     finally:
         query.stop()
     assert rows(job.read()) == [(HOT_PAIR[0], START, START + timedelta(hours=1), 3)]
+
+
+def test_command_line_stream_goes_on_from_its_last_run(spark, land, awkward_dir, entries, tmp_path):
+    result = str(tmp_path / "result")
+    for runs in (1, 2):
+        landed = land("card_transactions", [(runs, *HOT_PAIR, "AA", START, START)])
+        places = [landed.path, f"{awkward_dir}/watch_list.parquet", str(tmp_path / "job")]
+        cli.main(["stream", "running_reports", *places, "--result", result])
+        assert ("total", None, runs * entries[HOT_PAIR]) in rows(spark.read.parquet(result))
