@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SCORE_STEPS = 1e6
+# Weights are cut to this length, so that the order of the training sums shows in no score.
+WEIGHT_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -37,28 +39,19 @@ class Classifier:
 
     def evidence(self, features: Sequence[str]) -> Column:
         """What some features add to the log-odds. Summed early, they cross a join as one number."""
-        weights = dict(zip(self.features, self.model.coefficients.toArray().tolist(), strict=True))
+        coefficients = self.model.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()
+        weights = dict(zip(self.features, coefficients, strict=True))
         return sum((F.col(name) * weights[name] for name in features), F.lit(0.0))
 
     def probability(self, evidence: Column | None = None) -> Column:
-        """The probability, from the feature columns or from the sum of all their `evidence`.
-
-        It is rounded, so that the order in which the training sums were added up doesn't show.
-        """
+        """The probability, from the feature columns or from the sum of all their `evidence`."""
         evidence = self.evidence(self.features) if evidence is None else evidence
-        return F.rint(SCORE_STEPS / (1 + F.exp(-self.model.intercept - evidence))) / SCORE_STEPS
+        return 1 / (1 + F.exp(-round(self.model.intercept, WEIGHT_DECIMALS) - evidence))
 
 
 def area_under_roc(scored: DataFrame, label: str) -> float | None:
-    """The chance that a positive has a higher `score` than a negative; None without both.
-
-    Rows are counted per score first. A `Classifier` gives at most a million different ones, which
-    bounds the one ordered pass.
-    """
-    steps = scored.groupBy("score").agg(
-        F.count_if(label).cast("double").alias("positives"),
-        F.count_if(~F.col(label)).cast("double").alias("negatives"),
-    )
-    beaten = F.sum("negatives").over(Window.orderBy("score")) - F.col("negatives") / 2
-    area = F.try_divide(F.sum("wins"), F.sum("positives") * F.sum("negatives"))
-    return steps.withColumn("wins", F.col("positives") * beaten).agg(area).first()[0]
+    """The chance that a positive has a higher `score` than a negative; None without both."""
+    if not scored.agg(F.min(label) != F.max(label)).first()[0]:
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    return evaluator.evaluate(scored.select("score", F.col(label).cast("double").alias("label")))

@@ -7,7 +7,7 @@ survives the loss of executors. Neighbours are only aggregated or joined, never
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import skew_safe_join
+from cardsieve.operators.skew import HotKeys, skew_safe_join
 from cardsieve.sources.scratch import WorkingTable
 
 
@@ -20,7 +20,8 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     current = WorkingTable(edges.select("high", "low").distinct(), "edges")
     while current.count:
         previous = current
-        current = WorkingTable(_small_star(_large_star(previous.rows)), "stars", F.col("moved"))
+        stars = _small_star(_large_star(previous.rows), HotKeys(previous.rows, ["high"]))
+        current = WorkingTable(stars, "stars", counted=F.col("moved"))
         previous.drop()
     return current.rows.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
@@ -33,12 +34,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Tie all smaller neighbours of a node, and the node itself, to the smallest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     stays = F.col("low") == F.col("lowest")
     return (
-        skew_safe_join(edges, lowest, ["high"])
+        skew_safe_join(edges, lowest, ["high"], hot=hot)
         .select(
             F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("lowest").alias("low"),

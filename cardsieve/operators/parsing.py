@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.text import field, field_count, has_field, strip_white_space
+from cardsieve.operators.sizes import with_true_size
 from cardsieve.operators.skew import skew_safe_join
 from cardsieve.schemas import TRANSACTION_FIELDS, WATCH_LIST_FIELDS
 
@@ -63,7 +64,7 @@ def judge_watch_list_lines(lines: DataFrame) -> DataFrame:
     stripped = lines.withColumn("_text", strip_white_space("line"))
     is_blank, line_no = F.col("_text") == "", F.col("line_no")
     blanks = stripped.where(is_blank & (line_no > 1))
-    ends = blanks.groupBy("file_id").agg(F.min(line_no).alias("_end"))
+    ends = with_true_size(blanks.groupBy("file_id").agg(F.min(line_no).alias("_end")), "file-ends")
     reason = (
         F.when(line_no == 1, "header")
         .when(is_blank, "blank")

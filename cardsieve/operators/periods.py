@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.prefilter import selective_join
-from cardsieve.operators.skew import HotKeys, skew_safe_join
+from cardsieve.operators.sizes import fits_broadcast
+from cardsieve.operators.skew import skew_safe_join
 from cardsieve.sources.scratch import materialize
 
 # A grid is named by the number of low bits that it cuts from a time in microseconds.
@@ -40,9 +41,10 @@ def join_periods(
 
     grids = filed.select(*keys, "_grid").distinct()
     cells = filed.withColumn("_cell", F.explode(F.sequence(_cell(first), _cell(last))))
-    hot = HotKeys(events, keys)
-    probes = selective_join(events, grids, keys, hot=hot).withColumn("_cell", _cell(instant))
-    nearby = skew_safe_join(probes, cells, [*keys, "_grid", "_cell"], hot=hot)
+    probes = selective_join(events, grids, keys).withColumn("_cell", _cell(instant))
+    if not fits_broadcast(cells):
+        probes = materialize(probes, "probes")
+    nearby = skew_safe_join(probes, cells, [*keys, "_grid", "_cell"])
     return nearby.where(instant.between(first, last)).drop(*bounds, "_grid", "_cell")
 
 

@@ -16,6 +16,7 @@ from cardsieve.schemas import CARD
 MAX_CHAINED_LOOKUPS = 19
 
 _STEM = "_stem"
+_VERDICT = ("matched_prefix", "vendor")
 
 
 class RuleTable:
@@ -59,9 +60,7 @@ class RuleTable:
             decided = self._probe_broadcast(transactions, index)
         else:
             decided = self._probe_shuffled(transactions, index)
-        return decided.select(
-            *transactions.columns, F.col("_winner.prefix").alias("matched_prefix"), "_winner.vendor"
-        )
+        return decided.select(*transactions.columns, *_VERDICT)
 
     def overridden(self, transactions: DataFrame) -> DataFrame:
         """The prefixes of each rule that match more transactions than they win."""
@@ -85,29 +84,35 @@ class RuleTable:
         )
 
     def _probe_broadcast(self, transactions: DataFrame, index: DataFrame) -> DataFrame:
-        entries = F.broadcast(index.select("prefix", F.struct("prefix", "vendor")))
-        hits = [f"_hit_{length}" for length in self.probed_lengths]
-        for length, hit in zip(self.probed_lengths, hits):
-            transactions = (
-                transactions.withColumn("_start", _start(F.col(CARD), F.lit(length)))
-                .join(entries.toDF("_start", hit), "_start", "left")
-                .drop("_start")
+        entries = F.broadcast(index.select("prefix", "vendor"))
+        undecided = dict.fromkeys(_VERDICT, F.lit(None).cast("string"))
+        decided = transactions.withColumns({"_length": F.length(CARD), **undecided})
+        for length in self.probed_lengths:
+            is_open = F.isnull("matched_prefix") & (F.col("_length") >= length)
+            start = F.when(is_open, F.substring(CARD, 1, length))
+            decided = (
+                decided.join(entries.toDF("_prefix", "_vendor"), start == F.col("_prefix"), "left")
+                .withColumn("matched_prefix", F.coalesce("matched_prefix", "_prefix"))
+                .withColumn("vendor", F.coalesce("vendor", "_vendor"))
+                .drop("_prefix", "_vendor")
             )
-        return transactions.withColumn("_winner", F.coalesce(*hits))
+        return decided
 
     def _probe_shuffled(self, transactions: DataFrame, index: DataFrame) -> DataFrame:
         stemmed = transactions.select("*", self._stem())
         winners = (
             self._hits(stemmed.select(_STEM).distinct(), index)
             .groupBy(_STEM)
-            .agg(F.min_by(F.struct("prefix", "vendor"), "probe_order").alias("_winner"))
+            .agg(F.min_by("prefix", "probe_order"), F.min_by("vendor", "probe_order"))
+            .toDF(_STEM, *_VERDICT)
         )
         return skew_safe_join(stemmed, winners, [_STEM], "left")
 
     def _hits(self, stems: DataFrame, index: DataFrame) -> DataFrame:
         """One row for each stem and each indexed prefix that it begins with."""
         probes = stems.withColumn("_length", F.explode(self._lengths()))
-        starts = probes.withColumn("prefix", _start(F.col(_STEM), F.col("_length")))
+        long_enough = probes.where(F.length(_STEM) >= F.col("_length"))
+        starts = long_enough.withColumn("prefix", F.left(_STEM, "_length"))
         return skew_safe_join(starts, index, ["prefix"])
 
     def _stem(self) -> Column:
@@ -119,8 +124,3 @@ class RuleTable:
 
     def _probe_order(self, length: Column) -> Column:
         return F.array_position(self._lengths(), length).cast("int")
-
-
-def _start(text: Column, length: Column) -> Column:
-    """The first `length` characters, or null if the text is shorter."""
-    return F.when(F.length(text) >= length, F.left(text, length))

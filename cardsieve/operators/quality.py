@@ -86,7 +86,8 @@ def reconcile(expected: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame
         for side, rows in enumerate([expected, *copies.values()])
     ]
     counts = (F.count_if(F.col("_side") == side) for side in range(len(tagged)))
-    per_row = reduce(DataFrame.union, tagged).groupBy(*columns).agg(F.array(*counts).alias("_counts"))
+    together = reduce(DataFrame.union, tagged)
+    per_row = together.groupBy(*columns).agg(F.array(*counts).alias("_counts"))
 
     def total(count: Column) -> Column:
         return F.coalesce(F.sum(F.greatest(count, F.lit(0))), F.lit(0))

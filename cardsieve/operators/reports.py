@@ -1,6 +1,6 @@
 """Counts and rates of flagged transactions."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.addresses import is_ipv4, subnet_of
@@ -33,10 +33,20 @@ def stack_reports(total: DataFrame, *grouped: DataFrame) -> DataFrame:
     return stacked
 
 
+def empty_summary(spark: SparkSession) -> DataFrame:
+    """The `summary` while nothing is flagged: just a total of 0."""
+    return spark.sql("SELECT 'total' AS report, string(NULL) AS group_value, 0L AS count")
+
+
 def summary(matches: DataFrame) -> DataFrame:
-    """The total, state and vendor reports in one frame."""
-    grouped = (flagged_by(matches, group) for group in REPORT_GROUPS)
-    return stack_reports(flagged_total(matches), *grouped)
+    """The total, state and vendor reports in the form of `stack_reports`, from a single pass."""
+    return (
+        matches.withColumns({"total": F.lit(None).cast("string"), "count": F.col("entries")})
+        .unpivot("count", ["total", *REPORT_GROUPS], "report", "group_value")
+        .unionByName(empty_summary(matches.sparkSession))
+        .groupBy("report", "group_value")
+        .agg(F.sum("count").alias("count"))
+    )
 
 
 def listed_rates(sanitized: DataFrame, watch_list: DataFrame) -> DataFrame:
@@ -113,7 +123,8 @@ def top_listed_cards(transactions: DataFrame, watch_list: DataFrame, places: int
         .agg(F.count("*").alias("listed_count"))
     )
     ranking = Window.partitionBy("state").orderBy(F.desc("listed_count"), CARD)
-    leaders = cards.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    ranked = cards.withColumn("place", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("place") <= places)
     totals = cards.groupBy(F.col("state").alias("of_state")).agg(F.sum("listed_count").alias("all"))
     share = (F.col("listed_count") / F.col("all")).alias("state_share")
     return leaders.join(totals, F.equal_null("state", "of_state")).select(

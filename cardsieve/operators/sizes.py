@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 from cardsieve.session import broadcast_limit
 from cardsieve.sources.scratch import materialize
 
+# Spark gives a source without files, such as a database table, a size of exabytes.
+_LARGEST_REAL_SIZE = 2**56
+
 
 def estimated_size(rows: DataFrame) -> float:
-    """The size in bytes that Spark derives from the frame's files; a stream's is infinite."""
+    """The size in bytes that Spark derives from the frame's files; infinite if it cannot tell."""
     if rows.isStreaming:
         return math.inf
-    return float(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = float(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size if size < _LARGEST_REAL_SIZE else math.inf
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -25,4 +29,6 @@ def with_true_size(rows: DataFrame, label: str) -> DataFrame:
 
     Spark's estimates ignore what filters and aggregations take away.
     """
-    return rows if fits_broadcast(rows) else materialize(rows, label)
+    if broadcast_limit(rows.sparkSession) < 0 or fits_broadcast(rows):
+        return rows
+    return materialize(rows, label)

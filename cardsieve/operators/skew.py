@@ -5,6 +5,7 @@ the traffic, so neither a plain shuffle join nor an unconditional broadcast is s
 skew handling does not step in where one side of a join is an aggregate, as it is here.
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -15,6 +16,9 @@ from cardsieve.operators.sizes import estimated_size, fits_broadcast
 from cardsieve.session import broadcast_limit, shuffle_tasks
 
 SAMPLE_FRACTION = 0.01
+# Of very large inputs less is sampled: about this many bytes, but never below the least fraction.
+SAMPLED_BYTES = 2**30
+LEAST_SAMPLE_FRACTION = 1e-5
 MAX_HOT_KEYS = 10_000
 MIN_SAMPLED_ROWS = 10
 
@@ -37,7 +41,8 @@ class HotKeys:
     @cached_property
     def hashes(self) -> list[int]:
         """The hashes of the keys that fill over a quarter of an even share; a bounded list."""
-        sample = self._rows.select(F.xxhash64(*self._keys).alias("key")).sample(SAMPLE_FRACTION, 0)
+        hashed = self._rows.select(F.xxhash64(*self._keys).alias("key"))
+        sample = hashed.sample(_sample_fraction(estimated_size(self._rows)), seed=0)
         counts = sample.rollup("key").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
         busiest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         even_share = busiest.pop(None, 0) / self.tasks
@@ -91,3 +96,9 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     blocks = rows.withColumn("_made", F.explode(F.sequence(F.lit(0), count - 1, block)))
     copies = F.explode(F.sequence(F.lit(1), F.least(count - F.col("_made"), block)))
     return blocks.withColumn("_copy", copies).drop(times, "_made", "_copy")
+
+
+def _sample_fraction(size: float) -> float:
+    if math.isinf(size) or size * SAMPLE_FRACTION <= SAMPLED_BYTES:
+        return SAMPLE_FRACTION
+    return max(SAMPLED_BYTES / size, LEAST_SAMPLE_FRACTION)

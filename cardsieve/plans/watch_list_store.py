@@ -1,15 +1,20 @@
 """Keep the stored watch list current, from whole deliveries or from single changes."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.operators import list_changes, parsing
 from cardsieve.sources import exports
 from cardsieve.sources.database import DatabaseTable
-from cardsieve.sources.scratch import dropping_working_tables, materialize
+from cardsieve.sources.scratch import WorkingTable, dropping_working_tables
 from cardsieve.sources.stored_tables import KeyedTable, StoredTable
 from cardsieve.sources.text_files import read_numbered_lines
 
+log = logging.getLogger(__name__)
+
 WatchListTable = StoredTable | DatabaseTable
 
 _STATE_SCHEMA = (
@@ -32,9 +37,11 @@ def refresh_watch_list(table: WatchListTable, delivery_path: str, quarantine_pat
     against an accidentally empty list would clear every payment.
     """
     lines = read_numbered_lines(table.spark, delivery_path)
-    judged = materialize(parsing.judge_watch_list_lines(lines), "delivery")
-    exports.write_parquet(parsing.rejected_lines(judged), quarantine_path)
-    table.replace(parsing.accepted_entries(judged))
+    judged = WorkingTable(parsing.judge_watch_list_lines(lines), "delivery", F.isnull("reason"))
+    exports.write_parquet(parsing.rejected_lines(judged.rows), quarantine_path)
+    table.replace(parsing.accepted_entries(judged.rows))
+    level = logging.INFO if judged.count else logging.WARNING
+    log.log(level, "the watch list now holds %d entries", judged.count)
 
 
 class ChangingWatchList:

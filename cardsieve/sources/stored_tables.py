@@ -133,7 +133,7 @@ class DailyTable(StoredTable):
 
     def _write(self, rows: DataFrame, commit: str) -> list[str]:
         balanced = rows.hint("rebalance", self.day_column).withColumn("commit", F.lit(commit))
-        balanced.write.mode("append").partitionBy(self.day_column, "commit").parquet(self._root.path)
+        balanced.write.parquet(self._root.path, "append", partitionBy=[self.day_column, "commit"])
         return self._root.find(f"{self.day_column}=*/commit={commit}")
 
 

@@ -33,7 +33,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.count("*").alias("lines"), F.max("counter").alias("last_counter")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = blocks.select("file_id", "block", (last_line_no - F.col("last_counter")).alias("shift"))
+    shift = (last_line_no - F.col("last_counter")).alias("shift")
+    shifts = materialize(blocks.select("file_id", "block", shift), "blocks")
     return lines.join(shifts, ["file_id", "block"]).select(
         "file_id", (F.col("counter") + F.col("shift")).alias("line_no"), "line"
     )

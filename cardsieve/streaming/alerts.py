@@ -13,6 +13,17 @@ from cardsieve.sources.stored_tables import DailyTable, StoredTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first shows it. Needs 'update' mode.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation merges them
+    before the shuffle. A row is new as long as only one batch, known by its time, has shown it.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
+    return seen.where("_new").drop("_new")
+
+
 class DeduplicatedAlerts(StreamingJob):
     """One masked alert per listed payment, logged in the batch that first shows it.
 
@@ -20,6 +31,8 @@ class DeduplicatedAlerts(StreamingJob):
     `forget_after` says how long after its first arrival a payment can come again.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         transactions: FileFeed,
@@ -40,7 +53,7 @@ class DeduplicatedAlerts(StreamingJob):
         traffic = self._transactions.typical_rows()
         listed = screening.keep_listed(sanitized, self._watch_list, traffic)
         if self._forget_after is None:
-            return privacy.replace_with_mask(listed.dropDuplicates(identity))
+            return privacy.replace_with_mask(first_sightings(listed.drop("received_at")))
         timed = listed.withWatermark("received_at", f"{micros(self._forget_after)} microseconds")
         return privacy.replace_with_mask(timed.dropDuplicatesWithinWatermark(identity))
 
@@ -91,7 +104,8 @@ class RetroactiveAlerts(StreamingJob):
         return both.withColumn("day", utc_date(F.coalesce("txn_time", "changed_at")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        numbered = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._history.append(numbered, batch_id)
         days = days_within(self._history.last_written_days(), self._look_back)
         alerts = self._alerts(self._history.read_days(days))
         self._log.append(alerts.where(F.col("due_in_batch") == batch_id), batch_id)

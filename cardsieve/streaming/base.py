@@ -77,11 +77,15 @@ class StreamingJob(ABC):
             self.stream()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
-            .foreachBatch(dropping_working_tables()(self.write_batch))
+            .foreachBatch(self._take_batch)
             .trigger(**trigger)
             .start()
         )
 
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with dropping_working_tables():
+            self.write_batch(batch, batch_id)
+
     def _batch_path(self, name: str, batch_id: int) -> str:
         """A folder of the batch's own within the output `name`, which a repeat writes over."""
         return f"{self.folder}/{name}/batch={batch_id}"

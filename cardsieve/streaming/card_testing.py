@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.text import is_filled
 from cardsieve.functions.times import MINUTE, days_within, shifted, slot_start, utc_date
 from cardsieve.operators.prefilter import selective_join
+from cardsieve.operators.sizes import fits_broadcast
 from cardsieve.schemas import ADDRESS, CARD, PAIR, text_schema
 from cardsieve.sources.stored_tables import DailyTable, KeyedTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
@@ -19,8 +20,8 @@ class CardTestingBursts(StreamingJob):
     """A table of the half-overlapping windows in which an address used at least `min_cards` cards.
 
     Counts are exact and no row is too late, so the cards seen in every window must be remembered
-    for good. They are kept in day folders, not in streaming state, and each batch recounts only
-    the windows that it falls into.
+    for good. They are kept in day folders, not in streaming state, and each batch reads only the
+    days that it falls into.
     """
 
     def __init__(
@@ -47,12 +48,11 @@ class CardTestingBursts(StreamingJob):
         return rows.select(*PAIR, slot.alias("slot"), day.alias("day"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._sightings.append(batch, batch_id)
-        touched = self._in_windows(self._sightings.read_last_written()).drop(CARD).distinct()
+        self._sightings.append(batch.distinct(), batch_id)
         days = days_within(self._sightings.last_written_days(), self._window)
         nearby = self._in_windows(self._sightings.read_days(days))
         counts = (
-            selective_join(nearby, touched, _WINDOW_KEY, "semi")
+            selective_join(nearby, self._windows_to_recount(nearby), _WINDOW_KEY, "semi")
             .groupBy(*_WINDOW_KEY)
             .agg(F.count_distinct(CARD).alias("cards"))
         )
@@ -61,6 +61,13 @@ class CardTestingBursts(StreamingJob):
     def read(self) -> DataFrame:
         return self._bursts.read()
 
+    def _windows_to_recount(self, nearby: DataFrame) -> DataFrame:
+        """Those that a small batch fell into; after a large one, those with enough sightings."""
+        fresh = self._sightings.read_last_written()
+        if fits_broadcast(fresh):
+            return self._in_windows(fresh).select(*_WINDOW_KEY).distinct()
+        return nearby.groupBy(*_WINDOW_KEY).count().where(F.col("count") >= self._min_cards)
+
     def _in_windows(self, sightings: DataFrame) -> DataFrame:
         """A slot is the second half of one window and the first half of the next."""
         starts = F.array(shifted("slot", -self._slide), "slot")

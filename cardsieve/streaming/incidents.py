@@ -34,7 +34,8 @@ class FraudIncidents(StreamingJob):
         self._watch_list = watch_list
         self._max_pause = max_pause
         schema = f"{CARD} string, started_at timestamp, ended_at timestamp, txn_count bigint"
-        self._incidents = KeyedTable(self.spark, f"{folder}/incidents", schema, (CARD, "started_at"))
+        key = (CARD, "started_at")
+        self._incidents = KeyedTable(self.spark, f"{folder}/incidents", schema, key)
 
     def stream(self) -> DataFrame:
         return self._transactions.stream().select(*PAIR, "txn_time").dropna()

@@ -22,8 +22,9 @@ class RunningReports(StreamingJob):
         super().__init__(transactions.spark, folder)
         self._transactions = transactions
         self._watch_list = watch_list
-        schema = "state string, vendor string, entries bigint"
-        self._counts = StoredTable(self.spark, f"{folder}/counts", schema)
+        self._reports = StoredTable(self.spark, f"{folder}/reports", reports.SUMMARY_SCHEMA)
+        if not self._reports.exists():
+            self._reports.replace(reports.empty_summary(self.spark))
 
     def stream(self) -> DataFrame:
         sanitized = screening.sanitize(self._transactions.stream())
@@ -31,10 +32,10 @@ class RunningReports(StreamingJob):
         return matches.groupBy(*reports.REPORT_GROUPS).agg(F.sum("entries").alias("entries"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.replace(batch)
+        self._reports.replace(reports.summary(batch))
 
     def read(self) -> DataFrame:
-        return reports.summary(self._counts.read())
+        return self._reports.read()
 
 
 class HourlyHitCounts(StreamingJob):

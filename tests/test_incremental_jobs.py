@@ -62,7 +62,8 @@ def test_payment_batches_may_come_in_any_order_and_twice(spark, tables, tmp_path
 
 def test_correction_moves_a_payment_and_leaves_other_days_alone(spark, tmp_path):
     def delivery(txn_id: int, paid_day: int, received_day: int) -> tuple:
-        return (txn_id, "4", "a", "AZ", START + timedelta(paid_day), START + timedelta(received_day))
+        paid, received = START + timedelta(paid_day), START + timedelta(received_day)
+        return (txn_id, "4", "a", "AZ", paid, received)
 
     table = PaymentTable(spark, str(tmp_path))
     for batch in ([delivery(1, 0, 0), delivery(2, 1, 1)], [delivery(1, 2, 5)]):
@@ -72,7 +73,7 @@ def test_correction_moves_a_payment_and_leaves_other_days_alone(spark, tmp_path)
     assert len(list(tmp_path.glob("txn_date=2025-03-09/*"))) == 1
 
 
-def test_changes_may_be_merged_in_any_order_and_twice(spark, tables, awkward, tmp_path, fail_commit):
+def test_changes_merge_in_any_order_and_twice(spark, tables, awkward, tmp_path, fail_commit):
     stored, quarantine = ChangingWatchList(spark, str(tmp_path / "list")), str(tmp_path / "invalid")
     changes = tables.watch_list_changes
     stored.start_from(tables.watch_list)

@@ -45,7 +45,7 @@ def test_every_payment_gets_its_split_and_a_score(spark, data_dir):
 
 def test_scores_predict_held_out_verdicts_and_do_not_depend_on_them(spark, sample_dir, tmp_path):
     tables, model = Tables(spark, sample_dir), tmp_path / "model"
-    result = rows(fraud_score.train_and_score(tables.transactions, tables.review_labels, str(model)))
+    result = rows(learning.fraud_score_model(spark, sample_dir, str(model)))
     verdicts = dict(rows(tables.review_labels.select("txn_id", "is_fraud")))
     held_out = {txn_id: score for txn_id, split, score in result if split == "test"}
     fraud, honest = (
@@ -78,7 +78,8 @@ def test_pairs_hidden_from_the_list_are_proposed(spark, sample_dir):
 
 def test_candidates_are_unlisted_pairs_with_their_traffic(spark, data_dir):
     unlisted = exact(
-        "SELECT credit_card_number, ipv4, count(*) FROM feed WHERE NOT listed GROUP BY ALL", data_dir
+        "SELECT credit_card_number, ipv4, count(*) FROM feed WHERE NOT listed GROUP BY ALL",
+        data_dir,
     )
     result = rows(learning.watch_list_candidates(spark, data_dir))
     assert bag([row[:3] for row in result]) <= bag(unlisted)

@@ -1,12 +1,18 @@
-"""Every query that has a SQL statement returns exactly what the statement does."""
+"""Every query that has a SQL statement returns exactly what it does, by a plan that scales."""
+
+import re
 
 import pytest
 
 from cardsieve.queries import sql
 from cardsieve.queries.catalog import all_queries
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of
+
+UNWANTED_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 @pytest.mark.parametrize("name", sql.names())
 def test_query_equals_its_statement(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), sql.statement(name), data_dir)
+    result = all_queries()[name](spark, data_dir)
+    assert UNWANTED_STEPS.findall(plan_of(result)) == []
+    assert_matches_sql(result, sql.statement(name), data_dir)

@@ -5,10 +5,11 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
-from cardsieve.sources import exports, scratch, text_files
+from cardsieve.sources import database, exports, scratch, text_files
 from cardsieve.sources.database import DatabaseTable, embedded_database_url, last_digit_predicates
 from cardsieve.sources.files import Folder
 from tests.helpers import bag, rows, settings
@@ -22,7 +23,8 @@ def garbled(spark):
     dice = random.Random(5)
 
     def noise(longest: int) -> str | None:
-        return dice.choice([None, *["".join(dice.choices(SYMBOLS, k=dice.randint(0, longest)))] * 9])
+        text = "".join(dice.choices(SYMBOLS, k=dice.randint(0, longest)))
+        return dice.choice([None, *[text] * 9])
 
     made = [(f"4{noise(4)}", noise(5), noise(1), "visa") for _ in range(3000)]
     return spark.createDataFrame(made, schemas.FLAGGED)
@@ -96,6 +98,22 @@ def test_database_reload_keeps_the_table_definition_and_reports_failure(spark):
         table.replace(spark.createDataFrame([("too long",)], "card string"))
 
 
+def test_database_is_loaded_anew_after_a_task_inserted_twice(spark, monkeypatch):
+    table, load = DatabaseTable(spark, embedded_database_url(spark), "ids"), DataFrameWriter.jdbc
+    doubled_loads = [True, False] + [True] * database.LOAD_ATTEMPTS
+
+    def load_and_maybe_repeat(writer, *table_name, **options):
+        load(writer, *table_name, **options)
+        if doubled_loads.pop(0):
+            load(spark.range(1).write.mode("append"), *table_name, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", load_and_maybe_repeat)
+    table.replace(spark.range(3))
+    assert bag(table.read()) == bag(spark.range(3))
+    with pytest.raises(RuntimeError, match="4 rows after loading 3"):
+        table.replace(spark.range(3))
+
+
 def test_database_settings_are_not_printed(spark):
     # The password is made up for the test.
     table = DatabaseTable(spark, "jdbc:x://db?password=hush", "cards", {"password": "hush"})
