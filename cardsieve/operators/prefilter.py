@@ -30,7 +30,7 @@ BYTES_PER_WORD = 12
 SPARE_WORDS = 128
 # A summary spares the largest shuffle there is, so it may take this many broadcast limits.
 BROADCAST_ALLOWANCE = 10
-# Building a summary pays only if the rows to be filtered are this many times the larger side.
+# Building a summary pays only if the facts are at least this many times as large as the table.
 MIN_SIZE_RATIO = 4
 
 _KEY_BITS = "_key_bits"
@@ -88,9 +88,10 @@ class KeyFilter:
 
 def mark_suspects(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `SUSPECT` without shuffling `facts`; if the summary is too large, all are suspects."""
-    summary = KeyFilter.build(lookup, keys)
-    if summary.can_be_broadcast():
-        return summary.mark(facts)
+    if broadcast_limit(facts.sparkSession) > 0:
+        summary = KeyFilter.build(lookup, keys)
+        if summary.can_be_broadcast():
+            return summary.mark(facts)
     return facts.withColumn(SUSPECT, F.lit(True))
 
 

@@ -9,16 +9,15 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.sizes import estimated_size, fits_broadcast
 from cardsieve.session import broadcast_limit, shuffle_tasks
 
+SAMPLED_FILES = 256
 SAMPLE_FRACTION = 0.01
-# Of very large inputs less is sampled: about this many bytes, but never below the least fraction.
-SAMPLED_BYTES = 2**30
-LEAST_SAMPLE_FRACTION = 1e-5
 MAX_HOT_KEYS = 10_000
 MIN_SAMPLED_ROWS = 10
 
@@ -26,6 +25,24 @@ _SALT = "_salt"
 _REPEAT_BLOCK = 10_000
 
 
+def from_some_files(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """Thin out a scan to about `SAMPLED_FILES` files; also gives the weight of a remaining row.
+
+    A file's chance rises with its size, so a very large one is never left out. Those that are left
+    out are not opened. A frame that does not come straight from files stays whole.
+    """
+    size = estimated_size(rows)
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        file = None
+    if file is None or math.isinf(size):
+        return rows, F.lit(1.0)
+    stride = F.lit(int(size / SAMPLED_FILES) + 1)
+    is_drawn = F.pmod(F.xxhash64(file["file_path"]), stride) < file["file_size"]
+    return rows.where(is_drawn), F.greatest(stride / file["file_size"], F.lit(1.0))
+
+
 class HotKeys:
     """The keys that would overload a task, found in a sample of `rows` on first use.
 
@@ -41,12 +58,18 @@ class HotKeys:
     @cached_property
     def hashes(self) -> list[int]:
         """The hashes of the keys that fill over a quarter of an even share; a bounded list."""
-        hashed = self._rows.select(F.xxhash64(*self._keys).alias("key"))
-        sample = hashed.sample(_sample_fraction(estimated_size(self._rows)), seed=0)
-        counts = sample.rollup("key").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-        busiest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        even_share = busiest.pop(None, 0) / self.tasks
-        return sorted(key for key, count in busiest.items() if count > even_share / 4)
+        rows, weight = from_some_files(self._rows)
+        busiest = (
+            rows.select(F.xxhash64(*self._keys).alias("key"), weight.alias("weight"))
+            .sample(SAMPLE_FRACTION, seed=0)
+            .rollup("key")
+            .agg(F.sum("weight").alias("load"), F.count("*").alias("rows"))
+            .where(F.col("rows") >= MIN_SAMPLED_ROWS)
+            .orderBy(F.desc("load"))
+        )
+        loads = {row.key: row.load for row in busiest.take(MAX_HOT_KEYS + 1)}
+        even_share = loads.pop(None, 0) / self.tasks
+        return sorted(key for key, load in loads.items() if load > even_share / 4)
 
     def is_hot(self) -> Column:
         """True in the rows of a hot key."""
@@ -96,9 +119,3 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     blocks = rows.withColumn("_made", F.explode(F.sequence(F.lit(0), count - 1, block)))
     copies = F.explode(F.sequence(F.lit(1), F.least(count - F.col("_made"), block)))
     return blocks.withColumn("_copy", copies).drop(times, "_made", "_copy")
-
-
-def _sample_fraction(size: float) -> float:
-    if math.isinf(size) or size * SAMPLE_FRACTION <= SAMPLED_BYTES:
-        return SAMPLE_FRACTION
-    return max(SAMPLED_BYTES / size, LEAST_SAMPLE_FRACTION)

@@ -175,7 +175,8 @@ def run_screening(
     steps |= {name: partial(deliver, name) for name in outputs.writers()}
     identity = {
         "files": listing_fingerprint(spark, transactions_path, delivery_path),
-        "options": repr((transactions_path, delivery_path, dict(rules), strict, clear_numbers)),
+        "places": repr((transactions_path, delivery_path, watch_list.name)),
+        "options": repr((dict(rules), strict, clear_numbers)),
     }
     _run_remaining(steps, Journal(spark, outputs.path("_progress")), identity, after_step)
     return outputs

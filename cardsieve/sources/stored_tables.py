@@ -44,6 +44,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
+        self.name = path
         self.schema = StructType.fromDDL(schema)
         self._root = Folder(spark, path)
         self._journal = Journal(spark, f"{path}/_journal")

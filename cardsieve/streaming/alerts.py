@@ -50,7 +50,7 @@ class DeduplicatedAlerts(StreamingJob):
     def stream(self) -> DataFrame:
         identity = ["txn_id", *PAIR]
         sanitized = screening.sanitize(self._transactions.stream().select(*identity, "received_at"))
-        traffic = self._transactions.typical_rows()
+        traffic = self._transactions.landed_rows()
         listed = screening.keep_listed(sanitized, self._watch_list, traffic)
         if self._forget_after is None:
             return privacy.replace_with_mask(first_sightings(listed.drop("received_at")))

@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.sources.scratch import dropping_working_tables
-from cardsieve.sources.stored_tables import empty_frame
-
-SAMPLED_FILES = 64
 
 
 @dataclass(frozen=True)
@@ -30,17 +27,15 @@ class FileFeed:
     def stream(self) -> DataFrame:
         """The rows of all files, present and future, as a stream."""
         reader = self.spark.readStream.format(self.file_format).schema(self.schema)
+        # By default, Spark silently skips a file whose date is a week behind that of the newest.
+        reader = reader.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.path)
 
-    def typical_rows(self) -> DataFrame:
-        """A batch view of some files landed so far, in which to look for the stream's hot keys."""
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        files = sorted(reader.load(self.path).inputFiles())
-        if not files:
-            return empty_frame(self.spark, self.schema)
-        return reader.load(files[:: len(files) // SAMPLED_FILES + 1])
+    def landed_rows(self) -> DataFrame:
+        """A batch view of the files landed so far, in which to look for the stream's hot keys."""
+        return self.spark.read.load(self.path, self.file_format, self.schema)
 
 
 class StreamingJob(ABC):

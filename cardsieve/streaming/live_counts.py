@@ -28,7 +28,7 @@ class RunningReports(StreamingJob):
 
     def stream(self) -> DataFrame:
         sanitized = screening.sanitize(self._transactions.stream())
-        matches = screening.match(sanitized, self._watch_list, self._transactions.typical_rows())
+        matches = screening.match(sanitized, self._watch_list, self._transactions.landed_rows())
         return matches.groupBy(*reports.REPORT_GROUPS).agg(F.sum("entries").alias("entries"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

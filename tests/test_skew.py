@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardsieve.operators import skew
 from cardsieve.operators.skew import HotKeys, repeat_rows, skew_safe_join
 from cardsieve.operators.timelines import Timeline, with_trailing_sum
 from tests.awkward_tables import START
@@ -49,6 +50,26 @@ def test_only_the_hot_key_is_found(skewed):
     assert rows(skewed.where(hot.is_hot()).distinct()) == [(0,)]
 
 
+def test_hot_keys_are_found_without_opening_most_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLED_FILES", 60)
+    for file in range(200):
+        lines = (f"{file}-{line}\n" if line % 4 else "everywhere\n" for line in range(1000))
+        (tmp_path / f"{file}.txt").write_text("".join(lines))
+    (tmp_path / "large.txt").write_text("one file\n" * 100_000)
+    keys = spark.read.text(str(tmp_path)).select(F.upper("value").alias("key"))
+
+    drawn, weight = skew.from_some_files(keys)
+    names = {name for (name,) in rows(drawn.select("_metadata.file_name").distinct())}
+    assert "large.txt" in names and len(names) < 100
+    assert drawn.agg(F.sum(weight)).first()[0] == pytest.approx(300_000, rel=0.5)
+    # Opening a file that was not drawn would now fail.
+    for file in tmp_path.iterdir():
+        if file.name not in names:
+            file.unlink()
+    is_hot = HotKeys(keys, ["key"]).is_hot()
+    assert set(rows(drawn.where(is_hot).distinct())) == {("EVERYWHERE",), ("ONE FILE",)}
+
+
 def test_key_with_a_third_of_the_rows_fills_no_task(spark, skewed):
     changed = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

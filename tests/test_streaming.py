@@ -4,6 +4,7 @@ Files land in no particular order of time, so most rows are late. The crash hits
 written data but before all of it is committed, and the last batch is also run a second time.
 """
 
+import os
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -240,6 +241,17 @@ def test_late_row_joins_two_incidents_while_the_query_runs(land, watch_list, fol
     assert rows(job.read()) == [(HOT_PAIR[0], START, START + timedelta(hours=1), 3)]
 
 
+def test_file_that_lands_with_an_old_date_is_not_skipped(land, watch_list, folder):
+    files = land("card_transactions", [(1, *HOT_PAIR, "AA", START, START)])
+    job = DeduplicatedAlerts(files, watch_list, folder)
+    job.catch_up()
+    land("card_transactions", [(2, *HOT_PAIR, "AA", START, START)])
+    a_month_ago = os.path.getmtime(f"{files.path}/0.parquet") - timedelta(30).total_seconds()
+    os.utime(f"{files.path}/1.parquet", (a_month_ago, a_month_ago))
+    job.catch_up()
+    assert job.read().count() == 2
+
+
 def test_command_line_stream_goes_on_from_its_last_run(spark, land, awkward_dir, entries, tmp_path):
     result = str(tmp_path / "result")
     for runs in (1, 2):
