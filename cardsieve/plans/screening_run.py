@@ -156,7 +156,7 @@ def run_screening(
     """
     outputs = RunOutputs(spark, output_path, clear_numbers)
     watch_list = watch_list or stored_watch_list(spark, outputs.path("watch_list"))
-    sifted_path = outputs.path("_sifted")
+    sifted_path = outputs.path("_progress/sifted")
 
     def refresh() -> None:
         refresh_watch_list(watch_list, delivery_path, outputs.path("quarantine/watch_list"))
@@ -178,7 +178,7 @@ def run_screening(
         "places": repr((transactions_path, delivery_path, watch_list.name)),
         "options": repr((dict(rules), strict, clear_numbers)),
     }
-    _run_remaining(steps, Journal(spark, outputs.path("_progress")), identity, after_step)
+    _run_remaining(steps, Journal(spark, outputs.path("_progress/steps")), identity, after_step)
     return outputs
 
 

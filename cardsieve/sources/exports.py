@@ -28,7 +28,8 @@ _CSV_DIALECT = {
 
 # Escaping can triple a value, and file systems allow 255 bytes for a name.
 _MAX_FOLDER_VALUE_BYTES = 80
-_RESERVED_FOLDER_VALUE = r"\x00|\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
+# A JVM without a UTF-8 locale cannot write names beyond ASCII, and Spark reserves the other two.
+_UNFIT_FOLDER_VALUE = r"[^\x01-\x7F]|\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
 _FULL_STATE = "state_in_full"
 
 
@@ -81,7 +82,7 @@ def write_parquet_by_state(rows: DataFrame, path: str) -> None:
     column `state_in_full`, which is null in all other rows.
     """
     state = F.col("state")
-    unfit = (F.octet_length(state) > _MAX_FOLDER_VALUE_BYTES) | state.rlike(_RESERVED_FOLDER_VALUE)
+    unfit = (F.octet_length(state) > _MAX_FOLDER_VALUE_BYTES) | state.rlike(_UNFIT_FOLDER_VALUE)
     filed = rows.withColumns(
         {
             "state": F.when(unfit, F.sha2(state, 256)).otherwise(state),

@@ -11,7 +11,7 @@ from cardsieve.sources.scratch import dropping_working_tables
 
 @dataclass(frozen=True)
 class FileFeed:
-    """A folder in which complete files land. `files_per_batch` limits the size of a batch."""
+    """A folder tree in which complete files land. `files_per_batch` limits a batch's size."""
 
     spark: SparkSession
     path: str
@@ -31,11 +31,12 @@ class FileFeed:
         reader = reader.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.load(self.path)
+        return reader.load(self.path, recursiveFileLookup=True)
 
     def landed_rows(self) -> DataFrame:
         """A batch view of the files landed so far, in which to look for the stream's hot keys."""
-        return self.spark.read.load(self.path, self.file_format, self.schema)
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        return reader.load(self.path, recursiveFileLookup=True)
 
 
 class StreamingJob(ABC):

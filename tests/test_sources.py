@@ -47,6 +47,9 @@ def test_state_folders_keep_every_value_but_the_empty_state(spark, garbled, tmp_
     exports.write_parquet_by_state(garbled, path)
     expected = garbled.withColumn("state", F.nullif("state", F.lit("")))
     assert bag(exports.read_parquet_by_state(spark, path, garbled.columns)) == bag(expected)
+    folders = [entry.name for entry in tmp_path.glob("parquet/state=*")]
+    assert len(folders) == expected.select("state").distinct().count()
+    assert all(map(str.isascii, folders))
 
 
 def test_export_removes_folders_of_absent_states(spark, tmp_path):
