@@ -63,24 +63,22 @@ class FraudScorer:
         Folder(verdicts.sparkSession, model_path).create_json(EVALUATION_FILE, evaluation)
         return test_auc
 
-    def score(self, model_path: str, notes: DataFrame | None = None) -> DataFrame:
-        """Each payment's `txn_id` and its `score` under a saved model, from 0 to 1.
+    def payments(self) -> DataFrame:
+        """The latest delivery of every payment, in the form that `score` takes."""
+        return latest_deliveries(self._deliveries)
 
-        `notes`, with at most one row per `txn_id`, is joined while payments are grouped by that.
-        """
+    def score(self, payments: DataFrame, model_path: str) -> DataFrame:
+        """Add to some or all of the `payments` their `score` under a saved model, from 0 to 1."""
         classifier = Classifier(LogisticRegressionModel.load(model_path), PAYMENT_FEATURES)
         pairs = self._pairs.select(*PAIR, classifier.evidence(PAIR_FEATURES).alias("evidence"))
-        payments, carried = latest_deliveries(self._deliveries), ["txn_id"]
-        if notes is not None:
-            payments, carried = payments.join(notes, "txn_id", "left"), notes.columns
         score = classifier.probability(F.col("evidence") + classifier.evidence(MOMENT_FEATURES))
         described = skew_safe_join(payments, pairs, PAIR, hot=self._hot_pairs)
-        return described.select(*carried, score.alias("score"))
+        return described.select(*payments.columns, score.alias("score"))
 
 
 def train_and_score(transactions: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
     """Train and save a model, and give every payment its `split` and the saved model's `score`."""
     scorer, verdicts = FraudScorer(transactions), split_verdicts(labels)
     scorer.train(verdicts, model_path)
-    scored = scorer.score(model_path, verdicts.select("txn_id", "split"))
-    return scored.fillna("unlabeled", ["split"])
+    payments = scorer.payments().join(verdicts, "txn_id", "left").fillna("unlabeled", ["split"])
+    return scorer.score(payments, model_path).select("txn_id", "split", "score")

@@ -19,6 +19,8 @@ from cardsieve.sources.files import Folder, Journal
 DELETED = "_deleted"
 _SEQUENCE = "_sequence"
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Enough that days rarely share one. Spark then merges small buckets and splits large ones.
+_DAY_BUCKETS = 200
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -133,7 +135,8 @@ class DailyTable(StoredTable):
         return [folder for folder in self.folders() if folder.split("/")[0] in wanted]
 
     def _write(self, rows: DataFrame, commit: str) -> list[str]:
-        balanced = rows.hint("rebalance", self.day_column).withColumn("commit", F.lit(commit))
+        stamped = rows.withColumn("commit", F.lit(commit))
+        balanced = stamped.hint("rebalance", _DAY_BUCKETS, self.day_column)
         balanced.write.parquet(self._root.path, "append", partitionBy=[self.day_column, "commit"])
         return self._root.find(f"{self.day_column}=*/commit={commit}")
 

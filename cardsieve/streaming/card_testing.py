@@ -39,7 +39,10 @@ class CardTestingBursts(StreamingJob):
         sightings = f"{text_schema(*PAIR)}, slot timestamp, day date"
         bursts = f"{ADDRESS} string, window_start timestamp, cards bigint"
         self._sightings = DailyTable(self.spark, f"{folder}/sightings", sightings, "day")
-        self._bursts = KeyedTable(self.spark, f"{folder}/bursts", bursts, _WINDOW_KEY)
+        # The highest count wins, since a window at the edge of the days read is seen only in part.
+        self._bursts = KeyedTable(
+            self.spark, f"{folder}/bursts", bursts, _WINDOW_KEY, precedence=["cards"]
+        )
 
     def stream(self) -> DataFrame:
         usable = is_filled(CARD) & is_filled(ADDRESS) & F.isnotnull("txn_time")

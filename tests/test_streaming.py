@@ -25,6 +25,7 @@ from tests.awkward_tables import HOT_PAIR, START, write_file
 from tests.helpers import bag, rows
 
 FILES = 3
+MIDNIGHT = START + timedelta(hours=2)
 FEED_SCHEMAS = {
     "card_transactions": schemas.CARD_TRANSACTIONS,
     "watch_list_changes": schemas.WATCH_LIST_CHANGES,
@@ -201,15 +202,21 @@ def test_card_testing_bursts(awkward, feed, folder, run_with_crashes):
     assert run_with_crashes(job) == bag(expected)
 
 
-def test_burst_across_midnight_and_batches(land, folder):
-    midnight = START + timedelta(hours=2)
+def tries(minute: int, cards: str) -> list[tuple]:
+    return [(1, card, "a", "AA", MIDNIGHT + timedelta(minutes=minute), START) for card in cards]
 
-    def tries(minute: int, cards: str) -> list[tuple]:
-        return [(1, card, "a", "AA", midnight + timedelta(minutes=minute), START) for card in cards]
 
+def test_burst_across_midnight_and_batches(land, folder):
     job = CardTestingBursts(land("card_transactions", tries(-1, "123"), tries(1, "345")), folder)
     job.catch_up()
-    assert rows(job.read()) == [("a", midnight - timedelta(minutes=5), 5)]
+    assert rows(job.read()) == [("a", MIDNIGHT - timedelta(minutes=5), 5)]
+
+
+def test_batch_that_reads_half_of_an_old_burst_leaves_it_alone(land, folder, as_if_huge):
+    for batch in (tries(-1, "67") + tries(1, "12345"), tries(36 * 60, "1")):
+        job = CardTestingBursts(land("card_transactions", batch), folder)
+        job.catch_up()
+    assert bag(job.read()) == bag([("a", MIDNIGHT - timedelta(minutes=5), 7), ("a", MIDNIGHT, 5)])
 
 
 def test_fraud_incidents(awkward, feed, watch_list, entries, folder, run_with_crashes):
