@@ -11,9 +11,9 @@ from cardsieve.functions.text import is_filled
 from cardsieve.operators import graph
 from cardsieve.operators.prefilter import selective_join
 from cardsieve.operators.screening import listed_values, mark_listed_groups
-from cardsieve.operators.sizes import with_true_size
 from cardsieve.operators.skew import HotKeys, skew_safe_join
 from cardsieve.schemas import ADDRESS, CARD, PAIR
+from cardsieve.sizes import with_true_size
 from cardsieve.sources.scratch import WorkingTable, materialize, read_together
 
 GATEWAY_CARDS = 50

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.text import field, field_count, has_field, strip_white_space
-from cardsieve.operators.sizes import with_true_size
 from cardsieve.operators.skew import skew_safe_join
 from cardsieve.schemas import TRANSACTION_FIELDS, WATCH_LIST_FIELDS
+from cardsieve.sizes import with_true_size
 
 # The most characters the stored watch list holds for a card, an address and a status.
 WATCH_LIST_WIDTHS = (25, 20, 2)

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.prefilter import selective_join
-from cardsieve.operators.sizes import fits_broadcast
 from cardsieve.operators.skew import skew_safe_join
+from cardsieve.sizes import fits_broadcast
 from cardsieve.sources.scratch import materialize
 
 # A grid is named by the number of low bits that it cuts from a time in microseconds.

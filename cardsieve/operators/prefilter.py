@@ -14,10 +14,10 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.sizes import estimated_size, fits_broadcast, with_true_size
 from cardsieve.operators.skew import HotKeys, skew_safe_join
 from cardsieve.schemas import PAIR
 from cardsieve.session import broadcast_limit
+from cardsieve.sizes import estimated_size, fits_broadcast, with_true_size
 from cardsieve.sources import exports
 from cardsieve.sources.files import Folder
 

@@ -9,9 +9,9 @@ characters; no card is ever compared with all rules.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.sizes import fits_broadcast
 from cardsieve.operators.skew import skew_safe_join
 from cardsieve.schemas import CARD
+from cardsieve.sizes import fits_broadcast
 
 MAX_CHAINED_LOOKUPS = 19
 

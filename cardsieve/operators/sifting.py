@@ -12,9 +12,9 @@ from cardsieve.functions.vendors import STANDARD_RULES, Rules, has_vendor, vendo
 from cardsieve.operators import screening
 from cardsieve.operators.parsing import split_transaction_lines
 from cardsieve.operators.prefilter import SUSPECT, mark_suspects
-from cardsieve.operators.sizes import fits_broadcast, with_true_size
 from cardsieve.operators.skew import skew_safe_join
 from cardsieve.schemas import CARD, FLAGGED, FLAGGED_FIELDS, PAIR
+from cardsieve.sizes import fits_broadcast, with_true_size
 from cardsieve.sources.scratch import materialize
 
 # The columns that `sift` adds to those of the lines.

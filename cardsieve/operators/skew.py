@@ -13,8 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.sizes import estimated_size, fits_broadcast
 from cardsieve.session import broadcast_limit, shuffle_tasks
+from cardsieve.sizes import estimated_size, fits_broadcast
 
 SAMPLED_FILES = 256
 SAMPLE_FRACTION = 0.01

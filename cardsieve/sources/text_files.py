@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardsieve.sizes import with_true_size
 from cardsieve.sources.scratch import materialize
 
 
@@ -34,7 +35,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
     shift = (last_line_no - F.col("last_counter")).alias("shift")
-    shifts = materialize(blocks.select("file_id", "block", shift), "blocks")
+    shifts = with_true_size(blocks.select("file_id", "block", shift), "blocks")
     return lines.join(shifts, ["file_id", "block"]).select(
         "file_id", (F.col("counter") + F.col("shift")).alias("line_no"), "line"
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cardsieve.functions.text import is_filled
 from cardsieve.functions.times import MINUTE, days_within, shifted, slot_start, utc_date
 from cardsieve.operators.prefilter import selective_join
-from cardsieve.operators.sizes import fits_broadcast
 from cardsieve.schemas import ADDRESS, CARD, PAIR, text_schema
+from cardsieve.sizes import fits_broadcast
 from cardsieve.sources.stored_tables import DailyTable, KeyedTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
 
