@@ -1,7 +1,7 @@
 """Describe pairs and payments by how their card and address behave across all transactions.
 
-Transactions are first reduced to one row per pair. The profiles of cards and of addresses are
-aggregates of those rows, so the full table is shuffled once however many features there are.
+Transactions are first reduced to one row per pair and state. All profiles are aggregates of those
+rows, so the full table is shuffled once however many features there are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,9 +26,13 @@ PAYMENT_FEATURES = (*PAIR_FEATURES, *MOMENT_FEATURES)
 
 def pair_features(transactions: DataFrame) -> DataFrame:
     """One row per pair, with its `txn_count` and the `PAIR_FEATURES`, none of them null."""
-    pairs = described = materialize(_pair_activity(transactions), "pair-activity")
+    cells = materialize(_activity_by_pair_and_state(transactions), "activity")
+    per_pair = _merged(F.col("activity")).alias("pair"), F.count("*").alias("states_of_pair")
+    pairs = described = materialize(cells.groupBy(*PAIR).agg(*per_pair), "pair-activity")
     for end, key in _ENDS.items():
-        profiles = pairs.groupBy(key).agg(_merged(F.col("pair")).alias(end))
+        places = cells.select(key, "state").distinct()
+        states = places.groupBy(key).agg(F.count("*").alias(f"states_of_{end}"))
+        profiles = pairs.groupBy(key).agg(_merged(F.col("pair")).alias(end)).join(states, key)
         described = skew_safe_join(described, profiles, [key], hot=HotKeys(pairs, [key]))
     return described.select(*PAIR, F.col("pair.rows").alias("txn_count"), *_pair_features())
 
@@ -44,25 +48,21 @@ def _without_nulls(transactions: DataFrame) -> DataFrame:
     return transactions.fillna("", list(PAIR))
 
 
-def _pair_activity(transactions: DataFrame) -> DataFrame:
-    # Each state sets one of 64 bits, which counts a few states well without a second shuffle.
-    state_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("state"))
+def _activity_by_pair_and_state(transactions: DataFrame) -> DataFrame:
     activity = F.struct(
         F.count("*").alias("rows"),
         F.count_if(is_night("txn_time")).alias("night_rows"),
-        F.bit_or(state_bit).alias("state_bits"),
         F.min(F.unix_seconds("txn_time")).alias("first_second"),
         F.max(F.unix_seconds("txn_time")).alias("last_second"),
     )
-    return _without_nulls(transactions).groupBy(*PAIR).agg(activity.alias("pair"))
+    return _without_nulls(transactions).groupBy(*PAIR, "state").agg(activity.alias("activity"))
 
 
 def _merged(activity: Column) -> Column:
-    """The activity of several pairs together, and their number as `partners`."""
+    """The activity of several rows together, and their number as `partners`."""
     return F.struct(
         F.sum(activity["rows"]).alias("rows"),
         F.sum(activity["night_rows"]).alias("night_rows"),
-        F.bit_or(activity["state_bits"]).alias("state_bits"),
         F.min(activity["first_second"]).alias("first_second"),
         F.max(activity["last_second"]).alias("last_second"),
         F.count("*").alias("partners"),
@@ -76,7 +76,7 @@ def _pair_features() -> list[Column]:
         seconds = F.coalesce(activity["last_second"] - activity["first_second"], F.lit(0))
         features |= {
             f"{subject}_volume": F.log(activity["rows"]),
-            f"{subject}_states": F.log(F.bit_count(activity["state_bits"])),
+            f"{subject}_states": F.log(f"states_of_{subject}"),
             f"{subject}_night_share": activity["night_rows"] / activity["rows"],
             f"{subject}_lifetime": F.log1p(seconds),
         }

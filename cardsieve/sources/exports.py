@@ -26,11 +26,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Escaping can triple a value, and file systems allow 255 bytes for a name.
-_MAX_FOLDER_VALUE_BYTES = 80
-# A JVM without a UTF-8 locale cannot write names beyond ASCII, and Spark reserves the other two.
-_UNFIT_FOLDER_VALUE = r"[^\x01-\x7F]|\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
-_FULL_STATE = "state_in_full"
+STATE_FOLDER = "state_folder"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -74,31 +70,28 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 
 def write_parquet_by_state(rows: DataFrame, path: str) -> None:
-    """Write Parquet with one `state=` folder per state; null and empty share a folder.
+    """Write Parquet with one folder per state; an empty state is stored as null.
+
+    Every file holds the column `state` as text, so any Parquet reader gets it back unchanged. The
+    folders only group the files. They are named `state_folder=AZ` for a code of two capitals, and
+    by a digest for anything else, which not every file system could spell or tell apart.
 
     Rows are cut into ranges of equal length, so a small state gets one file and a large one many
-    writers. Finding the ranges reads `rows` one more time, so they should come from a stored
-    table. A state that cannot be a folder name is filed under its digest and spelled out in the
-    column `state_in_full`, which is null in all other rows.
+    writers. Finding the ranges reads `rows` one more time, so they should come from a stored table.
     """
-    state = F.col("state")
-    unfit = (F.octet_length(state) > _MAX_FOLDER_VALUE_BYTES) | state.rlike(_UNFIT_FOLDER_VALUE)
-    filed = rows.withColumns(
-        {
-            "state": F.when(unfit, F.sha2(state, 256)).otherwise(state),
-            _FULL_STATE: F.when(unfit, state),
-            "_origin": F.spark_partition_id(),
-        }
-    )
+    state = F.nullif("state", F.lit(""))
+    digest = F.concat(F.lit("other-"), F.sha2(state, 256))
+    folder = F.when(state.rlike(r"\A[A-Z]{2}\z"), state).otherwise(F.ifnull(digest, F.lit("none")))
+    added = {"state": state, STATE_FOLDER: folder, "_origin": F.spark_partition_id()}
     # Copies of a hot row shuffle as almost no bytes, so balancing by size would not spread them.
-    ranges = filed.repartitionByRange(shuffle_tasks(rows.sparkSession), "state", "_origin")
-    _replacing(ranges.drop("_origin")).partitionBy("state").parquet(path)
+    tasks = shuffle_tasks(rows.sparkSession)
+    ranges = rows.withColumns(added).repartitionByRange(tasks, STATE_FOLDER, "_origin")
+    _replacing(ranges.drop("_origin")).partitionBy(STATE_FOLDER).parquet(path)
 
 
 def read_parquet_by_state(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read state folders with every column as text, so that a state like '07' stays '07'."""
-    stored = read_parquet(spark, path, text_schema(*columns, _FULL_STATE))
-    return stored.withColumn("state", F.coalesce(_FULL_STATE, "state")).select(*columns)
+    """Read the given text columns from state folders, also if there are none."""
+    return read_parquet(spark, path, text_schema(*columns)).select(*columns)
 
 
 def _replacing(rows: DataFrame) -> DataFrameWriter:

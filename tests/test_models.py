@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
-from cardsieve.models import anomalies, candidates, clusters, fraud_score
+from cardsieve.models import anomalies, candidates, clusters, features, fraud_score
 from cardsieve.queries import learning, sql
 from cardsieve.sources.tables import Tables
 from tests.awkward_tables import START
@@ -28,6 +28,13 @@ def repeated_payments(spark, *counts: int):
     return spark.createDataFrame(made, schemas.CARD_TRANSACTIONS)
 
 
+def test_states_are_counted_exactly_however_many(spark):
+    made = [(0, "4", f"address {n // 100}", f"state {n % 150}", START, START) for n in range(200)]
+    described = features.pair_features(spark.createDataFrame(made, schemas.CARD_TRANSACTIONS))
+    states = np.exp(rows(described.select("pair_states", "card_states", "address_states")))
+    assert states == pytest.approx(np.array([[100, 150, 100]] * 2))
+
+
 def test_every_payment_gets_its_split_and_a_score(spark, data_dir):
     expected = exact(
         """SELECT txn_id, CASE
