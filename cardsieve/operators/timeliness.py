@@ -1,6 +1,7 @@
 """How timely screening can be: delays of the feed and of the list, and the life of an entry."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,11 +33,12 @@ def delivery_delays(transactions: DataFrame) -> DataFrame:
 
 
 def detection_lag(transactions: DataFrame, watch_list: DataFrame, changes: DataFrame) -> DataFrame:
-    """For each pair that the changes add to the list, the transactions it got through until then.
+    """For each pair that the changes add to the list, the payments it got through until then.
 
-    Its earliest addition counts. `before_report` is the number of its transactions before
+    Its earliest addition counts. `before_report` is the number of its payments before
     `reported_at`, and `lag_seconds` the time since the first of them. `in_transit` is the number
-    from then until the report `arrived_at`: those that a faster change feed would have caught.
+    from then until the report `arrived_at`: those that a faster change feed would have caught. A
+    payment counts once, at the time that its latest delivery states.
     """
     times = F.struct(
         F.col("changed_at").alias("reported_at"), F.col("received_at").alias("arrived_at")
@@ -52,7 +54,9 @@ def detection_lag(transactions: DataFrame, watch_list: DataFrame, changes: DataF
     paid = F.col("txn_time")
     is_early = paid < F.col("reported_at")
     missed = (
-        selective_join(transactions.select(*PAIR, paid), reports, PAIR)
+        selective_join(transactions.select("txn_id", *PAIR, paid, "received_at"), reports, PAIR)
+        .groupBy(*reports.columns, "txn_id")
+        .agg(F.max_by(paid, "received_at").alias("txn_time"))
         .groupBy(*PAIR)
         .agg(
             F.count_if(is_early).alias("before_report"),
@@ -69,35 +73,50 @@ def detection_lag(transactions: DataFrame, watch_list: DataFrame, changes: DataF
 
 
 def expiry_impact(
-    transactions: DataFrame, watch_list: DataFrame, limits: Sequence[int] = IDLE_LIMITS_IN_DAYS
+    transactions: DataFrame,
+    watch_list: DataFrame,
+    limits: Sequence[int] = IDLE_LIMITS_IN_DAYS,
+    first_day: date | None = None,
 ) -> DataFrame:
     """What it would cost to strike a listed pair after `idle_days` whole UTC days without a hit.
 
-    Per limit: the pairs that hit at all and their hits, and of those the pairs that came back
-    after such a pause and all their hits from then on. Hits are counted per day first, so the
-    window over a pair holds no more rows than there are days.
+    All pairs are watched from `first_day`, by default the feed's first day of payment, through its
+    last. Per limit: the listed `pairs`, the `struck_pairs` among them (also those that never hit),
+    the `returning_pairs` that hit after they were struck, all `hits`, and the `missed_hits` of
+    pairs already struck. Hits are counted per day first, so the window over a pair holds no more
+    rows than there are days.
     """
-    days = (
-        screening.keep_listed(transactions.where(F.isnotnull("txn_time")), watch_list)
-        .groupBy(*PAIR, utc_date("txn_time").alias("day"))
+    day = utc_date("txn_time")
+    earliest, last_day = transactions.agg(F.min(day), F.max(day)).first()
+    start, last = (F.lit(bound).cast("date") for bound in (first_day or earliest, last_day))
+    hit_days = (
+        screening.keep_listed(transactions.where(day >= start), watch_list)
+        .groupBy(*PAIR, day.alias("day"))
         .agg(F.count("*").alias("hits"))
     )
+    # A row without hits, on the day after the last, ends the final pause of every pair.
+    ends = screening.listed_values(watch_list).select(*PAIR, F.date_add(last, 1), F.lit(0))
     in_order = Window.partitionBy(*PAIR).orderBy("day")
-    paused = days.withColumn("pause", F.datediff("day", F.lag("day").over(in_order)) - 1)
-    longest_before = F.max("pause").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    paused = paused.withColumn("earlier_pause", F.coalesce(longest_before, F.lit(-1)))
+    idle_since = F.coalesce(F.date_add(F.lag("day").over(in_order), 1), start)
+    paused = (
+        hit_days.union(ends)
+        .withColumn("pause", F.datediff("day", idle_since))
+        .withColumn("longest_pause", F.max("pause").over(in_order))
+        .withColumn("is_last_hit", F.lead("hits").over(in_order) == 0)
+    )
 
     def hits_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("hits"))), F.lit(0))
 
     def impact(limit: int) -> Column:
-        just_struck, long_struck = F.col("pause") >= limit, F.col("earlier_pause") >= limit
+        is_end, is_struck = F.col("hits") == 0, F.col("longest_pause") >= limit
         return F.struct(
             F.lit(limit).alias("idle_days"),
-            F.count_if(F.isnull("pause")).alias("pairs"),
+            F.count_if(is_end).alias("pairs"),
+            F.count_if(is_end & is_struck).alias("struck_pairs"),
+            F.count_if(F.col("is_last_hit") & is_struck).alias("returning_pairs"),
             hits_where(F.lit(True)).alias("hits"),
-            F.count_if(just_struck & ~long_struck).alias("returning_pairs"),
-            hits_where(just_struck | long_struck).alias("missed_hits"),
+            hits_where(is_struck).alias("missed_hits"),
         )
 
     return paused.agg(F.array(*map(impact, limits)).alias("limits")).select(F.inline("limits"))

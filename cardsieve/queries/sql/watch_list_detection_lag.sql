@@ -5,11 +5,17 @@ WITH reports AS (
     QUALIFY row_number() OVER (
         PARTITION BY credit_card_number, ipv4 ORDER BY changed_at, received_at
     ) = 1
+),
+payments AS (
+    FROM card_transactions
+    QUALIFY row_number() OVER (
+        PARTITION BY txn_id, credit_card_number, ipv4 ORDER BY received_at DESC
+    ) = 1
 )
 SELECT credit_card_number, ipv4, reported_at, arrived_at,
        count(*) FILTER (txn_time < reported_at) AS before_report,
        count(*) FILTER (txn_time >= reported_at AND txn_time < arrived_at) AS in_transit,
        max(epoch_us(reported_at) - epoch_us(txn_time)) FILTER (txn_time < reported_at) / 1e6
            AS lag_seconds
-FROM reports LEFT JOIN card_transactions USING (credit_card_number, ipv4)
+FROM reports LEFT JOIN payments USING (credit_card_number, ipv4)
 GROUP BY ALL
