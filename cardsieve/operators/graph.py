@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.operators.skew import HotKeys, skew_safe_join
-from cardsieve.sources.scratch import WorkingTable
+from cardsieve.sources.scratch import WorkingTable, materialize, read_together
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     while current.count:
         previous = current
         stars = _small_star(_large_star(previous.rows), HotKeys(previous.rows, ["high"]))
-        current = WorkingTable(stars, "stars", counted=F.col("moved"))
+        current = WorkingTable(stars, "stars", counted=F.col("moved"), expected=previous.count)
         previous.drop()
     return current.rows.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
@@ -95,3 +95,79 @@ def _leap(arcs: DataFrame) -> DataFrame:
     edge = Window.partitionBy(F.least("tail", "head"), F.greatest("tail", "head"))
     whole = leapt.withColumn("directions", F.count("*").over(edge)).where(F.col("directions") == 2)
     return whole.select("tail", "head", "next_tail", "next_head").toDF(*arcs.columns)
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each `node` in reach: the least `distance` in edges, and the smallest `source` at it.
+
+    `edges` are distinct, between `tail` and `head`; `sources` has distinct values of `node`. In
+    each pass, the nodes that have just come nearer to a source make offers along the shortcuts that
+    start from them. So the passes count the junctions on a shortest path, not its length.
+    """
+    itself = F.struct(F.lit(0).cast("bigint").alias("distance"), F.col("node").alias("source"))
+    passes = [WorkingTable(sources.select("node", itself.alias("best")), "reached")]
+    shortcuts = _shortcuts(edges, passes[0].rows)
+    hot = HotKeys(shortcuts.rows, ["far"])
+    offer = F.col("best").withField("distance", F.col("best.distance") + F.col("length"))
+    while passes[-1].count:
+        frontier = passes[-1].rows.toDF("far", "best")
+        improved = (
+            skew_safe_join(shortcuts.rows, frontier, ["far"], hot=hot)
+            .groupBy("node")
+            .agg(F.min(offer).alias("offer"))
+            .join(read_together(passes), "node", "left")
+            .groupBy("node", "offer")
+            .agg(F.min("best").alias("best"))
+            .where(F.isnull("best") | (F.col("offer") < F.col("best")))
+            .select("node", F.col("offer").alias("best"))
+        )
+        passes.append(WorkingTable(improved, "reached"))
+    shortcuts.drop()
+    nearest = read_together(passes).groupBy("node").agg(F.min("best").alias("best"))
+    return nearest.select("node", "best.*")
+
+
+def _shortcuts(edges: DataFrame, sources: DataFrame) -> WorkingTable:
+    """For each `node` and each way out of it, the `far` end of that plain chain and its `length`.
+
+    An arc that has not reached an end knows the neighbour by which the chain goes `onward`, and
+    takes over how far that neighbour's arc has come, which doubles its length with every pass.
+    """
+    is_open = F.isnotnull("onward")
+    tables = [WorkingTable(_first_arcs(edges, sources), "arcs", counted=is_open)]
+    # Arcs that stay open run round a ring without junction or source, which nothing reaches.
+    while tables[-1].count and (len(tables) == 1 or tables[-1].count < tables[-2].count):
+        still_open = tables[-1].rows.where(is_open)
+        current = read_together(tables).where(~is_open).union(still_open)
+        ahead = current.toDF("far", "onward", "next_far", "next_onward", "next_length")
+        leapt = still_open.join(ahead, ["far", "onward"]).select(
+            "node", "via", "next_far", "next_onward", F.col("length") + F.col("next_length")
+        )
+        tables.append(WorkingTable(leapt.toDF(*current.columns), "arcs", counted=is_open))
+
+    ended = read_together(tables).where(~is_open).select("node", "far", "length")
+    shortcuts = WorkingTable(skew_safe_join(ended, sources, ["node"], "anti"), "shortcuts")
+    for table in tables:
+        table.drop()
+    return shortcuts
+
+
+def _first_arcs(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Both directions of each edge, but none into a dead end that is no source."""
+    forth = F.struct(F.col("tail").alias("node"), F.col("head").alias("far"))
+    back = F.struct(F.col("head").alias("node"), F.col("tail").alias("far"))
+    arcs = materialize(edges.select(F.inline(F.array(forth, back))), "arcs")
+    hot, ends = HotKeys(arcs, ["far"]), sources.select(F.col("node").alias("far"))
+    dead_ends = arcs.groupBy("far").count().where("count = 1").join(ends, "far", "anti")
+    arcs = materialize(skew_safe_join(arcs, dead_ends, ["far"], "anti", hot), "arcs")
+
+    node, one, other = F.col("node"), F.col("one"), F.col("other")
+    ways_out = arcs.groupBy("node").agg(F.count("*"), F.min("far"), F.max("far"))
+    plain = ways_out.toDF("far", "ways", "one", "other").where("ways = 2").join(ends, "far", "anti")
+    return skew_safe_join(arcs, plain, ["far"], "left", hot).select(
+        node,
+        F.col("far").alias("via"),
+        "far",
+        F.when(node == one, other).when(node == other, one).alias("onward"),
+        F.lit(1).cast("bigint").alias("length"),
+    )

@@ -4,7 +4,7 @@ In payment traffic, an address used by more than `max_cards` cards is a shared g
 nothing about its users, so it links none of them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.text import is_filled
@@ -14,7 +14,7 @@ from cardsieve.operators.screening import listed_values, mark_listed_groups
 from cardsieve.operators.skew import HotKeys, skew_safe_join
 from cardsieve.schemas import ADDRESS, CARD, PAIR
 from cardsieve.sizes import with_true_size
-from cardsieve.sources.scratch import WorkingTable, materialize, read_together
+from cardsieve.sources.scratch import WorkingTable, materialize
 
 GATEWAY_CARDS = 50
 
@@ -89,14 +89,10 @@ def ring_cores(watch_list: DataFrame) -> DataFrame:
 
     Each link comes with the number of core links of its card and of its address.
     """
-    # A one-letter tag keeps a card apart from an address that is spelled alike.
-    edges = distinct_links(watch_list).select(
-        F.concat(F.lit("c"), CARD).alias("tail"), F.concat(F.lit("a"), ADDRESS).alias("head")
-    )
     core = (
-        graph.two_core(edges)
+        graph.two_core(_as_edges(distinct_links(watch_list)))
         .where(F.startswith("tail", F.lit("c")))
-        .select(F.substr("tail", F.lit(2)).alias(CARD), F.substr("head", F.lit(2)).alias(ADDRESS))
+        .select(_untagged("tail").alias(CARD), _untagged("head").alias(ADDRESS))
     )
     counted = core
     for end, name in ((CARD, "card_links"), (ADDRESS, "address_links")):
@@ -110,29 +106,21 @@ def hops_from_list(
 ) -> DataFrame:
     """For each reachable card, the nearest listed card and the number of shared addresses to it.
 
-    This is one breadth-first search from all listed cards at once, until nothing new is reached.
-    A step passes through each address once and never pairs up its cards. It can only run into
-    cards of the last two levels, so earlier ones are not read again.
+    The search starts from all listed cards at once. It passes through addresses and never pairs up
+    their cards, and it crosses a plain chain of any length in one step.
     """
-    links = private_links(transactions, max_cards)
-    hot_cards = HotKeys(links, [CARD])
-    nearest = F.min("nearest_listed_card").alias("nearest_listed_card")
-    levels: list[WorkingTable] = []
-
-    def add_level(cards: DataFrame) -> None:
-        hops = F.lit(len(levels)).alias("hops")
-        levels.append(WorkingTable(cards.select(CARD, hops, "nearest_listed_card"), "level"))
-
-    sources = listed_values(watch_list, [CARD]).where(is_filled(CARD))
-    add_level(sources.withColumn("nearest_listed_card", F.col(CARD)))
-    while levels[-1].count:
-        outward = skew_safe_join(links, levels[-1].rows, [CARD], hot=hot_cards)
-        # Written out, the few addresses of a late step are broadcast, and no link is shuffled.
-        addresses = WorkingTable(outward.groupBy(ADDRESS).agg(nearest), "addresses")
-        reached = links.join(addresses.rows, ADDRESS).groupBy(CARD).agg(nearest)
-        add_level(reached.join(read_together(levels[-2:]), CARD, "anti"))
-        addresses.drop()
-    return read_together(levels)
+    links = WorkingTable(distinct_links(transactions), "links")
+    cards_at = links.rows.groupBy(ADDRESS).count()
+    shared = cards_at.where(F.col("count").between(2, max_cards)).select(ADDRESS)
+    edges = _as_edges(skew_safe_join(links.rows, shared, [ADDRESS], "semi"))
+    listed = listed_values(watch_list, [CARD]).where(is_filled(CARD))
+    nearest = graph.nearest_sources(edges, listed.select(_tagged("c", CARD).alias("node")))
+    links.drop()
+    return nearest.where(F.startswith("node", F.lit("c"))).select(
+        _untagged("node").alias(CARD),
+        (F.col("distance") / 2).cast("int").alias("hops"),
+        _untagged("source").alias("nearest_listed_card"),
+    )
 
 
 def propagate_risk(
@@ -166,6 +154,19 @@ def propagate_risk(
     return risks.rows
 
 
+def _as_edges(links: DataFrame) -> DataFrame:
+    return links.select(_tagged("c", CARD).alias("tail"), _tagged("a", ADDRESS).alias("head"))
+
+
+def _tagged(tag: str, name: str) -> Column:
+    """A one-letter tag keeps a card apart from an address that is spelled alike."""
+    return F.concat(F.lit(tag), name)
+
+
+def _untagged(node: str) -> Column:
+    return F.substr(node, F.lit(2))
+
+
 def _with_both_ends(rows: DataFrame) -> DataFrame:
     return rows.where(is_filled(CARD) & is_filled(ADDRESS))
 

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from cardsieve.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MIN_ROWS_PER_FILE = 20_000
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -35,10 +37,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
     temporary = tempfile.mkdtemp(prefix="cardsieve-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    return f"file:{temporary}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -51,12 +57,22 @@ class WorkingTable:
     """Rows computed once into a new folder of their own, and read from there as `rows`.
 
     Working tables hold clear card numbers, so none outlasts the application. `counted` says which
-    rows `count` covers; by default it is all of them.
+    rows `count` covers; by default it is all of them. If the last step is light and about
+    `expected` rows pass through it, no more tasks and files are spent on it than these fill.
     """
 
-    def __init__(self, rows: DataFrame, label: str, counted: Column | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        label: str,
+        counted: Column | None = None,
+        expected: int | None = None,
+    ):
         spark = rows.sparkSession
+        if expected is not None:
+            rows = rows.coalesce(expected // MIN_ROWS_PER_FILE + 1)
         self.path = scratch_path(spark, label)
+        self._is_kept = False
         self._tally = Observation()
         tally = F.count_if(F.lit(True) if counted is None else counted).alias("rows")
         # Most values are nearly unique, and a dictionary would cost more time than it saves.
@@ -67,13 +83,18 @@ class WorkingTable:
         self._file_system, self._own_folder = locate(spark, self.path)
         self._file_system.deleteOnExit(self._own_folder)
         if cleanup := _cleanup.get():
-            cleanup.callback(self.drop)
+            cleanup.callback(lambda: self._is_kept or self.drop())
 
     @property
     def count(self) -> int:
         """The number of rows, taken while they were written."""
         return self._tally.get["rows"]
 
+    def keep(self) -> "WorkingTable":
+        """Let this table outlast the `dropping_working_tables` block in which it was made."""
+        self._is_kept = True
+        return self
+
     def drop(self) -> None:
         """Remove the folder that this table made; `rows` cannot be read after that."""
         self._file_system.delete(self._own_folder, True)

@@ -135,3 +135,17 @@ def test_hops_along_tangled_chains(spark):
     listed = [*pairs[::40], ("never paid", None)]
     result = links.hops_from_list(*(spark.createDataFrame(made, PAIRS) for made in (pairs, listed)))
     assert bag(result) == bag(expected_hops(pairs, listed))
+
+
+def test_long_chain_of_hops_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "WorkingTable", Mock(wraps=graph.WorkingTable))
+    names = [str(number) for number in random.Random(4).sample(range(9999), 1201)]
+    chain = [(names[hop + side], f"shared {hop}") for hop in range(1200) for side in (0, 1)]
+    beside = [(name, f"home of {name}") for name in names]
+    beside += [(f"guest {hop}", f"shared {hop}") for hop in range(0, 1200, 7)]
+    ring = [(f"ring {(hop + side) % 9}", f"round {hop}") for hop in range(9) for side in (0, 1)]
+    pairs, listed = chain + beside + ring, [(names[0], None), (names[-1], None)]
+    result = links.hops_from_list(*(spark.createDataFrame(made, PAIRS) for made in (pairs, listed)))
+    assert bag(result) == bag(expected_hops(pairs, listed))
+    assert (names[600], 600, min(names[0], names[-1])) in rows(result)
+    assert graph.WorkingTable.call_count <= 20

@@ -4,6 +4,7 @@ import gzip
 import random
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -47,19 +48,29 @@ def test_state_folders_keep_every_value_but_the_empty_state(spark, garbled, tmp_
     exports.write_parquet_by_state(garbled, path)
     expected = garbled.withColumn("state", F.nullif("state", F.lit("")))
     assert bag(exports.read_parquet_by_state(spark, path, garbled.columns)) == bag(expected)
-    folders = [entry.name for entry in tmp_path.glob("parquet/state=*")]
+    folders = [entry.name for entry in tmp_path.glob("parquet/state_folder=*")]
     assert len(folders) == expected.select("state").distinct().count()
     assert all(map(str.isascii, folders))
 
 
+@pytest.mark.parametrize("states", [["ÉZ", "07", "x" * 500, "AZ", "az", None], ["07", "08"]])
+def test_any_parquet_reader_gets_states_back_unchanged(spark, tmp_path, states):
+    path, expected = str(tmp_path / "parquet"), bag([(state,) for state in states])
+    exports.write_parquet_by_state(spark.createDataFrame(list(expected), "state string"), path)
+    assert bag(spark.read.parquet(path).select("state")) == expected
+    assert bag(duckdb.sql(f"SELECT state FROM '{path}/*/*.parquet'").fetchall()) == expected
+    folders = {entry.name.lower() for entry in tmp_path.glob("parquet/*=*")}
+    assert len(folders) == len(states) and all(map(str.isascii, folders))
+
+
 def test_export_removes_folders_of_absent_states(spark, tmp_path):
     folder = tmp_path / "parquet"
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        for state in ("AZ", "07"):
+        for state in ("07", "AZ"):
             flagged = spark.createDataFrame([("4", "a", state, "visa")], schemas.FLAGGED)
             exports.write_parquet_by_state(flagged, str(folder))
-    assert [entry.name for entry in folder.glob("state=*")] == ["state=07"]
-    assert rows(exports.read_parquet_by_state(spark, str(folder), ["state"])) == [("07",)]
+    assert [entry.name for entry in folder.glob("state_folder=*")] == ["state_folder=AZ"]
+    assert rows(exports.read_parquet_by_state(spark, str(folder), ["state"])) == [("AZ",)]
 
 
 def test_report_is_one_headerless_file(spark, tmp_path):
@@ -142,6 +153,13 @@ def test_failing_step_drops_its_own_working_tables_only(spark):
     assert rows(scratch.materialize(outer.rows, "later")) == [(0,)]
 
 
+def test_single_machine_gets_one_temporary_folder_and_no_new_setting():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch.shared_folder(session) == scratch.shared_folder(session)
+    assert session.conf == {}
+
+
 def cluster_session(conf: dict):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, applicationId="app-1")
     return SimpleNamespace(conf=conf, sparkContext=context)
