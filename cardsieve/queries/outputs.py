@@ -67,12 +67,17 @@ def masked_payload_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, key: bytes = EXAMPLE_TOKEN_KEY
+    spark: SparkSession, data_dir: str, output: str | None = None, *, key: bytes
 ) -> DataFrame:
     """Export flagged transactions with a keyed token in place of the clear card number."""
     return _publish(privacy.replace_with_token(_flagged(spark, data_dir), key), output)
 
 
+def tokenized_export_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the tokenized export with the public example key, in a scratch folder only."""
+    return tokenized_export(spark, data_dir, key=EXAMPLE_TOKEN_KEY)
+
+
 def mask_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish a copy of the whole feed in which every card number is masked."""
     transactions = Tables(spark, data_dir).transactions.drop("received_at")
