@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve import schemas
 from cardsieve.functions.vendors import STANDARD_RULES
 from cardsieve.plans.screening_run import run_screening
+from cardsieve.plans.watch_list_store import open_watch_list
 from cardsieve.queries.catalog import all_queries
 from cardsieve.session import build_session
 from cardsieve.sources import exports
@@ -25,7 +26,7 @@ _STREAM_INPUTS = {
     "files": "folder in which text files of card,address,state land",
     "transactions": "folder in which Parquet files of the payment feed land",
     "changes": "folder in which Parquet files of watch-list changes land",
-    "watch_list": "the watch list, as Parquet",
+    "watch_list": "the watch list: Parquet, or the folder in which another command keeps it",
 }
 
 
@@ -139,7 +140,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         "files": partial(FileFeed.of_text, spark, files_per_batch=options.files_per_batch),
         "transactions": partial(feed, schema=schemas.CARD_TRANSACTIONS),
         "changes": partial(feed, schema=schemas.WATCH_LIST_CHANGES),
-        "watch_list": partial(exports.read_parquet, spark, schema=schemas.WATCH_LIST),
+        "watch_list": partial(open_watch_list, spark),
     }
     inputs = {name: openers[name](path) for name, path in vars(options).items() if name in openers}
     job = options.job(**inputs, folder=options.output)

@@ -20,10 +20,10 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def days_within(days: Iterable[date], span: timedelta) -> set[date]:
-    """The days that hold an instant no further than `span` from one of `days`."""
-    reach = math.ceil(span / DAY)
-    numbers = {day.toordinal() + step for day in days for step in range(-reach, reach + 1)}
+def days_reached(days: Iterable[date], span: timedelta) -> set[date]:
+    """The days with an instant up to `span` after one of `days`, or before if it is negative."""
+    steps = range(min(math.floor(span / DAY), 0), max(math.ceil(span / DAY), 0) + 1)
+    numbers = {day.toordinal() + step for day in days for step in steps}
     return {date.fromordinal(number) for number in numbers if 0 < number <= date.max.toordinal()}
 
 

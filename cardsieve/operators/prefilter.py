@@ -1,13 +1,15 @@
 """Rule out most rows that have no partner in a large table, before anything is shuffled.
 
 The summary of that table's keys is a blocked Bloom filter, itself kept as a table: a key's hash
-picks one 64-bit word and six bits in it. A row takes 12 bytes and serves four keys, so the summary
-can be broadcast long after the table cannot, and it is still built and joined in parallel when it
-is huge. It holds no key in the clear, misses none, and lets about 0.4% of all others through.
+picks one 64-bit word and a few bits in it, and each row packs 64 words. At two bytes a key, the
+summary can be broadcast long after the table cannot, and it is still built and joined in parallel
+when it is huge. It holds no key in the clear, misses none, and lets about 0.4% of all others
+through. A quarter of that size still stops five in six.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -20,64 +22,79 @@ from cardsieve.session import broadcast_limit
 from cardsieve.sizes import estimated_size, fits_broadcast, with_true_size
 from cardsieve.sources import exports
 from cardsieve.sources.files import Folder
+from cardsieve.sources.scratch import materialize
 
 SUSPECT = "_suspect"
 
+# The most memory, in bytes, that a broadcast summary may take.
+ALLOWANCE_SETTING = "spark.cardsieve.summaryBroadcastBytes"
+DEFAULT_ALLOWANCE = 128 << 20
+
 KEYS_PER_WORD = 4
-BITS_PER_KEY = 6
-BYTES_PER_WORD = 12
+MAX_KEYS_PER_WORD = 16
+MAX_BITS_PER_KEY = 6
+WORDS_PER_ROW = 64
 # In the summary of a short table, one crowded word would otherwise let many keys through.
-SPARE_WORDS = 128
-# A summary spares the largest shuffle there is, so it may take this many broadcast limits.
-BROADCAST_ALLOWANCE = 10
+SPARE_ROWS = 2
+# Spark keeps a broadcast row in 560 bytes, in a buffer that starts at 1 MiB and grows by doubling,
+# and adds an index.
+BROADCAST_BYTES_PER_ROW = 1200
+BROADCAST_BYTES_AT_LEAST = 1 << 20
 # Building a summary pays only if the facts are at least this many times as large as the table.
 MIN_SIZE_RATIO = 4
 
+_WORD_NO = "_word_no"
 _KEY_BITS = "_key_bits"
 _LAYOUT_FILE = "_layout.json"
 
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """A Bloom filter on `keys` with `size` words, of which `words` holds those that aren't zero."""
+    """A Bloom filter on `keys` with `size` rows, of which `words` holds those that aren't zero."""
 
     words: DataFrame
     keys: Sequence[str]
     size: int
+    bits_per_key: int
 
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str] = PAIR) -> "KeyFilter":
-        """Summarize the keys of `table`."""
-        size = table.count() // KEYS_PER_WORD + SPARE_WORDS
-        placed = _place(table.dropna(subset=keys), keys, size)
-        return cls(placed.groupBy("word_no").agg(F.bit_or(_KEY_BITS).alias("bits")), keys, size)
+        """Summarize the keys of `table`, at whatever size the full precision takes."""
+        return cls._of_size(table, keys, _full_size(table.count()), MAX_BITS_PER_KEY)
+
+    @classmethod
+    def build_for_broadcast(cls, table: DataFrame, keys: Sequence[str]) -> "KeyFilter | None":
+        """A summary within the allowance, coarser if it must be; None if it would stop little."""
+        if (allowed := allowed_rows(table.sparkSession)) < 1:
+            return None
+        count = table.count()
+        size = min(_full_size(count), allowed)
+        keys_per_word = count / (size * WORDS_PER_ROW)
+        if keys_per_word > MAX_KEYS_PER_WORD:
+            return None
+        best_bits = round(64 * math.log(2) / max(keys_per_word, 1))
+        return cls._of_size(table, keys, size, min(best_bits, MAX_BITS_PER_KEY))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KeyFilter":
         """Open a saved summary."""
         layout = Folder(spark, path).read_json(_LAYOUT_FILE)
-        schema = f"word_no {_word_no_type(layout['size'])}, bits bigint"
-        return cls(exports.read_parquet(spark, path, schema), **layout)
+        return cls(exports.read_parquet(spark, path, "row_no int, words array<bigint>"), **layout)
 
     def save(self, path: str) -> None:
         """Store the summary, replacing an earlier one."""
         exports.write_parquet(self.words, path)
-        layout = {"keys": self.keys, "size": self.size}
+        layout = {"keys": self.keys, "size": self.size, "bits_per_key": self.bits_per_key}
         Folder(self.words.sparkSession, path).create_json(_LAYOUT_FILE, layout)
 
-    def can_be_broadcast(self) -> bool:
-        """Whether the summary, whose size is known exactly, is within its allowance."""
-        allowed = BROADCAST_ALLOWANCE * broadcast_limit(self.words.sparkSession)
-        return self.size * BYTES_PER_WORD <= allowed
-
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add `SUSPECT`, never null, which is false only if the row certainly has no partner."""
-        placed = _place(rows, self.keys, self.size)
-        if self.can_be_broadcast():
-            probed = placed.join(F.broadcast(self.words), "word_no", "left")
+        placed = _place(rows, self.keys, self.size, self.bits_per_key)
+        if self.size <= allowed_rows(rows.sparkSession):
+            probed = placed.join(F.broadcast(self.words), "row_no", "left")
         else:
-            probed = skew_safe_join(placed, self.words, ["word_no"], "left")
-        unset = F.col(_KEY_BITS).bitwiseAND(F.bitwise_not("bits"))
+            probed = skew_safe_join(placed, self.words, ["row_no"], "left")
+        unset = F.col(_KEY_BITS).bitwiseAND(F.bitwise_not(F.get("words", _WORD_NO)))
         suspect = reduce(and_, map(F.isnotnull, self.keys), unset.eqNullSafe(0))
         return probed.select(*rows.columns, suspect.alias(SUSPECT))
 
@@ -85,14 +102,79 @@ class KeyFilter:
         """The rows that may have a partner, judged by the summary alone."""
         return self.mark(rows).where(SUSPECT).drop(SUSPECT)
 
+    @classmethod
+    def _of_size(cls, table: DataFrame, keys: Sequence[str], size: int, bits: int) -> "KeyFilter":
+        places = F.sequence(F.lit(0), F.lit(WORDS_PER_ROW - 1))
+        packed = F.transform(places, lambda place: F.coalesce(F.col("filled")[place], F.lit(0)))
+        words = (
+            _place(table.dropna(subset=keys), keys, size, bits)
+            .groupBy("row_no", _WORD_NO)
+            .agg(F.bit_or(_KEY_BITS).alias("bits"))
+            .groupBy("row_no")
+            .agg(F.map_from_entries(F.collect_list(F.struct(_WORD_NO, "bits"))).alias("filled"))
+            .select("row_no", packed.alias("words"))
+        )
+        return cls(words, keys, size, bits)
+
 
-def mark_suspects(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `SUSPECT` without shuffling `facts`; if the summary is too large, all are suspects."""
-    if broadcast_limit(facts.sparkSession) > 0:
-        summary = KeyFilter.build(lookup, keys)
-        if summary.can_be_broadcast():
-            return summary.mark(facts)
-    return facts.withColumn(SUSPECT, F.lit(True))
+@dataclass(frozen=True)
+class Lookup:
+    """A table in which few facts have a partner, with its summary if it needs and can have one."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    summary: KeyFilter | None
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str], facts: DataFrame | None = None) -> "Lookup":
+        """For use in one query. Given its `facts`, no summary is built where it would not pay."""
+        if facts is None or not fits_broadcast(facts):
+            table = with_true_size(table, "lookup")
+        pays = facts is None or estimated_size(facts) >= MIN_SIZE_RATIO * estimated_size(table)
+        if fits_broadcast(table) or not pays:
+            return cls(table, keys, None)
+        return cls(table, keys, KeyFilter.build_for_broadcast(table, keys))
+
+    @classmethod
+    def prepared(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """For use in many queries, such as the batches of a stream: all is computed once, now."""
+        table = materialize(table, "lookup")
+        summary = None if fits_broadcast(table) else KeyFilter.build_for_broadcast(table, keys)
+        stored = summary and replace(summary, words=materialize(summary.words, "summary"))
+        return cls(table, keys, stored)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether a join broadcasts the table itself, and so shuffles no fact."""
+        return fits_broadcast(self.table)
+
+    def mark_suspects(self, facts: DataFrame) -> DataFrame:
+        """Add `SUSPECT` without shuffling `facts`; without a summary, all are suspects."""
+        return self.summary.mark(facts) if self.summary else facts.withColumn(SUSPECT, F.lit(True))
+
+    def join(self, facts: DataFrame, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
+        """`skew_safe_join`, in which only the facts that pass the summary are shuffled.
+
+        A 'left' or 'anti' join reads the facts a second time for the others, which bypass the join.
+        """
+        if self.summary is None:
+            return skew_safe_join(facts, self.table, self.keys, how, hot)
+        suspects, hot = self.summary.keep_suspects(facts), hot or HotKeys(facts, self.keys)
+        joined = skew_safe_join(suspects, self.table, self.keys, how, hot)
+        if how in ("inner", "semi"):
+            return joined
+        others = self.summary.mark(facts).where(~F.col(SUSPECT)).drop(SUSPECT)
+        return joined.unionByName(others, allowMissingColumns=True)
+
+    def join_counted(self, facts: DataFrame, count: str) -> DataFrame:
+        """An inner join in which one row may stand for `count` equal facts.
+
+        Equal facts are merged before any shuffle, which also does away with hot keys.
+        """
+        if self.is_small:
+            return self.join(facts).withColumn(count, F.lit(1))
+        suspects = self.mark_suspects(facts).where(SUSPECT).groupBy(*facts.columns)
+        return suspects.agg(F.count("*").alias(count)).join(self.table, list(self.keys))
 
 
 def selective_join(
@@ -102,34 +184,34 @@ def selective_join(
     how: str = "inner",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """`skew_safe_join` for a lookup side in which only a small share of the facts has a partner.
+    """`skew_safe_join` for a lookup side in which only a small share of the facts has a partner."""
+    return Lookup.of(lookup, keys, facts).join(facts, how, hot)
 
-    If that side is too large to broadcast, only the facts that pass its summary are shuffled. A
-    'left' or 'anti' join reads the facts a second time for the others, which bypass the join.
-    """
-    if not fits_broadcast(facts):
-        lookup = with_true_size(lookup, "lookup")
-    if fits_broadcast(lookup) or estimated_size(facts) < MIN_SIZE_RATIO * estimated_size(lookup):
-        return skew_safe_join(facts, lookup, keys, how, hot)
 
-    marked = mark_suspects(facts, lookup, keys)
-    suspects = marked.where(SUSPECT).drop(SUSPECT)
-    joined = skew_safe_join(suspects, lookup, keys, how, hot or HotKeys(facts, keys))
-    if how in ("inner", "semi"):
-        return joined
-    others = marked.where(~F.col(SUSPECT)).drop(SUSPECT)
-    return joined.unionByName(others, allowMissingColumns=True)
+def allowed_rows(spark: SparkSession) -> int:
+    """The size of the largest summary that may be broadcast; 0 if broadcasting is switched off."""
+    if broadcast_limit(spark) <= 0:
+        return 0
+    allowance = int(spark.conf.get(ALLOWANCE_SETTING, str(DEFAULT_ALLOWANCE)))
+    return max(allowance - BROADCAST_BYTES_AT_LEAST, 0) // BROADCAST_BYTES_PER_ROW
 
 
-def _word_no_type(size: int) -> str:
-    return "int" if size <= 2**31 else "bigint"
+def _full_size(keys: int) -> int:
+    return keys // (KEYS_PER_WORD * WORDS_PER_ROW) + 1 + SPARE_ROWS
 
 
-def _place(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Add each key's word and its bits. Each group of six bits in a second hash names one."""
-    word_no = F.pmod(F.xxhash64(*keys), F.lit(size)).cast(_word_no_type(size))
+def _place(rows: DataFrame, keys: Sequence[str], size: int, bits_per_key: int) -> DataFrame:
+    """Add each key's row, word and bits. Groups of six bits in a second hash name the last two."""
     dice, one = F.xxhash64(F.lit("bits"), *keys), F.lit(1).cast("bigint")
-    places = (F.shiftright(dice, 6 * throw).bitwiseAND(63) for throw in range(BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
-    key_bits = reduce(lambda word, bit: word.bitwiseOR(bit), bits)
-    return rows.withColumns({"word_no": word_no, _KEY_BITS: key_bits})
+    word_no, *places = (
+        F.shiftright(dice, 6 * throw).bitwiseAND(63).cast("int")
+        for throw in range(bits_per_key + 1)
+    )
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    return rows.withColumns(
+        {
+            "row_no": F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int"),
+            _WORD_NO: word_no,
+            _KEY_BITS: reduce(lambda word, bit: word.bitwiseOR(bit), bits),
+        }
+    )

@@ -7,6 +7,7 @@ from cardsieve.functions.addresses import is_ipv4, subnet_of
 from cardsieve.functions.times import utc_date
 from cardsieve.operators import screening
 from cardsieve.schemas import ADDRESS, CARD, PAIR
+from cardsieve.sizes import fits_broadcast
 
 REPORT_GROUPS = ("state", "vendor")
 SUMMARY_SCHEMA = "report string, group_value string, count bigint"
@@ -34,16 +35,16 @@ def stack_reports(total: DataFrame, *grouped: DataFrame) -> DataFrame:
 
 
 def empty_summary(spark: SparkSession) -> DataFrame:
-    """The `summary` while nothing is flagged: just a total of 0."""
+    """The stacked reports while nothing is flagged: just a total of 0."""
     return spark.sql("SELECT 'total' AS report, string(NULL) AS group_value, 0L AS count")
 
 
-def summary(matches: DataFrame) -> DataFrame:
-    """The total, state and vendor reports in the form of `stack_reports`, from a single pass."""
+def add_to_summary(summary: DataFrame, matches: DataFrame) -> DataFrame:
+    """Count more matches into reports in the form of `stack_reports`, in a single pass."""
     return (
         matches.withColumns({"total": F.lit(None).cast("string"), "count": F.col("entries")})
         .unpivot("count", ["total", *REPORT_GROUPS], "report", "group_value")
-        .unionByName(empty_summary(matches.sparkSession))
+        .unionByName(summary)
         .groupBy("report", "group_value")
         .agg(F.sum("count").alias("count"))
     )
@@ -95,7 +96,14 @@ def hits_per_pair(transactions: DataFrame, watch_list: DataFrame) -> DataFrame:
 
 
 def match_tiers(transactions: DataFrame, watch_list: DataFrame) -> DataFrame:
-    """Transactions and cards per state and per degree to which they match the list."""
+    """Transactions and cards per state and per degree to which they match the list.
+
+    A list too large to broadcast is joined three times, so equal transactions are merged first.
+    """
+    if fits_broadcast(watch_list):
+        groups = transactions.withColumn("rows", F.lit(1))
+    else:
+        groups = transactions.groupBy(*PAIR, "state").agg(F.count("*").alias("rows"))
     card, address = F.col("card_listed"), F.col("address_listed")
     tier = (
         F.when(F.col("pair_listed"), "pair")
@@ -105,9 +113,9 @@ def match_tiers(transactions: DataFrame, watch_list: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     return (
-        screening.mark_by_every_rule(transactions, watch_list)
+        screening.mark_by_every_rule(groups, watch_list, traffic=transactions)
         .groupBy("state", tier.alias("tier"))
-        .agg(F.count("*").alias("txn_count"), F.count_distinct(CARD).alias("cards"))
+        .agg(F.sum("rows").alias("txn_count"), F.count_distinct(CARD).alias("cards"))
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.vendors import STANDARD_RULES, Rules, has_vendor, vendor_of
-from cardsieve.operators.prefilter import selective_join
+from cardsieve.operators.prefilter import Lookup, selective_join
 from cardsieve.operators.skew import HotKeys, repeat_rows, skew_safe_join
 from cardsieve.schemas import ADDRESS, CARD, PAIR
 
@@ -42,6 +42,11 @@ def entries_per_pair(watch_list: DataFrame) -> DataFrame:
     return watch_list.dropna(subset=PAIR).groupBy(*PAIR).agg(F.count("*").alias("entries"))
 
 
+def prepare(watch_list: DataFrame) -> Lookup:
+    """The `entries_per_pair`, ready to be joined with one batch after another."""
+    return Lookup.prepared(entries_per_pair(watch_list), PAIR)
+
+
 def match(
     transactions: DataFrame, watch_list: DataFrame, traffic: DataFrame | None = None
 ) -> DataFrame:
@@ -52,6 +57,16 @@ def match(
     return _look_up(transactions, entries_per_pair(watch_list), "inner", traffic)
 
 
+def count_matches(transactions: DataFrame, watch_list: DataFrame, *groups: str) -> DataFrame:
+    """`match` for reports: rows of the `groups` columns, whose `entries` add up to the same counts.
+
+    With a large list, equal transactions are counted first, so none is shuffled on its own.
+    """
+    facts = transactions.select(*PAIR, *groups)
+    counted = Lookup.of(entries_per_pair(watch_list), PAIR, facts).join_counted(facts, "rows")
+    return counted.select(*groups, (F.col("entries") * F.col("rows")).alias("entries"))
+
+
 def flagged_rows(matches: DataFrame) -> DataFrame:
     """Spell out the result of `match`: each transaction once per list row."""
     return repeat_rows(matches, "entries")

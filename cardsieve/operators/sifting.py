@@ -11,33 +11,36 @@ from pyspark.sql import functions as F
 from cardsieve.functions.vendors import STANDARD_RULES, Rules, has_vendor, vendor_of
 from cardsieve.operators import screening
 from cardsieve.operators.parsing import split_transaction_lines
-from cardsieve.operators.prefilter import SUSPECT, mark_suspects
+from cardsieve.operators.prefilter import SUSPECT, Lookup
 from cardsieve.operators.skew import skew_safe_join
-from cardsieve.schemas import CARD, FLAGGED, FLAGGED_FIELDS, PAIR
-from cardsieve.sizes import fits_broadcast, with_true_size
+from cardsieve.schemas import CARD, FLAGGED_FIELDS, PAIR
 from cardsieve.sources.scratch import materialize
 
-# The columns that `sift` adds to those of the lines.
-ADDED_SCHEMA = f"{FLAGGED}, entries bigint"
-
 
 def sift(lines: DataFrame, watch_list: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The lines that are malformed, and those that have a vendor and are listed.
 
-    Only a malformed line keeps its text in `line`. The vendor rules are applied to the list and
-    not to the lines: a line that matches has the same card, and the list is much shorter.
+    Only a malformed line keeps its text in `line`.
     """
+    return sift_against(lines, Lookup.of(entries_with_vendor(watch_list, rules), PAIR), rules)
+
+
+def entries_with_vendor(watch_list: DataFrame, rules: Rules) -> DataFrame:
+    """A line that matches has the same card, so the rules are applied to the much shorter list."""
+    return screening.entries_per_pair(watch_list.where(has_vendor(CARD, rules)))
+
+
+def sift_against(lines: DataFrame, entries: Lookup, rules: Rules) -> DataFrame:
+    """`sift`, given a lookup of the `entries_with_vendor`."""
     is_malformed = F.col("malformed")
-    with_vendor = watch_list.where(has_vendor(CARD, rules))
-    entries = with_true_size(screening.entries_per_pair(with_vendor), "entries")
     split = split_transaction_lines(lines).drop("field_count")
     split = split.withColumn("line", F.when(is_malformed, F.col("line")))
-    if not fits_broadcast(entries):
+    if not entries.is_small:
         # A shuffle join first samples its input for hot keys, which must not read the text again.
-        suspects = mark_suspects(split, entries, PAIR).where(is_malformed | F.col(SUSPECT))
+        suspects = entries.mark_suspects(split).where(is_malformed | F.col(SUSPECT))
         split = materialize(suspects, "suspects")
     return (
-        skew_safe_join(split, entries, PAIR, "left")
+        skew_safe_join(split, entries.table, PAIR, "left")
         .where(is_malformed | F.isnotnull("entries"))
         .withColumn("vendor", vendor_of(CARD, rules))
         .select(*lines.columns, *FLAGGED_FIELDS, "entries")

@@ -2,9 +2,10 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.functions.vendors import STANDARD_RULES, Rules
@@ -12,13 +13,11 @@ from cardsieve.operators import parsing, privacy, reports, screening, sifting
 from cardsieve.plans.watch_list_store import WatchListTable, refresh_watch_list, stored_watch_list
 from cardsieve.sources import exports
 from cardsieve.sources.files import Journal
-from cardsieve.sources.scratch import dropping_working_tables
+from cardsieve.sources.scratch import dropping_working_tables, materialize
 from cardsieve.sources.text_files import listing_fingerprint, read_lines
 
 log = logging.getLogger(__name__)
 
-_SIFTED_SCHEMA = f"file_id string, line string, {sifting.ADDED_SCHEMA}"
-
 
 def sanitize_files(
     spark: SparkSession,
@@ -139,10 +138,10 @@ def run_screening(
 ) -> RunOutputs:
     """Replace the stored watch list, screen the transaction files, and write every output.
 
-    The transaction files are read once, and all outputs are made from the stored matches. Each
-    finished step is recorded. If the previous run on `output_path` stopped early, and neither
-    input files nor options have changed, this one goes on where it stopped; otherwise all outputs
-    are replaced.
+    The transaction files are read once, and all outputs are made from the matches, which are kept
+    only while the run lasts. Each finished step is recorded. If the previous run on `output_path`
+    stopped early, and neither input files nor options have changed, this one goes on where it
+    stopped, from the flagged rows if those were written; otherwise all outputs are replaced.
 
     Args:
         transactions_path: text files with lines of `card,address,state`.
@@ -156,20 +155,34 @@ def run_screening(
     """
     outputs = RunOutputs(spark, output_path, clear_numbers)
     watch_list = watch_list or stored_watch_list(spark, outputs.path("watch_list"))
-    sifted_path = outputs.path("_progress/sifted")
+    journal = Journal(spark, outputs.path("_progress/steps"))
 
     def refresh() -> None:
         refresh_watch_list(watch_list, delivery_path, outputs.path("quarantine/watch_list"))
 
-    def screen() -> None:
+    @cache
+    def sifted() -> DataFrame:
         lines = read_lines(spark, transactions_path)
-        sifted = exports.write_parquet(sifting.sift(lines, watch_list.read(), rules), sifted_path)
+        return materialize(sifting.sift(lines, watch_list.read(), rules), "sifted")
+
+    def screen() -> None:
         quarantine_path = outputs.path("quarantine/transactions")
-        quarantine_malformed(sifting.malformed(sifted), quarantine_path, strict)
+        quarantine_malformed(sifting.malformed(sifted()), quarantine_path, strict)
+
+    @cache
+    def matches() -> DataFrame:
+        if "flagged_csv" in journal.latest()["remaining"]:
+            return sifting.matches(sifted())
+        return outputs.flagged().withColumn("entries", F.lit(1))
+
+    @cache
+    def counts() -> DataFrame:
+        cells = matches().groupBy(*reports.REPORT_GROUPS).agg(F.sum("entries").alias("entries"))
+        return materialize(cells, "counts")
 
     def deliver(name: str) -> None:
-        matches = sifting.matches(exports.read_parquet(spark, sifted_path, _SIFTED_SCHEMA))
-        outputs.writers()[name](matches, outputs.path(name))
+        source = counts() if name.startswith("report_") else matches()
+        outputs.writers()[name](source, outputs.path(name))
 
     steps = {"watch_list": refresh, "screen": screen}
     steps |= {name: partial(deliver, name) for name in outputs.writers()}
@@ -178,7 +191,7 @@ def run_screening(
         "places": repr((transactions_path, delivery_path, watch_list.name)),
         "options": repr((dict(rules), strict, clear_numbers)),
     }
-    _run_remaining(steps, Journal(spark, outputs.path("_progress/steps")), identity, after_step)
+    _run_remaining(steps, journal, identity, after_step)
     return outputs
 
 

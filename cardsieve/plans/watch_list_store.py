@@ -10,7 +10,7 @@ from cardsieve.operators import list_changes, parsing
 from cardsieve.sources import exports
 from cardsieve.sources.database import DatabaseTable
 from cardsieve.sources.scratch import WorkingTable, dropping_working_tables
-from cardsieve.sources.stored_tables import KeyedTable, StoredTable
+from cardsieve.sources.stored_tables import KeyedTable, StoredTable, stored_columns
 from cardsieve.sources.text_files import read_numbered_lines
 
 log = logging.getLogger(__name__)
@@ -28,16 +28,30 @@ def stored_watch_list(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, schemas.WATCH_LIST)
 
 
+def open_watch_list(spark: SparkSession, path: str) -> DataFrame:
+    """The current entries at `path`: plain Parquet, or a list that one of the jobs keeps."""
+    columns = stored_columns(spark, path)
+    if columns is None:
+        return exports.read_parquet(spark, path, schemas.WATCH_LIST)
+    table = stored_watch_list(spark, path)
+    if not table.exists():
+        raise FileNotFoundError(f"the first load of the watch list at {path} never finished")
+    return ChangingWatchList(spark, path).listed_pairs() if "listed" in columns else table.read()
+
+
 @dropping_working_tables()
 def refresh_watch_list(table: WatchListTable, delivery_path: str, quarantine_path: str) -> None:
     """Replace the whole content of `table` with the entries of the delivered text files.
 
     Lines that give no entry go to `quarantine_path` with file, line number and reason. The table
     is touched only after the whole delivery has been read, and any failure is raised: screening
-    against an accidentally empty list would clear every payment.
+    against an accidentally empty list would clear every payment. So a delivery without a single
+    line is an error too; an empty list is delivered as a file with just a header.
     """
     lines = read_numbered_lines(table.spark, delivery_path)
     judged = WorkingTable(parsing.judge_watch_list_lines(lines), "delivery", F.isnull("reason"))
+    if not judged.count and judged.rows.isEmpty():
+        raise FileNotFoundError(f"no file with any line was found at {delivery_path}")
     exports.write_parquet(parsing.rejected_lines(judged.rows), quarantine_path)
     table.replace(parsing.accepted_entries(judged.rows))
     level = logging.INFO if judged.count else logging.WARNING

@@ -15,12 +15,12 @@ def flagged_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_by_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the flagged transactions per state, and write that as one CSV file."""
-    return _write_report(reports.flagged_by(_matches(spark, data_dir), "state"), output)
+    return _write_report(_flagged_by("state", spark, data_dir), output)
 
 
 def flagged_by_vendor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the flagged transactions per card vendor, and write that as one CSV file."""
-    return _write_report(reports.flagged_by(_matches(spark, data_dir), "vendor"), output)
+    return _write_report(_flagged_by("vendor", spark, data_dir), output)
 
 
 def flag_rates_by_state_and_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +59,14 @@ def subnet_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.subnet_risk(tables.transactions, tables.watch_list)
 
 
-def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flagged_by(group: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.flagged_by(_matches(spark, data_dir, group), group)
+
+
+def _matches(spark: SparkSession, data_dir: str, *groups: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return screening.match(screening.sanitize(tables.transactions), tables.watch_list)
+    sanitized = screening.sanitize(tables.transactions)
+    return screening.count_matches(sanitized, tables.watch_list, *groups)
 
 
 def _write_report(report: DataFrame, output: str | None) -> DataFrame:

@@ -64,15 +64,15 @@ class Journal:
 
     def latest(self) -> dict | None:
         """The newest entry, or None for an empty journal."""
-        entries = self._count()
+        entries = self.count()
         return self._folder.read_json(self._name(entries)) if entries else None
 
     def add(self, entry: dict) -> None:
         """Make `entry` the newest."""
-        self._folder.create_json(self._name(self._count() + 1), entry)
+        self._folder.create_json(self._name(self.count() + 1), entry)
 
-    def _count(self) -> int:
-        """Entries are numbered without gaps, so a galloping search spares listing them all."""
+    def count(self) -> int:
+        """The number of entries. There are no gaps, so a galloping search spares listing them."""
         stride = 1
         while stride:
             if self._folder.find(self._name(self._known_entries + stride)):

@@ -4,20 +4,32 @@ Overwriting a folder in place loses the table if the job stops halfway, and cann
 it replaces. Here each change goes to new folders, and a journal entry written last names the
 folders that make up the table. Superseded folders stay for readers that still use them;
 `StoredTable.unused_folders` lists them for a retention job.
+
+Only the journal tells current rows from old ones. So all folders lie under `_versions`, where a
+plain Parquet reader does not look, and a note beside it makes such a reader fail.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.sources.files import Folder, Journal
 
 DELETED = "_deleted"
+# So many appended folders are merged into one, and as many of those again, and so on.
+FOLDERS_PER_MERGE = 16
+# A scan skips whole pages, so in a sorted table this is about what finding one value costs.
+ROWS_PER_PAGE = 256
+
 _SEQUENCE = "_sequence"
+_VERSIONS = "_versions"
+_NOTE = "READ_THROUGH_THE_JOURNAL.json"
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # Enough that days rarely share one. Spark then merges small buckets and splits large ones.
 _DAY_BUCKETS = 200
@@ -35,67 +47,122 @@ def distinct_days(rows: DataFrame, day: Column) -> list[date | None]:
     return [row[0] for row in rows.select(day).distinct().collect()]
 
 
+def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of the stored table at `path`, or None if there is no such table."""
+    folder = Folder(spark, path)
+    return folder.read_json(_NOTE)["columns"] if folder.find(_NOTE) else None
+
+
 class StoredTable:
     """A table that can be replaced or appended to. It is empty until it is first written.
 
     A change may carry a rising `batch_id`. One that the table has already taken is skipped, so a
-    batch repeated after a stop doubles nothing.
+    batch repeated after a stop doubles nothing. Files are sorted by the column `sorted_by`, so that
+    a filter on it reads little else. `condense` may drop rows when appended folders are merged.
     """
 
     _FOLDER_PATTERN = "commit=*"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        sorted_by: str | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.name = path
         self.schema = StructType.fromDDL(schema)
-        self._root = Folder(spark, path)
+        self._sorted_by = sorted_by
+        self._condense = condense
+        self._root = Folder(spark, f"{path}/{_VERSIONS}")
         self._journal = Journal(spark, f"{path}/_journal")
 
     def exists(self) -> bool:
         """Whether any change has been completed."""
         return self._journal.latest() is not None
 
+    def changes(self) -> int:
+        """The number of completed changes."""
+        return self._journal.count()
+
     def last_batch_id(self) -> int:
         """The highest batch number taken so far, or -1."""
         return self._state()["batch_id"]
 
     def folders(self) -> list[str]:
-        """The folders that make up the table, relative to its path."""
+        """The folders that make up the table, relative to its `_versions`."""
         state = self._state()
         return state["kept"] + state["written"]
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished changes, relative to the table's path."""
-        return sorted(set(self._root.find(self._FOLDER_PATTERN)) - set(self.folders()))
+        unused = set(self._root.find(self._FOLDER_PATTERN)) - set(self.folders())
+        return [f"{_VERSIONS}/{folder}" for folder in sorted(unused)]
 
     def read(self) -> DataFrame:
         """The table as it stands now; later changes don't alter the returned frame."""
         return self._read_folders(self.folders())
 
+    def read_last_written(self) -> DataFrame:
+        """The rows that the latest change added."""
+        return self._read_folders(self._state()["written"])
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole content."""
-        self._commit(rows, [], batch_id)
+        if self._is_new(batch_id):
+            self._commit(rows, self.folders(), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add `rows`."""
-        self._commit(rows, self.folders(), batch_id)
+        """Add `rows`. The number of folders grows only with the logarithm of the appends."""
+        if self._is_new(batch_id):
+            self._merge_appended_folders()
+            self._commit(rows, [], batch_id)
 
     def _state(self) -> dict:
         return self._journal.latest() or {"kept": [], "written": [], "batch_id": -1}
 
-    def _commit(self, rows: DataFrame, kept_folders: list[str], batch_id: int | None) -> None:
-        last_batch_id = self.last_batch_id()
-        if batch_id is None:
-            batch_id = last_batch_id
-        elif batch_id <= last_batch_id:
-            return
-        written = self._write(rows.select(*self.schema.names), f"c{uuid.uuid4().hex[:16]}")
-        self._journal.add({"kept": kept_folders, "written": written, "batch_id": batch_id})
+    def _is_new(self, batch_id: int | None) -> bool:
+        return batch_id is None or batch_id > self.last_batch_id()
+
+    def _merge_appended_folders(self) -> None:
+        """A folder's name begins with the number of merges that its rows have been through."""
+        for tier in count():
+            marker, folders = f"commit=t{tier}-", self.folders()
+            places = {folder: folder.split(marker)[0] for folder in folders if marker in folder}
+            crowding = Counter(places.values())
+            due = [name for name, place in places.items() if crowding[place] >= FOLDERS_PER_MERGE]
+            if not due:
+                return
+            self._commit(self._condense(self._read_folders(due)), due, tier=tier + 1)
+
+    def _commit(
+        self, rows: DataFrame, superseded: list[str], batch_id: int | None = None, tier: int = 0
+    ) -> None:
+        state = self._state()
+        if not self.exists() and stored_columns(self.spark, self.name) is None:
+            note = {"open_with": "cardsieve.sources.stored_tables", "columns": self.schema.names}
+            Folder(self.spark, self.name).create_json(_NOTE, note)
+        commit = f"t{tier}-{uuid.uuid4().hex[:16]}"
+        self._journal.add(
+            {
+                "kept": sorted({*state["kept"], *state["written"]} - set(superseded)),
+                "written": self._write(rows.select(*self.schema.names), commit),
+                "batch_id": state["batch_id"] if batch_id is None else batch_id,
+            }
+        )
 
     def _write(self, rows: DataFrame, commit: str) -> list[str]:
-        rows.write.parquet(f"{self._root.path}/commit={commit}")
+        self._writer(rows).parquet(f"{self._root.path}/commit={commit}")
         return [f"commit={commit}"]
 
+    def _writer(self, rows: DataFrame, *folder_columns: str) -> DataFrameWriter:
+        if self._sorted_by is None:
+            return rows.write
+        in_order = rows.sortWithinPartitions(*folder_columns, self._sorted_by)
+        return in_order.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
@@ -109,35 +176,40 @@ class DailyTable(StoredTable):
 
     _FOLDER_PATTERN = "*=*/commit=*"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        day_column: str,
+        sorted_by: str | None = None,
+    ):
+        super().__init__(spark, path, schema, sorted_by)
         self.day_column = day_column
 
     def read_days(self, days: Iterable[date | None]) -> DataFrame:
         """The rows of some days; the folders of other days are not even listed."""
         return self._read_folders(self._folders_of(days))
 
-    def read_last_written(self) -> DataFrame:
-        """The rows that the latest change added."""
-        return self._read_folders(self._state()["written"])
-
     def last_written_days(self) -> list[date]:
         """The days, null aside, to which the latest change added rows."""
-        values = (folder.split("/")[0].split("=")[1] for folder in self._state()["written"])
+        values = map(_day_of, self._state()["written"])
         return [date.fromisoformat(value) for value in values if value != _NULL_FOLDER_VALUE]
 
     def replace_days(self, rows: DataFrame, days: Iterable[date | None]) -> None:
         """Empty `days` and add `rows`, which may belong to any day, in one step."""
-        self._commit(rows, sorted(set(self.folders()) - set(self._folders_of(days))), None)
+        self._merge_appended_folders()
+        self._commit(rows, self._folders_of(days))
 
     def _folders_of(self, days: Iterable[date | None]) -> list[str]:
-        wanted = {f"{self.day_column}={day or _NULL_FOLDER_VALUE}" for day in days}
-        return [folder for folder in self.folders() if folder.split("/")[0] in wanted]
+        wanted = {str(day or _NULL_FOLDER_VALUE) for day in days}
+        return [folder for folder in self.folders() if _day_of(folder) in wanted]
 
     def _write(self, rows: DataFrame, commit: str) -> list[str]:
+        levels = [self.day_column, "commit"]
         stamped = rows.withColumn("commit", F.lit(commit))
         balanced = stamped.hint("rebalance", _DAY_BUCKETS, self.day_column)
-        balanced.write.parquet(self._root.path, "append", partitionBy=[self.day_column, "commit"])
+        self._writer(balanced, *levels).parquet(self._root.path, "append", partitionBy=levels)
         return self._root.find(f"{self.day_column}=*/commit={commit}")
 
 
@@ -145,8 +217,9 @@ class KeyedTable:
     """A stored table with one row per key, changed by upserts.
 
     Of the rows written for a key, the one with the greatest `precedence` columns counts, and
-    among equals the last one written. An upsert only writes its own rows; when more than
-    `max_pending` have piled up, they are folded into the table. With 0, every upsert does that.
+    among equals the last one written. An upsert only writes its own rows. A table that is mostly
+    read whole should set `max_pending`: when more upserts than that have piled up, the table is
+    rewritten with one row per key. With 0, every upsert does that.
     """
 
     def __init__(
@@ -156,9 +229,11 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         precedence: Sequence[str] = (),
-        max_pending: int = 16,
+        max_pending: int | None = None,
+        sorted_by: str | None = None,
     ):
-        self._table = StoredTable(spark, path, f"{schema}, {DELETED} boolean, {_SEQUENCE} int")
+        stored = f"{schema}, {DELETED} boolean, {_SEQUENCE} int"
+        self._table = StoredTable(spark, path, stored, sorted_by, condense=self._winners)
         self._columns = self._table.schema.names[:-2]
         self._key = key
         self._precedence = precedence
@@ -172,26 +247,33 @@ class KeyedTable:
         """Folders of superseded or unfinished changes, relative to the table's path."""
         return self._table.unused_folders()
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows = self._table.read()
+    def read(self, condition: Column | None = None) -> DataFrame:
+        """The current row of every key, or of those that meet `condition`.
+
+        The scan itself applies the condition, to all rows ever written. So once a row meets it,
+        every row that supersedes it must meet it too.
+        """
+        rows = self._table.read() if condition is None else self._table.read().where(condition)
         if len(self._table.folders()) > 1:
             rows = self._winners(rows)
         return rows.where(~F.col(DELETED)).select(*self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Take at most one row per key. A true `DELETED` column, if there is one, drops the key."""
-        pending = len(self._table.folders())
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        rows = rows.select(*self._columns, DELETED, F.lit(pending).alias(_SEQUENCE))
-        if pending <= self._max_pending:
+        rows = rows.select(*self._columns, DELETED, F.lit(self._table.changes()).alias(_SEQUENCE))
+        if self._max_pending is None or len(self._table.folders()) <= self._max_pending:
             self._table.append(rows, batch_id)
         else:
-            folded = self._winners(rows.unionByName(self._table.read())).where(~F.col(DELETED))
-            self._table.replace(folded.withColumn(_SEQUENCE, F.lit(0)), batch_id)
+            folded = self._winners(rows.unionByName(self._table.read()))
+            self._table.replace(folded.where(~F.col(DELETED)), batch_id)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self._key))
         winner = F.max_by(values, F.struct(*self._precedence, _SEQUENCE))
         return rows.groupBy(*self._key).agg(winner.alias("winner")).select(*self._key, "winner.*")
+
+
+def _day_of(folder: str) -> str:
+    return folder.split("/")[0].split("=")[1]

@@ -1,6 +1,10 @@
-"""Read text files as lines. A path may be a file, a folder or a glob, plain or compressed."""
+"""Read text files as lines, plain or compressed.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A path may be a file, a glob or a folder, which is read with all its subfolders. As everywhere in
+Spark, names that begin with a dot or an underscore are hidden.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.sizes import with_true_size
@@ -9,7 +13,7 @@ from cardsieve.sources.scratch import materialize
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line: `file_id` (the file's path) and `line`."""
-    return with_file_id(spark.read.text(path))
+    return with_file_id(_all_files(spark).text(path))
 
 
 def with_file_id(text: DataFrame) -> DataFrame:
@@ -23,7 +27,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is read in blocks by many tasks and never sorted. Each task counts its lines up,
     and a running total over the blocks of a file turns those counters into line numbers.
     """
-    scanned = spark.read.text(path).select(
+    scanned = _all_files(spark).text(path).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("counter"),
@@ -43,8 +47,15 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def listing_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A value that changes when a file is added, removed or rewritten. No content is read."""
-    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    files = _all_files(spark).format("binaryFile").load(list(paths))
     count, digest = files.agg(
         F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     ).first()
     return f"{count}:{digest}"
+
+
+def _all_files(spark: SparkSession) -> DataFrameReader:
+    """Whatever the session says, a file that is damaged or vanishes is an error."""
+    return spark.read.options(
+        recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False
+    )

@@ -1,37 +1,28 @@
 """Alert logs that get each alert once, however often and late its causes are delivered."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import HOUR, days_within, micros, shifted, utc_date
+from cardsieve.functions.times import HOUR, days_reached, shifted, utc_date
 from cardsieve.operators import privacy, screening
 from cardsieve.operators.prefilter import selective_join
 from cardsieve.schemas import ADDRESS, MASKED_CARD, PAIR, text_schema
+from cardsieve.sources.pruning import covering_ranges, overlaps
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_tables import DailyTable, StoredTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first shows it. Needs 'update' mode.
-
-    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation merges them
-    before the shuffle. A row is new as long as only one batch, known by its time, has shown it.
-    """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    return seen.where("_new").drop("_new")
-
-
 class DeduplicatedAlerts(StreamingJob):
     """One masked alert per listed payment, logged in the batch that first shows it.
 
-    Only listed payments enter the streaming state. They stay there for good, unless
-    `forget_after` says how long after its first arrival a payment can come again.
+    The payments seen are kept in a table sorted by id, in which a batch looks up only its own. One
+    that comes again alerts anew only if it first arrived more than `forget_after` before.
     """
 
-    output_mode = "update"
+    _IDENTITY = ["txn_id", *PAIR]
 
     def __init__(
         self,
@@ -42,38 +33,42 @@ class DeduplicatedAlerts(StreamingJob):
     ):
         super().__init__(transactions.spark, folder)
         self._transactions = transactions
-        self._watch_list = watch_list
+        self._entries = screening.prepare(watch_list)
         self._forget_after = forget_after
-        schema = f"txn_id bigint, {text_schema(MASKED_CARD, ADDRESS, 'vendor')}"
-        self._log = StoredTable(self.spark, f"{folder}/alerts", schema)
+        seen = f"txn_id bigint, {text_schema(*PAIR, 'vendor')}, received_at timestamp"
+        alert = f"txn_id bigint, {text_schema(MASKED_CARD, ADDRESS, 'vendor')}"
+        self._seen = StoredTable(self.spark, f"{folder}/_seen", seen, sorted_by="txn_id")
+        self._log = StoredTable(self.spark, f"{folder}/alerts", alert)
 
     def stream(self) -> DataFrame:
-        identity = ["txn_id", *PAIR]
-        sanitized = screening.sanitize(self._transactions.stream().select(*identity, "received_at"))
-        traffic = self._transactions.landed_rows()
-        listed = screening.keep_listed(sanitized, self._watch_list, traffic)
-        if self._forget_after is None:
-            return privacy.replace_with_mask(first_sightings(listed.drop("received_at")))
-        timed = listed.withWatermark("received_at", f"{micros(self._forget_after)} microseconds")
-        return privacy.replace_with_mask(timed.dropDuplicatesWithinWatermark(identity))
+        payments = self._transactions.stream().select(*self._IDENTITY, "received_at")
+        return screening.sanitize(payments)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self._log.last_batch_id():
-            self._log.append(batch, batch_id)
-        else:
-            # Spark saves a batch's state only when the batch is computed, logged already or not.
-            batch.write.format("noop").mode("append").save()
+        if batch_id > self._seen.last_batch_id():
+            self._seen.append(self._unseen(batch), batch_id)
+        self._log.append(privacy.replace_with_mask(self._seen.read_last_written()), batch_id)
 
     def read(self) -> DataFrame:
         return self._log.read()
 
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        listed = self._entries.join(batch, "semi").groupBy(*self._IDENTITY, "vendor")
+        listed = materialize(listed.agg(F.min("received_at").alias("received_at")), "listed")
+        seen = _sharing("txn_id", self._seen.read(), listed)
+        same = [listed[name] == seen[name] for name in self._IDENTITY]
+        if self._forget_after is not None:
+            same.append(listed["received_at"] <= shifted(seen["received_at"], self._forget_after))
+        return listed.join(seen, same, "anti")
+
 
 class RetroactiveAlerts(StreamingJob):
     """Alerts on the payments that a pair made within `look_back` before it was reported.
 
     Either side may come first and by any delay, so both must be remembered for good. That is too
-    much for streaming state on the executors. They are kept in day folders instead, and each
-    batch is joined with only the days that it can match.
+    much for streaming state on the executors. Each side is kept in day folders instead, sorted by
+    pair. What a batch adds to one side is looked up in the other, on the days that it can match, so
+    old rows never meet again.
     """
 
     def __init__(
@@ -87,48 +82,56 @@ class RetroactiveAlerts(StreamingJob):
         self._transactions = transactions
         self._changes = changes
         self._look_back = look_back
-        # An alert is a payment and a report side by side; in the history, one half is null.
-        alert = (
-            f"change_id bigint, txn_id bigint, txn_time timestamp, {text_schema(*PAIR)}, "
-            "changed_at timestamp"
-        )
-        history = f"{alert}, batch_id bigint, day date"
-        self._history = DailyTable(self.spark, f"{folder}/history", history, "day")
-        self._log = StoredTable(self.spark, f"{folder}/alerts", alert)
+
+        def history(name: str, columns: str) -> DailyTable:
+            schema = f"{columns}, {text_schema(*PAIR)}, pair_hash bigint, day date"
+            return DailyTable(self.spark, f"{folder}/{name}", schema, "day", sorted_by="pair_hash")
+
+        payment = "txn_id bigint, txn_time timestamp"
+        alert = f"change_id bigint, {payment}, {text_schema(*PAIR)}, changed_at timestamp"
+        self._payments = history("payments", payment)
+        self._reports = history("reports", "change_id bigint, changed_at timestamp")
+        self._log = StoredTable(self.spark, f"{folder}/alerts", alert, sorted_by="txn_id")
 
     def stream(self) -> DataFrame:
         payments = self._transactions.stream().select("txn_id", "txn_time", *PAIR)
         additions = self._changes.stream().where(F.col("change_type") == "add")
         reports = additions.select("change_id", "changed_at", *PAIR)
         both = payments.dropna().unionByName(reports.dropna(), allowMissingColumns=True)
-        return both.withColumn("day", utc_date(F.coalesce("txn_time", "changed_at")))
+        day = utc_date(F.coalesce("txn_time", "changed_at"))
+        return both.withColumns({"pair_hash": F.xxhash64(*PAIR), "day": day})
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._history.append(numbered, batch_id)
-        days = days_within(self._history.last_written_days(), self._look_back)
-        alerts = self._alerts(self._history.read_days(days))
-        self._log.append(alerts.where(F.col("due_in_batch") == batch_id), batch_id)
+        payments, reports = self._payments, self._reports
+        payments.append(batch.where(F.isnotnull("txn_id")), batch_id)
+        reports.append(batch.where(F.isnotnull("change_id")), batch_id)
+        new_payments, new_reports = payments.read_last_written(), reports.read_last_written()
+
+        def partners(table: DailyTable, of: DataFrame, days: list[date], reach: timedelta):
+            return _sharing("pair_hash", table.read_days(days_reached(days, reach)), of)
+
+        later = partners(reports, new_payments, payments.last_written_days(), self._look_back)
+        earlier = partners(payments, new_reports, reports.last_written_days(), -self._look_back)
+        both = self._alerts(new_payments, later).union(self._alerts(earlier, new_reports))
+        alerts = materialize(both.distinct(), "alerts")
+        logged = _sharing("txn_id", self._log.read(), alerts)
+        self._log.append(alerts.join(logged, alerts.columns, "anti"), batch_id)
 
     def read(self) -> DataFrame:
         return self._log.read()
 
-    def _alerts(self, history: DataFrame) -> DataFrame:
-        """The distinct alerts, each due in the first batch by which both its halves had come.
-
-        Payments meet reports on pair and day, with a report on each day that it looks back on.
-        """
-        payments = history.where(F.isnotnull("txn_id")).drop("change_id", "changed_at")
+    def _alerts(self, payments: DataFrame, reports: DataFrame) -> DataFrame:
+        """Payments meet reports on pair and day, with a report on each day it looks back on."""
         since = shifted("changed_at", -self._look_back)
-        reports = (
-            history.where(F.isnotnull("change_id"))
-            .groupBy("change_id", "changed_at", *PAIR)
-            .agg(F.min("batch_id").alias("reported_in_batch"))
-            .withColumn("day", F.explode(F.sequence(utc_date(since), utc_date("changed_at"))))
-        )
+        days = F.explode(F.sequence(utc_date(since), utc_date("changed_at")))
+        daily = reports.drop("pair_hash").distinct().withColumn("day", days)
         return (
-            selective_join(payments, reports, [*PAIR, "day"])
+            selective_join(payments, daily, [*PAIR, "day"])
             .where((F.col("txn_time") >= since) & (F.col("txn_time") < F.col("changed_at")))
-            .groupBy(*self._log.schema.names)
-            .agg(F.min(F.greatest("batch_id", "reported_in_batch")).alias("due_in_batch"))
+            .select(*self._log.schema.names)
         )
+
+
+def _sharing(column: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least those rows of a table sorted by `column` that have one of the batch's values."""
+    return stored.where(overlaps(covering_ranges(batch, F.col(column)), column))

@@ -33,17 +33,10 @@ class FileFeed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.path, recursiveFileLookup=True)
 
-    def landed_rows(self) -> DataFrame:
-        """A batch view of the files landed so far, in which to look for the stream's hot keys."""
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.load(self.path, recursiveFileLookup=True)
-
 
 class StreamingJob(ABC):
     """A streaming query that keeps its progress and all of its outputs under `folder`."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -71,8 +64,7 @@ class StreamingJob(ABC):
     def _start(self, **trigger) -> StreamingQuery:
         return (
             self.stream()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/_checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/_checkpoint")
             .foreachBatch(self._take_batch)
             .trigger(**trigger)
             .start()

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.text import is_filled
-from cardsieve.functions.times import MINUTE, days_within, shifted, slot_start, utc_date
+from cardsieve.functions.times import MINUTE, days_reached, micros, slot_number, utc_date
 from cardsieve.operators.prefilter import selective_join
 from cardsieve.schemas import ADDRESS, CARD, PAIR, text_schema
 from cardsieve.sizes import fits_broadcast
+from cardsieve.sources.pruning import covering_ranges, overlaps
 from cardsieve.sources.stored_tables import DailyTable, KeyedTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
 
@@ -20,8 +21,8 @@ class CardTestingBursts(StreamingJob):
     """A table of the half-overlapping windows in which an address used at least `min_cards` cards.
 
     Counts are exact and no row is too late, so the cards seen in every window must be remembered
-    for good. They are kept in day folders, not in streaming state, and each batch reads only the
-    days that it falls into.
+    for good. They are kept not in streaming state but in day folders, sorted by time, and a batch
+    reads only the minutes of the windows that it falls into.
     """
 
     def __init__(
@@ -36,26 +37,30 @@ class CardTestingBursts(StreamingJob):
         self._min_cards = min_cards
         self._window = window
         self._slide = window / 2
-        sightings = f"{text_schema(*PAIR)}, slot timestamp, day date"
+        sightings = f"{text_schema(*PAIR)}, slot bigint, day date"
         bursts = f"{ADDRESS} string, window_start timestamp, cards bigint"
-        self._sightings = DailyTable(self.spark, f"{folder}/sightings", sightings, "day")
-        # The highest count wins, since a window at the edge of the days read is seen only in part.
+        self._sightings = DailyTable(
+            self.spark, f"{folder}/sightings", sightings, "day", sorted_by="slot"
+        )
+        # The highest count wins, as a window at the edge of the slots read is seen only in part.
         self._bursts = KeyedTable(
             self.spark, f"{folder}/bursts", bursts, _WINDOW_KEY, precedence=["cards"]
         )
 
     def stream(self) -> DataFrame:
         usable = is_filled(CARD) & is_filled(ADDRESS) & F.isnotnull("txn_time")
-        slot, day = slot_start("txn_time", self._slide), utc_date("txn_time")
+        slot, day = slot_number("txn_time", self._slide), utc_date("txn_time")
         rows = self._transactions.stream().where(usable)
         return rows.select(*PAIR, slot.alias("slot"), day.alias("day"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._sightings.append(batch.distinct(), batch_id)
-        days = days_within(self._sightings.last_written_days(), self._window)
-        nearby = self._in_windows(self._sightings.read_days(days))
+        fresh, days = self._sightings.read_last_written(), self._sightings.last_written_days()
+        days = days_reached(days, self._window) | days_reached(days, -self._window)
+        slots = [(first - 1, last + 1) for first, last in covering_ranges(fresh, F.col("slot"))]
+        nearby = self._in_windows(self._sightings.read_days(days).where(overlaps(slots, "slot")))
         counts = (
-            selective_join(nearby, self._windows_to_recount(nearby), _WINDOW_KEY, "semi")
+            selective_join(nearby, self._windows_to_recount(fresh, nearby), _WINDOW_KEY, "semi")
             .groupBy(*_WINDOW_KEY)
             .agg(F.count_distinct(CARD).alias("cards"))
         )
@@ -64,14 +69,14 @@ class CardTestingBursts(StreamingJob):
     def read(self) -> DataFrame:
         return self._bursts.read()
 
-    def _windows_to_recount(self, nearby: DataFrame) -> DataFrame:
+    def _windows_to_recount(self, fresh: DataFrame, nearby: DataFrame) -> DataFrame:
         """Those that a small batch fell into; after a large one, those with enough sightings."""
-        fresh = self._sightings.read_last_written()
         if fits_broadcast(fresh):
             return self._in_windows(fresh).select(*_WINDOW_KEY).distinct()
         return nearby.groupBy(*_WINDOW_KEY).count().where(F.col("count") >= self._min_cards)
 
     def _in_windows(self, sightings: DataFrame) -> DataFrame:
         """A slot is the second half of one window and the first half of the next."""
-        starts = F.array(shifted("slot", -self._slide), "slot")
+        slot, width = F.col("slot"), micros(self._slide)
+        starts = F.array(*(F.timestamp_micros(first * width) for first in (slot - 1, slot)))
         return sightings.select(*PAIR, F.explode(starts).alias("window_start"))

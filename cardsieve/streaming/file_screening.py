@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from cardsieve import schemas
 from cardsieve.functions.vendors import STANDARD_RULES, Rules
 from cardsieve.operators import privacy, screening, sifting
+from cardsieve.operators.prefilter import Lookup
 from cardsieve.sources import exports
 from cardsieve.sources.files import Folder
 from cardsieve.sources.scratch import materialize
@@ -20,15 +21,16 @@ class FileScreening(StreamingJob):
         self, files: FileFeed, watch_list: DataFrame, folder: str, rules: Rules = STANDARD_RULES
     ):
         super().__init__(files.spark, folder)
+        entries = sifting.entries_with_vendor(watch_list, rules)
         self._files = files
-        self._watch_list = watch_list
+        self._entries = Lookup.prepared(entries, schemas.PAIR)
         self._rules = rules
 
     def stream(self) -> DataFrame:
         return with_file_id(self._files.stream())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        sifted = materialize(sifting.sift(batch, self._watch_list, self._rules), "sifted")
+        sifted = materialize(sifting.sift_against(batch, self._entries, self._rules), "sifted")
         exports.write_parquet(sifting.malformed(sifted), self._batch_path("quarantine", batch_id))
         export = privacy.add_mask(screening.flagged_rows(sifting.matches(sifted)))
         exports.write_json_lines(export, self._batch_path("export", batch_id))

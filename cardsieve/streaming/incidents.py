@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import MINUTE, shifted, slot_number
 from cardsieve.operators import screening
 from cardsieve.schemas import CARD, PAIR
+from cardsieve.sources.pruning import covering_ranges, overlaps
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_tables import DELETED, KeyedTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
@@ -18,8 +19,9 @@ class FraudIncidents(StreamingJob):
 
     Spark's session windows would need a watermark, hold back open incidents and sort all rows of
     a busy card in one task. Here a batch is first reduced to one span per card and slot of
-    `max_pause`, and only those spans are merged with the card's stored incidents. No row is too
-    late, and a late one can join two incidents.
+    `max_pause`, and only those spans are merged with the card's stored incidents. These are sorted
+    by time, so a batch reads just the ones near its own slots. No row is too late, and a late one
+    can join two incidents.
     """
 
     def __init__(
@@ -31,18 +33,22 @@ class FraudIncidents(StreamingJob):
     ):
         super().__init__(transactions.spark, folder)
         self._transactions = transactions
-        self._watch_list = watch_list
+        self._entries = screening.prepare(watch_list)
         self._max_pause = max_pause
-        schema = f"{CARD} string, started_at timestamp, ended_at timestamp, txn_count bigint"
-        key = (CARD, "started_at")
-        self._incidents = KeyedTable(self.spark, f"{folder}/incidents", schema, key)
+        schema = (
+            f"{CARD} string, started_at timestamp, ended_at timestamp, txn_count bigint, "
+            "first_slot bigint, last_slot bigint"
+        )
+        self._incidents = KeyedTable(
+            self.spark, f"{folder}/incidents", schema, (CARD, "started_at"), sorted_by="first_slot"
+        )
 
     def stream(self) -> DataFrame:
         return self._transactions.stream().select(*PAIR, "txn_time").dropna()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spans = materialize(
-            screening.keep_listed(batch, self._watch_list)
+            self._entries.join(batch, "semi")
             .groupBy(CARD, slot_number("txn_time", self._max_pause).alias("slot"))
             .agg(
                 F.min("txn_time").alias("started_at"),
@@ -52,11 +58,21 @@ class FraudIncidents(StreamingJob):
             .drop("slot"),
             "spans",
         )
-        stored = self._incidents.read().join(spans, CARD, "semi")
-        self._incidents.upsert(merge_spans(stored, spans, self._max_pause), batch_id)
+        slots = covering_ranges(spans, slot_number("started_at", self._max_pause))
+        # An incident only ever grows, so if an old version of it is near, the current one is too.
+        near = self._incidents.read(overlaps(slots, *self._reach())).drop(*self._reach())
+        upserts = merge_spans(near.join(spans, CARD, "semi"), spans, self._max_pause)
+        self._incidents.upsert(upserts.withColumns(self._reach()), batch_id)
 
     def read(self) -> DataFrame:
-        return self._incidents.read()
+        return self._incidents.read().drop(*self._reach())
+
+    def _reach(self) -> dict[str, Column]:
+        """The first and last slot in which a new transaction could join an incident."""
+        return {
+            "first_slot": slot_number("started_at", self._max_pause) - 1,
+            "last_slot": slot_number("ended_at", self._max_pause) + 1,
+        }
 
 
 def merge_spans(stored: DataFrame, spans: DataFrame, max_pause: timedelta) -> DataFrame:

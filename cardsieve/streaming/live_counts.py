@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import HOUR, is_late, slot_start
 from cardsieve.operators import reports, screening
+from cardsieve.schemas import TRANSACTION_FIELDS
 from cardsieve.sources import exports
 from cardsieve.sources.stored_tables import StoredTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
@@ -13,26 +14,24 @@ from cardsieve.streaming.base import FileFeed, StreamingJob
 class RunningReports(StreamingJob):
     """The flagged total and the counts by state and by vendor.
 
-    The streaming state is one number per state and vendor, so no row is ever too late.
+    Each batch is joined on its own, with its own hot keys, and added to the stored counts. So no
+    row is ever too late.
     """
 
-    output_mode = "complete"
-
     def __init__(self, transactions: FileFeed, watch_list: DataFrame, folder: str):
         super().__init__(transactions.spark, folder)
         self._transactions = transactions
-        self._watch_list = watch_list
+        self._entries = screening.prepare(watch_list)
         self._reports = StoredTable(self.spark, f"{folder}/reports", reports.SUMMARY_SCHEMA)
         if not self._reports.exists():
             self._reports.replace(reports.empty_summary(self.spark))
 
     def stream(self) -> DataFrame:
-        sanitized = screening.sanitize(self._transactions.stream())
-        matches = screening.match(sanitized, self._watch_list, self._transactions.landed_rows())
-        return matches.groupBy(*reports.REPORT_GROUPS).agg(F.sum("entries").alias("entries"))
+        return screening.sanitize(self._transactions.stream().select(*TRANSACTION_FIELDS))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._reports.replace(reports.summary(batch))
+        matches = self._entries.join(batch)
+        self._reports.replace(reports.add_to_summary(self._reports.read(), matches), batch_id)
 
     def read(self) -> DataFrame:
         return self._reports.read()
@@ -51,7 +50,7 @@ class HourlyHitCounts(StreamingJob):
     def __init__(self, transactions: FileFeed, watch_list: DataFrame, folder: str):
         super().__init__(transactions.spark, folder)
         self._transactions = transactions
-        self._watch_list = watch_list
+        self._entries = screening.prepare(watch_list)
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         schema = f"hour_start timestamp, vendor string, {counts}"
         self._counts = StoredTable(self.spark, f"{folder}/counts", schema)
@@ -62,11 +61,11 @@ class HourlyHitCounts(StreamingJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         late = is_late("txn_time", "received_at")
         exports.write_parquet(batch.where(late), self._batch_path("late", batch_id))
-        additions = screening.mark_listed(batch, self._watch_list).select(
+        additions = self._entries.join(batch, "left").select(
             slot_start("txn_time", HOUR).alias("hour_start"),
             "vendor",
             (~late).cast("bigint").alias("txn_count"),
-            (~late & F.col("listed")).cast("bigint").alias("listed_count"),
+            (~late & F.isnotnull("entries")).cast("bigint").alias("listed_count"),
             late.cast("bigint").alias("late_count"),
         )
         sums = (F.sum(name).alias(name) for name in self._COUNTS)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from cardsieve.plans.watch_list_store import ChangingWatchList
 from cardsieve.streaming.base import FileFeed, StreamingJob
 
-BATCHES_BETWEEN_REWRITES = 16
+BATCHES_BETWEEN_REWRITES = 12
 
 
 class WatchListUpserts(StreamingJob):

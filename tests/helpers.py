@@ -1,8 +1,10 @@
 """Ways to compare results, shared by the tests."""
 
+import json
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -50,11 +52,38 @@ def plan_of(result: DataFrame) -> str:
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
-    before = {key: spark.conf.get(key) for key in changed}
+    before = {key: spark.conf.get(key, None) for key in changed}
     try:
         for key, value in changed.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Write an event log into a new folder; afterwards, the list holds each task's metrics."""
+    jvm, context, metrics = spark._jvm, spark.sparkContext._jsc.sc(), []
+    plain = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        plain.set(f"spark.eventLog.{option}", "false")
+    folder.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield metrics
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "log").open(encoding="utf-8") as lines:
+        metrics += (json.loads(line)["Task Metrics"] for line in lines if '"Task Metrics"' in line)

@@ -70,7 +70,10 @@ def test_correction_moves_a_payment_and_leaves_other_days_alone(spark, tmp_path)
         table.upsert(spark.createDataFrame(batch, schemas.CARD_TRANSACTIONS))
     days = {txn_id: str(day) for txn_id, day in rows(table.read().select("txn_id", "txn_date"))}
     assert table.read().count() == 2 and days == {1: "2025-03-10", 2: "2025-03-09"}
-    assert len(list(tmp_path.glob("txn_date=2025-03-09/*"))) == 1
+    assert len(list(tmp_path.glob("_versions/txn_date=2025-03-09/*"))) == 1
+    for reader in (spark.read, spark.read.schema(schemas.CARD_TRANSACTIONS)):
+        with pytest.raises(Exception, match="READ_THROUGH_THE_JOURNAL"):
+            reader.parquet(str(tmp_path)).collect()
 
 
 def test_changes_merge_in_any_order_and_twice(spark, tables, awkward, tmp_path, fail_commit):

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators import parsing, screening, sifting
 from cardsieve.operators.periods import join_periods
-from cardsieve.operators.prefilter import SUSPECT, mark_suspects, selective_join
+from cardsieve.operators.prefilter import (
+    ALLOWANCE_SETTING,
+    SUSPECT,
+    KeyFilter,
+    Lookup,
+    selective_join,
+)
 from cardsieve.queries import sql
 from cardsieve.queries.catalog import all_queries
 from cardsieve.sources.tables import Tables
@@ -19,7 +25,7 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 @pytest.fixture
 def only_summaries_fit(spark, as_if_huge):
-    """A broadcast limit that no table meets, but the summary of a short one does."""
+    """A broadcast limit that no table meets, while summaries have their usual allowance."""
     with settings(spark, {BROADCAST_LIMIT: "300"}):
         yield
 
@@ -36,23 +42,39 @@ def test_prefiltered_join_equals_plain_join(spark, only_summaries_fit, how):
     facts = spark.range(30_000).withColumn("key", key)
     lookup = spark.createDataFrame([(7, 1), (7, 2), (4, 3), (None, 4), (5, 5)], "key long, v int")
     joined = selective_join(facts, lookup, ["key"], how)
-    assert "word_no" in plan_of(joined) and "_salt" in plan_of(joined)
+    assert "row_no" in plan_of(joined) and "_salt" in plan_of(joined)
     assert bag(joined) == bag(facts.join(lookup, ["key"], how))
 
 
 def test_suspects_are_few_and_found_without_moving_the_facts(spark, only_summaries_fit):
     facts = spark.range(100_000, numPartitions=5).withColumn("home", F.spark_partition_id())
-    suspects = mark_suspects(facts, spark.range(100), ["id"]).where(SUSPECT)
+    suspects = Lookup.of(spark.range(100), ["id"]).mark_suspects(facts).where(SUSPECT)
     assert 100 <= suspects.count() < 500
     assert suspects.withColumn("now", F.spark_partition_id()).where("now != home").isEmpty()
 
 
 def test_summary_beyond_its_allowance_is_not_broadcast(spark, only_summaries_fit):
-    joined = selective_join(spark.range(1_000_000), spark.range(5_000), ["id"])
+    with settings(spark, {ALLOWANCE_SETTING: str(2**20 + 4000)}):
+        joined = selective_join(spark.range(1_000_000), spark.range(5_000), ["id"])
     assert "Broadcast" not in plan_of(joined)
     assert joined.count() == 5_000
 
 
+@pytest.mark.parametrize("keys, passing_share", [(972_000, 0.006), (3_800_000, 0.18)])
+def test_largest_summary_takes_no_more_than_its_allowance(spark, keys, passing_share):
+    # This allowance holds a few rows more than fit a buffer of 2 MiB, which is the worst case.
+    allowance = 2**20 + 3800 * 1200
+    with settings(spark, {ALLOWANCE_SETTING: str(allowance)}):
+        summary = KeyFilter.build_for_broadcast(spark.range(keys), ["id"])
+        suspects = summary.keep_suspects(spark.range(keys - 50_000, keys + 50_000))
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            assert 50_000 <= len(suspects.collect()) < 50_000 * (1 + passing_share)
+    step = suspects._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "BroadcastExchange":
+        step = step.children().last()
+    assert allowance / 2 < step.metrics().apply("dataSize").value() <= allowance
+
+
 @pytest.mark.parametrize(
     "name",
     [

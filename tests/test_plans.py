@@ -43,6 +43,18 @@ def test_small_lookup_tables_leave_transactions_in_place(spark, sample_dir, quer
     assert "BroadcastHashJoin" in steps and "Exchange" not in steps
 
 
+@pytest.mark.parametrize("report", ["total", "by state", "tiers"])
+def test_reports_shuffle_counts_and_never_single_transactions(spark, tables, as_if_huge, report):
+    sanitized = screening.sanitize(tables.transactions)
+    result = {
+        "total": lambda: reporting.flagged_total(spark, tables.folder),
+        "by state": lambda: screening.count_matches(sanitized, tables.watch_list, "state"),
+        "tiers": lambda: reporting.partial_match_tiers(spark, tables.folder),
+    }[report]()
+    before_first_shuffle = steps_after_first_scan(plan_of(result)).rpartition("Exchange")[2]
+    assert "partial_count" in before_first_shuffle and "Join" not in before_first_shuffle
+
+
 def test_line_is_not_cut_anew_for_every_prefix(tables):
     def cuts(prefix_count: int) -> int:
         rules = {"house": [str(number) for number in range(prefix_count)]}
@@ -62,5 +74,5 @@ def test_hot_state_is_written_by_many_tasks_and_a_rare_one_by_few(spark, tmp_pat
     state = F.when(F.col("id") % 1000 == 0, "AA").otherwise("BB").alias("state")
     flagged = spark.range(80_000, numPartitions=16).select(F.lit("visa").alias("vendor"), state)
     exports.write_parquet_by_state(flagged, str(tmp_path / "export"))
-    assert len(list(tmp_path.glob("export/state=AA/*.parquet"))) == 1
-    assert len(list(tmp_path.glob("export/state=BB/*.parquet"))) == 8
+    assert len(list(tmp_path.glob("export/state_folder=AA/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("export/state_folder=BB/*.parquet"))) == 8

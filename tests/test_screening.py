@@ -57,7 +57,8 @@ def test_listed_and_cleared_rows_make_up_the_whole(sanitized, watch_list):
 
 
 def test_reports_trust_the_given_vendor_and_add_up(sanitized, watch_list):
-    assert set(rows(reports.summary(screening.match(sanitized, watch_list)))) == {
+    matches = screening.match(sanitized, watch_list)
+    assert set(rows(reports.add_to_summary(reports.empty_summary(spark), matches))) == {
         ("total", None, 5),
         ("state", "AZ", 4),
         ("state", "TN", 1),
@@ -88,10 +89,15 @@ def test_tokenized_export_holds_no_clear_number(spark, awkward_dir, tmp_path):
         (hmac.new(key, card.encode(), hashlib.sha256).hexdigest(), mask, *rest)
         for card, *rest, mask in rows(run_sql(sql.statement("export_json_lines"), awkward_dir))
     ]
-    result = outputs.tokenized_export(spark, awkward_dir, str(tmp_path / "tokens"), key)
+    result = outputs.tokenized_export(spark, awkward_dir, str(tmp_path / "tokens"), key=key)
     assert bag(result) == bag(spark.read.parquet(str(tmp_path / "tokens"))) == bag(expected)
 
 
+def test_tokenized_export_has_no_default_key(spark, awkward_dir):
+    with pytest.raises(TypeError, match="key"):
+        outputs.tokenized_export(spark, awkward_dir)
+
+
 def test_quarantine_holds_each_failing_row_once(spark, awkward, awkward_dir, tmp_path):
     report = intake.transaction_quality_checks(spark, awkward_dir, str(tmp_path / "failing"))
     quarantined = rows(spark.read.parquet(str(tmp_path / "failing")))

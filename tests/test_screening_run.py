@@ -8,8 +8,11 @@ import pytest
 from cardsieve import cli
 from cardsieve.operators.parsing import MalformedLineError
 from cardsieve.plans.screening_run import RunOutputs, run_screening
-from cardsieve.plans.watch_list_store import refresh_watch_list, stored_watch_list
+from cardsieve.plans.watch_list_store import open_watch_list, refresh_watch_list, stored_watch_list
 from cardsieve.sources.database import DatabaseTable, embedded_database_url
+from cardsieve.streaming.base import FileFeed
+from cardsieve.streaming.file_screening import FileScreening
+from tests.awkward_tables import START, write_file
 from tests.helpers import bag, rows
 
 VISA, AMEX, UNKNOWN = "4000000000000002", "340000000000009", "5300000000000006"
@@ -64,7 +67,7 @@ def test_run_writes_every_output_and_quarantines_the_rest(spark, places):
     )
 
 
-@pytest.mark.parametrize("commit, steps_left", [(2, 8), (4, 7), (7, 4), (10, 1)])
+@pytest.mark.parametrize("commit, steps_left", [(2, 8), (4, 7), (5, 6), (7, 4), (10, 1)])
 def test_stopped_run_goes_on_where_it_stopped(spark, places, fail_commit, commit, steps_left):
     fail_commit(commit)
     with pytest.raises(OSError):
@@ -86,6 +89,44 @@ def test_changed_input_replaces_all_outputs_of_a_stopped_run(spark, places, fail
     assert rows(outputs.json_export()) == []
 
 
+def test_files_in_subfolders_are_read_like_any_other(spark, places, tmp_path):
+    for nested in ("transactions/day=2/late/tuesday.csv.gz", "delivery/2025-03-04/second"):
+        source, *_, name = nested.split("/")
+        (tmp_path / nested).parent.mkdir(parents=True)
+        (tmp_path / source / name).rename(tmp_path / nested)
+    outputs = run_screening(spark, *places)
+    assert_complete(outputs)
+    assert list(tmp_path.glob("output/_progress/**/*.parquet")) == []
+
+    watch_list = open_watch_list(spark, outputs.path("watch_list"))
+    job = FileScreening(FileFeed.of_text(spark, places[0]), watch_list, str(tmp_path / "job"))
+    job.catch_up()
+    assert bag(job.read()) == bag(EXPORT)
+
+
+def test_delivery_without_a_readable_file_raises_and_keeps_the_list(spark, places, tmp_path):
+    table, quarantine = stored_watch_list(spark, str(tmp_path / "list")), str(tmp_path / "rejects")
+    refresh_watch_list(table, places[1], quarantine)
+    (tmp_path / "next" / "empty").mkdir(parents=True)
+    (tmp_path / "next" / ".uploading").write_text(f"credit_card_number,ipv4\n{VISA},x\n")
+    with pytest.raises(FileNotFoundError):
+        refresh_watch_list(table, str(tmp_path / "next"), quarantine)
+    assert bag(table.read()) == bag(ENTRIES)
+
+
+def test_stream_screens_against_the_current_stored_list_only(spark, places, tmp_path):
+    cli.main(["screen", *places])
+    for name, entries in {"first": f"{VISA},10.0.0.1\n", "second": ""}.items():
+        (tmp_path / "delivery" / name).write_text(f"credit_card_number,ipv4\n{entries}")
+    cli.main(["screen", *places])
+
+    payments = [(1, VISA, "10.0.0.1", "AZ", START, START), (2, AMEX, "", "AZ", START, START)]
+    write_file(tmp_path / "feed" / "0.parquet", "card_transactions", payments)
+    folders = [str(tmp_path / name) for name in ("feed", "output/watch_list", "job", "result")]
+    cli.main(["stream", "running_reports", *folders[:3], "--result", folders[3]])
+    assert ("total", None, 1) in rows(spark.read.parquet(folders[3]))
+
+
 def test_strict_run_fails_without_showing_the_line(spark, places):
     with pytest.raises(MalformedLineError) as failure:
         run_screening(spark, *places, strict=True)

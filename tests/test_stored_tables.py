@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from cardsieve.sources import pruning, stored_tables
 from cardsieve.sources.files import Folder, Journal
 from cardsieve.sources.stored_tables import DELETED, DailyTable, KeyedTable, StoredTable
 from tests.helpers import bag, rows
@@ -53,8 +54,29 @@ def test_days_are_replaced_one_by_one(spark, tmp_path):
     assert rows(table.read_days([first])) == []
 
 
-@pytest.mark.parametrize("max_pending", [0, 2])
-def test_upserts_behave_like_a_dictionary(spark, tmp_path, max_pending):
+def test_appended_folders_are_merged_day_by_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "FOLDERS_PER_MERGE", 2)
+    schema = "id int, day date"
+    table = DailyTable(spark, str(tmp_path), schema, "day")
+    content = [(number, date(2025, 3, 2 if number else 1)) for number in range(10)]
+    for row in content:
+        table.append(spark.createDataFrame([row], schema))
+    assert sorted(rows(table.read())) == content and len(table.folders()) == 3
+    assert rows(table.read_last_written()) == content[-1:]
+
+
+@pytest.mark.parametrize("limit, ranges", [(9, [(-9, -9), (1, 5), (90, 91)]), (3, [(-9, 91)])])
+def test_covering_ranges_leave_out_the_widest_gaps(spark, monkeypatch, limit, ranges):
+    monkeypatch.setattr(pruning, "MAX_RANGES", 3)
+    monkeypatch.setattr(pruning, "MAX_VALUES", limit)
+    values = spark.createDataFrame([(n,) for n in (1, 2, 2, 5, 90, 91, -9, None)], "n bigint")
+    assert pruning.covering_ranges(values, values.n) == ranges
+    assert values.where(pruning.overlaps(ranges, "n")).count() == 7
+
+
+@pytest.mark.parametrize("max_pending", [0, 2, None])
+def test_upserts_behave_like_a_dictionary(spark, tmp_path, monkeypatch, max_pending):
+    monkeypatch.setattr(stored_tables, "FOLDERS_PER_MERGE", 3)
     table = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], max_pending=max_pending)
     dice, expected = random.Random(1), {}
     for step in range(7):

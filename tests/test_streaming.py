@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from cardsieve import cli, schemas
 from cardsieve.functions.vendors import STANDARD_RULES
+from cardsieve.plans.watch_list_store import open_watch_list
 from cardsieve.sources.tables import Tables
 from cardsieve.streaming.alerts import DeduplicatedAlerts, RetroactiveAlerts
 from cardsieve.streaming.base import FileFeed, StreamingJob
@@ -22,7 +23,7 @@ from cardsieve.streaming.incidents import FraudIncidents
 from cardsieve.streaming.live_counts import HourlyHitCounts, RunningReports
 from cardsieve.streaming.watch_list_upserts import WatchListUpserts
 from tests.awkward_tables import HOT_PAIR, START, write_file
-from tests.helpers import bag, rows
+from tests.helpers import bag, rows, settings, task_metrics
 
 FILES = 3
 MIDNIGHT = START + timedelta(hours=2)
@@ -176,6 +177,8 @@ def test_watch_list_upserts(awkward, feed, watch_list, entries, folder, run_with
             states[card, address] = (kind == "add", status if kind == "add" else None, change_id)
     job = WatchListUpserts(feed("watch_list_changes"), watch_list, folder)
     assert run_with_crashes(job) == bag([(*pair, *state) for pair, state in states.items()])
+    stored = open_watch_list(job.spark, f"{folder}/watch_list").select(*schemas.PAIR)
+    assert bag(stored) == bag([pair for pair, state in states.items() if state[0]])
 
 
 def test_retroactive_alerts(awkward, feed, folder, run_with_crashes):
@@ -248,6 +251,64 @@ def test_late_row_joins_two_incidents_while_the_query_runs(land, watch_list, fol
     assert rows(job.read()) == [(HOT_PAIR[0], START, START + timedelta(hours=1), 3)]
 
 
+def busy_day(first_id: int, count: int, cards: int) -> list[tuple]:
+    """Payments two seconds apart, by the cards in turn; five in a row share an address."""
+    return [
+        (n, f"4{n % cards}", f"{n % cards // 5}", "AA", MIDNIGHT + timedelta(0, 2 * n), START)
+        for n in range(first_id, first_id + count)
+    ]
+
+
+@pytest.mark.parametrize("name", ["deduplicated", "retroactive", "bursts", "incidents"])
+def test_small_batch_reads_little_of_a_long_history(spark, land, folder, tmp_path, name):
+    def reports(*numbers: int) -> list[tuple]:
+        changed_at = START + timedelta(2)
+        return [(n, "add", f"4{n}", f"{n // 5}", None, changed_at, START) for n in numbers]
+
+    history = 40_000
+    cards = 2 * history if name == "retroactive" else 1000
+    payments = land("card_transactions", busy_day(10, history, cards))
+    changes = land("watch_list_changes", reports(*range(10, history, 2)))
+    listed = spark.range(cards).selectExpr("concat('4', id)", "string(id div 5)")
+    listed = listed.toDF(*schemas.PAIR)
+    job = {
+        "deduplicated": lambda: DeduplicatedAlerts(payments, listed, folder),
+        "retroactive": lambda: RetroactiveAlerts(payments, changes, folder),
+        "bursts": lambda: CardTestingBursts(payments, folder),
+        "incidents": lambda: FraudIncidents(payments, listed, folder),
+    }[name]()
+    job.catch_up()
+    before = job.read().count()
+
+    land("card_transactions", busy_day(0, 5, cards) + busy_day(history + 10, 5, cards))
+    land("watch_list_changes", reports(1, 20_001))
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        job.catch_up()
+    assert 10 <= sum(task["Input Metrics"]["Records Read"] for task in tasks) < history / 5
+    assert job.read().count() - before == {"retroactive": 2, "bursts": 4}.get(name, 10)
+
+
+@pytest.mark.parametrize("kind", [RunningReports, DeduplicatedAlerts])
+def test_pair_that_turns_hot_later_is_spread(spark, watch_list, folder, tmp_path, as_if_huge, kind):
+    (tmp_path / "feed").mkdir()
+    for file in range(8):
+        payments = [(file * 500 + n, *HOT_PAIR, "AA", START, START) for n in range(500)]
+        write_file(tmp_path / "wave" / f"{file}.parquet", "card_transactions", payments)
+    feed = FileFeed(spark, str(tmp_path / "feed"), schemas.CARD_TRANSACTIONS)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        query = kind(feed, watch_list, folder).start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        with task_metrics(spark, tmp_path / "events") as tasks:
+            (tmp_path / "wave").rename(tmp_path / "feed" / "wave")
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    joins = (task for task in tasks if task["Shuffle Write Metrics"]["Shuffle Records Written"])
+    assert 500 <= max(task["Shuffle Read Metrics"]["Total Records Read"] for task in joins) < 2000
+
+
 def test_file_that_lands_with_an_old_date_is_not_skipped(land, watch_list, folder):
     files = land("card_transactions", [(1, *HOT_PAIR, "AA", START, START)])
     job = DeduplicatedAlerts(files, watch_list, folder)
