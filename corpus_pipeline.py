@@ -20,6 +20,7 @@ from cardsieve.llm.queries import read_table, toxicity_lexicon
 from cardsieve.llm.sanitization import sanitize
 from cardsieve.llm.tasks import store
 from cardsieve.llm.toxicity import drop_toxic
+from cardsieve.sources.scratch import dropping_working_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, and return what the last has written."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        written = store(stage(spark, docs, sf_dir), name)
+        with dropping_working_tables():
+            written = store(stage(spark, docs, sf_dir), name).keep()
         if previous:
             previous.drop()
         docs, previous = written.rows, written
