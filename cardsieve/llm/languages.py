@@ -6,6 +6,8 @@ dialects and scripts. A text too far from its nearest centroid is of no known la
 """
 
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import CharacterTable, code_points, is_word_character, run_starts
 from cardsieve.llm.documents import annotate, readable_text
-from cardsieve.llm.tasks import map_blocks, whole_groups
+from cardsieve.llm.tasks import map_blocks
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -93,16 +95,11 @@ def learn_languages(
     idf = _inverse_frequencies(labelled)
 
     def cluster(blocks):
-        for block in whole_groups(blocks, "number"):
-            starts = np.flatnonzero(run_starts(block["number"].to_numpy())).tolist()
-            for start, end in zip(starts, [*starts[1:], len(block)]):
-                vectors = [_vector(text.as_py(), idf) for text in block["text"][start:end]]
-                centroids, min_cosines = _spherical_kmeans(vectors, centroids_per_language)
-                yield {
-                    "lang": [block["lang"][start].as_py()] * len(centroids),
-                    "centroid": list(centroids),
-                    "min_cosine": min_cosines,
-                }
+        examples = (example for block in blocks for example in block.to_pylist())
+        for lang, own in groupby(examples, itemgetter("lang")):
+            vectors = [_vector(example["text"], idf) for example in own]
+            centroids, cosines = _spherical_kmeans(vectors, centroids_per_language)
+            yield {"lang": [lang] * len(cosines), "centroid": [*centroids], "min_cosine": cosines}
 
     # Each language is thinned to twice its quota before any text is shuffled.
     quota = 2.0 * max_examples_per_language

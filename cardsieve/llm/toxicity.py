@@ -19,7 +19,7 @@ STEM_LENGTHS = range(3, 9)
 MIN_EXAMPLES = 2
 MIN_RATE_RATIO = 5
 
-_LASSO, _RIDGE, _STEPS = 0.1, 0.01, 3000
+_LASSO, _RIDGE, _STEPS = 0.03, 0.003, 3000
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, column: str = "toxicity") -> DataFrame:
@@ -132,7 +132,13 @@ def _candidates(examples: DataFrame, sizes: Counter, limit: int) -> list[str]:
     excess = F.col("toxic_rate") - MIN_RATE_RATIO * F.col("clean_rate")
     telling = _contrast(rates, sizes).where(F.col("toxic_examples") >= MIN_EXAMPLES)
     best = telling.where(excess > 0).orderBy(F.desc(excess), "term").take(limit)
-    return [row.term for row in best]
+    # A stem that covers no more toxic words than a longer entry would only add false alarms.
+    extended = {
+        (f"{row.term[:length]}*", row.toxic_rate)
+        for row in best
+        for length in range(len(row.term) + (-1 if row.term.endswith("*") else 1))
+    }
+    return [row.term for row in best if (row.term, row.toxic_rate) not in extended]
 
 
 def _harmless_words(examples: DataFrame, sizes: Counter, lexicon: Lexicon, limit: int) -> list[str]:
