@@ -13,6 +13,7 @@ _FIRST, _SECOND, _GOLDEN = np.array(
     [0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15], np.uint64
 )
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_WHOLE = slice(None)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -58,18 +59,19 @@ class Bytes:
     """A block of texts as one sequence of bytes, in which `offsets` part the texts."""
 
     def __init__(self, texts: pa.Array):
-        self._data, self.offsets = byte_view(texts)
+        data, self.offsets = byte_view(texts)
+        self._data = data.tobytes()
 
-    def gram_hashes(self, width: int) -> np.ndarray:
-        """A hash of the `width` bytes from each position on, even if they span two texts."""
+    def gram_hashes(self, width: int, part: slice = _WHOLE) -> np.ndarray:
+        """A hash of each run of `width` bytes in `part`, even if it spans two texts."""
+        data = np.frombuffer(self._data, np.uint8)[part]
         if width <= 8:
-            return window_hashes(self._data.astype(np.uint64), width)
-        return window_hashes(eight_grams(self._data)[:-7].copy(), width, covered=8)
+            return window_hashes(data.astype(np.uint64), width)
+        return window_hashes(eight_grams(data)[:-7].copy(), width, covered=8)
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The given ranges of the sequence."""
-        data = self._data.tobytes()
-        return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        return [self._data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
 class Words:
@@ -88,12 +90,12 @@ class Words:
         self._ends = np.flatnonzero(edges & inside[:-1])
         self.offsets = np.searchsorted(self._starts, text_offsets)
 
-    def gram_hashes(self, width: int) -> np.ndarray:
-        """A hash of the `width` words from each position on, even if they span two texts."""
-        data = np.frombuffer(self._spaced, np.uint8)
-        return window_hashes(span_hashes(data, self._starts, self._ends - self._starts), width)
+    def gram_hashes(self, width: int, part: slice = _WHOLE) -> np.ndarray:
+        """A hash of each run of `width` words in `part`, even if it spans two texts."""
+        data, starts = np.frombuffer(self._spaced, np.uint8), self._starts[part]
+        return window_hashes(span_hashes(data, starts, self._ends[part] - starts), width)
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        """The given non-empty ranges of the sequence, with one space between words."""
+        """The given non-empty ranges, each within one text, with one space between words."""
         bounds = zip(self._starts[starts].tolist(), self._ends[ends - 1].tolist())
         return [b" ".join(self._spaced[start:end].split()) for start, end in bounds]

@@ -6,6 +6,7 @@ dialects and scripts. A text too far from its nearest centroid is of no known la
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,6 +31,7 @@ REJECTION_SLACK = 0.6
 
 Vector = tuple[np.ndarray, np.ndarray]
 
+_CHARACTERS_AT_ONCE = 1 << 18
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _is_letter = CharacterTable(str.isalpha, np.uint8)
@@ -131,13 +133,21 @@ def _gram_counts(text: str) -> Vector:
     if not _is_letter(codes).any():
         return np.empty(0, np.intp), np.empty(0, np.intp)
     codes = codes[(codes != _SPACE) | run_starts(codes)]
+    starts = range(0, len(codes), _CHARACTERS_AT_ONCE)
+    counts = reduce(np.add, (_count_from(codes[start:]) for start in starts))
+    features = np.flatnonzero(counts > 0)
+    return features, counts[features]
+
+
+def _count_from(codes: np.ndarray) -> np.ndarray:
+    """Count the n-grams that start in the first `_CHARACTERS_AT_ONCE` characters."""
+    codes = codes[: _CHARACTERS_AT_ONCE + LONGEST_GRAM]
     grams = [codes * _MULTIPLIER]
     for length in range(1, LONGEST_GRAM):
         shorter = grams[-1][:-1]
         grams.append(((shorter ^ (shorter >> 15)) + codes[length:]) * _MULTIPLIER)
-    counts = np.bincount(np.concatenate(grams) >> (32 - FEATURE_BITS))
-    features = np.flatnonzero(counts > 0)
-    return features, counts[features]
+    hashes = np.concatenate([gram[:_CHARACTERS_AT_ONCE] for gram in grams])
+    return np.bincount(hashes >> (32 - FEATURE_BITS), minlength=FEATURES)
 
 
 def _vector(text: str, idf: np.ndarray) -> Vector:

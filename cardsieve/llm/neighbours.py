@@ -156,8 +156,10 @@ def _ask_every_shard(index: DataFrame, queries: DataFrame, count: int, prepare)
         numbered = copied.withColumn("task", F.col("shard") * n_blocks + F.col("block"))
         return numbered.drop("shard", "block").repartitionById(n_shards * n_blocks, "task")
 
-    meetings = to_each(index, "block", n_blocks).join(
-        to_each(blocks, "shard", n_shards).hint("merge"), ["task", "dimensions"]
+    meetings = (
+        to_each(index, "block", n_blocks)
+        .join(to_each(blocks.drop("dimensions"), "shard", n_shards).hint("merge"), "task")
+        .where(F.size("queries") == F.size("query_ids") * F.col("dimensions"))
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

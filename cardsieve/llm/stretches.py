@@ -16,7 +16,7 @@ Hashes only decide where text goes; what is removed is decided on the text itsel
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ SPANS = "array<struct<start: int, end: int>>"
 MIN_BUCKET_LIMIT = 256
 MAX_BUCKET_LIMIT = 8192
 REMEMBERED_KEYS = 200_000
+WINDOWS_AT_ONCE = 1 << 19
 
 # Takes whole buckets of distinct stretches (KEY, `start`, `text`, and `copied` if the same stretch
 # occurs again later). Returns the ranges to remove: row numbers, and starts and ends in those rows.
@@ -117,11 +118,10 @@ def _shared_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
         sightings = _Sightings()
         for block in blocks:
             units = windows.units(block["text"])
-            rows, starts, ends, anchors = _anchor_runs(units, windows, windows.gram_lengths[0])
-            known = sightings.seen_twice(anchors.tolist())
-            yield _without_text(_spans(block, *_merge(rows[known], starts[known], ends[known])))
-            unknown = _spans(block, rows[~known], starts[~known], ends[~known])
-            yield {**unknown, "anchor": anchors[~known]}
+            for runs, anchors in _anchor_runs(units, windows, windows.gram_lengths[0]):
+                known = sightings.seen_twice(anchors.tolist())
+                yield _without_text(_spans(block, *_merge(*runs[:, known])))
+                yield {**_spans(block, *runs[:, ~known]), "anchor": anchors[~known]}
 
     # The order makes a task that runs again hold back the very same rows.
     addresses = map_blocks(texts.sortWithinPartitions(KEY), _ANCHOR_FIELDS, anchor_addresses)
@@ -189,27 +189,37 @@ def _gather(spans: DataFrame) -> DataFrame:
     return spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def _anchor_runs(units: Bytes | Words, windows: Windows, gram: int) -> tuple[np.ndarray, ...]:
-    """Each stretch's row, start and end in that row, and anchor.
+def _anchor_runs(
+    units: Bytes | Words, windows: Windows, gram: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The stretches, a bounded number at a time: their rows, starts and ends, and their anchors.
 
     A run ends where an occurrence of its anchor drops out, so no two of its windows are equal.
     """
-    grams = minima = units.gram_hashes(gram)
-    covered, reach = 1, windows.length - gram + 1
-    while covered < reach:
-        step = min(covered, reach - covered)
-        minima = np.minimum(minima[:-step], minima[step:])
+    offsets, overhang = units.offsets, windows.length - 1
+    no_room = np.maximum(offsets[1:] - overhang, offsets[:-1])
+    for first in range(0, offsets[-1], WINDOWS_AT_ONCE):
+        end = first + WINDOWS_AT_ONCE
+        grams = units.gram_hashes(gram, slice(first, end + overhang))
+        minima = _sliding_minima(grams, windows.length - gram + 1)
+        changes = run_starts(minima)
+        changes[1:] |= (grams[: len(minima)] == minima)[:-1]
+
+        cuts = np.concatenate([first + np.flatnonzero(changes), offsets, no_room])
+        cuts = distinct(cuts.clip(first, end))
+        rows = owner_of(offsets, cuts[:-1])
+        inside = cuts[:-1] < no_room[rows]
+        runs = np.stack([rows, cuts[:-1] - offsets[rows], cuts[1:] + overhang - offsets[rows]])
+        yield runs[:, inside], minima[cuts[:-1][inside] - first].view(np.int64)
+
+
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
         covered += step
-    changes = run_starts(minima)
-    changes[1:] |= (grams[: len(minima)] == minima)[:-1]
-
-    offsets = units.offsets
-    no_room = np.maximum(offsets[1:] - windows.length + 1, offsets[:-1])
-    cuts = distinct(np.concatenate([np.flatnonzero(changes), offsets, no_room]))
-    rows = owner_of(offsets, cuts[:-1])
-    inside = cuts[:-1] < no_room[rows]
-    rows, firsts, ends = rows[inside], cuts[:-1][inside], cuts[1:][inside] + windows.length - 1
-    return rows, firsts - offsets[rows], ends - offsets[rows], minima[firsts].view(np.int64)
+    return values
 
 
 def _excerpt_spans(block: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
@@ -224,20 +234,13 @@ def _cut(blocks: Iterable[pa.RecordBatch], windows: Windows, gram: int) -> Itera
     sightings = _Sightings()
     for block in blocks:
         units = windows.units(block["text"])
-        runs = _anchor_runs(units, windows, gram)
-        # A periodic text has a stretch for every period, so excerpts are made a batch at a time.
-        for first in range(0, len(runs[0]), MAX_BUCKET_LIMIT):
-            rows, starts, ends, anchors = (run[first : first + MAX_BUCKET_LIMIT] for run in runs)
-            texts = units.excerpts(units.offsets[rows] + starts, units.offsets[rows] + ends)
+        for runs, anchors in _anchor_runs(units, windows, gram):
+            texts = units.excerpts(*(runs[1:] + units.offsets[runs[0]]))
             copy = sightings.seen_twice(texts)
-            skipped = block["start"].to_numpy()[rows]
-            starts, ends = skipped + starts, skipped + ends
-            yield _without_text(_spans(block, *_merge(rows[copy], starts[copy], ends[copy])))
-            yield {
-                **_spans(block, rows[~copy], starts[~copy], ends[~copy]),
-                "anchor": anchors[~copy],
-                "text": pa.array(texts).filter(~copy),
-            }
+            runs[1:] += block["start"].to_numpy()[runs[0]]
+            yield _without_text(_spans(block, *_merge(*runs[:, copy])))
+            originals = {"anchor": anchors[~copy], "text": list(compress(texts, ~copy))}
+            yield _spans(block, *runs[:, ~copy]) | originals
 
 
 def _spans(block: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:

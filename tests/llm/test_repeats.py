@@ -70,6 +70,14 @@ def test_crowded_buckets_are_split_without_loss(spark, docs, as_if_huge, monkeyp
     assert buckets.agg(F.count_distinct("text").alias("size")).where("size > 5").isEmpty()
 
 
+def test_repeats_are_found_across_the_slices_of_a_very_long_text(spark):
+    long = prose(7, stretches.WINDOWS_AT_ONCE + 1000)
+    table = frame(spark, {1: long, 2: f"X {long} Y"})
+    by_bytes = remove_repeated_bytes(table).select("doc_id", F.octet_length("kept_bytes"))
+    assert sorted(rows(by_bytes)) == [(1, len(long)), (2, 4)]
+    assert sorted(rows(remove_repeated_phrases(table).select("kept_text"))) == [("",), ("X Y",)]
+
+
 def test_repeated_and_missing_ids(spark):
     table = frame(spark, [(2, "a b c"), (2, "a b c"), (2, "d e f"), (None, "d e f"), (None, None)])
     by_bytes = added(remove_repeated_bytes(table, 5), table)
