@@ -48,6 +48,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
+def end_of_day(day: date) -> Column:
+    """The first instant after a UTC day."""
+    return F.timestamp_micros((F.unix_date(F.lit(day)) + 1) * micros(DAY))
+
+
 def utc_hour(time: Column | str) -> Column:
     """The hour of the day in UTC, from 0 to 23."""
     return F.pmod(slot_number(time, HOUR), F.lit(24)).cast("int")

@@ -13,6 +13,11 @@ from cardsieve.operators.screening import listed_pairs_with_status, listed_value
 from cardsieve.operators.timelines import Timeline
 from cardsieve.schemas import PAIR, TRANSACTION_FIELDS, WATCH_LIST_FIELDS
 
+# What the screening learns about a pair, and from when. Of several verdicts the greatest counts.
+NEWS_SCHEMA = (
+    "known_at timestamp, verdict struct<changed_at: timestamp, change_id: bigint, listed: boolean>"
+)
+
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The pairs that a new list has 'added' or 'removed', or whose 'status_changed'."""
@@ -65,7 +70,7 @@ def initial_states(watch_list: DataFrame) -> DataFrame:
 
 def states_after(changes: DataFrame) -> DataFrame:
     """What its deciding change makes of each changed pair: `listed` or not, and its status."""
-    added = F.col("change_type") == "add"
+    added = _is_addition()
     state = F.struct(
         added.alias("listed"),
         F.when(added, F.col("status")).alias("status"),
@@ -99,6 +104,36 @@ def listed_when_paid(
     return listed.select(*payments.columns, "change_id")
 
 
+def initial_news(watch_list: DataFrame) -> DataFrame:
+    """The first list in the form of `news_of`: known all along, and outranked by any change."""
+    return _news(initial_states(watch_list), "changed_at", "last_change_id", F.col("listed"))
+
+
+def news_of(changes: DataFrame) -> DataFrame:
+    """The pair and `NEWS_SCHEMA` of each valid change, known once it has arrived and applies."""
+    return _news(changes.where(_is_valid()), "received_at", "change_id", _is_addition())
+
+
+def listed_on_arrival(transactions: DataFrame, news: DataFrame) -> DataFrame:
+    """The transactions whose pair was known to be listed at `received_at`, with the `change_id`."""
+    timeline = Timeline(PAIR, "known_at")
+    instants = news.groupBy(*PAIR, "known_at").agg(F.max("verdict").alias("verdict"))
+    standing = timeline.with_running_max(instants, "standing", F.col("verdict"))
+    periods = timeline.with_next(standing, "until", F.col("known_at")).where("standing.listed")
+    listed = join_periods(transactions, periods, PAIR, "received_at", "known_at", "until")
+    return listed.select(*transactions.columns, "standing.change_id")
+
+
+def _news(rows: DataFrame, arrival: str, change_id: str, listed: Column) -> DataFrame:
+    verdict = F.struct("changed_at", F.col(change_id).alias("change_id"), listed.alias("listed"))
+    known_at = F.greatest("changed_at", arrival)
+    return rows.select(*PAIR, known_at.alias("known_at"), verdict.alias("verdict"))
+
+
+def _is_addition() -> Column:
+    return F.col("change_type") == "add"
+
+
 def _is_valid() -> Column:
     known_type = F.isnotnull("change_type") & F.col("change_type").isin("add", "remove")
     card, address = map(F.isnotnull, PAIR)
@@ -111,7 +146,7 @@ def _events(watch_list: DataFrame, changes: DataFrame) -> DataFrame:
         changes.where(_is_valid())
         .groupBy(*PAIR, F.col("changed_at").alias("at"))
         .agg(
-            F.max_by(F.col("change_type") == "add", "change_id").alias("listed"),
+            F.max_by(_is_addition(), "change_id").alias("listed"),
             F.max("change_id").alias("change_id"),
         )
     )

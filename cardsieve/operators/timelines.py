@@ -40,6 +40,21 @@ class Timeline:
         """Add the column `name`: `value` in the key's following row, null in its last."""
         return self._with_neighbour(rows, name, value, F.lead)
 
+    def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the column `name`: the greatest `value` of the key up to and including this row."""
+        sliced = rows.withColumn(_SLICE, slot_number(self.time, self.slice_width))
+        earlier = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = F.max(F.max(value)).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        # Each slice gets one more row, without a time, that brings in the slices before it.
+        openings = sliced.groupBy(*self.keys, _SLICE).agg(carried.alias(_LOCAL))
+        return (
+            sliced.withColumns({_LOCAL: value, _INSIDE: F.lit(True)})
+            .unionByName(openings, allowMissingColumns=True)
+            .withColumn(name, F.max(_LOCAL).over(self._window(_SLICE)))
+            .where(_INSIDE)
+            .drop(_SLICE, _LOCAL, _INSIDE)
+        )
+
     def _with_neighbour(
         self, rows: DataFrame, name: str, value: Column, step: Callable[[Column], Column]
     ) -> DataFrame:

@@ -1,11 +1,16 @@
 """Parse, validate and store incoming transactions."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardsieve.functions.times import DAY, shifted
 from cardsieve.operators import parsing, quality, timeliness
 from cardsieve.plans.backfill import arrival_batches
 from cardsieve.plans.incremental_screening import IncrementalScreening
 from cardsieve.plans.payment_table import PaymentTable
+from cardsieve.plans.retention import Archive
 from cardsieve.plans.screening_run import quarantine_malformed
 from cardsieve.sources import exports
 from cardsieve.sources.scratch import scratch_path
@@ -65,3 +70,15 @@ def transaction_upsert(
     for batch in arrival_batches(Tables(spark, data_dir).transactions, "received_at", batches):
         table.upsert(batch)
     return table.read()
+
+
+def card_data_retention_purge(
+    spark: SparkSession, data_dir: str, output: str | None = None, retention: timedelta = 30 * DAY
+) -> DataFrame:
+    """Archive the feed, then erase card and address from old rows, keeping hits as evidence."""
+    tables, archive = Tables(spark, data_dir), Archive(spark, output or scratch_path(spark, "kept"))
+    archive.start_from(tables.transactions)
+    latest = tables.transactions.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    cutoff = shifted(F.timestamp_micros(F.lit(latest).cast("bigint")), -retention)
+    archive.purge(cutoff, tables.watch_list)
+    return archive.read()

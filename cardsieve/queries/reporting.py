@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.functions.times import utc_date
 from cardsieve.operators import reports, screening
+from cardsieve.plans.nightly_close import NightlyClose
 from cardsieve.sources import exports
 from cardsieve.sources.scratch import scratch_path
+from cardsieve.sources.stored_tables import distinct_days
 from cardsieve.sources.tables import Tables
 
 
@@ -59,6 +62,18 @@ def subnet_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.subnet_risk(tables.transactions, tables.watch_list)
 
 
+def nightly_report_close(
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Close the counts for each day of arrival, posting adjustments to days already published."""
+    tables = Tables(spark, data_dir)
+    job = NightlyClose(spark, output or scratch_path(spark, "closes"))
+    days = sorted(distinct_days(tables.transactions, utc_date("received_at")))
+    for closed in sorted({len(days) * run // runs for run in range(runs + 1)} - {0}):
+        job.close_through(days[closed - 1], tables.transactions, tables.watch_list)
+    return job.ledger()
+
+
 def _flagged_by(group: str, spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.flagged_by(_matches(spark, data_dir, group), group)
 

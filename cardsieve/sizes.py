@@ -27,8 +27,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def with_true_size(rows: DataFrame, label: str) -> DataFrame:
     """Write out a frame that looks too large to broadcast, but may be far smaller than it looks.
 
-    Spark's estimates ignore what filters and aggregations take away.
+    Spark's estimates ignore what filters and aggregations take away; that of a plain scan is true.
     """
     if broadcast_limit(rows.sparkSession) < 0 or fits_broadcast(rows):
         return rows
+    is_scan = rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
+    if is_scan and math.isfinite(estimated_size(rows)):
+        return rows
     return materialize(rows, label)

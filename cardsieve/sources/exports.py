@@ -69,6 +69,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def write_parquet_by(rows: DataFrame, column: str, path: str) -> None:
+    """Write Parquet with one folder per value of a column such as a date, in files of even size."""
+    _replacing(rows.hint("rebalance", column)).partitionBy(column).parquet(path)
+
+
 def write_parquet_by_state(rows: DataFrame, path: str) -> None:
     """Write Parquet with one folder per state; an empty state is stored as null.
 

@@ -243,6 +243,10 @@ class KeyedTable:
         """Whether any upsert has been completed."""
         return self._table.exists()
 
+    def last_batch_id(self) -> int:
+        """The highest batch number taken so far, or -1."""
+        return self._table.last_batch_id()
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished changes, relative to the table's path."""
         return self._table.unused_folders()

@@ -6,6 +6,7 @@ from cardsieve.streaming.card_testing import CardTestingBursts
 from cardsieve.streaming.file_screening import FileScreening
 from cardsieve.streaming.incidents import FraudIncidents
 from cardsieve.streaming.live_counts import HourlyHitCounts, RunningReports
+from cardsieve.streaming.live_screening import LiveScreening
 from cardsieve.streaming.watch_list_upserts import WatchListUpserts
 
 JOBS: dict[str, type[StreamingJob]] = {
@@ -17,4 +18,5 @@ JOBS: dict[str, type[StreamingJob]] = {
     "card_testing_bursts": CardTestingBursts,
     "fraud_incidents": FraudIncidents,
     "watch_list_upserts": WatchListUpserts,
+    "live_list_screening": LiveScreening,
 }

@@ -2,13 +2,16 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.plans.backfill import arrival_batches
 from cardsieve.plans.incremental_screening import IncrementalScreening
+from cardsieve.plans.nightly_close import NightlyClose
 from cardsieve.plans.payment_table import PaymentTable
+from cardsieve.plans.retention import Archive
 from cardsieve.plans.watch_list_store import ChangingWatchList
 from cardsieve.queries import sql
 from cardsieve.sources.tables import Tables
@@ -98,3 +101,36 @@ def test_changes_merge_in_any_order_and_twice(spark, tables, awkward, tmp_path,
             if row[1] not in ("add", "remove") or None in row[2:4]
         ]
     )
+
+
+def test_close_that_stops_between_its_two_tables_is_made_good(spark, tables, tmp_path, fail_commit):
+    def close_through(days: int) -> None:
+        job.close_through(START.date() + timedelta(days), tables.transactions, tables.watch_list)
+
+    job = NightlyClose(spark, str(tmp_path))
+    fail_commit(2)
+    with pytest.raises(OSError):
+        close_through(1)
+    published = bag(job.ledger())
+    close_through(999)
+    assert published and published < bag(job.ledger())
+    assert_matches_sql(job.ledger(), sql.statement("nightly_report_close"), tables.folder)
+
+
+@pytest.mark.parametrize("commit", [1, 2])
+def test_purge_leaves_no_clear_copy_even_after_a_stop(spark, tmp_path, fail_commit, commit):
+    # The card numbers are made up for the test.
+    made = [(n, f"400000000000{n}", "a", "AA", None, START + timedelta(hours=n)) for n in range(5)]
+    listed = spark.createDataFrame([(*made[0][1:3], None)], schemas.WATCH_LIST)
+    archive = Archive(spark, str(tmp_path))
+    archive.start_from(spark.createDataFrame(made, schemas.CARD_TRANSACTIONS))
+    fail_commit(commit)
+    with pytest.raises(OSError):
+        archive.purge(F.lit(made[3][-1]), listed)
+    archive.purge(F.lit(made[4][-1]), listed)
+
+    erased = [(n, "4000*********", None, *made[n][3:], "erased") for n in (1, 2, 3)]
+    assert sorted(rows(archive.read())) == [(*made[0], "held"), *erased, (*made[4], "current")]
+    files = (pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet"))
+    on_disk = {card for file in files for card in file[schemas.CARD].to_pylist()}
+    assert on_disk == {made[0][1], "4000*********", made[4][1]}

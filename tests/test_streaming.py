@@ -5,6 +5,7 @@ written data but before all of it is committed, and the last batch is also run a
 """
 
 import os
+from bisect import bisect
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -21,6 +22,7 @@ from cardsieve.streaming.card_testing import CardTestingBursts
 from cardsieve.streaming.file_screening import FileScreening
 from cardsieve.streaming.incidents import FraudIncidents
 from cardsieve.streaming.live_counts import HourlyHitCounts, RunningReports
+from cardsieve.streaming.live_screening import LiveScreening
 from cardsieve.streaming.watch_list_upserts import WatchListUpserts
 from tests.awkward_tables import HOT_PAIR, START, write_file
 from tests.helpers import bag, rows, settings, task_metrics
@@ -62,7 +64,9 @@ def land(spark, tmp_path):
     def land(table: str, *files: list[tuple]) -> FileFeed:
         for content in files:
             number = len(list(tmp_path.glob(f"{table}/*")))
-            write_file(tmp_path / table / f"{number}.parquet", table, content)
+            file = tmp_path / table / f"{number}.parquet"
+            write_file(file, table, content)
+            os.utime(file, (file.stat().st_mtime + number,) * 2)
         return FileFeed(spark, str(tmp_path / table), FEED_SCHEMAS[table], files_per_batch=1)
 
     return land
@@ -181,6 +185,30 @@ def test_watch_list_upserts(awkward, feed, watch_list, entries, folder, run_with
     assert bag(stored) == bag([pair for pair, state in states.items() if state[0]])
 
 
+def test_live_screening(awkward, land, watch_list, entries, folder, run_with_crashes):
+    expected = []
+    for txn_id, card, address, state, _, arrived in awkward["card_transactions"]:
+        known = [
+            (changed, change_id, kind == "add")
+            for change_id, kind, *pair, _, changed, received in awkward["watch_list_changes"]
+            if pair == [card, address] and kind in ("add", "remove")
+            if max(changed, received) <= arrived
+        ]
+        _, change_id, listed = max(known, default=(None, None, (card, address) in entries))
+        if listed and vendor(card) and address is not None:
+            expected.append((txn_id, arrived, mask(card), address, state, vendor(card), change_id))
+
+    arrivals = sorted(row[-1] for row in awkward["card_transactions"])
+    cuts = [arrivals[len(arrivals) * part // FILES] for part in range(1, FILES)]
+
+    def together(table: str) -> FileFeed:
+        waves = ([r for r in awkward[table] if bisect(cuts, r[-1]) == n] for n in range(FILES))
+        return land(table, *waves)
+
+    job = LiveScreening(*map(together, FEED_SCHEMAS), watch_list, folder)
+    assert run_with_crashes(job) == bag(expected)
+
+
 def test_retroactive_alerts(awkward, feed, folder, run_with_crashes):
     expected = {
         (change_id, txn_id, paid, card, address, changed)
