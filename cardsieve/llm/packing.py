@@ -5,15 +5,12 @@ over the partitions' totals turns these into global offsets, from which the seco
 Neither text nor tokens are shuffled, and only the very last sequence can need padding.
 """
 
-from array import array
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.arrays import as_bytes, binary_column, byte_view, offsets_of
+from cardsieve.llm.arrays import binary_column, byte_view, offsets_of
 from cardsieve.llm.documents import readable_text
 from cardsieve.llm.tasks import block_function, map_blocks, store
 from cardsieve.llm.token_counts import BLOCK_BYTES
@@ -23,7 +20,6 @@ from cardsieve.operators.skew import skew_safe_join
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 ID_BYTES = 4
-REMEMBERED_PIECES = 300_000
 
 
 def pack(
@@ -101,15 +97,9 @@ def _tokenize(docs: DataFrame, tokenizer_path: str | None, end_id: int) -> DataF
 
     def tokenize(blocks):
         compiled, so_far = tokenizer.value, 0
-
-        @lru_cache(REMEMBERED_PIECES)
-        def encode(piece: bytes) -> bytes:
-            return array("I", compiled.ids(piece)).tobytes()
-
         for block in blocks:
             pieces, first_pieces = compiled.splitter.split(block["text"])
-            encoded = pa.array(map(encode, as_bytes(pieces.dictionary)), pa.large_binary())
-            data, piece_offsets = byte_view(encoded.take(pieces.indices))
+            data, piece_offsets = byte_view(compiled.encode(pieces.dictionary).take(pieces.indices))
             offsets = piece_offsets[first_pieces] // ID_BYTES
             ids = np.insert(data.view(np.uint32), offsets[1:], end_id).astype("<u4", copy=False)
             offsets += np.arange(len(offsets))

@@ -4,13 +4,16 @@ The `Splitter` cuts text into the pieces that merges never cross. The `MergeCoun
 byte by byte, and each of its transitions says by how much the number of tokens changes.
 """
 
+import codecs
 import json
 import math
 import os
 import re
+from array import array
 from collections import defaultdict
 from enum import IntEnum
 from functools import cached_property
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -20,11 +23,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cardsieve.llm.arrays import CharacterTable, binary_column, byte_view, code_points
+from cardsieve.llm.arrays import CharacterTable, as_bytes, binary_column, byte_view, code_points
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The transitions that a worker remembers, at about 200 bytes each with their states.
 MAX_TRANSITIONS = 500_000
+# The pieces whose ids a worker remembers, at about 130 bytes each.
+MAX_PIECES = 600_000
 
 # Letters are told apart as far as the contractions 's 't 'm 'd 're 've and 'll need it.
 Kind = IntEnum("Kind", "SPACE BLANK DIGIT SIGN QUOTE LETTER STMD RV E L", start=0)
@@ -51,12 +56,14 @@ _CHUNK_CHARACTERS = 256
 
 # A vocabulary file writes each printable Latin-1 byte as itself, and the others from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_SPELLING = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
+_SPELLING = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def spell(piece: bytes) -> str:
     """A piece as the vocabulary writes it, with one character per byte."""
-    return piece.decode("latin-1").translate(_SPELLING)
+    return codecs.charmap_decode(piece, None, _SPELLING)[0]
 
 
 def _split_step(state: State, kind: Kind, begins_text: bool) -> tuple[State, int]:
@@ -138,6 +145,10 @@ class Splitter:
         maps = np.arange(len(State), dtype=np.uint8)[:, None]
         for step in steps:
             maps = self._next.take(step + maps)
+            # Once all entry states have led to the same state, one run stands for them all.
+            if len(maps) > 1 and (maps == maps[0]).all():
+                maps = maps[:1]
+        maps = np.broadcast_to(maps, (len(State), steps.shape[1])).copy()
 
         stride = 1
         while stride < maps.shape[1]:
@@ -248,6 +259,7 @@ class CompiledTokenizer:
 
     def __init__(self, definition: str):
         self._definition = definition
+        self._encoded: dict[bytes, bytes] = {}
         settings = json.loads(definition)
         _check_supported(settings)
         self.special_ids = {
@@ -269,6 +281,18 @@ class CompiledTokenizer:
             return [self.special_ids[piece]]
         return [token.id for token in self._model.tokenize(spell(piece))]
 
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The `ids` of each piece, packed as unsigned 32-bit numbers."""
+        if len(self._encoded) > MAX_PIECES:
+            # Common pieces were met early, so the older half is the one worth keeping.
+            self._encoded = dict(islice(self._encoded.items(), MAX_PIECES // 2))
+        known = self._encoded
+        packed = [
+            known.get(piece) or known.setdefault(piece, array("I", self.ids(piece)).tobytes())
+            for piece in as_bytes(pieces)
+        ]
+        return pa.array(packed, pa.large_binary())
+
     @cached_property
     def _counter(self) -> MergeCounter:
         merges = json.loads(self._definition)["model"]["merges"]
