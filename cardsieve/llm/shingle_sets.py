@@ -62,7 +62,7 @@ class Similarity:
 
     def sketch(self, texts: pa.Array) -> Columns:
         """The `SKETCH_FIELDS` of each text; equal sets have the same 128-bit `digest`."""
-        sets = list(self._hashed_sets(texts))
+        sets = list(self.hashed_sets(texts))
         return {
             "size": [len(members) for members in sets],
             "digest": [xxhash.xxh3_128_digest(members) for members in sets],
@@ -81,7 +81,8 @@ class Similarity:
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
-    def _hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The set of each text, as sorted hashes."""
         words = Words(pc.ascii_lower(texts))
         singles = words.gram_hashes(1)
         shingles = window_hashes(singles, self.shingle_words)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.documents import annotate, readable_text, unused_name
 from cardsieve.llm.lexicon import LENGTH_PRIOR, MAX_RATE, Lexicon, rate, readings
+from cardsieve.llm.shingle_sets import Similarity
 from cardsieve.llm.tasks import map_blocks, store
 
 THRESHOLD = 0.7
@@ -56,7 +57,7 @@ def learn_lexicon(
     weighs the candidates, and drops those that explain nothing.
 
     Labels with a null in either column are ignored. A document labelled both ways counts as toxic,
-    and copies of a text count once. Without toxic examples the lexicon is empty and flags nothing.
+    and copies of a text count once per label. Without toxic examples the lexicon is empty.
     """
     examples = store(_examples(docs, labels, max_examples_per_label), "examples").rows
     sizes = Counter(dict(examples.groupBy("toxic").count().collect()))
@@ -73,12 +74,17 @@ def learn_lexicon(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The distinct folded `text`s of the drawn documents, with `toxic`."""
+    """The folded `text`s of the drawn documents, with `toxic`.
+
+    One text stands for all with its `minhash`, or else every word of a much-copied toxic text would
+    look like an insult.
+    """
 
     def fold(blocks):
         for block in blocks:
             folded = [readings(text)[0] for text in block["text"].to_pylist()]
-            yield {"text": folded, "toxic": block["toxic"]}
+            minhashes = [hashes[:1].tobytes() for hashes in Similarity().hashed_sets(block["text"])]
+            yield {"text": folded, "minhash": minhashes, "toxic": block["toxic"]}
 
     verdicts = (
         labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
@@ -96,8 +102,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
     )
-    folded = map_blocks(drawn, "text string, toxic boolean", fold)
-    return folded.groupBy("text").agg(F.some("toxic").alias("toxic"))
+    folded = map_blocks(drawn, "text string, minhash binary, toxic boolean", fold)
+    return folded.groupBy("minhash", "toxic").agg(F.max("text").alias("text"))
 
 
 def _contrast(rates: DataFrame, sizes: Counter) -> DataFrame:
@@ -173,7 +179,7 @@ def _fit(examples: DataFrame, lexicon: Lexicon) -> tuple[dict[str, float], float
         }
 
     measured = annotate(examples, "entries array<int>, rates array<float>", measure)
-    table = measured.withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
+    table = measured.drop("text").toArrow().sort_by("minhash")
     columns, rates = (table[name].combine_chunks() for name in ("entries", "rates"))
     weights, bias = _nonnegative_logistic(
         np.repeat(np.arange(len(table)), columns.value_lengths()),
