@@ -24,20 +24,21 @@ def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
     return docs.select(*_key_columns(), readable_text(), *others).toDF(*KEY, "text", *others)
 
 
-def join_by_key(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join `results`, which has at most one row per `KEY`, to the documents that it is about."""
+def join_by_key(
+    docs: DataFrame, results: DataFrame, how: str = "left", once: bool = False
+) -> DataFrame:
+    """Join `results`, which has at most one row per `KEY`, to the documents that it is about.
+
+    With `once`, only one of the rows that agree in both `doc_id` and `text` takes part.
+    """
     docs = docs.drop(*(name for name in results.columns if name not in KEY))
     names = [unused_name(docs, name) for name in KEY]
     keyed = docs.withColumns(dict(zip(names, _key_columns())))
+    if once:
+        keyed = keyed.dropDuplicates(names)
     return keyed.join(results.withColumnsRenamed(dict(zip(KEY, names))), names, how).drop(*names)
 
 
-def without_repeated_rows(docs: DataFrame) -> DataFrame:
-    """Keep one of the rows that agree in both `doc_id` and `text`."""
-    names = [unused_name(docs, name) for name in KEY]
-    return docs.withColumns(dict(zip(names, _key_columns()))).dropDuplicates(names).drop(*names)
-
-
 def annotate(
     docs: DataFrame,
     fields: str,

@@ -13,26 +13,31 @@ The second pass then compares exhaustively, across classes, and finds whatever t
 import math
 from collections import deque
 from collections.abc import Callable, Iterator
-from functools import lru_cache, reduce
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import as_bytes, run_starts
-from cardsieve.llm.documents import KEY, join_by_key, keyed_texts, without_repeated_rows
+from cardsieve.llm.documents import KEY, join_by_key, keyed_texts
 from cardsieve.llm.shingle_sets import MINWISE_HASHES, SKETCH_FIELDS, Similarity, Sketches
 from cardsieve.llm.tasks import map_blocks, store, whole_groups
 from cardsieve.operators.graph import smallest_connected
 from cardsieve.operators.prefilter import selective_join
 from cardsieve.operators.skew import HotKeys, skew_safe_join
+from cardsieve.sources.scratch import WorkingTable
 
 LEVELS_PER_STEP = 4
 MAX_DEPTH = 12
+# The first step goes deep enough to part a set from all others that are only this similar to it.
+UNRELATED_SIMILARITY = 0.05
 # A node is small once no more than this many members are outside its largest class.
 LEAF_SIZE = 256
 FIRST_LINKS_PER_SET = 3
 
+_KEY_TYPE = "struct<place: bigint, variant: bigint>"
 # Takes the sketches of a block, and the rows and labels of one leaf; yields a row and its partners.
 _Comparison = Callable[[Sketches, np.ndarray, np.ndarray], Iterator[tuple[int, np.ndarray]]]
 
@@ -67,7 +72,7 @@ def drop_near_duplicates(
         F.col("variant") == F.col("first.variant")
     )
     others = store(classes.where(~is_first).select(KEY), "duplicates").rows
-    return join_by_key(without_repeated_rows(docs), others, "anti")
+    return join_by_key(docs, others, "anti", once=True)
 
 
 def tree_count(threshold: float, recall: float) -> int:
@@ -98,10 +103,10 @@ def _classes(docs: DataFrame, similarity: Similarity, recall: float, seed: int)
     # Equal sets become one vertex, whose number is fixed by writing it down.
     alike = [F.first(name).alias(name) for name in ("size", "signature", "parity")]
     sets = sketched.where("size > 0").groupBy("digest").agg(F.min(itself).alias("first"), *alike)
-    sets = store(sets.withColumn("vertex", F.monotonically_increasing_id()), "sets").rows
+    sets = store(sets.withColumn("vertex", F.monotonically_increasing_id()), "sets")
 
     labelled = _Join(docs, sets, similarity).labelled_sets(trees, seed)
-    labelled = store(labelled.select("digest", "first", "label"), "labelled").rows
+    labelled = store(labelled.select("digest", "first", "label"), "sets", expected=sets.count).rows
     leaders = labelled.groupBy("label").agg(F.min("first").alias("first"))
     led = skew_safe_join(labelled.drop("first"), leaders, ["label"]).select("digest", "first")
     documents = sketched.select(*KEY, "doc_id", "size", "digest")
@@ -112,28 +117,32 @@ def _classes(docs: DataFrame, similarity: Similarity, recall: float, seed: int)
 class _Join:
     """The join of the distinct `sets` of `docs`. A set's `label` is a vertex of its class."""
 
-    def __init__(self, docs: DataFrame, sets: DataFrame, similarity: Similarity):
-        self._docs, self._sets, self._similarity = docs, sets, similarity
+    def __init__(self, docs: DataFrame, sets: WorkingTable, similarity: Similarity):
+        self._docs, self._similarity = docs, similarity
+        self._sets, self._count = sets.rows, sets.count
+        first = max(math.ceil(-math.log(sets.count + 1, UNRELATED_SIMILARITY)), LEVELS_PER_STEP)
+        self._depths = [*range(first, MAX_DEPTH, LEVELS_PER_STEP), MAX_DEPTH]
 
     def labelled_sets(self, trees: int, seed: int) -> DataFrame:
         """The sets with their final `label`."""
         alone = self._sets.withColumn("label", F.col("vertex"))
         roots = F.array(*(F.xxhash64(F.lit(seed), F.lit(tree)) for tree in range(trees)))
-        members = _shared_nodes(self._branch(alone.withColumn("node", F.explode(roots))))
+        planted = alone.withColumn("node", F.explode(roots))
+        members = _shared_nodes(self._branch(planted, self._depths[0]))
 
         first_roots = smallest_connected(self._confirm(self._few_pairs(members)))
         leaves = self._small_nodes(_relabel(members, first_roots))
         pairs = self._compare(leaves, _across_classes).distinct()
         return _relabel(_relabel(alone, first_roots), smallest_connected(self._confirm(pairs)))
 
-    def _branch(self, members: DataFrame) -> DataFrame:
-        """Take members, which carry their `signature`, `LEVELS_PER_STEP` levels down."""
+    def _branch(self, members: DataFrame, levels: int) -> DataFrame:
+        """Take members, which carry their `signature`, some levels down."""
         node, pick = F.col("node"), F.col("pick")
         chance = F.shiftrightunsigned(node, 11) / 2**53
         picks = F.sequence(F.lit(1), F.floor(1 / self._similarity.threshold + chance))
         chosen = F.pmod(F.xxhash64(node, pick), F.lit(MINWISE_HASHES)).cast("int")
         child = F.xxhash64(node, pick, F.substring("signature", chosen + 1, F.lit(1)))
-        for _ in range(LEVELS_PER_STEP):
+        for _ in range(levels):
             members = members.withColumn("pick", F.explode(picks)).withColumn("node", child)
         return members.select("node", "vertex", "label")
 
@@ -149,24 +158,26 @@ class _Join:
     def _small_nodes(self, members: DataFrame) -> DataFrame:
         """Branch the nodes with several classes until they are small, and give their leaves."""
         leaves = []
-        for depth in range(LEVELS_PER_STEP, MAX_DEPTH + 1, LEVELS_PER_STEP):
-            is_large = (F.col("strays") > LEAF_SIZE) & F.lit(depth < MAX_DEPTH)
-            nodes = store(_with_main_class(members), "nodes", counted=is_large)
-            leaves.append(_tiles(nodes.rows.where(~is_large)))
+        for depth, deeper in pairwise([*self._depths, MAX_DEPTH]):
+            is_large = (F.col("strays") > LEAF_SIZE) & F.lit(depth < deeper)
+            members = store(members.select("node", "vertex", "label"), "members")
+            nodes = store(_mixed_nodes(members.rows), "nodes", is_large, expected=members.count)
+            mixed = skew_safe_join(members.rows, nodes.rows, ["node"])
+            leaves.append(_tiles(mixed.where(~is_large)))
             if not nodes.count:
                 break
             signatures = self._sets.select("vertex", "signature")
-            members = self._branch(nodes.rows.where(is_large).join(signatures, "vertex"))
+            members = self._branch(mixed.where(is_large).join(signatures, "vertex"), deeper - depth)
         return reduce(DataFrame.union, leaves)
 
     def _compare(self, leaves: DataFrame, comparison: _Comparison) -> DataFrame:
-        """The pairs `one`, `other` whose sketches pass, with their labels `high` > `low`."""
+        """The pairs whose sketches pass: keys `one` and `other`, and labels `high` > `low`."""
         similarity = self._similarity
 
         def compare_sketches(blocks):
             for block in whole_groups(blocks, "leaf"):
                 sketches = Sketches(block, similarity)
-                vertices, labels = block["vertex"].to_numpy(), block["label"].to_numpy()
+                labels = block["label"].to_numpy()
                 starts = np.flatnonzero(run_starts(block["leaf"].to_numpy()))
                 ones, others = [], []
                 for rows in np.split(np.arange(len(block)), starts[1:]):
@@ -174,16 +185,17 @@ class _Join:
                         ones += [one] * len(partners)
                         others += partners.tolist()
                 yield {
-                    "one": vertices[ones],
-                    "other": vertices[others],
+                    "one": block["key"].take(np.array(ones, int)),
+                    "other": block["key"].take(np.array(others, int)),
                     "high": np.maximum(labels[ones], labels[others]),
                     "low": np.minimum(labels[ones], labels[others]),
                 }
 
-        sketches = self._sets.select("vertex", "size", "signature", "parity")
+        key = F.col("first").dropFields("doc_id").alias("key")
+        sketches = self._sets.select("vertex", key, "size", "signature", "parity")
         members = leaves.select("leaf", "vertex", "label").join(sketches, "vertex")
         in_order = members.repartition("leaf").sortWithinPartitions("leaf", "label", "vertex")
-        fields = "one bigint, other bigint, high bigint, low bigint"
+        fields = f"one {_KEY_TYPE}, other {_KEY_TYPE}, high bigint, low bigint"
         return map_blocks(in_order, fields, compare_sketches)
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
@@ -191,23 +203,20 @@ class _Join:
         similarity = self._similarity
 
         def confirm_links(blocks):
-            shingles = lru_cache(maxsize=2)(similarity.shingles)
             for block in blocks:
                 texts = zip(as_bytes(block["text"]), as_bytes(block["other_text"]))
-                linked = [similarity.links(shingles(one), shingles(other)) for one, other in texts]
+                linked = [similarity.links(*map(similarity.shingles, pair)) for pair in texts]
                 yield {name: block[name].filter(linked) for name in ("high", "low")}
 
-        table = store(pairs, "pairs")
-        if not table.count:
-            return table.rows
-        ends = table.rows.select(F.explode(F.array("one", "other")).alias("vertex")).distinct()
-        wanted = self._sets.select("vertex", "first.place", "first.variant").join(ends, "vertex")
-        wanted = store(wanted, "wanted").rows
-        texts = selective_join(keyed_texts(self._docs), wanted, KEY, hot=HotKeys(wanted, KEY))
-        texts = store(texts.select("vertex", "text").dropDuplicates(["vertex"]), "texts").rows
-        with_texts = table.rows.join(texts.toDF("one", "text"), "one").join(
-            texts.toDF("other", "other_text"), "other"
-        )
+        # Each pair becomes two rows, one for each end, which fetch their texts and meet again.
+        ends = pairs.select(F.struct("*").alias("pair"), F.inline(F.array("one", "other")))
+        ends = store(ends, "pairs", expected=self._count)
+        if not ends.count:
+            return ends.rows.select("pair.*")
+        documents = keyed_texts(self._docs)
+        texts = selective_join(documents, ends.rows, KEY, hot=HotKeys(ends.rows, KEY))
+        both = F.min("text").alias("text"), F.max("text").alias("other_text")
+        with_texts = texts.groupBy("pair").agg(*both).select("*", "pair.high", "pair.low")
         return map_blocks(with_texts, "high bigint, low bigint", confirm_links)
 
 
@@ -218,11 +227,10 @@ def _shared_nodes(members: DataFrame) -> DataFrame:
     return store(shared, "members").rows
 
 
-def _with_main_class(members: DataFrame) -> DataFrame:
-    """The members of nodes with several classes, with the `main` one and its `strays`."""
-    members = store(members.select("node", "vertex", "label"), "members").rows
+def _mixed_nodes(members: DataFrame) -> DataFrame:
+    """The nodes with several classes: their `members`, `main` class, and `strays` outside it."""
     size = F.col("count")
-    nodes = (
+    return (
         members.groupBy("node", "label")
         .count()
         .groupBy("node")
@@ -231,8 +239,8 @@ def _with_main_class(members: DataFrame) -> DataFrame:
             (F.sum(size) - F.max(size)).alias("strays"),
             F.max_by("label", size).alias("main"),
         )
+        .where("strays > 0")
     )
-    return skew_safe_join(members, store(nodes.where("strays > 0"), "mixed").rows, ["node"])
 
 
 def _tiles(members: DataFrame) -> DataFrame:

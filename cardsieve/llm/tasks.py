@@ -88,13 +88,15 @@ def whole_groups(blocks: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Reco
         yield pa.concat_batches(waiting)
 
 
-def store(rows: DataFrame, label: str, counted: Column | None = None) -> WorkingTable:
+def store(
+    rows: DataFrame, label: str, counted: Column | None = None, expected: int | None = None
+) -> WorkingTable:
     """Write a working table, and free the disk of the shuffles behind it as soon as it stands."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return WorkingTable(rows, label, counted)
+        return WorkingTable(rows, label, counted, expected)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
