@@ -11,13 +11,14 @@ from cardsieve.operators.skew import HotKeys, skew_safe_join
 from cardsieve.sources.scratch import WorkingTable, materialize, read_together
 
 
-def smallest_connected(edges: DataFrame) -> DataFrame:
+def smallest_connected(edges: DataFrame, expected: int | None = None) -> DataFrame:
     """For the edges `high` > `low`, give each `node` the smallest node connected to it as `root`.
 
     Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris
-    et al., "Connected Components in MapReduce and Beyond" (2014); neither adds edges.
+    et al., "Connected Components in MapReduce and Beyond" (2014); neither adds edges. `expected`
+    is about how many edges there are, if that is known.
     """
-    current = WorkingTable(edges.select("high", "low").distinct(), "edges")
+    current = WorkingTable(edges.select("high", "low").distinct(), "edges", expected=expected)
     while current.count:
         previous = current
         stars = _small_star(_large_star(previous.rows), HotKeys(previous.rows, ["high"]))
