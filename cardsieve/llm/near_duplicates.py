@@ -32,10 +32,11 @@ from cardsieve.sources.scratch import WorkingTable
 LEVELS_PER_STEP = 4
 MAX_DEPTH = 12
 # The first step goes deep enough to part a set from all others that are only this similar to it.
-UNRELATED_SIMILARITY = 0.05
+UNRELATED_SIMILARITY = 0.02
 # A node is small once no more than this many members are outside its largest class.
 LEAF_SIZE = 256
 FIRST_LINKS_PER_SET = 3
+MIN_SETS_PER_FILE = 4096
 
 _KEY_TYPE = "struct<place: bigint, variant: bigint>"
 # Takes the sketches of a block, and the rows and labels of one leaf; yields a row and its partners.
@@ -97,19 +98,21 @@ def _classes(docs: DataFrame, similarity: Similarity, recall: float, seed: int)
 
     trees = tree_count(similarity.threshold, recall)
     fields = f"place bigint, variant bigint, doc_id bigint, {SKETCH_FIELDS}"
-    sketched = store(map_blocks(keyed_texts(docs, "doc_id"), fields, sketch), "sketches").rows
+    sketched = store(map_blocks(keyed_texts(docs, "doc_id"), fields, sketch), "sketches")
     itself = F.struct(*KEY, "doc_id")
 
     # Equal sets become one vertex, whose number is fixed by writing it down.
     alike = [F.first(name).alias(name) for name in ("size", "signature", "parity")]
-    sets = sketched.where("size > 0").groupBy("digest").agg(F.min(itself).alias("first"), *alike)
+    equal = sketched.rows.where("size > 0").groupBy("digest")
+    sets = equal.agg(F.min(itself).alias("first"), *alike)
+    sets = sets.coalesce(sketched.count // MIN_SETS_PER_FILE + 1)
     sets = store(sets.withColumn("vertex", F.monotonically_increasing_id()), "sets")
 
     labelled = _Join(docs, sets, similarity).labelled_sets(trees, seed)
     labelled = store(labelled.select("digest", "first", "label"), "sets", expected=sets.count).rows
     leaders = labelled.groupBy("label").agg(F.min("first").alias("first"))
     led = skew_safe_join(labelled.drop("first"), leaders, ["label"]).select("digest", "first")
-    documents = sketched.select(*KEY, "doc_id", "size", "digest")
+    documents = sketched.rows.select(*KEY, "doc_id", "size", "digest")
     joined = skew_safe_join(documents, led, ["digest"], "left").drop("digest")
     return joined.withColumn("first", F.coalesce("first", itself)).distinct()
 
@@ -130,10 +133,11 @@ class _Join:
         planted = alone.withColumn("node", F.explode(roots))
         members = _shared_nodes(self._branch(planted, self._depths[0]))
 
-        first_roots = smallest_connected(self._confirm(self._few_pairs(members)))
+        first_roots = smallest_connected(self._confirm(self._few_pairs(members)), self._count)
         leaves = self._small_nodes(_relabel(members, first_roots))
         pairs = self._compare(leaves, _across_classes).distinct()
-        return _relabel(_relabel(alone, first_roots), smallest_connected(self._confirm(pairs)))
+        last_roots = smallest_connected(self._confirm(pairs), self._count)
+        return _relabel(_relabel(alone, first_roots), last_roots)
 
     def _branch(self, members: DataFrame, levels: int) -> DataFrame:
         """Take members, which carry their `signature`, some levels down."""
