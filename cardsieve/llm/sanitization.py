@@ -85,35 +85,37 @@ def sanitize(
             rewritten.append(_masked(text, spans) if spans else None)
         return {spans_column: all_spans, text_column: rewritten}
 
-    found = store(_locate(docs, revealing_terms(docs, policy), policy), "revealing-words").rows
+    found = _locate(docs, revealing_terms(docs, policy), policy)
     marked = annotate(docs, f"{spans_column} {_SPANS}, {text_column} string", rewrite, found)
     return marked.withColumn(text_column, F.coalesce(text_column, "text"))
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each revealing `term`, word or stem, with its highest `disclosure`."""
-    mentions = store(_mentions(docs, policy), "mentions").rows
-    support = F.sum("copies").alias("documents"), F.count("*").alias("texts")
+    mentions = store(_mentions(docs, policy), "mentions")
+    support = F.sum("documents").alias("documents"), F.sum("texts").alias("texts")
     is_supported = F.col("texts") >= policy.min_support
-    entities = mentions.groupBy("entity").agg(*support).where(is_supported)
-    entities = store(entities.select("entity", F.col("documents").alias("mentions")), "entities")
+    entities = mentions.rows.groupBy("entity").agg(*support).where(is_supported)
+    entities = entities.select("entity", F.col("documents").alias("mentions"))
+    entities = store(entities, "entities", expected=mentions.count).rows
 
-    nearby = _context_terms(skew_safe_join(mentions, entities.rows, ["entity"]))
+    nearby = _context_terms(skew_safe_join(mentions.rows, entities, ["entity"]))
     pairs = nearby.groupBy("entity", "mentions", TERM).agg(*support).where(is_supported)
-    pairs = store(pairs, "co-occurrences").rows
-    frequencies = store(count_in_corpus(docs, _terms_of_each, pairs, TERM), "frequencies").rows
+    pairs = store(pairs, "co-occurrences", expected=mentions.count * policy.context_words)
+    frequencies = count_in_corpus(docs, _terms_of_each, pairs.rows, TERM)
+    frequencies = store(frequencies, "frequencies", expected=pairs.count).rows
 
     total = float(docs.count())
     information = F.log(total / F.col("mentions"))
     mutual = F.log(total * F.col("documents") / F.col("mentions") / F.col("frequency"))
     revealing = (
-        skew_safe_join(pairs, frequencies, [TERM])
+        skew_safe_join(pairs.rows, frequencies, [TERM])
         .withColumn("disclosure", F.try_divide(mutual, information))
         .where(F.col("disclosure") > policy.max_disclosure)
         .groupBy(TERM)
         .agg(F.max("disclosure").alias("disclosure"))
     )
-    return store(revealing, "revealing-terms").rows
+    return store(revealing, "revealing-terms", expected=pairs.count).rows
 
 
 class _Terms:
@@ -166,7 +168,7 @@ def _masked(text: str, spans: list[Span]) -> str:
 
 
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Per `entity` and distinct text that holds it: the words around it as `text`, and `copies`."""
+    """Per `entity` and distinct text: the words around it, and in how many `documents`."""
 
     def find_mentions(blocks):
         for block in blocks:
@@ -184,15 +186,25 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
 
     fields = "entity binary, digest binary, text string"
     mentions = map_blocks(keyed_texts(docs).select("text"), fields, find_mentions)
-    return mentions.groupBy("entity", "digest", "text").agg(F.count("*").alias("copies"))
+    counts = F.count("*").alias("documents"), F.lit(1).alias("texts")
+    return mentions.groupBy("entity", "digest", "text").agg(*counts)
 
 
 def _context_terms(mentions: DataFrame) -> DataFrame:
-    def hash_contexts(texts):
-        return {"terms": [terms.view(np.int64) for terms in _distinct_terms(texts)]}
+    """Each entity's nearby terms, with their `documents` and `texts` added up block by block."""
 
-    hashed = annotate(mentions, "terms array<bigint>", hash_contexts)
-    return hashed.withColumn(TERM, F.explode("terms"))
+    def count_nearby(blocks):
+        for block in blocks:
+            each = _distinct_terms(block["text"])
+            rows = np.repeat(np.arange(len(block)), list(map(len, each)))
+            pairs = pa.table(block.drop_columns("text").take(rows))
+            pairs = pairs.append_column(TERM, pa.array(np.concatenate(each).view(np.int64)))
+            grouped = pairs.group_by(["entity", "mentions", TERM], use_threads=False)
+            sums = grouped.aggregate([("documents", "sum"), ("texts", "sum")])
+            yield {n.removesuffix("_sum"): sums[n].combine_chunks() for n in sums.column_names}
+
+    fields = f"entity binary, mentions bigint, {TERM} bigint, documents bigint, texts bigint"
+    return map_blocks(mentions.drop("digest"), fields, count_nearby)
 
 
 def _distinct_terms(texts: pa.Array) -> list[np.ndarray]:
@@ -224,6 +236,7 @@ def _locate(docs: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
 
     fields = "place bigint, variant bigint, terms array<bigint>"
     suspects = map_blocks(keyed_texts(docs), fields, suspect_terms)
-    suspects = store(suspects.select(*KEY, F.explode("terms").alias(TERM)), "suspect-terms").rows
-    confirmed = skew_safe_join(suspects, revealing, [TERM], "semi")
-    return confirmed.groupBy(KEY).agg(F.collect_set(TERM).alias("terms"))
+    suspects = store(suspects.select(*KEY, F.explode("terms").alias(TERM)), "suspect-terms")
+    confirmed = skew_safe_join(suspects.rows, revealing, [TERM], "semi")
+    found = confirmed.groupBy(KEY).agg(F.collect_set(TERM).alias("terms"))
+    return store(found, "revealing-words", expected=suspects.count).rows
