@@ -86,10 +86,12 @@ def drop_contaminated(
 
 def find_occurrences(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each occurrence of a window: the document's key, `start` and `length` in words, `item_id`."""
-    windows = store(_windows(benchmark, matching), "windows").rows
-    shingles = store(_shingles(windows, matching), "shingles").rows
-    widths = [row.width for row in shingles.select("width").distinct().collect()] or [1]
-    prefixes = store(_prefixes(docs, shingles, widths, matching), "prefixes").rows
+    windows = store(_windows(benchmark, matching), "windows")
+    expected = windows.count * matching.window_words
+    shingles = store(_shingles(windows.rows, matching), "shingles", expected=expected).rows
+    widths = shingles.agg(F.collect_set("width")).first()[0] or [1]
+    rarity = store(_frequencies(docs, shingles, widths), "rarity", expected=expected).rows
+    prefixes = store(_prefixes(shingles, rarity, matching), "prefixes", expected=expected).rows
     probes = store(_probes(docs, prefixes, widths, matching), "probes").rows
 
     start, length, n_words = F.col("start"), F.col("length"), F.col("n_words")
@@ -107,7 +109,7 @@ def find_occurrences(docs: DataFrame, benchmark: DataFrame, matching: Matching)
     )
     verified = candidates.where(F.size(shared) >= matching.needed(F.col("shingles")))
     occurrences = store(verified.select(*KEY, "start", "length", "window"), "occurrences").rows
-    return skew_safe_join(occurrences, windows, ["window"]).drop("window")
+    return skew_safe_join(occurrences, windows.rows, ["window"]).drop("window")
 
 
 def _words(texts: pa.Array) -> Words:
@@ -152,10 +154,8 @@ def _shingles(windows: DataFrame, matching: Matching) -> DataFrame:
     return map_blocks(texts, fields, cut_into_shingles)
 
 
-def _prefixes(
-    docs: DataFrame, shingles: DataFrame, widths: list[int], matching: Matching
-) -> DataFrame:
-    """The rarest shingles of each window: one more than an occurrence may lack."""
+def _frequencies(docs: DataFrame, shingles: DataFrame, widths: list[int]) -> DataFrame:
+    """How often each shingle of the benchmark occurs in the whole corpus."""
 
     def corpus_shingles(texts: pa.Array) -> np.ndarray:
         words = _words(texts)
@@ -165,8 +165,12 @@ def _prefixes(
             [words.gram_hashes(width)[expand_ranges(starts, within[width])] for width in widths]
         )
 
-    frequencies = count_in_corpus(docs, corpus_shingles, shingles, "shingle")
-    counted = skew_safe_join(shingles, store(frequencies, "rarity").rows, ["shingle"], "left")
+    return count_in_corpus(docs, corpus_shingles, shingles, "shingle")
+
+
+def _prefixes(shingles: DataFrame, frequencies: DataFrame, matching: Matching) -> DataFrame:
+    """The rarest shingles of each window: one more than an occurrence may lack."""
+    counted = skew_safe_join(shingles, frequencies, ["shingle"], "left")
     by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "offset")
     prefix_length = F.col("shingles") - matching.needed(F.col("shingles")) + 1
     ranked = counted.withColumn("rank", F.row_number().over(by_rarity))
