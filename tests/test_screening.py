@@ -56,7 +56,7 @@ def test_listed_and_cleared_rows_make_up_the_whole(sanitized, watch_list):
     assert listed + bag(screening.keep_cleared(sanitized, watch_list)) == bag(sanitized)
 
 
-def test_reports_trust_the_given_vendor_and_add_up(sanitized, watch_list):
+def test_reports_trust_the_given_vendor_and_add_up(spark, sanitized, watch_list):
     matches = screening.match(sanitized, watch_list)
     assert set(rows(reports.add_to_summary(reports.empty_summary(spark), matches))) == {
         ("total", None, 5),
