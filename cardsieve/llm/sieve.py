@@ -1,6 +1,6 @@
 """A Bloom filter of bounded size, with which a task drops most hashes before they become rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,6 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.llm.arrays import run_starts
 from cardsieve.llm.documents import readable_text
 from cardsieve.llm.tasks import map_blocks
 
@@ -17,6 +18,10 @@ from cardsieve.llm.tasks import map_blocks
 # changes no result: an exact join always follows.
 MAX_WORDS = 1 << 22
 MIN_WORDS = 1 << 12
+MAX_HELD_COUNTS = 1 << 19
+
+# Distinct hashes, and the count of each.
+Tally = tuple[np.ndarray, np.ndarray]
 
 _BIT_FIELDS = (8, 14, 20, 26)
 _WORD_FIELD = 32
@@ -62,11 +67,37 @@ def count_in_corpus(
     sieve = broadcast_sieve(wanted, column)
 
     def count_wanted(blocks):
-        for block in blocks:
-            hashes = hashes_of(block["text"])
-            found, counts = np.unique(hashes[sieve.value.passing(hashes)], return_counts=True)
+        each = (hashes_of(block["text"]) for block in blocks)
+        for found, counts in tally(hashes[sieve.value.passing(hashes)] for hashes in each):
             yield {column: found.view(np.int64), "frequency": counts}
 
     fields = f"{column} bigint, frequency bigint"
     counts = map_blocks(docs.select(readable_text()), fields, count_wanted)
     return counts.groupBy(column).agg(F.sum("frequency").alias("frequency"))
+
+
+def tally(blocks: Iterable[np.ndarray], limit: int = MAX_HELD_COUNTS) -> Iterator[Tally]:
+    """Count hashes across blocks, so that a common one leaves a task once and not once per block.
+
+    About `limit` counts are held at a time. Beyond that they are passed on as partial tallies,
+    which the caller adds up.
+    """
+    held, size = [], 0
+    for hashes in filter(len, blocks):
+        held.append(np.unique(hashes, return_counts=True))
+        size += len(held[-1][0])
+        if size > limit:
+            held = [_add_up(held)]
+            size = len(held[0][0])
+            if size > limit // 2:
+                yield held.pop()
+                size = 0
+    if held:
+        yield _add_up(held)
+
+
+def _add_up(tallies: list[Tally]) -> Tally:
+    hashes, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(hashes)
+    starts = np.flatnonzero(run_starts(hashes[order]))
+    return hashes[order[starts]], np.add.reduceat(counts[order], starts)
