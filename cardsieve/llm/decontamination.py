@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import expand_ranges, owner_of
-from cardsieve.llm.documents import KEY, annotate, join_by_key, keyed_texts, readable_text
+from cardsieve.llm.documents import (
+    KEY,
+    annotate,
+    join_by_key,
+    join_sparse,
+    keyed_texts,
+    readable_text,
+)
 from cardsieve.llm.hashing import Words
 from cardsieve.llm.sieve import broadcast_sieve, count_in_corpus
 from cardsieve.llm.tasks import map_blocks, store
@@ -81,7 +88,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, that `mark_contamination` would not call contaminated."""
     contaminated = find_occurrences(docs, benchmark, matching).select(*KEY).distinct()
-    return join_by_key(docs, store(contaminated, "contaminated").rows, "anti")
+    return join_sparse(docs, store(contaminated, "contaminated").rows, "anti")
 
 
 def find_occurrences(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.llm.tasks import BLOCK_BYTES, Columns, block_function
+from cardsieve.operators.prefilter import selective_join
 
 # A document's key is never null and sorts documents by id. The variant is a hash of the text, which
 # keeps apart, and spreads over tasks, different texts that share an id or have none.
@@ -24,19 +25,26 @@ def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
     return docs.select(*_key_columns(), readable_text(), *others).toDF(*KEY, "text", *others)
 
 
-def join_by_key(
+def join_by_key(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Add the columns of `results`, which has at most one row per `KEY`, to the documents."""
+    docs = docs.drop(*(name for name in results.columns if name not in KEY))
+    names = [unused_name(docs, name) for name in KEY]
+    keyed = docs.withColumns(dict(zip(names, _key_columns())))
+    return keyed.join(results.withColumnsRenamed(dict(zip(KEY, names))), names, "left").drop(*names)
+
+
+def join_sparse(
     docs: DataFrame, results: DataFrame, how: str = "left", once: bool = False
 ) -> DataFrame:
-    """Join `results`, which has at most one row per `KEY`, to the documents that it is about.
+    """Join `results` about a minority of the documents, without shuffling the texts of the others.
 
-    With `once`, only one of the rows that agree in both `doc_id` and `text` takes part.
+    `how` is 'left', 'semi' or 'anti'. With `once`, only one of the rows that agree in both `doc_id`
+    and `text` is returned.
     """
-    docs = docs.drop(*(name for name in results.columns if name not in KEY))
-    names = [unused_name(docs, name) for name in KEY]
-    keyed = docs.withColumns(dict(zip(names, _key_columns())))
-    if once:
-        keyed = keyed.dropDuplicates(names)
-    return keyed.join(results.withColumnsRenamed(dict(zip(KEY, names))), names, how).drop(*names)
+    added = [name for name in results.columns if name not in KEY]
+    packed = docs.drop(*added).select(*_key_columns(), F.struct("*")).toDF(*KEY, "_document")
+    joined = selective_join(packed, results, KEY, how)
+    return (joined.dropDuplicates(KEY) if once else joined).select("_document.*", *added)
 
 
 def annotate(
@@ -46,17 +54,18 @@ def annotate(
     findings: DataFrame | None = None,
     text: Column | None = None,
     block_bytes: int = BLOCK_BYTES,
+    join: Callable[[DataFrame, DataFrame], DataFrame] = join_by_key,
 ) -> DataFrame:
     """Add the `fields` that `compute` derives from each block of texts.
 
     `findings` has one column beside `KEY`. If it is given, `compute` gets that column as well, with
-    nulls for the documents that have no row there.
+    nulls for the documents that have no row there. `join` brings the two together.
     """
     arguments, temporary = [readable_text() if text is None else text], []
     if findings is not None:
         (column,) = set(findings.columns) - set(KEY)
         temporary.append(unused_name(docs, "findings"))
-        docs = join_by_key(docs, findings.withColumnRenamed(column, temporary[0]))
+        docs = join(docs, findings.withColumnRenamed(column, temporary[0]))
     result = unused_name(docs, "result")
     function = block_function(docs.sparkSession, fields, compute, block_bytes)
     computed = docs.withColumn(result, function(*arguments, *temporary))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import as_bytes, run_starts
-from cardsieve.llm.documents import KEY, join_by_key, keyed_texts
+from cardsieve.llm.documents import KEY, join_by_key, join_sparse, keyed_texts
 from cardsieve.llm.shingle_sets import MINWISE_HASHES, SKETCH_FIELDS, Similarity, Sketches
 from cardsieve.llm.tasks import map_blocks, store, whole_groups
 from cardsieve.operators.graph import smallest_connected
@@ -72,8 +72,13 @@ def drop_near_duplicates(
     is_first = (F.col("place") == F.col("first.place")) & (
         F.col("variant") == F.col("first.variant")
     )
-    others = store(classes.where(~is_first).select(KEY), "duplicates").rows
-    return join_by_key(docs, others, "anti", once=True)
+    surplus = classes.where(~is_first | (F.col("count") > 1)).select(*KEY, is_first.alias("stays"))
+    surplus = store(surplus, "duplicates", counted=F.col("stays"))
+    single = join_sparse(docs, surplus.rows.select(KEY), "anti")
+    if not surplus.count:
+        return single
+    repeated = surplus.rows.where("stays").select(KEY)
+    return single.union(join_sparse(docs, repeated, "semi", once=True))
 
 
 def tree_count(threshold: float, recall: float) -> int:
@@ -89,7 +94,7 @@ def tree_count(threshold: float, recall: float) -> int:
 
 
 def _classes(docs: DataFrame, similarity: Similarity, recall: float, seed: int) -> DataFrame:
-    """Each document's key, `doc_id` and `size`, and the key and id of the `first` of its class."""
+    """Each key with `doc_id`, `size`, the `count` of its rows, and the `first` of its class."""
 
     def sketch(blocks):
         for block in blocks:
@@ -114,7 +119,7 @@ def _classes(docs: DataFrame, similarity: Similarity, recall: float, seed: int)
     led = skew_safe_join(labelled.drop("first"), leaders, ["label"]).select("digest", "first")
     documents = sketched.rows.select(*KEY, "doc_id", "size", "digest")
     joined = skew_safe_join(documents, led, ["digest"], "left").drop("digest")
-    return joined.withColumn("first", F.coalesce("first", itself)).distinct()
+    return joined.withColumn("first", F.coalesce("first", itself)).groupBy(joined.columns).count()
 
 
 class _Join:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import CharacterTable, code_points, distinct, is_word_character
-from cardsieve.llm.documents import KEY, annotate, keyed_texts
+from cardsieve.llm.documents import KEY, annotate, join_sparse, keyed_texts
 from cardsieve.llm.hashing import mix, span_hashes
 from cardsieve.llm.identifiers import (
     Span,
@@ -86,7 +86,8 @@ def sanitize(
         return {spans_column: all_spans, text_column: rewritten}
 
     found = _locate(docs, revealing_terms(docs, policy), policy)
-    marked = annotate(docs, f"{spans_column} {_SPANS}, {text_column} string", rewrite, found)
+    fields = f"{spans_column} {_SPANS}, {text_column} string"
+    marked = annotate(docs, fields, rewrite, found, join=join_sparse)
     return marked.withColumn(text_column, F.coalesce(text_column, "text"))
 
 
