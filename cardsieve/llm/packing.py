@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from cardsieve.llm.arrays import binary_column, byte_view, offsets_of
 from cardsieve.llm.documents import readable_text
 from cardsieve.llm.tasks import block_function, map_blocks, store
-from cardsieve.llm.token_counts import BLOCK_BYTES
 from cardsieve.llm.transducers import broadcast_tokenizer
 from cardsieve.operators.skew import skew_safe_join
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 ID_BYTES = 4
+# Splitting a block takes some twenty times its size.
+BLOCK_BYTES = 1 << 19
 
 
 def pack(

@@ -13,7 +13,6 @@ from array import array
 from collections import defaultdict
 from enum import IntEnum
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +22,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cardsieve.llm.arrays import CharacterTable, as_bytes, binary_column, byte_view, code_points
+from cardsieve.llm.arrays import CharacterTable, binary_column, byte_view, code_points
+from cardsieve.llm.memo import Memo
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The transitions that a worker remembers, at about 200 bytes each with their states.
 MAX_TRANSITIONS = 500_000
-# The pieces whose ids a worker remembers, at about 130 bytes each.
+# The pieces whose ids a worker remembers, at about 70 bytes each.
 MAX_PIECES = 600_000
 
 # Letters are told apart as far as the contractions 's 't 'm 'd 're 've and 'll need it.
@@ -259,7 +259,6 @@ class CompiledTokenizer:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._encoded: dict[bytes, bytes] = {}
         settings = json.loads(definition)
         _check_supported(settings)
         self.special_ids = {
@@ -275,33 +274,25 @@ class CompiledTokenizer:
         """The number of tokens in a piece."""
         return 1 if piece in self.special_ids else self._counter.count(piece)
 
-    def ids(self, piece: bytes) -> list[int]:
-        """The token ids of a piece, from the tokenizer library's own model."""
-        if piece in self.special_ids:
-            return [self.special_ids[piece]]
-        return [token.id for token in self._model.tokenize(spell(piece))]
-
-    def encode(self, pieces: pa.Array) -> pa.Array:
-        """The `ids` of each piece, packed as unsigned 32-bit numbers."""
-        if len(self._encoded) > MAX_PIECES:
-            # Common pieces were met early, so the older half is the one worth keeping.
-            self._encoded = dict(islice(self._encoded.items(), MAX_PIECES // 2))
-        known = self._encoded
-        packed = [
-            known.get(piece) or known.setdefault(piece, array("I", self.ids(piece)).tobytes())
-            for piece in as_bytes(pieces)
-        ]
-        return pa.array(packed, pa.large_binary())
+    @cached_property
+    def encode(self) -> Memo:
+        """Gives the token ids of each piece in a column, packed as unsigned 32-bit numbers."""
+        # Without a reference back to the tokenizer, all is freed as soon as a worker lets go of it.
+        special_ids = self.special_ids
+        tokenize = Tokenizer.from_str(self._definition).model.tokenize
+
+        def packed_ids(piece: bytes) -> bytes:
+            if piece in special_ids:
+                return array("I", [special_ids[piece]]).tobytes()
+            return array("I", [token.id for token in tokenize(spell(piece))]).tobytes()
+
+        return Memo(packed_ids, MAX_PIECES)
 
     @cached_property
     def _counter(self) -> MergeCounter:
         merges = json.loads(self._definition)["model"]["merges"]
         return MergeCounter([pair.split(" ") if isinstance(pair, str) else pair for pair in merges])
 
-    @cached_property
-    def _model(self):
-        return Tokenizer.from_str(self._definition).model
-
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """A `CompiledTokenizer` of a local file; by default `DEFAULT_TOKENIZER` in $TOKENIZER_DIR."""
