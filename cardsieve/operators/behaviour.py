@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.text import is_filled, is_state_code
 from cardsieve.functions.times import HOUR, MINUTE, micros
 from cardsieve.operators.payments import latest_deliveries
+from cardsieve.operators.skew import HotKeys
 from cardsieve.operators.timelines import Timeline, with_trailing_sum
 from cardsieve.schemas import CARD
 
@@ -36,9 +37,8 @@ def rapid_state_changes(transactions: DataFrame, within: timedelta = HOUR) -> Da
     payments = latest.drop("received_at").where(
         is_filled(CARD) & F.isnotnull("txn_time") & is_state_code("state")
     )
-    paired = Timeline([CARD], "txn_time", ["txn_id"]).with_previous(
-        payments, "previous", F.struct("txn_id", "state", "txn_time")
-    )
+    timeline = Timeline([CARD], "txn_time", ["txn_id"], hot=HotKeys(transactions, [CARD]))
+    paired = timeline.with_previous(payments, "previous", F.struct("txn_id", "state", "txn_time"))
     gap = F.unix_micros("txn_time") - F.unix_micros("previous.txn_time")
     moved = F.col("state") != F.col("previous.state")
     return paired.where(moved & (gap <= micros(within))).select(

@@ -13,24 +13,31 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import MINUTE, micros, shifted, slot_number
+from cardsieve.operators.skew import HotKeys
 
 _SLICE = "_slice"
 _LOCAL = "_local"
 _INSIDE = "_inside"
 _SPANS_PER_SLICE = 3
 
+_Step = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Timeline:
     """Orders the rows of each key by `time`, a null first, and then by `ties`.
 
     These columns must tell apart any two rows whose order matters.
+
+    If the `hot` keys are known, the others find their neighbours in one shuffle, unsliced. Hot keys
+    are then cut into slices of equally many rows, which spreads even a burst at a single instant.
     """
 
     keys: Sequence[str]
     time: str
     ties: Sequence[str] = ()
     slice_width: timedelta = MINUTE
+    hot: HotKeys | None = None
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the column `name`: `value` in the key's preceding row, null in its first."""
@@ -55,9 +62,21 @@ class Timeline:
             .drop(_SLICE, _LOCAL, _INSIDE)
         )
 
-    def _with_neighbour(
-        self, rows: DataFrame, name: str, value: Column, step: Callable[[Column], Column]
-    ) -> DataFrame:
+    def _with_neighbour(self, rows: DataFrame, name: str, value: Column, step: _Step) -> DataFrame:
+        if self.hot is None:
+            sliced = rows.withColumn(_SLICE, slot_number(self.time, self.slice_width))
+            return self._across_slices(sliced, name, value, step)
+
+        is_hot = self.hot.is_hot()
+        quiet = rows.where(~is_hot).withColumn(name, step(value).over(self._window()))
+        if not self.hot.hashes:
+            return quiet
+        order = *self.keys, self.time, *self.ties
+        in_ranges = rows.where(is_hot).repartitionByRange(self.hot.tasks, *order)
+        sliced = in_ranges.withColumn(_SLICE, F.spark_partition_id())
+        return quiet.unionByName(self._across_slices(sliced, name, value, step))
+
+    def _across_slices(self, sliced: DataFrame, name: str, value: Column, step: _Step) -> DataFrame:
         # The struct tells a neighbour whose value is null from no neighbour at all.
         neighbour = step(F.struct(value.alias("value")))
         in_slice = self._window(_SLICE)
@@ -65,14 +84,13 @@ class Timeline:
         # This is null at a slice's edges, so partitioning by it brings a key's edges together.
         inside = F.when(is_inside, F.col(_SLICE))
         return (
-            rows.withColumn(_SLICE, slot_number(self.time, self.slice_width))
-            .withColumns({_LOCAL: neighbour.over(in_slice), _INSIDE: inside})
+            sliced.withColumns({_LOCAL: neighbour.over(in_slice), _INSIDE: inside})
             .withColumn(name, F.coalesce(_LOCAL, neighbour.over(self._window(_INSIDE)))["value"])
             .drop(_SLICE, _LOCAL, _INSIDE)
         )
 
-    def _window(self, part: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, part).orderBy(self.time, *self.ties)
+    def _window(self, *part: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *part).orderBy(self.time, *self.ties)
 
 
 def with_trailing_sum(

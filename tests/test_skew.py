@@ -11,7 +11,7 @@ from cardsieve.operators import skew
 from cardsieve.operators.skew import HotKeys, repeat_rows, skew_safe_join
 from cardsieve.operators.timelines import Timeline, with_trailing_sum
 from tests.awkward_tables import START
-from tests.helpers import bag, plan_of, rows, settings
+from tests.helpers import bag, plan_of, rows, settings, task_metrics
 
 
 @pytest.fixture
@@ -97,6 +97,26 @@ def test_sliced_timeline_equals_one_window_per_key(events):
         assert bag(sliced(events, "x", value)) == bag(expected)
 
 
+@pytest.mark.parametrize("busy", ["false", "key = 'a'", "true"])
+def test_timeline_is_the_same_whichever_keys_are_hot(events, as_if_huge, busy):
+    timeline = Timeline(["key"], "time", ["id"], hot=HotKeys(events.where(busy), ["key"]))
+    whole, value = Window.partitionBy("key").orderBy("time", "id"), F.col("value")
+    for sliced, plain in [(timeline.with_previous, F.lag), (timeline.with_next, F.lead)]:
+        result = sliced(events, "x", value)
+        assert (plan_of(result).count("Exchange") == 1) == (busy == "false")
+        assert bag(result) == bag(events.withColumn("x", plain(value).over(whole)))
+
+
+def test_burst_at_one_instant_fills_no_task(spark, skewed, tmp_path):
+    burst = skewed.withColumns({"time": F.lit(START), "id": F.monotonically_increasing_id()})
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, changed), task_metrics(spark, tmp_path / "events") as tasks:
+        timeline = Timeline(["key"], "time", ["id"], hot=HotKeys(burst, ["key"]))
+        paired = timeline.with_previous(burst, "previous", F.col("id"))
+        assert paired.where("previous < id").count() == 100_000 - 1
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 300_000 / 10
+
+
 def test_trailing_sum_equals_a_sliding_window(events):
     sliding = Window.partitionBy("key").orderBy(F.unix_seconds("time")).rangeBetween(-60, 0)
     summed = with_trailing_sum(events, "x", "id", ["key"], "time", timedelta(minutes=1))
