@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import CharacterTable, code_points, distinct, is_word_character
-from cardsieve.llm.documents import KEY, annotate, keyed_texts
+from cardsieve.llm.documents import KEY, annotate, keyed_texts, readable_text
 from cardsieve.llm.hashing import mix, span_hashes
 from cardsieve.llm.identifiers import (
     Span,
@@ -26,9 +26,13 @@ from cardsieve.llm.identifiers import (
     may_hold_identifiers,
     replace_spans,
 )
+from cardsieve.llm.near_duplicates import mark_near_duplicates
+from cardsieve.llm.shingle_sets import Similarity
 from cardsieve.llm.sieve import broadcast_sieve, count_in_corpus
 from cardsieve.llm.tasks import map_blocks, store
+from cardsieve.operators.prefilter import selective_join
 from cardsieve.operators.skew import skew_safe_join
+from cardsieve.sources.stored_tables import empty_frame
 
 TERM = "term"
 REMOVED = "[REMOVED]"
@@ -46,15 +50,17 @@ class Policy:
     """When a term counts as revealing.
 
     A term occurs with an entity if it stands within `context_words` words of it. It is revealing if
-    it does so in at least `min_support` different texts, since a rare word fits anything by chance,
-    and its disclosure exceeds `max_disclosure`. Revealing terms are hidden in the documents that
-    hold an identifier, or with `everywhere` in all.
+    it does so in at least `min_support` unrelated texts, since a rare word fits anything by chance,
+    and its disclosure exceeds `max_disclosure`. Revealing terms are hidden in every document.
+
+    Texts that `copies` links, directly or through others, count as one. It is looser than what
+    makes a text a duplicate, as even a much-edited copy keeps the rare words of its original.
     """
 
     max_disclosure: float = 0.9
     min_support: int = 3
     context_words: int = 50
-    everywhere: bool = False
+    copies: Similarity = Similarity(shingle_words=2, threshold=0.5)
 
 
 def sanitize(
@@ -70,8 +76,8 @@ def sanitize(
     revealing, and removed if there is none.
 
     A text without spans comes back unchanged, so null stays null. Repeated rows each get the same
-    result, and copies of a text count towards probabilities but only once towards support. An
-    entity found in every document tells nothing, and has no revealing terms.
+    result, and copies of a text, exact or near, count towards probabilities but only once towards
+    support. An entity found in every document tells nothing, and has no revealing terms.
     """
 
     def rewrite(texts, revealing):
@@ -85,7 +91,7 @@ def sanitize(
             rewritten.append(_masked(text, spans) if spans else None)
         return {spans_column: all_spans, text_column: rewritten}
 
-    found = _locate(docs, revealing_terms(docs, policy), policy)
+    found = _locate(docs, revealing_terms(docs, policy))
     marked = annotate(docs, f"{spans_column} {_SPANS}, {text_column} string", rewrite, found)
     return marked.withColumn(text_column, F.coalesce(text_column, "text"))
 
@@ -93,13 +99,18 @@ def sanitize(
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each revealing `term`, word or stem, with its highest `disclosure`."""
     mentions = store(_mentions(docs, policy), "mentions")
-    support = F.sum("documents").alias("documents"), F.sum("texts").alias("texts")
+    documents = F.sum("documents")
     is_supported = F.col("texts") >= policy.min_support
-    entities = mentions.rows.groupBy("entity").agg(*support).where(is_supported)
-    entities = entities.select("entity", F.col("documents").alias("mentions"))
-    entities = store(entities, "entities", expected=mentions.count).rows
-
-    nearby = _context_terms(skew_safe_join(mentions.rows, entities, ["entity"]))
+    counts = documents.alias("mentions"), F.count("*").alias("texts")
+    entities = mentions.rows.groupBy("entity").agg(*counts).where(is_supported).drop("texts")
+    entities = store(entities, "entities", expected=mentions.count)
+    if not entities.count:
+        return empty_frame(docs.sparkSession, f"{TERM} bigint, disclosure double")
+
+    supported = skew_safe_join(mentions.rows, entities.rows, ["entity"])
+    families = _families(docs, supported, policy.copies, mentions.count)
+    nearby = _context_terms(supported.join(families.drop("text"), "digest"))
+    support = documents.alias("documents"), F.count_distinct("family").alias("texts")
     pairs = nearby.groupBy("entity", "mentions", TERM).agg(*support).where(is_supported)
     pairs = store(pairs, "co-occurrences", expected=mentions.count * policy.context_words)
     frequencies = count_in_corpus(docs, _terms_of_each, pairs.rows, TERM)
@@ -167,31 +178,44 @@ def _masked(text: str, spans: list[Span]) -> str:
     return text
 
 
+def _digested(docs: DataFrame) -> DataFrame:
+    return docs.select(readable_text()).withColumn("digest", F.xxhash64("text"))
+
+
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
     """Per `entity` and distinct text: the words around it, and in how many `documents`."""
 
     def find_mentions(blocks):
         for block in blocks:
             entities, digests, contexts = [], [], []
-            for text in block["text"].take(may_hold_identifiers(block["text"])).to_pylist():
+            block = block.take(may_hold_identifiers(block["text"]))
+            for digest, text in zip(block["digest"].to_pylist(), block["text"].to_pylist()):
                 spans = find_identifiers(text)
                 terms, nearby = _Terms(text, spans), {}
                 for span in spans:
                     words = terms.around(span, policy.context_words).split()
                     nearby.setdefault(identity(text, span), set()).update(words)
                 entities += map(xxhash.xxh3_128_digest, nearby)
-                digests += [xxhash.xxh3_64_digest(text)] * len(nearby)
+                digests += [digest] * len(nearby)
                 contexts += (" ".join(sorted(words)) for words in nearby.values())
             yield {"entity": entities, "digest": digests, "text": contexts}
 
-    fields = "entity binary, digest binary, text string"
-    mentions = map_blocks(keyed_texts(docs).select("text"), fields, find_mentions)
-    counts = F.count("*").alias("documents"), F.lit(1).alias("texts")
-    return mentions.groupBy("entity", "digest", "text").agg(*counts)
+    fields = "entity binary, digest bigint, text string"
+    mentions = map_blocks(_digested(docs), fields, find_mentions)
+    return mentions.groupBy("entity", "digest", "text").agg(F.count("*").alias("documents"))
+
+
+def _families(docs: DataFrame, mentions: DataFrame, copies: Similarity, expected: int) -> DataFrame:
+    """Each `digest` of the mentions, with its `text` and the `family` that near copies share."""
+    wanted = store(mentions.select("digest").distinct(), "digests", expected=expected).rows
+    texts = selective_join(_digested(docs), wanted, ["digest"], "semi").dropDuplicates(["digest"])
+    texts = store(texts, "mentioning-texts").rows
+    marked = mark_near_duplicates(texts.withColumn("doc_id", F.col("digest")), copies)
+    return marked.select("digest", "text", F.col("component_id").alias("family"))
 
 
 def _context_terms(mentions: DataFrame) -> DataFrame:
-    """Each entity's nearby terms, with their `documents` and `texts` added up block by block."""
+    """Each entity's terms in each `family`, with their `documents` added up block by block."""
 
     def count_nearby(blocks):
         for block in blocks:
@@ -199,11 +223,11 @@ def _context_terms(mentions: DataFrame) -> DataFrame:
             rows = np.repeat(np.arange(len(block)), list(map(len, each)))
             pairs = pa.table(block.drop_columns("text").take(rows))
             pairs = pairs.append_column(TERM, pa.array(np.concatenate(each).view(np.int64)))
-            grouped = pairs.group_by(["entity", "mentions", TERM], use_threads=False)
-            sums = grouped.aggregate([("documents", "sum"), ("texts", "sum")])
+            grouped = pairs.group_by(["entity", "mentions", "family", TERM], use_threads=False)
+            sums = grouped.aggregate([("documents", "sum")])
             yield {n.removesuffix("_sum"): sums[n].combine_chunks() for n in sums.column_names}
 
-    fields = f"entity binary, mentions bigint, {TERM} bigint, documents bigint, texts bigint"
+    fields = f"entity binary, mentions bigint, family bigint, {TERM} bigint, documents bigint"
     return map_blocks(mentions.drop("digest"), fields, count_nearby)
 
 
@@ -219,16 +243,12 @@ def _terms_of_each(texts: pa.Array) -> np.ndarray:
     return np.concatenate(_distinct_terms(texts))
 
 
-def _locate(docs: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
-    """For each document that is to be sanitized, the revealing `terms` that it holds."""
+def _locate(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """The revealing `terms` of each document that holds any."""
     sieve = broadcast_sieve(revealing, TERM)
 
     def suspect_terms(blocks):
         for block in blocks:
-            if not policy.everywhere:
-                block = block.take(may_hold_identifiers(block["text"]))
-                holds_any = [bool(find_identifiers(text)) for text in block["text"].to_pylist()]
-                block = block.filter(pa.array(holds_any, pa.bool_()))
             if len(block):
                 each = _distinct_terms(block["text"])
                 passing = [terms[sieve.value.passing(terms)].view(np.int64) for terms in each]

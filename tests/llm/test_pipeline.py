@@ -65,5 +65,12 @@ def test_each_stage_works_on_what_the_last_has_kept(spark, tmp_path, stage_input
     assert bag(pieces.where("start = 0").select("doc_id")) == bag([r[:1] for r in CLEAN + masked])
 
 
+def test_a_revealing_name_is_masked_in_a_text_without_identifiers(spark):
+    signed = {n: f"{prose(n, 9)} Quokka zq@example.org" for n in range(4)}
+    docs = frame(spark, signed | {n: prose(n, 9) for n in range(10, 200)} | {300: "ask Quokka"})
+    masked = corpus_pipeline.mask_personal_data(spark, docs.withColumn("n_chars", F.lit(10)), "")
+    assert rows(masked.where("doc_id = 300").select("text", "n_chars")) == [("ask [REMOVED]", 13)]
+
+
 def test_empty_table(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))) == []

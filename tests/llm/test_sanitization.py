@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardsieve.llm.identifiers import find_identifiers, may_hold_identifiers
-from cardsieve.llm.sanitization import Policy, revealing_terms, sanitize
+from cardsieve.llm.sanitization import revealing_terms, sanitize
 from tests.helpers import bag, rows
 from tests.llm import brute_force
 from tests.llm.corpora import added, by_id, frame, prose, with_odd_texts
@@ -61,14 +61,30 @@ def test_revealing_words_are_generalised_or_removed(spark, letters, as_if_huge):
     assert result[0][1] == f"{prose(0, 9)} regards zimm* [REMOVED] [EMAIL]"
     assert [span[0] for span in result[0][0]] == ["email", "term", "term"]
     assert result[200][1] == "Wombat wrote from [EMAIL]"
-    assert all(result[doc_id] == ([], letters[doc_id]) for doc_id in [*range(10, 200), 300])
+    assert all(result[doc_id] == ([], letters[doc_id]) for doc_id in range(10, 200))
+    assert result[300] == ([("term", 4, 10, "[REMOVED]")], "ask [REMOVED]")
 
 
 def test_disclosure_is_the_share_of_information_given_away(spark, letters):
     total, docs = len(letters), frame(spark, letters)
     disclosures = {round(row[1], 9) for row in rows(revealing_terms(docs))}
     assert disclosures == {1.0, round(math.log(total / 5) / math.log(total / 4), 9)}
-    assert by_id(sanitize(docs, Policy(everywhere=True)), docs)[300][1] == "ask [REMOVED]"
+    assert by_id(sanitize(docs), docs)[300][1] == "ask [REMOVED]"
+
+
+def test_near_copies_count_once_towards_support(spark, letters):
+    def edited(seed: int, count: int, ending: str) -> dict[int, str]:
+        return {seed + n: f"{prose(seed, 60)} {prose(-n, 5)} {ending}" for n in range(count)}
+
+    two_sources = edited(400, 6, "Numbat nu@example.org") | edited(410, 2, "Numbat nu@example.org")
+    three_sources = edited(420, 5, "bi@example.org") | edited(420, 1, "Bilby bi@example.org")
+    three_sources |= edited(430, 2, "Bilby bi@example.org") | edited(440, 1, "Bilby bi@example.org")
+    content = two_sources | three_sources | {500: "ask Numbat or Bilby"}
+    docs = frame(spark, letters | content)
+    result = by_id(sanitize(docs), docs)
+    for doc_id, text in content.items():
+        masked = text.replace("nu@example.org", "[EMAIL]").replace("bi@example.org", "[EMAIL]")
+        assert result[doc_id][1] == masked.replace("Bilby", "bi*")
 
 
 def test_repeated_rows_missing_ids_and_an_entity_found_everywhere(spark):
