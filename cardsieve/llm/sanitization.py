@@ -49,7 +49,7 @@ _fold = CharacterTable(
 class Policy:
     """When a term counts as revealing.
 
-    A term occurs with an entity if it stands within `context_words` words of it. It is revealing if
+    A term occurs with an entity if one document holds both, however far apart. It is revealing if
     it does so in at least `min_support` unrelated texts, since a rare word fits anything by chance,
     and its disclosure exceeds `max_disclosure`. Revealing terms are hidden in every document.
 
@@ -59,7 +59,6 @@ class Policy:
 
     max_disclosure: float = 0.9
     min_support: int = 3
-    context_words: int = 50
     copies: Similarity = Similarity(shingle_words=2, threshold=0.5)
 
 
@@ -98,7 +97,7 @@ def sanitize(
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each revealing `term`, word or stem, with its highest `disclosure`."""
-    mentions = store(_mentions(docs, policy), "mentions")
+    mentions = store(_mentions(docs), "mentions")
     documents = F.sum("documents")
     is_supported = F.col("texts") >= policy.min_support
     counts = documents.alias("mentions"), F.count("*").alias("texts")
@@ -109,10 +108,10 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     supported = skew_safe_join(mentions.rows, entities.rows, ["entity"])
     families = _families(docs, supported, policy.copies, mentions.count)
-    nearby = _context_terms(supported.join(families.drop("text"), "digest"))
+    together = _joint_terms(supported.join(families, "digest"))
     support = documents.alias("documents"), F.count_distinct("family").alias("texts")
-    pairs = nearby.groupBy("entity", "mentions", TERM).agg(*support).where(is_supported)
-    pairs = store(pairs, "co-occurrences", expected=mentions.count * policy.context_words)
+    pairs = together.groupBy("entity", "mentions", TERM).agg(*support).where(is_supported)
+    pairs = store(pairs, "co-occurrences")
     frequencies = count_in_corpus(docs, _terms_of_each, pairs.rows, TERM)
     frequencies = store(frequencies, "frequencies", expected=pairs.count).rows
 
@@ -149,14 +148,6 @@ class _Terms:
         )
         return np.stack([span_hashes(data, starts, lengths), *stems])
 
-    def around(self, span: Span, words: int) -> str:
-        """The given number of words on either side of a span."""
-        after = np.searchsorted(self.starts, span.start)
-        near = slice(max(after - words, 0), after + words)
-        starts, ends = self.starts[near], self._ends[near]
-        excerpt = self._folded[starts[0] : ends[-1]] if len(starts) else self._folded[:0]
-        return excerpt.tobytes().decode("utf-32-le").replace("\0", " ")
-
     def hide(self, revealing: list[int]) -> Iterator[Span]:
         """A span for each revealing word."""
         tells = np.isin(self.hashes().view(np.int64), revealing)
@@ -182,27 +173,21 @@ def _digested(docs: DataFrame) -> DataFrame:
     return docs.select(readable_text()).withColumn("digest", F.xxhash64("text"))
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Per `entity` and distinct text: the words around it, and in how many `documents`."""
+def _mentions(docs: DataFrame) -> DataFrame:
+    """Per `entity` and `digest` of a text that holds it: how many `documents` have that text."""
 
     def find_mentions(blocks):
         for block in blocks:
-            entities, digests, contexts = [], [], []
+            entities, digests = [], []
             block = block.take(may_hold_identifiers(block["text"]))
             for digest, text in zip(block["digest"].to_pylist(), block["text"].to_pylist()):
-                spans = find_identifiers(text)
-                terms, nearby = _Terms(text, spans), {}
-                for span in spans:
-                    words = terms.around(span, policy.context_words).split()
-                    nearby.setdefault(identity(text, span), set()).update(words)
-                entities += map(xxhash.xxh3_128_digest, nearby)
-                digests += [digest] * len(nearby)
-                contexts += (" ".join(sorted(words)) for words in nearby.values())
-            yield {"entity": entities, "digest": digests, "text": contexts}
+                named = {identity(text, span) for span in find_identifiers(text)}
+                entities += map(xxhash.xxh3_128_digest, named)
+                digests += [digest] * len(named)
+            yield {"entity": entities, "digest": digests}
 
-    fields = "entity binary, digest bigint, text string"
-    mentions = map_blocks(_digested(docs), fields, find_mentions)
-    return mentions.groupBy("entity", "digest", "text").agg(F.count("*").alias("documents"))
+    mentions = map_blocks(_digested(docs), "entity binary, digest bigint", find_mentions)
+    return mentions.groupBy("entity", "digest").agg(F.count("*").alias("documents"))
 
 
 def _families(docs: DataFrame, mentions: DataFrame, copies: Similarity, expected: int) -> DataFrame:
@@ -214,10 +199,10 @@ def _families(docs: DataFrame, mentions: DataFrame, copies: Similarity, expected
     return marked.select("digest", "text", F.col("component_id").alias("family"))
 
 
-def _context_terms(mentions: DataFrame) -> DataFrame:
+def _joint_terms(mentions: DataFrame) -> DataFrame:
     """Each entity's terms in each `family`, with their `documents` added up block by block."""
 
-    def count_nearby(blocks):
+    def count_together(blocks):
         for block in blocks:
             each = _distinct_terms(block["text"])
             rows = np.repeat(np.arange(len(block)), list(map(len, each)))
@@ -228,12 +213,15 @@ def _context_terms(mentions: DataFrame) -> DataFrame:
             yield {n.removesuffix("_sum"): sums[n].combine_chunks() for n in sums.column_names}
 
     fields = f"entity binary, mentions bigint, family bigint, {TERM} bigint, documents bigint"
-    return map_blocks(mentions.drop("digest"), fields, count_nearby)
+    return map_blocks(mentions.drop("digest"), fields, count_together)
 
 
 def _distinct_terms(texts: pa.Array) -> list[np.ndarray]:
-    """The distinct terms of each text."""
+    """The distinct terms of each text, outside its identifiers."""
     strings = texts.to_pylist()
+    for row in may_hold_identifiers(texts):
+        blanks = (span._replace(replacement=" ") for span in find_identifiers(strings[row]))
+        strings[row] = replace_spans(strings[row], blanks)
     terms = _Terms(" ".join(strings))
     firsts = np.searchsorted(terms.starts, np.cumsum([len(text) + 1 for text in strings])[:-1])
     return [distinct(hashes.ravel()) for hashes in np.split(terms.hashes(), firsts, axis=1)]

@@ -87,6 +87,14 @@ def test_near_copies_count_once_towards_support(spark, letters):
         assert result[doc_id][1] == masked.replace("Bilby", "bi*")
 
 
+def test_a_name_far_from_its_address_is_revealing(spark):
+    long = {n: f"Quokka {prose(n, 400, 'ab')} quokka@example.org" for n in range(3)}
+    others = {n: prose(n, 400, "ab") for n in range(10, 110)} | {200: "to quokka@example.org"}
+    docs = frame(spark, long | others)
+    result = by_id(sanitize(docs), docs)
+    assert all(result[n][1] == f"[REMOVED] {prose(n, 400, 'ab')} [EMAIL]" for n in long)
+
+
 def test_repeated_rows_missing_ids_and_an_entity_found_everywhere(spark):
     content = [(1, "a x@y.z"), (1, "a x@y.z"), (1, "a b x@y.z"), (None, "a c x@y.z")]
     docs = frame(spark, content)
