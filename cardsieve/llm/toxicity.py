@@ -56,6 +56,10 @@ def learn_lexicon(
     just as common in clean texts join the given `exceptions`. A sparse logistic regression then
     weighs the candidates, and drops those that explain nothing.
 
+    The lexicon has at most `max_entries` entries, and learns at most as many exceptions. Stems that
+    cover no more than a longer entry take no place. If more candidates remain, those that stand out
+    least are left out of the fit.
+
     Labels with a null in either column are ignored. A document labelled both ways counts as toxic,
     and copies of a text count once per label. Without toxic examples the lexicon is empty.
     """
@@ -137,14 +141,13 @@ def _candidates(examples: DataFrame, sizes: Counter, limit: int) -> list[str]:
     rates = map_blocks(examples, "term string, rate double, toxic boolean", count_terms)
     excess = F.col("toxic_rate") - MIN_RATE_RATIO * F.col("clean_rate")
     telling = _contrast(rates, sizes).where(F.col("toxic_examples") >= MIN_EXAMPLES)
-    best = telling.where(excess > 0).orderBy(F.desc(excess), "term").take(limit)
+    telling = store(telling.where(excess > 0), "candidates").rows
     # A stem that covers no more toxic words than a longer entry would only add false alarms.
-    extended = {
-        (f"{row.term[:length]}*", row.toxic_rate)
-        for row in best
-        for length in range(len(row.term) + (-1 if row.term.endswith("*") else 1))
-    }
-    return [row.term for row in best if (row.term, row.toxic_rate) not in extended]
+    stems = (F.concat(F.substring("term", 1, length), F.lit("*")) for length in STEM_LENGTHS)
+    shorter = F.array_except(F.array(*stems), F.array("term"))
+    redundant = telling.select(F.explode(shorter).alias("term"), "toxic_rate").distinct()
+    needed = telling.join(redundant, ["term", "toxic_rate"], "anti")
+    return [row.term for row in needed.orderBy(F.desc(excess), "term").take(limit)]
 
 
 def _harmless_words(examples: DataFrame, sizes: Counter, lexicon: Lexicon, limit: int) -> list[str]:

@@ -1,6 +1,7 @@
 """Lexicons are matched through disguises, and learned from labels. The insults are made up."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -52,6 +53,14 @@ def test_learned_lexicon_tells_held_out_documents_apart(spark):
     assert all((scores[n][0] >= THRESHOLD) == (n % 5 == 0) for n in range(600, 900))
 
 
+def test_redundant_stems_do_not_crowd_out_rarer_insults(spark):
+    insults = ["".join(start) + "zorblet" for start in product("klmnopq", repeat=3)]
+    toxic = dict(enumerate(insults * 2 + insults[:200]))
+    texts = {n: f"{prose(n, 3, 'ab')} {toxic.get(n, 'fine')}" for n in range(2 * len(toxic))}
+    labels = frame(spark, [(n, int(n in toxic)) for n in texts], LABELS)
+    assert set(insults) <= set(learn_lexicon(frame(spark, texts), labels).weights)
+
+
 def test_odd_rows_in_documents_and_labels(spark):
     toxic = [(n, f"quux {prose(n, 3)} quux") for n in (20, 21, 22, 22, 22)] + [(None, "quux quux")]
     clean = [*enumerate(ODD_TEXTS), *((n, prose(n, 9)) for n in range(30, 60)), (22, "fine")]
