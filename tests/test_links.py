@@ -10,7 +10,7 @@ import pytest
 from cardsieve import schemas
 from cardsieve.operators import graph, links
 from cardsieve.queries import leads
-from tests.helpers import bag, rows, run_sql
+from tests.helpers import bag, rows, run_sql, settings, task_metrics
 
 PAIRS = schemas.text_schema(*schemas.PAIR)
 
@@ -149,3 +149,30 @@ def test_long_chain_of_hops_takes_few_passes(spark, monkeypatch):
     assert bag(result) == bag(expected_hops(pairs, listed))
     assert (names[600], 600, min(names[0], names[-1])) in rows(result)
     assert graph.WorkingTable.call_count <= 20
+
+
+def test_hops_go_on_along_chains_after_a_broad_start(spark):
+    pairs = tangle(seed=5, longest_chain=40)
+    listed = pairs[::20]
+    result = links.hops_from_list(*(spark.createDataFrame(made, PAIRS) for made in (pairs, listed)))
+    assert bag(result) == bag(expected_hops(pairs, listed))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1", "10k"])
+def test_further_hops_do_not_shuffle_the_whole_graph_again(spark, tmp_path, broadcast_limit):
+    crowd = [(card, f"shop {n}") for n in range(2000) for card in ("0", f"c{n}", f"c{n + 1}")]
+    listed, shuffled = [("0", None)], []
+    for depth in (1, 4):
+        sides = [(0, "left"), (1, "left"), (0, "right"), (1, "right")]
+        ladder = [(str(n + up), f"{side} {n}") for n in range(depth) for up, side in sides]
+        chain = [(str(-n - down), f"shared {n}") for n in range(2**depth) for down in (0, 1)]
+        pairs = crowd + ladder + chain
+        frames = [spark.createDataFrame(made, PAIRS) for made in (pairs, listed)]
+        with (
+            settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}),
+            task_metrics(spark, tmp_path / str(depth)) as tasks,
+        ):
+            assert bag(links.hops_from_list(*frames)) == bag(expected_hops(pairs, listed))
+        writes = [task["Shuffle Write Metrics"] for task in tasks]
+        shuffled.append(sum(write["Shuffle Records Written"] for write in writes))
+    assert shuffled[1] - shuffled[0] < len(crowd) / 2
