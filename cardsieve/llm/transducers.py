@@ -274,6 +274,10 @@ class CompiledTokenizer:
         """The number of tokens in a piece."""
         return 1 if piece in self.special_ids else self._counter.count(piece)
 
+    def ids(self, piece: bytes) -> list[int]:
+        """The token ids of a piece."""
+        return array("I", self.encode(pa.array([piece]))[0].as_py()).tolist()
+
     @cached_property
     def encode(self) -> Memo:
         """Gives the token ids of each piece in a column, packed as unsigned 32-bit numbers."""
