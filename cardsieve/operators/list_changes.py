stream_live_list_screening: read a large batch twice, not seven times

Symptom: The live screening read ten rows for every payment it screened, and most of its CPU went into those reads.
Evidence: No filter reaches the files behind a stream batch, so quarantine, list upsert, change history, two passes for pruning ranges, the hot-key sample and the join each read both feeds in full: 27,263,857 rows for 2,660,112 payments.
Fix: Reuse what a pass has found. The batch's changes and the payments that pass the Bloom filter are each written once to a working table, and no pruning ranges are searched for when the stored history is smaller than the batch. Small batches prune as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1022 -> 837 s, shuffle 1.91 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 3.28 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3383 -> 2108 s, shuffle 11.15 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 46.72 -> 19.86 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 977 -> 787 s, shuffle 1.89 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 3.08 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -120,7 +120,9 @@ def listed_on_arrival(transactions: DataFrame, news: DataFrame) -> DataFrame:
     instants = news.groupBy(*PAIR, "known_at").agg(F.max("verdict").alias("verdict"))
     standing = timeline.with_running_max(instants, "standing", F.col("verdict"))
     periods = timeline.with_next(standing, "until", F.col("known_at")).where("standing.listed")
-    listed = join_periods(transactions, periods, PAIR, "received_at", "known_at", "until")
+    listed = join_periods(
+        transactions, periods, PAIR, "received_at", "known_at", "until", costly_events=True
+    )
     return listed.select(*transactions.columns, "standing.change_id")
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.prefilter import selective_join
+from cardsieve.operators.prefilter import narrowed_sides, selective_join
 from cardsieve.operators.skew import skew_safe_join
 from cardsieve.sizes import fits_broadcast
 from cardsieve.sources.scratch import materialize
@@ -23,11 +23,18 @@ _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
 
 def join_periods(
-    events: DataFrame, periods: DataFrame, keys: Sequence[str], time: str, start: str, end: str
+    events: DataFrame,
+    periods: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    start: str,
+    end: str,
+    costly_events: bool = False,
 ) -> DataFrame:
     """Join each event to the period of its key that holds its `time`, and drop those in none.
 
     A period includes its `start` but not its `end`, and a null in either leaves that side open.
+    Set `costly_events` if even a sample of them takes a full read, as in the batch of a stream.
     """
     bounds = {
         "_first": F.coalesce(F.unix_micros(start), F.lit(_EARLIEST)),
@@ -41,6 +48,8 @@ def join_periods(
 
     grids = filed.select(*keys, "_grid").distinct()
     cells = filed.withColumn("_cell", F.explode(F.sequence(_cell(first), _cell(last))))
+    if costly_events:
+        events, grids = narrowed_sides(events, grids, keys)
     probes = selective_join(events, grids, keys).withColumn("_cell", _cell(instant))
     if not fits_broadcast(cells):
         probes = materialize(probes, "probes")

@@ -188,6 +188,20 @@ def selective_join(
     return Lookup.of(lookup, keys, facts).join(facts, how, hot)
 
 
+def narrowed_sides(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides for an inner `selective_join` whose facts are costly to read.
+
+    A shuffle join reads its facts twice, first to find the hot keys. Where a summary pays, the few
+    facts that pass it are therefore written out, and stand in for all of them.
+    """
+    sized = Lookup.of(lookup, keys, facts)
+    if sized.summary:
+        facts = materialize(sized.summary.keep_suspects(facts), "suspects")
+    return facts, sized.table
+
+
 def allowed_rows(spark: SparkSession) -> int:
     """The size of the largest summary that may be broadcast; 0 if broadcasting is switched off."""
     if broadcast_limit(spark) <= 0:

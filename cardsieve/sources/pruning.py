@@ -3,15 +3,29 @@
 The filter keeps every row that the batch can concern, and maybe more; an exact join must follow.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.sizes import estimated_size
+
 MAX_VALUES = 10_000
 MAX_RANGES = 128
 
+_ALL_INTEGERS = (-(2**63), 2**63 - 1)
+
+
+def covering_ranges(
+    rows: DataFrame, number: Column, table: DataFrame | None = None
+) -> list[tuple[int, int]]:
+    """At most `MAX_RANGES` ranges, both ends included, that hold every value of an integer.
 
-def covering_ranges(rows: DataFrame, number: Column) -> list[tuple[int, int]]:
-    """At most `MAX_RANGES` ranges, both ends included, that hold every value of an integer."""
+    Finding them reads `rows` up to twice. Given the `table` to be pruned, they are left wide open
+    if all of that table is less to read.
+    """
+    if table is not None and estimated_size(table) < estimated_size(rows) < math.inf:
+        return [_ALL_INTEGERS]
     numbers = rows.select(number.alias("n")).dropna()
     values = sorted(row.n for row in numbers.distinct().take(MAX_VALUES + 1))
     if len(values) > MAX_VALUES:

@@ -8,6 +8,7 @@ from cardsieve.operators import list_changes, privacy, screening
 from cardsieve.plans.watch_list_store import ChangingWatchList
 from cardsieve.schemas import ADDRESS, MASKED_CARD, PAIR, text_schema
 from cardsieve.sources.pruning import covering_ranges, overlaps
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_tables import StoredTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
 from cardsieve.streaming.watch_list_upserts import BATCHES_BETWEEN_REWRITES
@@ -44,13 +45,16 @@ class LiveScreening(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changes = batch.where(F.isnotnull("change_id")).drop("txn_id", "state", "vendor")
+        # No filter reaches the files behind a batch, so each use of it reads both feeds in full.
+        changes = materialize(changes, "changes")
         self.table.merge(changes, self._batch_path("quarantine", batch_id), batch_id)
         self._remember(list_changes.news_of(changes), batch_id)
 
         columns = "txn_id", "received_at", *schemas.FLAGGED_FIELDS
         payments = batch.where(F.isnotnull("txn_id")).select(*columns)
-        concerned = overlaps(covering_ranges(payments, F.xxhash64(*PAIR)), "pair_hash")
-        listed = list_changes.listed_on_arrival(payments, self._news.read().where(concerned))
+        news = self._news.read()
+        concerned = overlaps(covering_ranges(payments, F.xxhash64(*PAIR), news), "pair_hash")
+        listed = list_changes.listed_on_arrival(payments, news.where(concerned))
         self._log.append(privacy.replace_with_mask(listed), batch_id)
 
     def read(self) -> DataFrame:

@@ -316,6 +316,70 @@ def test_small_batch_reads_little_of_a_long_history(spark, land, folder, tmp_pat
     assert job.read().count() - before == {"retroactive": 2, "bursts": 4}.get(name, 10)
 
 
+LARGE_BATCH = 30_000
+# Made up for the tests: repeated payments and list entries, and ones with null or empty fields.
+ODD_PAIRS = [(HOT_PAIR[0], None), (None, HOT_PAIR[1]), (None, None)]
+ODD_PAYMENTS = [
+    *[(-1, *HOT_PAIR, None, START, START)] * 2,
+    *[(-2, *HOT_PAIR, "", START, START + timedelta(2))] * 2,
+    (-3, *HOT_PAIR, "AA", None, START),
+    *((-4 - n, *pair, "AA", START, START) for n, pair in enumerate([*ODD_PAIRS, ("", "")])),
+]
+
+
+@pytest.fixture
+def large_batch(land):
+    """Many pairs that pay once each and the odd payments; then a file without rows."""
+    return land("card_transactions", busy_day(0, LARGE_BATCH, LARGE_BATCH) + ODD_PAYMENTS, [])
+
+
+@pytest.fixture
+def short_list(spark):
+    pairs = [HOT_PAIR, HOT_PAIR, *ODD_PAIRS, ("41", "0"), ("42", "0")]
+    return spark.createDataFrame([(*pair, None) for pair in pairs], schemas.WATCH_LIST)
+
+
+@pytest.fixture(params=["10m", "300"], ids=["list is broadcast", "summary is broadcast"])
+def passes_to_catch_up(request, spark, tmp_path_factory):
+    """Lets a job catch up, and gives the rows that it read as a multiple of `LARGE_BATCH`."""
+
+    def measure(job: StreamingJob) -> float:
+        with task_metrics(spark, tmp_path_factory.mktemp("metrics") / "events") as tasks:
+            job.catch_up()
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks) / LARGE_BATCH
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield measure
+
+
+def test_live_screening_reads_a_large_batch_twice(
+    spark, land, large_batch, short_list, folder, passes_to_catch_up
+):
+    valid = [(1, "remove", "41", "0")] * 2 + [(2, "add", "43", "0")]
+    invalid = [(3, "add", "44", None)] * 2 + [(4, None, "42", "0")]
+    changes = land("watch_list_changes", [(*row, None, START, START) for row in valid + invalid])
+    job = LiveScreening(large_batch, changes, short_list, folder)
+    assert 1 <= passes_to_catch_up(job) < 2.1
+
+    alerts = [(txn_id, None) for txn_id in (-1, -1, -2, -2, -3, 2)] + [(3, 2)]
+    assert bag(job.read().select("txn_id", "change_id")) == bag(alerts)
+    listed = job.table.listed_pairs().select(*schemas.PAIR)
+    assert bag(listed) == bag([HOT_PAIR, ("42", "0"), ("43", "0")])
+    quarantined = spark.read.parquet(f"{folder}/quarantine")
+    assert bag(quarantined.select("change_id", "change_type", *schemas.PAIR)) == bag(invalid)
+
+
+def test_live_screening_of_a_small_batch_reads_little_of_a_long_list(spark, land, folder, tmp_path):
+    pairs = 40_000
+    listed = spark.range(pairs).selectExpr("concat('4', id)", "string(id div 5)", "'AA'")
+    feeds = land("card_transactions", busy_day(0, 5, pairs)), land("watch_list_changes", [])
+    job = LiveScreening(*feeds, listed.toDF(*schemas.WATCH_LIST_FIELDS), folder)
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        job.catch_up()
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < pairs / 5
+    assert job.read().count() == 5
+
+
 @pytest.mark.parametrize("kind", [RunningReports, DeduplicatedAlerts])
 def test_pair_that_turns_hot_later_is_spread(spark, watch_list, folder, tmp_path, as_if_huge, kind):
     (tmp_path / "feed").mkdir()
