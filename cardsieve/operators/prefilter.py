@@ -199,6 +199,9 @@ def narrowed_sides(
     sized = Lookup.of(lookup, keys, facts)
     if sized.summary:
         facts = materialize(sized.summary.keep_suspects(facts), "suspects")
+        if fits_broadcast(facts):
+            # Each task then holds only its share of them, where a broadcast would give it all.
+            facts = facts.hint("shuffle_hash")
     return facts, sized.table
 
 

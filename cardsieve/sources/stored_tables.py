@@ -191,6 +191,11 @@ class DailyTable(StoredTable):
         """The rows of some days; the folders of other days are not even listed."""
         return self._read_folders(self._folders_of(days))
 
+    def read_older(self, days: Iterable[date | None]) -> DataFrame:
+        """`read_days` without the rows that the latest change added."""
+        written = set(self._state()["written"])
+        return self._read_folders([name for name in self._folders_of(days) if name not in written])
+
     def last_written_days(self) -> list[date]:
         """The days, null aside, to which the latest change added rows."""
         values = map(_day_of, self._state()["written"])

@@ -1,13 +1,13 @@
 """Alert logs that get each alert once, however often and late its causes are delivered."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import HOUR, days_reached, shifted, utc_date
 from cardsieve.operators import privacy, screening
-from cardsieve.operators.prefilter import selective_join
+from cardsieve.operators.prefilter import narrowed_sides, selective_join
 from cardsieve.schemas import ADDRESS, MASKED_CARD, PAIR, text_schema
 from cardsieve.sources.pruning import covering_ranges, overlaps
 from cardsieve.sources.scratch import materialize
@@ -107,11 +107,14 @@ class RetroactiveAlerts(StreamingJob):
         reports.append(batch.where(F.isnotnull("change_id")), batch_id)
         new_payments, new_reports = payments.read_last_written(), reports.read_last_written()
 
-        def partners(table: DailyTable, of: DataFrame, days: list[date], reach: timedelta):
-            return _sharing("pair_hash", table.read_days(days_reached(days, reach)), of)
+        def partners(stored: DataFrame, of: DataFrame) -> DataFrame:
+            return _sharing("pair_hash", stored, of, if_it_pays=True)
 
-        later = partners(reports, new_payments, payments.last_written_days(), self._look_back)
-        earlier = partners(payments, new_reports, reports.last_written_days(), -self._look_back)
+        ahead = days_reached(payments.last_written_days(), self._look_back)
+        behind = days_reached(reports.last_written_days(), -self._look_back)
+        # `later` includes the new reports, so these have only older payments left to meet.
+        later = partners(reports.read_days(ahead), new_payments)
+        earlier = partners(payments.read_older(behind), new_reports)
         both = self._alerts(new_payments, later).union(self._alerts(earlier, new_reports))
         alerts = materialize(both.distinct(), "alerts")
         logged = _sharing("txn_id", self._log.read(), alerts)
@@ -125,13 +128,21 @@ class RetroactiveAlerts(StreamingJob):
         since = shifted("changed_at", -self._look_back)
         days = F.explode(F.sequence(utc_date(since), utc_date("changed_at")))
         daily = reports.drop("pair_hash").distinct().withColumn("day", days)
+        keys = [*PAIR, "day"]
+        suspects, daily = narrowed_sides(payments, daily, keys)
         return (
-            selective_join(payments, daily, [*PAIR, "day"])
+            selective_join(suspects, daily, keys)
             .where((F.col("txn_time") >= since) & (F.col("txn_time") < F.col("changed_at")))
             .select(*self._log.schema.names)
         )
 
 
-def _sharing(column: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """At least those rows of a table sorted by `column` that have one of the batch's values."""
-    return stored.where(overlaps(covering_ranges(batch, F.col(column)), column))
+def _sharing(
+    column: str, stored: DataFrame, batch: DataFrame, if_it_pays: bool = False
+) -> DataFrame:
+    """At least those rows of a table sorted by `column` that have one of the batch's values.
+
+    With `if_it_pays`, a table that is smaller than the batch stays whole.
+    """
+    ranges = covering_ranges(batch, F.col(column), stored if if_it_pays else None)
+    return stored.where(overlaps(ranges, column))

@@ -12,6 +12,7 @@ from cardsieve.operators.prefilter import (
     SUSPECT,
     KeyFilter,
     Lookup,
+    narrowed_sides,
     selective_join,
 )
 from cardsieve.queries import sql
@@ -46,6 +47,17 @@ def test_prefiltered_join_equals_plain_join(spark, only_summaries_fit, how):
     assert bag(joined) == bag(facts.join(lookup, ["key"], how))
 
 
+def test_narrowed_sides_join_like_the_whole_ones_and_are_not_broadcast(spark):
+    key = F.when(F.col("id") % 1000 == 0, 7).when(F.col("id") % 2 == 1, F.col("id") * 100)
+    facts = spark.range(100_000).withColumn("key", key)
+    lookup = spark.range(10_000).select(F.nullif(F.col("id") % 5000, F.lit(0)).alias("key"))
+    with settings(spark, {BROADCAST_LIMIT: "20k"}):
+        suspects, table = narrowed_sides(facts.coalesce(2), lookup, ["key"])
+        joined = selective_join(suspects, table, ["key"])
+        assert suspects.count() < 1000 and "Broadcast" not in plan_of(joined)
+        assert bag(joined) == bag(facts.join(lookup, ["key"]))
+
+
 def test_suspects_are_few_and_found_without_moving_the_facts(spark, only_summaries_fit):
     facts = spark.range(100_000, numPartitions=5).withColumn("home", F.spark_partition_id())
     suspects = Lookup.of(spark.range(100), ["id"]).mark_suspects(facts).where(SUSPECT)

@@ -380,6 +380,27 @@ def test_live_screening_of_a_small_batch_reads_little_of_a_long_list(spark, land
     assert job.read().count() == 5
 
 
+def test_retroactive_alerts_read_new_payments_back_once(
+    land, large_batch, folder, passes_to_catch_up
+):
+    def additions(first_id: int, *pairs: tuple) -> list[tuple]:
+        numbered = enumerate(pairs, first_id)
+        return [(n, "add", *pair, None, START + timedelta(2), START) for n, pair in numbered] * 2
+
+    paying = [(f"4{n}", f"{n // 5}") for n in range(200)]
+    changes = land("watch_list_changes", additions(0, *paying, HOT_PAIR, *ODD_PAIRS))
+    job = RetroactiveAlerts(large_batch, changes, folder)
+    assert 1 <= passes_to_catch_up(job) < 3.3
+    alerts = [(n, n) for n in range(200)] + [(200, -1), (200, -2)]
+    assert bag(job.read().select("change_id", "txn_id")) == bag(alerts)
+
+    land("card_transactions", [*ODD_PAYMENTS, (-9, *HOT_PAIR, "AA", START, START)])
+    land("watch_list_changes", additions(200, HOT_PAIR) + additions(300, HOT_PAIR, ("4500", "100")))
+    job.catch_up()
+    alerts += [(200, -9), (300, -1), (300, -2), (300, -9), (301, 500)]
+    assert bag(job.read().select("change_id", "txn_id")) == bag(alerts)
+
+
 @pytest.mark.parametrize("kind", [RunningReports, DeduplicatedAlerts])
 def test_pair_that_turns_hot_later_is_spread(spark, watch_list, folder, tmp_path, as_if_huge, kind):
     (tmp_path / "feed").mkdir()
