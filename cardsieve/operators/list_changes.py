stream_live_list_screening: stop rebuilding past listing periods

Symptom: Every batch rebuilt the listing periods of the whole change history, which made up most of the job's shuffle and grew from batch to batch.
Evidence: On 2,660,112 payments, building periods took seven stages a batch and shuffled 23, 33 and 42 MB of the job's 162. It covered periods that had ended before the batch and cards of no vendor, and dealt the same time slices twice.
Fix: Build only periods that the batch can use. What was known before its first payment folds into one row per pair, the vendor rules thin out the list instead of both reads of the feed, and the two timeline steps share one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1022 -> 837 s, shuffle 1.91 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 3.28 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3383 -> 2108 s, shuffle 11.15 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 46.72 -> 19.86 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 977 -> 787 s, shuffle 1.89 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 3.08 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -114,6 +114,11 @@ def news_of(changes: DataFrame) -> DataFrame:
     return _news(changes.where(_is_valid()), "received_at", "change_id", _is_addition())
 
 
+def news_from(news: DataFrame, start: Column) -> DataFrame:
+    """The news as it looks from `start` on: what was known by then has been known all along."""
+    return news.withColumn("known_at", F.when(F.col("known_at") > start, F.col("known_at")))
+
+
 def listed_on_arrival(transactions: DataFrame, news: DataFrame) -> DataFrame:
     """The transactions whose pair was known to be listed at `received_at`, with the `change_id`."""
     timeline = Timeline(PAIR, "known_at")

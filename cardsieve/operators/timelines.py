@@ -49,14 +49,23 @@ class Timeline:
 
     def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the column `name`: the greatest `value` of the key up to and including this row."""
-        sliced = rows.withColumn(_SLICE, slot_number(self.time, self.slice_width))
+        its_slice = slot_number(self.time, self.slice_width)
         earlier = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = F.max(F.max(value)).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        # Each slice gets one more row, without a time, that brings in the slices before it.
-        openings = sliced.groupBy(*self.keys, _SLICE).agg(carried.alias(_LOCAL))
+        # A slice that follows others gets one more row, at its start, that brings them in.
+        openings = (
+            rows.withColumn(_SLICE, its_slice)
+            .groupBy(*self.keys, _SLICE)
+            .agg(carried.alias(_LOCAL))
+            .where(F.isnotnull(_LOCAL))
+            .withColumn(self.time, F.timestamp_micros(F.col(_SLICE) * micros(self.slice_width)))
+        )
         return (
-            sliced.withColumns({_LOCAL: value, _INSIDE: F.lit(True)})
+            rows.withColumns({_LOCAL: value, _INSIDE: F.lit(True)})
             .unionByName(openings, allowMissingColumns=True)
+            # Dealt by their time and not by a passing column, rows stay put for the next step.
+            .repartition(*self.keys, its_slice)
+            .withColumn(_SLICE, its_slice)
             .withColumn(name, F.max(_LOCAL).over(self._window(_SLICE)))
             .where(_INSIDE)
             .drop(_SLICE, _LOCAL, _INSIDE)

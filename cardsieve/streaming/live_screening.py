@@ -1,12 +1,13 @@
 """Screen the live feed against a watch list that changes while the job runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
+from cardsieve.functions.vendors import has_vendor
 from cardsieve.operators import list_changes, privacy, screening
 from cardsieve.plans.watch_list_store import ChangingWatchList
-from cardsieve.schemas import ADDRESS, MASKED_CARD, PAIR, text_schema
+from cardsieve.schemas import ADDRESS, CARD, MASKED_CARD, PAIR, text_schema
 from cardsieve.sources.pruning import covering_ranges, overlaps
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_tables import StoredTable
@@ -40,21 +41,27 @@ class LiveScreening(StreamingJob):
             self._remember(list_changes.initial_news(watch_list))
 
     def stream(self) -> DataFrame:
-        payments = screening.sanitize(self._transactions.stream()).drop("txn_time")
+        payments = self._transactions.stream().drop("txn_time")
         return payments.unionByName(self._changes.stream(), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = batch.where(F.isnotnull("change_id")).drop("txn_id", "state", "vendor")
+        is_payment, arrivals = F.isnotnull("txn_id"), Observation()
+        first = F.min(F.when(is_payment, F.unix_micros("received_at"))).alias("first")
+        changes = batch.observe(arrivals, first).where(F.isnotnull("change_id"))
         # No filter reaches the files behind a batch, so each use of it reads both feeds in full.
-        changes = materialize(changes, "changes")
+        changes = materialize(changes.drop("txn_id", "state"), "changes")
         self.table.merge(changes, self._batch_path("quarantine", batch_id), batch_id)
         self._remember(list_changes.news_of(changes), batch_id)
 
-        columns = "txn_id", "received_at", *schemas.FLAGGED_FIELDS
-        payments = batch.where(F.isnotnull("txn_id")).select(*columns)
+        columns = "txn_id", "received_at", *schemas.TRANSACTION_FIELDS
+        payments = batch.where(is_payment).select(*columns)
         news = self._news.read()
         concerned = overlaps(covering_ranges(payments, F.xxhash64(*PAIR), news), "pair_hash")
-        listed = list_changes.listed_on_arrival(payments, news.where(concerned))
+        # A payment that matches has the same card, so the vendor rules thin out the shorter side.
+        news = news.where(concerned & has_vendor(CARD))
+        # Before the first payment, only the outcome of a pair's history matters, not its periods.
+        news = list_changes.news_from(news, F.timestamp_micros(F.lit(arrivals.get["first"])))
+        listed = screening.sanitize(list_changes.listed_on_arrival(payments, news))
         self._log.append(privacy.replace_with_mask(listed), batch_id)
 
     def read(self) -> DataFrame:

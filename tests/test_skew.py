@@ -97,6 +97,17 @@ def test_sliced_timeline_equals_one_window_per_key(events):
         assert bag(sliced(events, "x", value)) == bag(expected)
 
 
+def test_neighbours_after_a_running_max_reuse_its_slices(events):
+    timeline = Timeline(["key"], "time", ["id"])
+    events = events.withColumn("time", F.when(F.col("id") % 50 > 0, F.col("time")))
+    whole = Window.partitionBy("key").orderBy("time", "id")
+    running = timeline.with_running_max(events, "x", F.col("value"))
+    result = timeline.with_next(running, "y", F.col("x"))
+    expected = events.withColumn("x", F.max("value").over(whole))
+    assert plan_of(result).count("Exchange") == plan_of(running).count("Exchange") + 1
+    assert bag(result) == bag(expected.withColumn("y", F.lead("x").over(whole)))
+
+
 @pytest.mark.parametrize("busy", ["false", "key = 'a'", "true"])
 def test_timeline_is_the_same_whichever_keys_are_hot(events, as_if_huge, busy):
     timeline = Timeline(["key"], "time", ["id"], hot=HotKeys(events.where(busy), ["key"]))

@@ -380,6 +380,35 @@ def test_live_screening_of_a_small_batch_reads_little_of_a_long_list(spark, land
     assert job.read().count() == 5
 
 
+def test_live_screening_builds_no_periods_from_before_the_batch(
+    spark, land, short_list, folder, tmp_path
+):
+    turns = 2000
+    times = [START + timedelta(minutes=n) for n in range(turns + 3)]
+    history = [
+        (n, "add" if n % 2 else "remove", *HOT_PAIR, None, at, at) for n, at in enumerate(times)
+    ]
+    feeds = land("card_transactions", []), land("watch_list_changes", history[:turns])
+    job = LiveScreening(*feeds, short_list, folder)
+    job.catch_up()
+
+    # Made up for the test: a listed card of no vendor, and a change and a payment without times.
+    odd_changes = [
+        (-1, "add", "9", "0", None, START, START),
+        (-2, "remove", "41", "0", None, None, None),
+    ]
+    pairs = [("9", "0"), ("41", "0"), ("", ""), *ODD_PAIRS]
+    odd = [(-1, *pair, "AA", START, times[-1]) for pair in pairs] + [(-2, *HOT_PAIR, *[None] * 3)]
+    payments = [(n, *HOT_PAIR, None, None, times[n]) for n in range(turns - 1, turns + 3)]
+    land("card_transactions", payments * 2 + odd)
+    land("watch_list_changes", history[turns:] + odd_changes)
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        job.catch_up()
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 1.2 * turns
+    alerts = [(turns - 1, turns - 1), (turns + 1, turns + 1)] * 2
+    assert bag(job.read().select("txn_id", "change_id")) == bag(alerts)
+
+
 def test_retroactive_alerts_read_new_payments_back_once(
     land, large_batch, folder, passes_to_catch_up
 ):
