stream_retroactive_alerts: read each batch once to store both feeds

Symptom: Every batch read all of its payment files a second time, only to store a few thousand reports.
Evidence: No filter reaches the files behind a stream batch. On 2,660,112 payments, storing 42,112 reports read 2,732,318 rows.
Fix: One write stores the whole batch. The reports go to the payment history's folder without a day, and only that folder is read to fill their own table. Schemas and commit order are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 772 -> 671 s, shuffle 1.63 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 2.90 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2889 -> 2240 s, shuffle 11.72 -> 10.23 GB, spill 0.00 -> 0.00 GB, read 40.16 -> 19.33 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 741 -> 586 s, shuffle 1.53 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -98,14 +98,11 @@ class RetroactiveAlerts(StreamingJob):
         additions = self._changes.stream().where(F.col("change_type") == "add")
         reports = additions.select("change_id", "changed_at", *PAIR)
         both = payments.dropna().unionByName(reports.dropna(), allowMissingColumns=True)
-        day = utc_date(F.coalesce("txn_time", "changed_at"))
-        return both.withColumns({"pair_hash": F.xxhash64(*PAIR), "day": day})
+        return both.withColumn("pair_hash", F.xxhash64(*PAIR))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         payments, reports = self._payments, self._reports
-        payments.append(batch.where(F.isnotnull("txn_id")), batch_id)
-        reports.append(batch.where(F.isnotnull("change_id")), batch_id)
-        new_payments, new_reports = payments.read_last_written(), reports.read_last_written()
+        new_payments, new_reports = self._remember(batch, batch_id)
 
         def partners(stored: DataFrame, of: DataFrame) -> DataFrame:
             return _sharing("pair_hash", stored, of, if_it_pays=True)
@@ -123,6 +120,25 @@ class RetroactiveAlerts(StreamingJob):
     def read(self) -> DataFrame:
         return self._log.read()
 
+    def _remember(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store the batch's payments and reports, and give both as they are stored.
+
+        Each use of a batch reads both feeds in full, so there is only one. The reports are written
+        with the payments and in their columns, but to the folder without a day, which no payment
+        has and no lookup reads. From there they go on to their own table.
+        """
+        as_payments = {
+            "day": utc_date("txn_time"),
+            "txn_id": F.coalesce("txn_id", "change_id"),
+            "txn_time": F.coalesce("txn_time", "changed_at"),
+        }
+        self._payments.append(batch.withColumns(as_payments), batch_id)
+        written = self._payments.read_last_written()
+        undated = written.where(F.isnull("day"))
+        reports = undated.withColumnsRenamed({"txn_id": "change_id", "txn_time": "changed_at"})
+        self._reports.append(reports.withColumn("day", utc_date("changed_at")), batch_id)
+        return written.where(F.isnotnull("day")), self._reports.read_last_written()
+
     def _alerts(self, payments: DataFrame, reports: DataFrame) -> DataFrame:
         """Payments meet reports on pair and day, with a report on each day it looks back on."""
         since = shifted("changed_at", -self._look_back)

@@ -430,6 +430,23 @@ def test_retroactive_alerts_read_new_payments_back_once(
     assert bag(job.read().select("change_id", "txn_id")) == bag(alerts)
 
 
+def test_retroactive_alerts_store_both_feeds_in_one_pass(
+    land, large_batch, folder, passes_to_catch_up
+):
+    land("card_transactions", [(-9, "41", "0", "AA", START, START)])
+    first, second = (
+        [(n, "add", *pair, None, START + timedelta(2), START) for pair in pairs] * 2
+        for n, pairs in enumerate([[HOT_PAIR, ("", ""), *ODD_PAIRS], [("41", "0")]])
+    )
+    # Made up for the test: a report without a time, and one whose look-back holds another report.
+    second += [(2, "add", *HOT_PAIR, None, None, START)]
+    second += [(3, "add", *HOT_PAIR, None, START + timedelta(4), START)]
+    job = RetroactiveAlerts(large_batch, land("watch_list_changes", first, second), folder)
+    assert 1 <= passes_to_catch_up(job) < 2.3
+    alerts = [(0, -1), (0, -2), (0, -7), (1, 1), (1, -9)]
+    assert bag(job.read().select("change_id", "txn_id")) == bag(alerts)
+
+
 @pytest.mark.parametrize("kind", [RunningReports, DeduplicatedAlerts])
 def test_pair_that_turns_hot_later_is_spread(spark, watch_list, folder, tmp_path, as_if_huge, kind):
     (tmp_path / "feed").mkdir()
