stream_hourly_hit_counts: read each batch once, not four times

Symptom: The hourly counts read and classified every payment four times.
Evidence: The late rows, the hot-key sample and both branches of the list join each read the batch's files in full: 12 scans for three batches with 2,660,112 payments in all.
Fix: One pass counts the batch into a working table, in which late rows stay whole and rows that may be listed keep their pair. The side output and the join read that table. The notes record the figures of the three streaming changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 458 -> 357 s, shuffle 0.19 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 1.98 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1540 -> 966 s, shuffle 1.11 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 29.58 -> 11.88 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 541 -> 407 s, shuffle 0.17 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 1.87 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,12 +1,17 @@
 """Counts that are kept current while transactions stream in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import HOUR, is_late, slot_start
 from cardsieve.operators import reports, screening
-from cardsieve.schemas import TRANSACTION_FIELDS
+from cardsieve.operators.prefilter import SUSPECT
+from cardsieve.operators.skew import repeat_rows
+from cardsieve.schemas import PAIR, TRANSACTION_FIELDS
 from cardsieve.sources import exports
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_tables import StoredTable
 from cardsieve.streaming.base import FileFeed, StreamingJob
 
@@ -59,14 +64,16 @@ class HourlyHitCounts(StreamingJob):
         return screening.sanitize(self._transactions.stream().where(F.isnotnull("txn_time")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        late = is_late("txn_time", "received_at")
-        exports.write_parquet(batch.where(late), self._batch_path("late", batch_id))
-        additions = self._entries.join(batch, "left").select(
-            slot_start("txn_time", HOUR).alias("hour_start"),
-            "vendor",
-            (~late).cast("bigint").alias("txn_count"),
-            (~late & F.isnotnull("entries")).cast("bigint").alias("listed_count"),
-            late.cast("bigint").alias("late_count"),
+        tally, late, rows = self._tally(batch), F.col("late"), F.col("rows")
+        late_rows = repeat_rows(tally.where(late), "rows").select(*batch.columns)
+        exports.write_parquet(late_rows, self._batch_path("late", batch_id))
+        # The tally has been through the summary already.
+        entries = replace(self._entries, summary=None)
+        additions = entries.join(tally, "left").select(
+            *self._GROUP,
+            (rows * (~late).cast("bigint")).alias("txn_count"),
+            (rows * (~late & F.isnotnull("entries")).cast("bigint")).alias("listed_count"),
+            (rows * late.cast("bigint")).alias("late_count"),
         )
         sums = (F.sum(name).alias(name) for name in self._COUNTS)
         totals = additions.unionByName(self._counts.read()).groupBy(*self._GROUP).agg(*sums)
@@ -74,3 +81,24 @@ class HourlyHitCounts(StreamingJob):
 
     def read(self) -> DataFrame:
         return self._counts.read()
+
+    def _tally(self, batch: DataFrame) -> DataFrame:
+        """The batch with `hour_start` and `late`, in which one row stands for `rows` equal ones.
+
+        Each use of a batch reads its files in full, so one pass boils it down to a working table.
+        Late rows stay whole, rows that may be listed keep their pair, and the others only count.
+        """
+        late = is_late("txn_time", "received_at")
+        timed = batch.withColumns({"hour_start": slot_start("txn_time", HOUR), "late": late})
+        if self._entries.is_small:
+            marked = self._entries.join(timed, "left").withColumn(SUSPECT, F.isnotnull("entries"))
+        elif self._entries.summary:
+            marked = self._entries.mark_suspects(timed)
+        else:
+            # Every row may be listed, so a working table would be as long as the batch.
+            return timed.withColumn("rows", F.lit(1))
+        needed = {name: F.col("late") for name in batch.columns if name not in self._GROUP}
+        needed |= {name: F.col("late") | F.col(SUSPECT) for name in PAIR}
+        details = (F.when(needed[name], F.col(name)).alias(name) for name in needed)
+        groups = marked.groupBy(*self._GROUP, "late", *details)
+        return materialize(groups.agg(F.count("*").alias("rows")), "tally")

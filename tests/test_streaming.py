@@ -352,6 +352,23 @@ def passes_to_catch_up(request, spark, tmp_path_factory):
         yield measure
 
 
+def test_hourly_hit_counts_read_a_large_batch_once(
+    spark, land, large_batch, short_list, folder, passes_to_catch_up
+):
+    # Made up for the test: a payment without an arrival time is neither late nor prompt.
+    land("card_transactions", [(-9, "51", "0", "AA", START, None)])
+    job = HourlyHitCounts(large_batch, short_list, folder)
+    assert 1 <= passes_to_catch_up(job) < 1.1
+
+    paid = (row[4] for row in busy_day(0, LARGE_BATCH, 1))
+    hours = Counter(time.replace(minute=0, second=0) for time in paid)
+    expected = [(hour, "visa", count, 2 * (hour == MIDNIGHT), 0) for hour, count in hours.items()]
+    expected += [(START, "visa", 3, 2, 2), (START, "mastercard", None, 0, None)]
+    assert bag(job.read()) == bag(expected)
+    late = [(-2, *HOT_PAIR, "", START, START + timedelta(2), "visa")] * 2
+    assert bag(spark.read.parquet(f"{folder}/late").drop("batch")) == bag(late)
+
+
 def test_live_screening_reads_a_large_batch_twice(
     spark, land, large_batch, short_list, folder, passes_to_catch_up
 ):
